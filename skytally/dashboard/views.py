@@ -1,0 +1,203 @@
+"""What happened in and around each region in its last few minutes.
+
+Every view carries `selected_ident`, so all regions are computed by the same few joins instead of one
+pass over the positions each.
+"""
+
+from functools import cached_property, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.functions.epochs import time_of_day
+from skytally.functions.polygons import centroid
+from skytally.functions.sphere import heading_arrow
+from skytally.operators.latest import first_per_key
+from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured
+from skytally.operators.running import with_rank
+from skytally.regions.catalog import OUTSIDE
+
+WINDOW_SECONDS = 300
+POSITION_COLUMNS = (
+    "icao24",
+    "last_contact",
+    "ident",
+    "time_position",
+    "callsign",
+    "longitude",
+    "latitude",
+    "true_track",
+    "on_ground",
+)
+
+_EARLIEST = -(2**63)
+
+
+def number_idents(rows: DataFrame) -> DataFrame:
+    """The distinct `ident` values, of which a catalog has few, with their `list_pos` in sorted order."""
+    listed = rows.selectExpr("sort_array(collect_set(ident)) AS idents")
+    return listed.selectExpr("posexplode(idents) AS (place, ident)").selectExpr("ident", "place + 1 AS list_pos")
+
+
+def selectable_regions(transitions: DataFrame) -> DataFrame:
+    """The regions that any transition touches, in order. The first is the default."""
+    ends = transitions.selectExpr("explode(array(ident_prev, ident_new)) AS ident").where(F.col("ident") != OUTSIDE)
+    return number_idents(ends).selectExpr("*", "list_pos = 1 AS is_default")
+
+
+def related_pairs(transitions: DataFrame) -> DataFrame:
+    """Each selectable region paired with itself and with every region it ever exchanged an aircraft with."""
+    return (
+        transitions.selectExpr("ident_prev", "ident_new", "explode(array(ident_prev, ident_new)) AS selected_ident")
+        .selectExpr("selected_ident", "explode(array(ident_prev, ident_new)) AS related_ident")
+        .where(f"'{OUTSIDE}' NOT IN (selected_ident, related_ident)")
+        .distinct()
+    )
+
+
+def handovers(transitions: DataFrame) -> DataFrame:
+    """Each transition between two real regions twice: as an entrance to one and an exit from the other."""
+    sides = """inline(array(struct(ident_new AS selected_ident, 'entrance' AS direction, ident_prev AS other_ident),
+                            struct(ident_prev AS selected_ident, 'exit' AS direction, ident_new AS other_ident)))"""
+    internal = transitions.where(f"'{OUTSIDE}' NOT IN (ident_prev, ident_new)")
+    return internal.selectExpr(sides, "icao24", "last_contact", "callsign", "time_position", "datetime")
+
+
+def handover_log(transitions: DataFrame) -> DataFrame:
+    """All handovers of each region, ranked oldest first, untimed ones before all. Reads its input twice."""
+    ranked = with_rank(handovers(transitions), f"coalesce(time_position, {_EARLIEST}L)", "log_rank", ["selected_ident"])
+    return ranked.select(
+        "selected_ident", "direction", "icao24", "last_contact", "other_ident", "callsign", "datetime", "log_rank"
+    )
+
+
+class RecentActivity:
+    """The live views of all regions, or of the one `selected`.
+
+    A region's present is its anchor: the newest airborne fix in it and its related regions. It comes from
+    the data and never from the clock, so stored history can be viewed at any later time. The inputs are
+    read several times and should be stored tables.
+    """
+
+    def __init__(
+        self,
+        positions: DataFrame,
+        transitions: DataFrame,
+        selected: str | None = None,
+        window_seconds: int = WINDOW_SECONDS,
+    ):
+        self._airborne = positions.where(f"NOT on_ground AND ident != '{OUTSIDE}'").select(*POSITION_COLUMNS)
+        self._transitions = transitions
+        self._is_recent = f"time_position >= anchor_time - {window_seconds}"
+
+        related = related_pairs(transitions).withColumnRenamed("related_ident", "ident")
+        if selected is not None:
+            related = related.where(F.col("selected_ident") == selected)
+        newest = self._airborne.groupBy("ident").agg(F.expr("max(time_position) AS newest"))
+        self._scope, measured = materialize_measured(
+            related.join(newest, "ident", "left").selectExpr(
+                "selected_ident", "ident", "max(newest) OVER (PARTITION BY selected_ident) AS anchor_time"
+            ),
+            size_bytes="64 * count(*)",
+            earliest=f"min(anchor_time) - {window_seconds}",
+        )
+        self._scope_bytes = measured["size_bytes"]
+        # A constant bound reaches the Parquet scans, which then skip nearly all of the history.
+        self._in_any_window = F.col("time_position") >= F.lit(measured["earliest"])
+
+    def positions(self) -> DataFrame:
+        """The airborne positions of each region and its related regions within its window."""
+        scope = broadcast_if_small(self._scope, self._scope_bytes)
+        return self._airborne.where(self._in_any_window).join(scope, "ident").where(self._is_recent)
+
+    def entrance_board(self) -> DataFrame:
+        return self._board("entrance", "incoming_airspace")
+
+    def exit_board(self) -> DataFrame:
+        return self._board("exit", "outgoing_airspace")
+
+    def active_regions(self, regions: DataFrame) -> DataFrame:
+        """The regions to draw: the selected one and those on its boards, with their label points."""
+        centres = regions.select("ident", centroid("polygons").alias("centre"))
+        return self._active.join(centres, "ident").selectExpr(
+            "selected_ident",
+            "ident",
+            "ident = selected_ident AS is_selected",
+            "centre.lon AS centroid_lon",
+            "centre.lat AS centroid_lat",
+        )
+
+    def aircraft(self) -> DataFrame:
+        """Each aircraft's newest position in the active regions, with its status and heading arrow.
+
+        Status goes by callsign, as the boards do, and an entrance outranks an exit.
+        """
+        latest = first_per_key(
+            self.positions().join(self._active, ["selected_ident", "ident"], "left_semi"),
+            ["selected_ident", "icao24"],
+            ["time_position DESC", "last_contact DESC", "ident"],
+        )
+        listed = self._handovers.groupBy(F.expr("selected_ident AS board"), F.expr("callsign AS listed")).agg(
+            F.expr("if(any(direction = 'entrance'), 'Entered', 'Exited') AS status")
+        )
+        return (
+            latest.join(listed, F.expr("selected_ident = board AND callsign <=> listed"), "left")
+            .selectExpr(
+                "selected_ident",
+                "icao24",
+                "callsign",
+                "ident",
+                "time_position",
+                "longitude",
+                "latitude",
+                "coalesce(status, 'Neither') AS status",
+                "true_track",
+            )
+            .withColumns(heading_arrow("true_track"))
+            .drop("true_track")
+        )
+
+    def summary(self, aircraft: DataFrame | None = None) -> DataFrame:
+        """One row per region with its anchor and the size of each view. Pass `aircraft` if it is stored."""
+        items = [
+            self._scope.selectExpr("selected_ident", "'related_count'", "anchor_time"),
+            self._active.selectExpr("selected_ident", "'active_count'", "NULL"),
+            self._handovers.selectExpr("selected_ident", "concat(direction, 's')", "NULL"),
+            (self.aircraft() if aircraft is None else aircraft).selectExpr("selected_ident", "lower(status)", "NULL"),
+        ]
+        counted = ("related_count", "active_count", "entrances", "exits", "entered", "exited", "neither")
+        return (
+            reduce(lambda left, right: left.union(right), items)
+            .toDF("selected_ident", "item", "anchor_time")
+            .groupBy("selected_ident")
+            .agg(
+                F.expr("max(anchor_time) AS anchor_time"),
+                *(F.expr(f"count_if(item = '{name}') AS {name}") for name in counted),
+            )
+        )
+
+    @property
+    def _anchors(self) -> DataFrame:
+        return self._scope.where("ident = selected_ident")
+
+    @cached_property
+    def _handovers(self) -> DataFrame:
+        anchors = broadcast_if_small(self._anchors.drop("ident"), self._scope_bytes)
+        recent = handovers(self._transitions.where(self._in_any_window)).join(anchors, "selected_ident")
+        return materialize(recent.where(self._is_recent))
+
+    @property
+    def _active(self) -> DataFrame:
+        others = self._handovers.select("selected_ident", "other_ident")
+        return self._anchors.select("selected_ident", "ident").union(others).distinct()
+
+    def _board(self, direction: str, other_name: str) -> DataFrame:
+        """Ranked on the full time, newest first, so that a window across midnight stays in order."""
+        rows = self._handovers.where(F.col("direction") == direction)
+        return with_rank(rows, "-time_position", "board_rank", ["selected_ident"], few_values=True).select(
+            "selected_ident",
+            "board_rank",
+            "callsign",
+            time_of_day("time_position").alias(f"{direction}_time"),
+            F.col("other_ident").alias(other_name),
+        )

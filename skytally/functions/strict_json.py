@@ -1,0 +1,41 @@
+"""JSON parsing that tells bad input apart instead of repairing it."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def parse_object(text: str, fields: dict[str, str]) -> Column:
+    """The named fields as a struct, or null unless the text is exactly one complete JSON object.
+
+    Spark's parser stops at the end of the first value and ignores whatever follows. Parsing the text as
+    the head of a list that must go on with the text's own hash proves that nothing followed.
+    """
+    members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    return F.expr(
+        f"""transform(array({sealed}), sealed ->
+              CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({text})
+                   THEN try_variant_get(sealed, '$[0]', 'struct<{members}>') END)[0]"""
+    )
+
+
+def convert(value: str, kind: str) -> Column:
+    """A variant as `kind`, or null if its JSON type does not fit.
+
+    Text, numbers and booleans never turn into one another, so an address like "7301e5" stays text.
+    Integers take whole numbers in their range, and doubles take any finite number.
+    """
+    found = f"schema_of_variant({value})"
+    converted = f"try_cast({value} AS {kind})"
+    is_number = f"{found} NOT IN ('STRING', 'BOOLEAN')"
+    is_whole = f"{is_number} AND {converted} = try_cast({value} AS double)"
+    fits = {
+        "string": f"{found} = 'STRING'",
+        "boolean": f"{found} = 'BOOLEAN'",
+        "double": f"{is_number} AND abs({converted}) < double('inf')",
+        "bigint": is_whole,
+        "int": is_whole,
+        "array<int>": f"{found} IN ('ARRAY<BIGINT>', 'ARRAY<VOID>')"
+        f" AND cast({converted} AS array<bigint>) = try_cast({value} AS array<bigint>)",
+    }[kind]
+    return F.expr(f"CASE WHEN {fits} THEN {converted} END")

@@ -1,0 +1,63 @@
+"""How jobs read their inputs and write their outputs, and how they fail when they cannot."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from skytally import schemas
+from skytally.ingest.reports import STATES_FROM_LOG, STATES_FROM_MESSAGES, current_reports
+from skytally.operators.reuse import observed
+from skytally.sources.keyed_table import KeyedTable
+
+log = logging.getLogger(__name__)
+
+
+class JobError(RuntimeError):
+    """An input cannot be read or an output cannot be written."""
+
+
+@contextmanager
+def failing_as(action: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        raise JobError(f"Cannot {action}: {cause.strip().splitlines()[0]}") from error
+
+
+def read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet under a declared schema. A missing column is an error, not a column of nulls."""
+    missing = set(StructType.fromDDL(schema).names) - set(_stored_columns(spark, path))
+    if missing:
+        raise JobError(f"Cannot read {path}: it lacks the columns {', '.join(sorted(missing))}.")
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_current_reports(spark: SparkSession, path: str) -> DataFrame:
+    """One row per report key, from a keyed state table, a report log or a plain copy of a state table."""
+    for layout in (STATES_FROM_MESSAGES, STATES_FROM_LOG):
+        if KeyedTable.stored_columns(spark, path) == layout.columns:
+            return KeyedTable(spark, path, layout).read()
+    if "ingest_seq" in _stored_columns(spark, path):
+        return current_reports(read_input(spark, path, schemas.REPORTS))
+    return read_input(spark, path, schemas.STATES)
+
+
+def write_output(rows: DataFrame, path: str, **measures: str) -> tuple[DataFrame, dict]:
+    """Replace a Parquet output. Returns it as read back, with `row_count` and any further SQL aggregates."""
+    rows, observation = observed(rows, row_count="count(*)", **measures)
+    with failing_as(f"write {path}"):
+        rows.write.mode("overwrite").parquet(path)
+    measured = observation.get
+    log.info("Wrote %d rows to %s", measured["row_count"], path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+    with failing_as(f"read {path}"):
+        return spark.read.parquet(path).columns
