@@ -1,0 +1,230 @@
+"""Airspace traffic analytics on Apache Spark. Run `skytally <job> --help` for a job's arguments."""
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skytally import schemas
+from skytally.dashboard.views import WINDOW_SECONDS
+from skytally.ingest.messages import messages_of_log
+from skytally.plans.boundaries import load_boundaries, relabel_history
+from skytally.plans.dashboard import write_dashboard
+from skytally.plans.feed import run_feed
+from skytally.plans.maps import write_map_layers
+from skytally.plans.state import compact_log, merge_messages
+from skytally.plans.storage import JobError, failing_as, read_current_reports, read_input, write_output
+from skytally.plans.transform import TransformOutputs, run_transform
+from skytally.regions.airspace import Airspace
+from skytally.registry import queries_of
+from skytally.session import build_session
+from skytally.sources.landing import boundary_documents, landed_stream, response_documents
+from skytally.sources.topics import open_topic
+from skytally.streaming.aircraft import ContactSessions, LatestPositions
+from skytally.streaming.consumer import LabellingConsumer, StateConsumer, TransitionConsumer
+from skytally.streaming.producer import publish_responses
+from skytally.streaming.traffic import CruisingGrid, SlidingActivity
+from skytally.streaming.transition_log import TransitionLog
+
+log = logging.getLogger("skytally")
+
+LIVE_TABLES = {"sessions": ContactSessions, "density": CruisingGrid}
+LIVE_TABLES_BY_REGION = {"transitions": TransitionLog, "latest": LatestPositions, "activity": SlidingActivity}
+
+
+def publish(spark: SparkSession, args: Namespace) -> dict:
+    """Turn landed feed responses into one keyed message per state vector."""
+    return {"published": publish_responses(_responses(spark, args), open_topic(args.topic), args.folder, args.every)}
+
+
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Replay a report log onto a topic, keeping each aircraft's order."""
+    open_topic(args.topic).append(messages_of_log(read_input(spark, args.reports, schemas.REPORTS)))
+
+
+def consume(spark: SparkSession, args: Namespace) -> dict:
+    """Stream a topic into the state table FOLDER/states, with bad messages in FOLDER/rejects."""
+    consumer = _restored(StateConsumer(spark, args.folder), args)
+    consumer.run(open_topic(args.topic).subscribe(spark, args.batch_limit), args.every)
+    return consumer.counts
+
+
+def label(spark: SparkSession, args: Namespace) -> dict:
+    """Stream a topic into FOLDER/labelled, each message with its region."""
+    consumer = LabellingConsumer(spark, args.folder, _airspace(spark, args))
+    consumer.run(open_topic(args.topic).subscribe(spark, args.batch_limit), args.every)
+    return consumer.counts
+
+
+def follow(spark: SparkSession, args: Namespace) -> dict:
+    """Stream a topic into the transition log FOLDER/transitions, withdrawing what no longer holds."""
+    consumer = _restored(TransitionConsumer(spark, args.folder, _airspace(spark, args)), args)
+    consumer.run(open_topic(args.topic).subscribe(spark, args.batch_limit), args.every)
+    return consumer.counts
+
+
+def merge(spark: SparkSession, args: Namespace) -> dict:
+    """Upsert all of a topic's messages into FOLDER/states at once, and count the outcomes."""
+    merged = merge_messages(_restored(StateConsumer(spark, args.folder), args), open_topic(args.topic).read(spark))
+    return dict(merged.groupBy("outcome").count().collect())
+
+
+def compact(spark: SparkSession, args: Namespace) -> dict:
+    """Fold an instalment of the report log into a state table laid out by day."""
+    return {"days": len(compact_log(read_input(spark, args.reports, schemas.REPORTS), args.folder).partitions)}
+
+
+def boundaries(spark: SparkSession, args: Namespace) -> dict:
+    """Load boundary downloads into OUT/features and list the unusable ones in OUT/unusable."""
+    return {"features": load_boundaries(_downloads(spark, args), args.out, args.newest_only).count()}
+
+
+def transform(spark: SparkSession, args: Namespace) -> dict:
+    """Label reports with regions, find transitions and measure each region's traffic."""
+    return run_transform(read_current_reports(spark, args.reports), _airspace(spark, args), args.out)
+
+
+def maps(spark: SparkSession, args: Namespace) -> dict:
+    """Write the layers of the aircraft, cruising density and traffic density maps."""
+    layers = write_map_layers(TransformOutputs(spark, args.transformed), args.out)
+    return dict(layers.groupBy("layer").count().collect())
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Write the boards, active regions and aircraft of each region's last minutes."""
+    summary = write_dashboard(TransformOutputs(spark, args.transformed), args.out, args.region, args.window)
+    summary.orderBy("selected_ident").show(truncate=False)
+
+
+def feed(spark: SparkSession, args: Namespace) -> dict:
+    """Run publish, consume, boundaries and transform in order. Run it again to resume or catch up."""
+    return run_feed(_responses(spark, args), _downloads(spark, args), args.folder, args.topic and open_topic(args.topic))
+
+
+def relabel(spark: SparkSession, args: Namespace) -> dict:
+    """Write OUT/positions under the newest boundary edition, and the changed labels to OUT/label_changes."""
+    reports = read_current_reports(spark, args.reports)
+    changes = relabel_history(reports, _airspace(spark, args), _downloads(spark, args), args.out)
+    return {"changed": write_output(changes, f"{args.out}/label_changes")[1]["row_count"]}
+
+
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date while files of the report log land in REPORTS."""
+    if args.table in LIVE_TABLES:
+        job = LIVE_TABLES[args.table](spark, args.folder)
+    elif args.features:
+        job = LIVE_TABLES_BY_REGION[args.table](spark, args.folder, _airspace(spark, args))
+    else:
+        raise JobError(f"The live table {args.table} needs --features.")
+    job.run(landed_stream(spark, args.reports, schemas.REPORTS, args.batch_limit), args.every)
+    _deliver(job.result(), args.out)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one query over a folder of input tables."""
+    run = queries_of()[args.name]
+    if args.model_dir and "model_dir" not in inspect.signature(run).parameters:
+        raise JobError(f"The query {args.name} has no model to keep.")
+    _deliver(run(spark, args.data, args.model_dir) if args.model_dir else run(spark, args.data), args.out)
+
+
+ARGUMENTS = {
+    "name": {"choices": sorted(queries_of()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "table": {"choices": [*LIVE_TABLES_BY_REGION, *LIVE_TABLES]},
+    "--batch-limit": {"type": int, "help": "most files per batch, or most messages for Kafka"},
+    "--data": {"help": "folder with state_reports.parquet and the other input tables"},
+    "--documents": {"action": "store_true", "help": "responses and downloads are plain JSON files, one each"},
+    "--downloads": {"help": "boundary downloads"},
+    "--every": {"help": "keep running at this interval, such as '5 seconds', instead of stopping when drained"},
+    "--features": {"help": "Parquet table of one edition's boundary features"},
+    "--folder": {"help": "where the job keeps its tables and its progress"},
+    "--model-dir": {"help": "new folder in which to keep the model and its quality report"},
+    "--newest-only": {"action": "store_true", "help": "keep only the usable edition that was fetched last"},
+    "--out": {"help": "output folder; earlier outputs in it are replaced"},
+    "--region": {"help": "ident of the one region to build, instead of all"},
+    "--reports": {"help": "report log or state table"},
+    "--responses": {"help": "folder in which feed responses land"},
+    "--restore": {"help": "Parquet copy of an earlier state table to load first"},
+    "--topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
+    "--transformed": {"help": "output folder of the transform job"},
+    "--window": {"type": int, "default": WINDOW_SECONDS, "help": "seconds to look back (default %(default)s)"},
+}
+# Each job's arguments. Those in brackets are optional.
+JOBS = {
+    publish: "--responses --topic --folder [--documents] [--batch-limit] [--every]",
+    republish: "--reports --topic",
+    consume: "--topic --folder [--restore] [--batch-limit] [--every]",
+    label: "--topic --features --folder [--batch-limit] [--every]",
+    follow: "--topic --features --folder [--restore] [--batch-limit] [--every]",
+    merge: "--topic --folder [--restore]",
+    compact: "--reports --folder",
+    boundaries: "--downloads --out [--documents] [--newest-only]",
+    transform: "--reports --features --out",
+    maps: "--transformed --out",
+    dashboard: "--transformed --out [--region] [--window]",
+    feed: "--responses --downloads --folder [--topic] [--documents] [--batch-limit]",
+    relabel: "--reports --features --downloads --out [--documents]",
+    live: "table --reports --folder [--features] [--batch-limit] [--every] [--out]",
+    query: "name --data [--out] [--model-dir]",
+}
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="skytally", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job, usage in JOBS.items():
+        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for word in usage.split():
+            name = word.strip("[]")
+            command.add_argument(name, **ARGUMENTS[name], **({"required": True} if word.startswith("--") else {}))
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and print its counts as JSON. Returns the exit status."""
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        with failing_as(f"finish the {args.job.__name__} job"):
+            counts = args.job(SparkSession.getActiveSession() or build_session(args.master), args)
+    except JobError as error:
+        log.error("%s", error)
+        return 1
+    if counts is not None:
+        print(json.dumps(counts))
+    return 0
+
+
+def _airspace(spark: SparkSession, args: Namespace) -> Airspace:
+    return Airspace.of_centres(read_input(spark, args.features, schemas.FEATURES))
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.documents:
+        return response_documents(spark, args.responses, args.batch_limit)
+    return landed_stream(spark, args.responses, schemas.RESPONSES, args.batch_limit)
+
+
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.documents:
+        return boundary_documents(spark, args.downloads)
+    return read_input(spark, args.downloads, schemas.BOUNDARY_FILES)
+
+
+def _restored(consumer: StateConsumer | TransitionConsumer, args: Namespace) -> StateConsumer | TransitionConsumer:
+    if args.restore:
+        consumer.restore(read_input(consumer.spark, args.restore, schemas.STATES))
+    return consumer
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        write_output(result, path)
+    else:
+        result.show(truncate=False)

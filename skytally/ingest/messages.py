@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.functions.strict_json import convert, parse_object
+from skytally.functions.epochs import utc_timestamp
+from skytally.functions.json_values import convert, parse_object
 from skytally.operators.reuse import evaluated_once
 from skytally.operators.running import aggregate_of_earlier, in_quantile_blocks
+from skytally.operators.tasks import on_all_cores
 from skytally.schemas import MESSAGE_POSITION, REPORT_KEY, REQUIRED_COLUMNS, STATE_COLUMNS, STATE_TYPES
 from skytally.sources.keyed_table import Layout
 
@@ -45,21 +47,24 @@ def encode_messages(
     )
 
 
+def messages_of_log(log: DataFrame) -> DataFrame:
+    """The report log as messages whose offsets are its arrival order."""
+    return encode_messages(log, "ingest_seq", published_at=utc_timestamp("last_contact"))
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the state columns, and `reason` and `field_name`, which are null for an acceptable message.
 
     The reason is the first of: `malformed` (not one JSON object in UTF-8), `bad_type` (a value does not
     fit its column) and `missing_required`. `field_name` is the first column with that fault.
     """
-    parsed = parse_object("try_validate_utf8(string(msg_value))", dict.fromkeys(STATE_COLUMNS, "variant"))
-    mistyped = " ".join(
-        f"WHEN {name} IS NULL AND _raw.{name} IS NOT NULL AND NOT is_variant_null(_raw.{name}) THEN '{name}'"
-        for name in STATE_COLUMNS
-    )
+    parsed = parse_object("try_validate_utf8(string(msg_value))", dict.fromkeys(STATE_COLUMNS, "string"))
+    mistyped = " ".join(f"WHEN {name} IS NULL AND _raw.{name} IS NOT NULL THEN '{name}'" for name in STATE_COLUMNS)
     missing = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in REQUIRED_COLUMNS)
     typed = F.struct(*(convert(f"_raw.{name}", kind).alias(name) for name, kind in STATE_TYPES.items()))
     return (
-        messages.withColumn("_raw", evaluated_once(parsed))
+        on_all_cores(messages)
+        .withColumn("_raw", evaluated_once(parsed))
         .withColumn("_typed", evaluated_once(typed))
         .selectExpr(*messages.columns, "_raw", "_typed.*")
         .selectExpr("*", f"CASE {mistyped} END AS _mistyped", f"CASE {missing} END AS _missing")

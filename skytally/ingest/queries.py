@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
-from skytally.functions.epochs import utc_timestamp
 from skytally.ingest import messages, quality, reports, snapshots
 from skytally.schemas import STATE_COLUMNS
 from skytally.sources.filesystem import scratch_folder
@@ -36,8 +35,7 @@ def state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report log replayed onto a topic and read back, each aircraft's messages numbered in order."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    log = read_table(spark, data_dir, "state_reports")
-    topic.append(messages.encode_messages(log, "ingest_seq", published_at=utc_timestamp("last_contact")))
+    topic.append(messages.messages_of_log(read_table(spark, data_dir, "state_reports")))
     return messages.number_per_key(topic.read(spark)).selectExpr(
         "msg_offset AS ingest_seq", "string(msg_key)", "string(msg_value)", "msg_partition", "msg_offset", "key_seq"
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import epoch_second
-from skytally.functions.strict_json import convert, parse_object
+from skytally.functions.json_values import convert, parse_object
 from skytally.operators.reuse import materialize
 from skytally.operators.running import aggregate_of_earlier, in_even_blocks
+from skytally.operators.tasks import on_all_cores
 from skytally.schemas import STATE_TYPES
 
 POLL_INTERVAL_SECONDS = 90
@@ -14,7 +15,7 @@ POLL_INTERVAL_SECONDS = 90
 
 def with_vectors(responses: DataFrame) -> DataFrame:
     """Replace `body` by its `vectors`, null for a failed response or one that is not a list of lists."""
-    states = parse_object("body", {"states": "array<array<variant>>"})["states"]
+    states = parse_object("body", {"states": "array<array<string>>"})["states"]
     return (
         responses.withColumn("vectors", F.when(F.expr("http_status < 400"), states))
         .withColumn("vectors", F.expr("if(forall(vectors, vector -> vector IS NOT NULL), vectors, NULL)"))
@@ -26,7 +27,7 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     """One typed report per state vector, batch or stream. A value that does not fit its column is null."""
     fields = (convert(f"get(vector, {place})", kind).alias(name) for place, (name, kind) in enumerate(STATE_TYPES.items()))
     return (
-        with_vectors(responses)
+        with_vectors(on_all_cores(responses))
         .selectExpr("response_id", "polled_at", "posexplode_outer(vectors) AS (vector_pos, vector)")
         .where("vector_pos IS NOT NULL")
         .select("response_id", "polled_at", "vector_pos", *fields)

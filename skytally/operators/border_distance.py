@@ -42,7 +42,7 @@ def with_first_contact(segments: DataFrame, shapes: DataFrame) -> DataFrame:
     Segments are distinct rows that run from (`from_x`, `from_y`) to (`to_x`, `to_y`), ends included.
     Those that meet no such border give no row. Only edges in the cells along the way are tested.
     """
-    edges = lookup_side(edges_by_cell(shapes).drop("polygon_pos", "ring_pos"), row_bytes="96")
+    edges = edges_by_cell(shapes).where("x1 != x2 OR y1 != y2").drop("polygon_pos", "ring_pos")
     along = "try_divide(({x} - from_x) * dx + ({y} - from_y) * dy, dx * dx + dy * dy)"
     fraction = """
         CASE WHEN from_side = 0 AND to_side = 0 THEN
@@ -54,7 +54,7 @@ def with_first_contact(segments: DataFrame, shapes: DataFrame) -> DataFrame:
     return (
         _cells_along(segments.selectExpr("*", "to_x - from_x AS dx", "to_y - from_y AS dy"))
         .selectExpr("*", "explode(keys) AS key")
-        .join(edges, [*CELL, "key"])
+        .join(lookup_side(edges, row_bytes="96"), [*CELL, "key"])
         .selectExpr(
             *segments.columns,
             "(x2 - x1) * (from_y - y1) - (y2 - y1) * (from_x - x1) AS from_side",

@@ -1,8 +1,20 @@
-"""Support for the few helpers that run as Python inside tasks."""
+"""Getting work to the tasks."""
 
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan with very few splits, such as a topic of three partitions, before costly parsing.
+
+    A scan that already keeps half of the cores busy is left alone, so large inputs are never shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, kept in the `sql` folder beside their code.
 
 They state each result in the most direct way, with no regard for scale, and the tests hold the Spark
-queries to them. A file may read another file's result as a table of that file's name.
+queries to them. A file may read another file's result as a table of that file's name. A line
+`-- with a = b` makes everything that the file builds on read `b` in place of `a`.
 """
 
 import re
@@ -15,20 +16,24 @@ def definitions() -> dict[str, str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement over the input tables.
-
-    A line `-- with a = b` in the file makes everything that it builds on read `b` in place of `a`.
-    """
-    replaced = dict(re.findall(r"^-- with (\w+) = (\w+)$", definitions()[name], re.MULTILINE))
+    """The named file with all that it builds on, as one statement over the input tables."""
+    stand_ins = _stand_ins(name)
     needed: dict[str, str] = {}
 
-    def gather(text: str) -> None:
+    def gather(text: str) -> str:
         for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if table in definitions() and table not in needed:
-                definition = definitions()[replaced.get(table, table)]
-                gather(definition)
-                needed[table] = definition
-
-    gather(definitions()[name])
+            if table in needed or table not in definitions():
+                continue
+            if table in stand_ins:
+                needed[table] = gather(f"SELECT * FROM {stand_ins[table]}")
+            else:
+                needed[table] = statement(table) if _stand_ins(table) else gather(definitions()[table])
+        return text
+
+    query = gather(definitions()[name])
     tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text}\n)" for table, text in needed.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{definitions()[name]}\n)" if needed else definitions()[name]
+    return f"WITH {tables}\nSELECT * FROM (\n{query}\n)" if needed else query
+
+
+def _stand_ins(name: str) -> dict[str, str]:
+    return dict(re.findall(r"^-- with (\w+) = (\w+)$", definitions()[name], re.MULTILINE))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
 from skytally.dataset import Dataset
-from skytally.ingest.messages import accepted, check_messages
 from skytally.plans import state
 from skytally.plans.boundaries import load_boundaries, relabel_history
 from skytally.plans.dashboard import write_dashboard
@@ -15,9 +14,8 @@ from skytally.regions.boundaries import describe_shapes
 from skytally.sources.filesystem import scratch_folder
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
 from skytally.sources.tables import read_table
-from skytally.streaming.consumer import StateConsumer
+from skytally.streaming.consumer import StateConsumer, TransitionConsumer
 from skytally.streaming.replay import in_instalments, replay
-from skytally.streaming.transition_log import TransitionLog
 from skytally.traffic.rates import Flows
 
 
@@ -102,11 +100,11 @@ def daily_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the topic's new, late and corrected messages do to the stored states' transition log."""
     data = Dataset(spark, data_dir)
-    log = TransitionLog(spark, scratch_folder(spark, "transitions"), data.airspace)
-    log.restore(data.table("stored_states"))
-    old = log.result()
-    log.apply_messages(accepted(check_messages(data.table("topic_messages"))))
-    return state.compare_logs(old, log.result())
+    consumer = TransitionConsumer(spark, scratch_folder(spark, "transitions"), data.airspace)
+    consumer.restore(data.table("stored_states"))
+    old = consumer.result()
+    consumer.apply(data.table("topic_messages"))
+    return state.compare_logs(old, consumer.result())
 
 
 def _transformed(spark: SparkSession, data_dir: str) -> TransformOutputs:

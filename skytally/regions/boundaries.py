@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.polygons import parse_geojson
-from skytally.functions.strict_json import parse_object
+from skytally.functions.json_values import parse_object
 from skytally.operators.reuse import evaluated_once
 
-_COLLECTION = {"features": "array<struct<properties: map<string, string>, geometry: variant>>"}
+_COLLECTION = {"features": "array<string>"}
+_FEATURE = "properties string, geometry string"
 
 
 def check_downloads(downloads: DataFrame) -> DataFrame:
@@ -27,15 +28,17 @@ def features_of(checked: DataFrame) -> DataFrame:
     return (
         checked.where("problem IS NULL")
         .selectExpr("file_id", "fetched_at", "posexplode(features) AS (feature_pos, feature)")
+        .selectExpr("*", f"inline(array(from_json(feature, '{_FEATURE}')))")
+        .withColumn("properties", F.from_json("properties", "map<string, string>"))
         .selectExpr(
             "file_id",
             "fetched_at",
             "bigint(feature_pos) AS feature_pos",
-            "try_cast(feature.properties['OBJECTID'] AS bigint) AS objectid",
-            "feature.properties['IDENT'] AS ident",
-            "feature.properties['NAME'] AS region_name",
-            "nullif(to_json(feature.geometry), 'null') AS geometry_json",
-            "feature.properties",
+            "try_cast(properties['OBJECTID'] AS bigint) AS objectid",
+            "properties['IDENT'] AS ident",
+            "properties['NAME'] AS region_name",
+            "geometry AS geometry_json",
+            "properties",
         )
     )
 

@@ -14,6 +14,7 @@ from skytally.regions.airspace import Airspace
 from skytally.schemas import MESSAGE_POSITION, STATE_COLUMNS
 from skytally.sources.keyed_table import Layout
 from skytally.streaming.runner import LiveJob
+from skytally.streaming.transition_log import TransitionLog
 
 log = logging.getLogger(__name__)
 
@@ -82,3 +83,21 @@ class LabellingConsumer(Consumer):
 
     def result(self) -> DataFrame:
         return self._labelled.read()
+
+
+class TransitionConsumer(Consumer):
+    """Keeps the transition log of the state table that the messages make up."""
+
+    def __init__(self, spark: SparkSession, folder: str, airspace: Airspace):
+        super().__init__(spark, folder)
+        self._log = TransitionLog(spark, folder, airspace)
+
+    def restore(self, states: DataFrame) -> None:
+        """Take in rows saved from an earlier table. Any message with the same key replaces them."""
+        self._log.update(states, arrival_order=())
+
+    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
+        self._log.update(self._accept(rows, batch), MESSAGE_POSITION, batch)
+
+    def result(self) -> DataFrame:
+        return self._log.result()

@@ -16,7 +16,7 @@ from skytally.functions.epochs import HOUR, date_of
 from skytally.operators.latest import latest_per_key
 from skytally.operators.reuse import materialize, materialize_measured
 from skytally.regions.airspace import Airspace
-from skytally.schemas import MESSAGE_POSITION, REPORT_KEY
+from skytally.schemas import REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
 from skytally.streaming.runner import LiveJob
 from skytally.traffic.transitions import REPORT_ORDER, find_transitions
@@ -63,19 +63,13 @@ class TransitionLog(LiveJob):
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
         """Take in rows of the report log."""
-        self._update(rows, ["ingest_seq"], batch)
-
-    def apply_messages(self, accepted: DataFrame, batch: str | None = None) -> None:
-        self._update(accepted, MESSAGE_POSITION, batch)
-
-    def restore(self, states: DataFrame) -> None:
-        """Take in the rows of a state table, which any later arrival of the same key replaces."""
-        self._update(states, [], None)
+        self.update(rows, ["ingest_seq"], batch)
 
     def result(self) -> DataFrame:
         return self._log.read()
 
-    def _update(self, rows: DataFrame, arrival_order: Sequence[str], batch: str | None) -> None:
+    def update(self, rows: DataFrame, arrival_order: Sequence[str], batch: str | None = None) -> None:
+        """Take in reports. Of those with one key, the highest in the `arrival_order` columns holds."""
         rows = rows.selectExpr("*", f"cast(array({', '.join(arrival_order)}) AS array<bigint>) AS arrival")
         labelled = self._airspace.label_all(latest_per_key(rows, REPORT_KEY, ["arrival"]))
         arrivals = materialize(labelled.selectExpr("icao24", *_REPORT_FIELDS))
