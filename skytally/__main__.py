@@ -1,5 +1,5 @@
 import sys
 
-from skytally.cli import main
+from skytally.cli.main import main
 
 sys.exit(main())

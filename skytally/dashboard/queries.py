@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.dashboard import views
+from skytally.dashboard import history
+from skytally.dashboard.recent import POSITION_COLUMNS, RecentActivity
 from skytally.dataset import Dataset
 from skytally.operators.reuse import materialize
 from skytally.traffic.transitions import find_transitions
@@ -10,17 +11,17 @@ from skytally.traffic.transitions import find_transitions
 
 def region_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions a user can select, in order, with the default marked."""
-    return views.selectable_regions(find_transitions(Dataset(spark, data_dir).positions))
+    return history.selectable_regions(find_transitions(Dataset(spark, data_dir).positions))
 
 
 def region_transition_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's transitions from and to other regions, oldest first."""
-    return views.handover_log(materialize(find_transitions(Dataset(spark, data_dir).positions)))
+    return history.handover_log(materialize(find_transitions(Dataset(spark, data_dir).positions)))
 
 
 def related_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that each region has ever exchanged aircraft with."""
-    return views.related_pairs(find_transitions(Dataset(spark, data_dir).positions))
+    return history.related_pairs(find_transitions(Dataset(spark, data_dir).positions))
 
 
 def recent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,6 @@ def aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _activity(Dataset(spark, data_dir)).aircraft()
 
 
-def _activity(data: Dataset) -> views.RecentActivity:
-    positions = materialize(data.positions.selectExpr(*views.POSITION_COLUMNS))
-    return views.RecentActivity(positions, materialize(find_transitions(positions)))
+def _activity(data: Dataset) -> RecentActivity:
+    positions = materialize(data.positions.select(*POSITION_COLUMNS))
+    return RecentActivity(positions, materialize(find_transitions(positions)))

@@ -1 +1 @@
-"""Column expressions. Arguments are column names or SQL expressions."""
+"""Column expressions for time, JSON and geometry. All of them run in the JVM."""

@@ -1,4 +1,4 @@
-"""Cells of a square grid as single numbers that sort by x index, then y index."""
+"""Cells of a square grid, packed into single numbers that sort by x index and then by y index."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ _Y_OFFSET = X_STEP // 2
 
 
 def cell_of_place(lon: str, lat: str, per_degree: int) -> Column:
-    return F.expr(f"floor({per_degree} * {lon}) * {X_STEP} + floor({per_degree} * {lat}) + {_Y_OFFSET}")
+    return F.floor(F.col(lon) * per_degree) * X_STEP + F.floor(F.col(lat) * per_degree) + _Y_OFFSET
 
 
-def cell_indexes(cell: str) -> dict[str, Column]:
-    return {
-        "cell_x": F.expr(f"int(shiftright({cell}, 32))"),
-        "cell_y": F.expr(f"int(pmod({cell}, {X_STEP}) - {_Y_OFFSET})"),
-    }
+def cell_indexes(cell: str) -> tuple[Column, Column]:
+    """The columns `cell_x` and `cell_y` of a cell id."""
+    return (
+        F.shiftright(cell, 32).cast("int").alias("cell_x"),
+        (F.pmod(cell, F.lit(X_STEP)) - _Y_OFFSET).cast("int").alias("cell_y"),
+    )

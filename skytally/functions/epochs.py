@@ -1,38 +1,52 @@
 """Conversions between epoch seconds and UTC calendar values. None depends on the session time zone."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName, as_column
+
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_ORIGIN = "timestamp_ntz'1970-01-01'"
+# Spark's timestamps reach this many seconds either side of 1970. Epochs beyond it convert to null, so that
+# one garbled report cannot fail a job.
+_CALENDAR_SECONDS = 9 * 10**12
+
+
+def period_of(epoch: ColumnOrName, seconds: int) -> Column:
+    """The number of the period, counted from 1970, in which an epoch falls."""
+    return F.floor(as_column(epoch) / seconds)
 
 
-def date_of(epoch: int) -> date:
-    """The UTC date of a single epoch value."""
-    return date(1970, 1, 1) + timedelta(days=epoch // DAY)
+def utc_timestamp(epoch: ColumnOrName) -> Column:
+    return F.timestamp_add("SECOND", _on_calendar(epoch), _origin())
 
 
-def utc_timestamp(epoch: str) -> Column:
-    return F.expr(f"timestampadd(SECOND, {epoch}, {_ORIGIN})")
+def utc_date(epoch: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_of(_on_calendar(epoch), DAY).cast("int"))
 
 
-def utc_date(epoch: str) -> Column:
-    return F.expr(f"date_from_unix_date(int(floor(({epoch}) / {DAY})))")
+def utc_of_instant(instant: ColumnOrName) -> Column:
+    """A timestamp with a time zone as a zoneless UTC one."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _origin())
 
 
-def epoch_second(timestamp: str) -> Column:
+def epoch_second(timestamp: ColumnOrName) -> Column:
     """The epoch second in which a zoneless UTC timestamp falls."""
-    return F.expr(f"bigint(floor(cast({timestamp} - {_ORIGIN} AS decimal(20, 6))))")
+    return F.floor((as_column(timestamp) - _origin()).cast("decimal(20, 6)")).cast("bigint")
+
+
+def time_of_day(epoch: ColumnOrName) -> Column:
+    """The UTC time as 24-hour HH:MM:SS. `date_format` would shift the hour that a session's zone skips."""
+    second = F.pmod(epoch, F.lit(DAY))
+    return F.format_string("%02d:%02d:%02d", period_of(second, HOUR), period_of(second % HOUR, MINUTE), second % MINUTE)
+
+
+def _origin() -> Column:
+    return F.expr("timestamp_ntz'1970-01-01'")
 
 
-def time_of_day(epoch: str) -> Column:
-    """The UTC time as 24-hour HH:MM:SS."""
-    second = f"pmod({epoch}, {DAY})"
-    return F.expr(
-        f"format_string('%02d:%02d:%02d', {second} div {HOUR}, {second} div {MINUTE} % 60, {second} % 60)"
-    )
+def _on_calendar(epoch: ColumnOrName) -> Column:
+    epoch = as_column(epoch)
+    return F.when(epoch.between(-_CALENDAR_SECONDS, _CALENDAR_SECONDS), epoch)

@@ -1,4 +1,4 @@
-"""Hexagonal binning on two interleaved lattices (Carr et al., 1987)."""
+"""Hexagonal binning on two interleaved lattices (Carr et al., Scatterplot matrix techniques for large N, 1987)."""
 
 import math
 from dataclasses import dataclass
@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import record
+
 HEXAGON_KEY = ("lattice", "i", "j")
+HEXAGONS_ACROSS = 100
 
 
 @dataclass(frozen=True)
@@ -19,8 +22,8 @@ class HexGrid:
     lat_step: float
 
     @classmethod
-    def covering(cls, west: float, east: float, south: float, north: float, across: int = 100) -> "HexGrid":
-        """A grid of `across` hexagons from west to east."""
+    def covering(cls, west: float, east: float, south: float, north: float, across: int = HEXAGONS_ACROSS) -> "HexGrid":
+        """A grid of `across` hexagons from west to east, with a hair's margin so that both ends lie inside."""
         west, east = _with_width(west, east)
         south, north = _with_width(south, north)
         margin = 1e-9 * (east - west)
@@ -28,25 +31,27 @@ class HexGrid:
         rows = max(int(across / math.sqrt(3)), 1)
         return cls(west, south, (east - west) / across, (north - south) / rows)
 
-    def hexagon(self, lon: str, lat: str) -> Column:
-        """The struct (lattice, i, j) of the nearest centre. Lattice 1 takes the ties."""
-        u = f"(({lon} - ({self.west}D)) / {self.lon_step}D)"
-        v = f"(({lat} - ({self.south}D)) / {self.lat_step}D)"
-        to_whole = f"pow({u} - rint({u}), 2) + 3 * pow({v} - rint({v}), 2)"
-        to_half = f"pow({u} - floor({u}) - 0.5D, 2) + 3 * pow({v} - floor({v}) - 0.5D, 2)"
-        return F.expr(
-            f"""if({to_whole} < {to_half},
-                   named_struct('lattice', 0, 'i', int(rint({u})), 'j', int(rint({v}))),
-                   named_struct('lattice', 1, 'i', int(floor({u})), 'j', int(floor({v}))))"""
+    def hexagon(self, lon: str = "longitude", lat: str = "latitude") -> Column:
+        """The struct (lattice, i, j) of the centre nearest to a place. Lattice 1 takes the ties."""
+        u = (F.col(lon) - self.west) / self.lon_step
+        v = (F.col(lat) - self.south) / self.lat_step
+
+        def candidate(lattice: int, i: Column, j: Column) -> tuple[Column, Column]:
+            du, dv = u - i - lattice / 2, v - j - lattice / 2
+            return du * du + 3 * (dv * dv), record(lattice=F.lit(lattice), i=i.cast("int"), j=j.cast("int"))
+
+        to_whole, whole = candidate(0, F.rint(u), F.rint(v))
+        to_half, half = candidate(1, F.floor(u), F.floor(v))
+        return F.when(to_whole < to_half, whole).otherwise(half)
+
+    def centre(self) -> tuple[Column, Column]:
+        """The columns `centre_lon` and `centre_lat`, for rows that have `lattice`, `i` and `j`."""
+        shift = F.col("lattice") / 2
+        return (
+            ((F.col("i") + shift) * self.lon_step + self.west).alias("centre_lon"),
+            ((F.col("j") + shift) * self.lat_step + self.south).alias("centre_lat"),
         )
 
-    def centre(self) -> dict[str, Column]:
-        """`centre_lon` and `centre_lat` for rows that have `lattice`, `i` and `j`."""
-        return {
-            "centre_lon": F.expr(f"(i + lattice / 2) * {self.lon_step}D + ({self.west}D)"),
-            "centre_lat": F.expr(f"(j + lattice / 2) * {self.lat_step}D + ({self.south}D)"),
-        }
-
 
 def _with_width(low: float, high: float) -> tuple[float, float]:
     if low < high:

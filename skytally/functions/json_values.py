@@ -1,38 +1,39 @@
 """JSON parsing that tells bad input apart instead of repairing it."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from skytally.functions.columns import let
+
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: str, fields: dict[str, str]) -> Column:
-    """The named fields as a struct, or null unless the text is exactly one complete JSON object.
+def parse_object(text: Column, fields: str) -> Column:
+    """The declared fields as a struct, or null unless the text is exactly one complete JSON object.
 
-    Spark's parser keeps what it has read of a cut-off value and ignores whatever follows a whole one.
-    Parsing the text as the head of a list that must go on with the text's own hash rules out both.
+    Spark's parser keeps what it has read of a cut-off value and ignores whatever follows a whole one. So the
+    text is parsed as the head of a list that goes on with a seal, the text's own hash. The seal comes out
+    as the second element only if the text was one value, no more and no less.
     """
-    members = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    sealed = f"""concat('[', {text}, ',{{"_seal":', xxhash64({text}), '}}]')"""
-    parsed = f"from_json({sealed}, 'array<struct<{members}, _seal: string>>', {_STANDARD_JSON})"
-    return F.expr(
-        f"transform(array({parsed}), pair -> if(get(pair, 1)._seal = string(xxhash64({text})), pair[0], NULL))[0]"
-    )
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", STANDARD_JSON)
+    return let(elements, lambda found: F.when(F.get(found, 1)["_seal"] == seal, found[0]))
 
 
-def convert(value: str, kind: str) -> Column:
-    """A JSON value that was read as text, as `kind`, or null if it does not fit.
+def convert(value: Column, kind: str) -> Column:
+    """A JSON value that was read as text, as the SQL type `kind`, or null if it does not fit.
 
     Text is left alone, so an address like "7301e5" is never read as a number. Integers take whole numbers
     in their range, doubles take finite numbers, and booleans take only true and false.
     """
-    number = f"try_cast({value} AS {kind})"
-    conversions = {
-        "string": value,
-        "boolean": f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END",
-        "double": f"CASE WHEN abs({number}) < double('inf') THEN {number} END",
-        "bigint": number,
-        "int": number,
-        "array<int>": f"from_json({value}, 'array<int>', {_STANDARD_JSON})",
-    }
-    return F.expr(conversions[kind])
+    if kind == "string":
+        return value
+    if kind == "boolean":
+        return F.when(value == "true", True).when(value == "false", False)
+    if kind.startswith("array"):
+        return F.from_json(value, kind, STANDARD_JSON)
+    number = value.try_cast(kind)
+    return F.when(F.abs(number) < math.inf, number) if kind == "double" else number

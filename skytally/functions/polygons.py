@@ -1,119 +1,90 @@
-"""Polygon parsing and measures as native expressions.
+"""Parsing and measuring polygons.
 
 A shape is a `polygons` column nested like the coordinates of a GeoJSON MultiPolygon: polygons, rings,
-positions, and [longitude, latitude]. Ring 0 of a polygon is its shell and the others are holes.
+vertices, and [longitude, latitude]. Ring 0 of a polygon is its shell and the others are holes.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName, let, record
+from skytally.functions.projection import project_equal_area
+
 POLYGON_TYPE = "array<array<array<double>>>"
 POLYGONS_TYPE = f"array<{POLYGON_TYPE}>"
 
-# EPSG:5070, the Albers equal-area conic for the contiguous United States on the GRS 80 ellipsoid.
-SEMI_MAJOR_AXIS_M = 6378137.0
-INVERSE_FLATTENING = 298.257222101
-STANDARD_PARALLELS = (29.5, 45.5)
-ORIGIN_LON, ORIGIN_LAT = -96.0, 23.0
-
-# About a square centimetre. Collinear vertices leave less than this as rounding noise.
+# About a square centimetre. Collinear vertices leave less than this as floating-point noise.
 NEGLIGIBLE_SQUARE_DEGREES = 1e-14
 
-_E2 = (2 - 1 / INVERSE_FLATTENING) / INVERSE_FLATTENING
-_E = math.sqrt(_E2)
 
+def parse_geojson(text: ColumnOrName) -> Column:
+    """A struct of `geometry_type` and `polygons`; null unless the text is a Polygon or MultiPolygon in degrees."""
+    kind = F.get_json_object(text, "$.type")
+    single = F.from_json(text, f"coordinates {POLYGON_TYPE}")["coordinates"]
+    multiple = F.from_json(text, f"coordinates {POLYGONS_TYPE}")["coordinates"]
 
-def parse_geojson(text: str) -> Column:
-    """A struct of `geometry_type` and `polygons`; null unless the text is a Polygon or MultiPolygon."""
-    polygons = f"""
-        CASE kind
-          WHEN 'Polygon' THEN array(from_json({text}, 'coordinates {POLYGON_TYPE}').coordinates)
-          WHEN 'MultiPolygon' THEN from_json({text}, 'coordinates {POLYGONS_TYPE}').coordinates
-        END"""
-    checked = """
-        CASE WHEN forall(flatten(flatten(parsed)), p -> abs(get(p, 0) + get(p, 1)) < double('inf'))
-             THEN named_struct('geometry_type', kind, 'polygons', parsed) END"""
-    return F.expr(_let("kind", f"get_json_object({text}, '$.type')", _let("parsed", polygons, checked)))
+    def is_on_earth(vertex: Column) -> Column:
+        return (F.abs(F.get(vertex, 0)) <= 360) & (F.abs(F.get(vertex, 1)) <= 90)
 
+    return let(
+        F.when(kind == "Polygon", F.array(single)).when(kind == "MultiPolygon", multiple),
+        lambda found: F.when(F.forall(vertices_of(found), is_on_earth), record(geometry_type=kind, polygons=found)),
+    )
 
-def project_equal_area(lon: str, lat: str) -> Column:
-    """[x, y] in metres in EPSG:5070."""
-    return F.expr(_albers(lon, lat))
 
+def vertices_of(polygons: ColumnOrName) -> Column:
+    """All listed vertices of a shape, closing ones included."""
+    return F.flatten(F.flatten(polygons))
 
-def area_km2(polygons: str) -> Column:
-    """Area of the shells less that of the holes, with straight edges between projected vertices."""
-    projected = f"transform(ring, p -> {_albers('p[0]', 'p[1]')})"
-    return F.expr(f"{_surface(polygons, projected)}.area / 1e6")
 
+def following_vertices(ring: ColumnOrName) -> Column:
+    """For each vertex of a ring the next one, and for the last the first."""
+    return F.concat(F.slice(ring, 2, F.array_size(ring)), F.slice(ring, 1, 1))
 
-def centroid(polygons: str) -> Column:
-    """A struct of `lon` and `lat`: the centre of mass in plane degrees, null without any area."""
-    centre = f"""
-        CASE WHEN abs(surface.area) > {NEGLIGIBLE_SQUARE_DEGREES}
-             THEN named_struct('lon', surface.x / surface.area, 'lat', surface.y / surface.area) END"""
-    return F.expr(_let("surface", _surface(polygons, "ring"), centre))
 
+def area_km2(polygons: ColumnOrName) -> Column:
+    """The area of the shells less that of the holes, with straight edges between projected vertices."""
 
-def ring_edges(ring: str) -> Column:
-    """The edges of a ring as (x1, y1, x2, y2), each starting at its lower end.
+    def projected_moments(ring: Column) -> Column:
+        return let(F.transform(ring, lambda vertex: project_equal_area(vertex[0], vertex[1])), _ring_moments)
 
-    Two shapes that share a border thus compute the same numbers for it, whichever way their rings run.
-    """
-    upward = """
-        if(a[1] <= b[1], named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1]),
-                         named_struct('x1', b[0], 'y1', b[1], 'x2', a[0], 'y2', a[1]))"""
-    return F.expr(f"transform({ring}, (a, i) -> {_let('b', f'{ring}[(i + 1) % size({ring})]', upward)})")
+    return _surface_moments(polygons, projected_moments)[0] / 1e6
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate `value` once and use it under `name` in `body`."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+def centroid(polygons: ColumnOrName) -> Column:
+    """A struct of `centroid_lon` and `centroid_lat`: the centre of mass in plane degrees, null without area."""
 
+    def centre(moments: Column) -> Column:
+        area = moments[0]
+        place = record(centroid_lon=moments[1] / area, centroid_lat=moments[2] / area)
+        return F.when(F.abs(area) > NEGLIGIBLE_SQUARE_DEGREES, place)
 
-def _moments(area: str, x: str, y: str) -> str:
-    return f"named_struct('area', {area}, 'x', {x}, 'y', {y})"
+    return let(_surface_moments(polygons, _ring_moments), centre)
 
 
-def _total(moments: str) -> str:
-    added = _moments("t.area + m.area", "t.x + m.x", "t.y + m.y")
-    return f"aggregate({moments}, {_moments('0D', '0D', '0D')}, (t, m) -> {added})"
+def _surface_moments(polygons: ColumnOrName, moments_of_ring) -> Column:
+    """Shells count positively and holes negatively, whichever way their rings run."""
 
+    def signed(ring: Column, ring_pos: Column) -> Column:
+        role = F.when(ring_pos == 0, 1).otherwise(-1)
+        return let(moments_of_ring(ring), lambda found: F.transform(found, lambda one: one * role * F.signum(found[0])))
 
-def _surface(polygons: str, vertices_of_ring: str) -> str:
-    """Area and first moments, from the fan of triangles around each ring's first vertex."""
-    fan_area = "((a[0] - v[0][0]) * (b[1] - v[0][1]) - (b[0] - v[0][0]) * (a[1] - v[0][1])) / 2"
-    weighted = _moments("s", "s * (v[0][0] + a[0] + b[0]) / 3", "s * (v[0][1] + a[1] + b[1]) / 3")
-    triangle = _let("b", "v[(i + 1) % size(v)]", _let("s", fan_area, weighted))
-    ring = _let("v", vertices_of_ring, _total(f"transform(v, (a, i) -> {triangle})"))
-    sign = "signum(r.area) * if(ring_pos = 0, 1, -1)"
-    signed = _let("r", ring, _let("w", sign, _moments("w * r.area", "w * r.x", "w * r.y")))
-    return _total(f"flatten(transform({polygons}, rings -> transform(rings, (ring, ring_pos) -> {signed})))")
+    return _add_up(F.flatten(F.transform(polygons, lambda rings: F.transform(rings, signed))))
 
 
-def _authalic(latitude: float) -> float:
-    sine = math.sin(math.radians(latitude))
-    return (1 - _E2) * (sine / (1 - _E2 * sine**2) + math.atanh(_E * sine) / _E)
+def _ring_moments(ring: Column) -> Column:
+    """[area, area * x, area * y], signed, from the fan of triangles around the ring's first vertex."""
+    x0, y0 = ring[0][0], ring[0][1]
 
+    def triangle(start: Column, end: Column) -> Column:
+        x1, y1, x2, y2 = start[0], start[1], end[0], end[1]
+        return let(
+            ((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2,
+            lambda area: F.array(area, area * (x0 + x1 + x2) / 3, area * (y0 + y1 + y2) / 3),
+        )
 
-def _parallel_radius_squared(latitude: float) -> float:
-    sine = math.sin(math.radians(latitude))
-    return (1 - sine**2) / (1 - _E2 * sine**2)
+    return _add_up(F.zip_with(ring, following_vertices(ring), triangle))
 
 
-def _albers(lon: str, lat: str) -> str:
-    """The ellipsoidal form in Snyder, Map Projections: A Working Manual (1987), chapter 14."""
-    south, north = STANDARD_PARALLELS
-    cone = (_parallel_radius_squared(south) - _parallel_radius_squared(north)) / (
-        _authalic(north) - _authalic(south)
-    )
-    constant = _parallel_radius_squared(south) + cone * _authalic(south)
-    origin_rho = SEMI_MAJOR_AXIS_M * math.sqrt(constant - cone * _authalic(ORIGIN_LAT)) / cone
-
-    authalic = f"{1 - _E2}D * (sine / (1 - {_E2}D * sine * sine) + atanh({_E}D * sine) / {_E}D)"
-    rho = f"{SEMI_MAJOR_AXIS_M / cone}D * sqrt({constant}D - {cone}D * {authalic})"
-    theta = f"{cone}D * radians({lon} - ({ORIGIN_LON}D))"
-    position = f"array(rho * sin({theta}), {origin_rho}D - rho * cos({theta}))"
-    return _let("rho", _let("sine", f"sin(radians({lat}))", rho), position)
+def _add_up(moments: Column) -> Column:
+    return F.aggregate(moments, F.lit([0.0] * 3), lambda total, more: F.zip_with(total, more, lambda a, b: a + b))

@@ -1,43 +1,51 @@
-"""Distances and directions on a spherical earth."""
+"""Distances and directions on a spherical earth. A place is a pair of longitude and latitude columns."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName, as_column, clamp
+
 EARTH_RADIUS_KM = 6371
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
+ARROW_DEGREES = 0.1
+
+Place = tuple[ColumnOrName, ColumnOrName]
 
 
-def great_circle_km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
+def great_circle_km(start: Place, end: Place) -> Column:
     """Haversine distance: exactly 0 between equal places, null if a coordinate is missing."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
-        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    return F.expr(
-        f"CASE WHEN {lon_a} + {lat_a} + {lon_b} + {lat_b} IS NOT NULL"
-        f" THEN {2 * EARTH_RADIUS_KM} * asin(sqrt(least(greatest({haversine}, 0D), 1D))) END"
-    )
-
-
-def bearing(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> Column:
-    """The direction of a short leg from a to b, in degrees clockwise from north."""
-    return F.expr(f"pmod(degrees(atan2(({lon_b} - {lon_a}) * cos(radians({lat_a})), {lat_b} - {lat_a})), 360)")
-
-
-def cartesian_km(lon: str, lat: str) -> dict[str, Column]:
-    """Earth-centred x, y and z, which have no seam at the poles or the date line."""
-    return {
-        "x": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * cos(radians({lon}))"),
-        "y": F.expr(f"{EARTH_RADIUS_KM} * cos(radians({lat})) * sin(radians({lon}))"),
-        "z": F.expr(f"{EARTH_RADIUS_KM} * sin(radians({lat}))"),
-    }
-
-
-def heading_arrow(true_track: str, length: float = 0.1) -> dict[str, Column]:
-    """dx and dy, in degrees, of a map arrow for a heading given clockwise from north."""
-    return {
-        "dx": F.expr(f"round({length}D * sin(radians({true_track})), 9)"),
-        "dy": F.expr(f"round({length}D * cos(radians({true_track})), 9)"),
-    }
+    lon_a, lat_a, lon_b, lat_b = map(as_column, (*start, *end))
+    east, north = lon_b - lon_a, lat_b - lat_a
+    central = _haversine(north) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * _haversine(east)
+    return F.when((east + north).isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(central, 0.0, 1.0))))
+
+
+def bearing(start: Place, end: Place) -> Column:
+    """The direction of a short leg, in degrees clockwise from north."""
+    lon_a, lat_a, lon_b, lat_b = map(as_column, (*start, *end))
+    east = (lon_b - lon_a) * F.cos(F.radians(lat_a))
+    return F.pmod(F.degrees(F.atan2(east, lat_b - lat_a)), F.lit(360))
+
+
+def turn_between(heading: ColumnOrName, new_heading: ColumnOrName) -> Column:
+    """The shorter turn from one heading to another, from -180 to 180 degrees, positive to the right."""
+    return F.pmod(as_column(new_heading) - as_column(heading) + 180, F.lit(360)) - 180
+
+
+def cartesian_km(place: Place) -> dict[str, Column]:
+    """Earth-centred `x`, `y` and `z`, which have no seam at the poles or the date line."""
+    lon, lat = map(F.radians, place)
+    from_axis = EARTH_RADIUS_KM * F.cos(lat)
+    return {"x": from_axis * F.cos(lon), "y": from_axis * F.sin(lon), "z": EARTH_RADIUS_KM * F.sin(lat)}
+
+
+def heading_arrow(true_track: str, length: float = ARROW_DEGREES) -> tuple[Column, Column]:
+    """The columns `dx` and `dy`, in degrees, of a map arrow for a heading given clockwise from north."""
+    angle = F.radians(true_track)
+    return F.round(length * F.sin(angle), 9).alias("dx"), F.round(length * F.cos(angle), 9).alias("dy")
+
+
+def _haversine(degrees: Column) -> Column:
+    return F.sin(F.radians(degrees) / 2) ** 2

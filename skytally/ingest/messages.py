@@ -1,16 +1,18 @@
 """Topic messages: one JSON object per report, keyed by aircraft."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.functions.columns import evaluated_once, record
 from skytally.functions.epochs import utc_timestamp
 from skytally.functions.json_values import convert, parse_object
-from skytally.operators.reuse import evaluated_once
-from skytally.operators.running import aggregate_of_earlier, in_quantile_blocks
+from skytally.operators.running import in_quantile_blocks, with_earlier_sum
 from skytally.operators.tasks import on_all_cores
 from skytally.schemas import MESSAGE_POSITION, REPORT_KEY, REQUIRED_COLUMNS, STATE_COLUMNS, STATE_TYPES
-from skytally.sources.keyed_table import Layout
+from skytally.sources.keyed_table import Layout, day_of_timestamp
 
 KEY_PREFIX = "ICAO_"
 TOPIC_PARTITIONS = 3
@@ -19,8 +21,8 @@ TOPIC_PARTITIONS = 3
 QUARANTINE = Layout(
     columns=f"{schemas.MESSAGES}, reason string, field_name string",
     key=MESSAGE_POSITION,
-    partition="published_day",
-    partition_rule="date(msg_time)",
+    day_rule=day_of_timestamp("msg_time"),
+    day_column="published_day",
 )
 
 
@@ -28,54 +30,55 @@ def encode_messages(
     reports: DataFrame,
     offset: str,
     published_at: Column,
-    suboffset: str = "NULL",
+    suboffset: str | None = None,
     partitions: int = TOPIC_PARTITIONS,
 ) -> DataFrame:
     """One message per report, batch or stream, ordered by the given `offset` and `suboffset` columns.
 
     Positions come from the data and not from a counter, so a replay publishes the very same messages.
     """
-    key = f"binary(concat('{KEY_PREFIX}', icao24))"
-    value = f"to_json(struct({', '.join(STATE_COLUMNS)}), map('ignoreNullFields', 'false'))"
-    return reports.withColumn("msg_time", published_at).selectExpr(
-        f"{offset} AS msg_offset",
-        f"int({suboffset}) AS msg_suboffset",
-        "msg_time",
-        f"{key} AS msg_key",
-        f"binary({value}) AS msg_value",
-        f"pmod(hash({key}), {partitions}) AS msg_partition",
+    key = F.concat(F.lit(KEY_PREFIX), "icao24").cast("binary")
+    value = F.to_json(F.struct(*STATE_COLUMNS), {"ignoreNullFields": "false"}).cast("binary")
+    return reports.select(
+        F.col(offset).alias("msg_offset"),
+        (F.col(suboffset) if suboffset else F.lit(None)).cast("int").alias("msg_suboffset"),
+        published_at.alias("msg_time"),
+        key.alias("msg_key"),
+        value.alias("msg_value"),
+        F.pmod(F.hash(key), F.lit(partitions)).alias("msg_partition"),
     )
 
 
 def messages_of_log(log: DataFrame) -> DataFrame:
-    """The report log as messages whose offsets are its arrival order."""
-    return encode_messages(log, "ingest_seq", published_at=utc_timestamp("last_contact"))
+    """The report log as messages whose offsets are its order of arrival."""
+    return encode_messages(on_all_cores(log), "ingest_seq", published_at=utc_timestamp("last_contact"))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add the state columns, and `reason` and `field_name`, which are null for an acceptable message.
 
-    The reason is the first of: `malformed` (not one JSON object in UTF-8), `bad_type` (a value does not
-    fit its column) and `missing_required`. `field_name` is the first column with that fault.
+    The reason is the first of: `malformed` (not one JSON object in UTF-8), `bad_type` (a value does not fit
+    its column) and `missing_required`. `field_name` is the first column with that fault.
     """
-    parsed = parse_object("try_validate_utf8(string(msg_value))", dict.fromkeys(STATE_COLUMNS, "string"))
-    mistyped = " ".join(f"WHEN {name} IS NULL AND _raw.{name} IS NOT NULL THEN '{name}'" for name in STATE_COLUMNS)
-    missing = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in REQUIRED_COLUMNS)
-    typed = F.struct(*(convert(f"_raw.{name}", kind).alias(name) for name, kind in STATE_TYPES.items()))
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    as_written = parse_object(text, ", ".join(f"{name} string" for name in STATE_COLUMNS))
+    typed = record(**{name: convert(F.col(f"_written.{name}"), kind) for name, kind in STATE_TYPES.items()})
+    faults = {
+        "_mistyped": _first_faulty({name: f"{name} IS NULL AND _written.{name} IS NOT NULL" for name in STATE_COLUMNS}),
+        "_missing": _first_faulty({name: f"{name} IS NULL AND _written IS NOT NULL" for name in REQUIRED_COLUMNS}),
+    }
+    reason = (
+        F.when(F.isnull("_written"), "malformed")
+        .when(F.isnotnull("_mistyped"), "bad_type")
+        .when(F.isnotnull("_missing"), "missing_required")
+    )
     return (
         on_all_cores(messages)
-        .withColumn("_raw", evaluated_once(parsed))
-        .withColumn("_typed", evaluated_once(typed))
-        .selectExpr(*messages.columns, "_raw", "_typed.*")
-        .selectExpr("*", f"CASE {mistyped} END AS _mistyped", f"CASE {missing} END AS _missing")
-        .selectExpr(
-            *messages.columns,
-            *STATE_COLUMNS,
-            """CASE WHEN _raw IS NULL THEN 'malformed'
-                    WHEN _mistyped IS NOT NULL THEN 'bad_type'
-                    WHEN _missing IS NOT NULL THEN 'missing_required' END AS reason""",
-            "if(_raw IS NULL, NULL, coalesce(_mistyped, _missing)) AS field_name",
-        )
+        .withColumn("_written", evaluated_once(as_written))
+        .select("*", F.inline_outer(F.array(typed)))
+        .withColumns(faults)
+        .withColumns({"reason": reason, "field_name": F.coalesce("_mistyped", "_missing")})
+        .drop("_written", *faults)
     )
 
 
@@ -84,29 +87,35 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").drop(*STATE_COLUMNS)
+    """The rows of the quarantine table, redelivered copies counted once."""
+    return checked.where("reason IS NOT NULL").drop(*STATE_COLUMNS).distinct()
 
 
 def account_for_messages(checked: DataFrame) -> DataFrame:
     """Per topic partition, how many deliveries were copies, rejects, new report keys or replacements."""
-    once = checked.groupBy(*MESSAGE_POSITION, *REPORT_KEY, F.expr("reason IS NULL AS ok")).count()
+    is_accepted = F.col("is_accepted")
+    messages = checked.groupBy(*MESSAGE_POSITION, *REPORT_KEY, F.isnull("reason").alias("is_accepted")).count()
     return (
-        once.groupBy("msg_partition")
+        messages.groupBy("msg_partition")
         .agg(
-            F.expr("sum(count) AS deliveries"),
-            F.expr("count(*) AS messages"),
-            F.expr("min(msg_offset) AS first_offset"),
-            F.expr("max(msg_offset) AS last_offset"),
-            F.expr("count_if(ok) AS accepted"),
-            F.expr("count_if(NOT ok) AS rejected"),
-            F.expr("count(DISTINCT if(ok, icao24, NULL), last_contact) AS report_keys"),
+            F.sum("count").alias("deliveries"),
+            F.count("*").alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.count_if(is_accepted).alias("accepted"),
+            F.count_if(~is_accepted).alias("rejected"),
+            F.count_distinct(F.when(is_accepted, F.col("icao24")), "last_contact").alias("report_keys"),
         )
-        .selectExpr("*", "accepted - report_keys AS replaced")
+        .withColumn("replaced", F.col("accepted") - F.col("report_keys"))
     )
 
 
 def number_per_key(messages: DataFrame) -> DataFrame:
     """Add `key_seq`, a message's place among those of its key, for keyed messages with unique offsets."""
     blocked = in_quantile_blocks(messages, "msg_offset")
-    counted = aggregate_of_earlier(blocked, "sum", "1", "msg_offset", "key_seq", group=["msg_key"])
-    return counted.withColumn("key_seq", F.expr("key_seq + 1"))
+    counted = with_earlier_sum(blocked, "key_seq", F.lit(1), order="msg_offset", group=["msg_key"])
+    return counted.withColumn("key_seq", F.col("key_seq") + 1)
+
+
+def _first_faulty(fault_of_field: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.expr(fault), name) for name, fault in fault_of_field.items()))

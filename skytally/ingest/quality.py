@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import record
 from skytally.functions.epochs import utc_date
-from skytally.ingest.reports import LOCATED, POLLED_BOX, current_reports
-from skytally.operators.running import aggregate_of_earlier, in_quantile_blocks
+from skytally.ingest.reports import POLLED_BOX, current_reports, is_located
+from skytally.operators.running import in_quantile_blocks, with_earlier_max
 
 STALE_FIX_SECONDS = 60
 LATENESS_LIMITS = (0, 90, 300, 900, 3600, 86400)
@@ -17,63 +18,63 @@ def daily_quality(log: DataFrame) -> DataFrame:
     """Counts of reports and of their faults, per contact day and position source."""
     day = utc_date("last_contact").alias("contact_day")
     faults = {
-        "no_fix": F.expr(f"time_position IS NULL OR NOT ({LOCATED})"),
-        "stale_fix": F.expr(f"last_contact - time_position > {STALE_FIX_SECONDS}"),
-        "no_callsign": F.expr("coalesce(trim(callsign), '') = ''"),
-        "no_altitude": F.expr("NOT on_ground AND geo_altitude IS NULL"),
-        "outside_box": F.expr(LOCATED) & ~POLLED_BOX.holds_report(),
+        "no_fix": F.isnull("time_position") | ~is_located(),
+        "stale_fix": F.col("last_contact") - F.col("time_position") > STALE_FIX_SECONDS,
+        "no_callsign": F.isnull("callsign") | (F.trim("callsign") == ""),
+        "no_altitude": ~F.col("on_ground") & F.isnull("geo_altitude"),
+        "outside_box": is_located() & ~POLLED_BOX.holds_report(),
     }
     arrived = log.groupBy(day, "position_source").agg(
-        F.expr("count(*) AS reports"),
-        F.expr("count(DISTINCT icao24) AS aircraft"),
+        F.count("*").alias("reports"),
+        F.count_distinct("icao24").alias("aircraft"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
+    # Counting the survivors, and not marking the replaced rows, lets repeats drop out before the shuffle.
     kept = current_reports(log).groupBy(day, "position_source").count().toDF("kept_day", "kept_source", "kept")
-    return arrived.join(kept, F.expr("contact_day = kept_day AND position_source <=> kept_source"), "left").selectExpr(
-        "contact_day", "position_source", "reports", "aircraft", "reports - coalesce(kept, 0) AS replaced", *faults
+    same_group = F.equal_null("contact_day", "kept_day") & F.equal_null("position_source", "kept_source")
+    replaced = (F.col("reports") - F.zeroifnull("kept")).alias("replaced")
+    return arrived.join(kept, same_group, "left").select(
+        "contact_day", "position_source", "reports", "aircraft", replaced, *faults
     )
 
 
 def lateness_by_limit(log: DataFrame, limits: Sequence[int] = LATENESS_LIMITS) -> DataFrame:
     """For each limit in seconds, the reports that a watermark with that delay would have dropped."""
     blocked = in_quantile_blocks(log.select("ingest_seq", "icao24", "last_contact"), "ingest_seq")
+    lateness = F.col("newest_seen") - F.col("last_contact")
     per_aircraft = (
-        aggregate_of_earlier(blocked, "max", "last_contact", "ingest_seq", "newest_seen")
+        with_earlier_max(blocked, "newest_seen", "last_contact", order="ingest_seq")
         .groupBy("icao24")
-        .agg(
-            F.expr("count(*) AS reports"),
-            *(F.expr(f"count_if(newest_seen - last_contact > {limit}) AS over_{limit}") for limit in limits),
-        )
+        .agg(F.count("*").alias("reports"), *(F.count_if(lateness > limit).alias(f"over_{limit}") for limit in limits))
     )
-    rows = (
-        f"""struct({limit} AS limit_s, coalesce(sum(over_{limit}), 0) AS late_reports,
-                   count_if(over_{limit} > 0) AS late_aircraft, sum(over_{limit}) / sum(reports) AS late_share)"""
+    profile = [
+        record(
+            limit_s=F.lit(limit),
+            late_reports=F.zeroifnull(F.sum(f"over_{limit}")),
+            late_aircraft=F.count_if(F.col(f"over_{limit}") > 0),
+            late_share=F.sum(f"over_{limit}") / F.sum("reports"),
+        )
         for limit in limits
-    )
-    return per_aircraft.selectExpr(f"array({', '.join(rows)}) AS profile").selectExpr("inline(profile)")
+    ]
+    return per_aircraft.agg(F.array(*profile).alias("profile")).select(F.inline("profile"))
 
 
 def coverage_by_receiver(reports: DataFrame) -> DataFrame:
     """What each ground receiver hears, where, and how many reports no other receiver heard."""
+    lon, lat = (F.when(is_located(), F.col(axis)) for axis in ("longitude", "latitude"))
     return (
-        reports.selectExpr(
-            "icao24",
-            "last_contact",
-            f"if({LOCATED}, longitude, NULL) AS lon",
-            f"if({LOCATED}, latitude, NULL) AS lat",
-            "array_except(sensors, array(NULL)) AS receivers",
-        )
-        .selectExpr("*", "size(receivers) = 1 AS sole")
-        .selectExpr("*", "explode(receivers) AS receiver_id")
+        reports.withColumn("receivers", F.array_except("sensors", F.array(F.lit(None))))
+        .withColumn("is_sole", F.size("receivers") == 1)
+        .withColumn("receiver_id", F.explode("receivers"))
         .groupBy("receiver_id")
         .agg(
-            F.expr("count(*) AS reports"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-            F.expr("count_if(sole) AS sole_reports"),
-            F.expr("max(last_contact) AS final_contact"),
-            F.expr("min(lon) AS min_lon"),
-            F.expr("max(lon) AS max_lon"),
-            F.expr("min(lat) AS min_lat"),
-            F.expr("max(lat) AS max_lat"),
+            F.count("*").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.count_if("is_sole").alias("sole_reports"),
+            F.max("last_contact").alias("final_contact"),
+            F.min(lon).alias("min_lon"),
+            F.max(lon).alias("max_lon"),
+            F.min(lat).alias("min_lat"),
+            F.max(lat).alias("max_lat"),
         )
     )

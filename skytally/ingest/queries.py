@@ -44,13 +44,13 @@ def report_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed report for every acceptable message, redelivered copies counted once."""
     accepted = messages.accepted(_checked_messages(spark, data_dir))
-    return accepted.selectExpr("msg_partition", "msg_offset", *STATE_COLUMNS).distinct()
+    return accepted.select("msg_partition", "msg_offset", *STATE_COLUMNS).distinct()
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the state table cannot take, with reasons, as read back from quarantine."""
     quarantine = KeyedTable(spark, scratch_folder(spark, "rejects"), messages.QUARANTINE)
-    quarantine.upsert(messages.rejected(_checked_messages(spark, data_dir)).distinct())
+    quarantine.upsert(messages.rejected(_checked_messages(spark, data_dir)))
     return quarantine.read().selectExpr(
         "msg_partition", "msg_offset", "reason", "field_name", "bigint(octet_length(msg_value)) AS value_bytes"
     )

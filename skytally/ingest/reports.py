@@ -5,29 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally import schemas
 from skytally.operators.latest import latest_per_key
-from skytally.schemas import MESSAGE_POSITION, REPORT_KEY
-from skytally.sources.keyed_table import Layout, day_of
-
-LOCATED = "longitude IS NOT NULL AND latitude IS NOT NULL"
-
-# The state table as the consumer keeps it. Rows that came from no message lose to every message.
-STATES_FROM_MESSAGES = Layout(
-    columns=f"{schemas.STATES}, msg_offset bigint, msg_suboffset int, msg_partition int",
-    key=REPORT_KEY,
-    version=MESSAGE_POSITION,
-    partition="contact_day",
-    partition_rule=day_of("last_contact"),
-)
-# The state table as compacted from the report log.
-STATES_FROM_LOG = Layout(
-    columns=schemas.REPORTS,
-    key=REPORT_KEY,
-    version=("ingest_seq",),
-    partition="contact_day",
-    partition_rule=day_of("last_contact"),
-)
+from skytally.schemas import REPORT_KEY
 
 
 class Box(NamedTuple):
@@ -45,6 +24,10 @@ class Box(NamedTuple):
 POLLED_BOX = Box(west=-125.0, east=-66.9, south=24.5, north=49.0)
 
 
+def is_located() -> Column:
+    return F.expr("longitude IS NOT NULL AND latitude IS NOT NULL")
+
+
 def within_box(reports: DataFrame, box: Box = POLLED_BOX) -> DataFrame:
     return reports.where(box.holds_report())
 

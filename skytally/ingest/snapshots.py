@@ -1,35 +1,34 @@
 """Feed responses: JSON bodies whose `states` list holds one positional state vector per aircraft."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import let
 from skytally.functions.epochs import epoch_second
 from skytally.functions.json_values import convert, parse_object
 from skytally.operators.reuse import materialize
-from skytally.operators.running import aggregate_of_earlier, in_even_blocks
+from skytally.operators.running import in_even_blocks, with_earlier_max
 from skytally.operators.tasks import on_all_cores
 from skytally.schemas import STATE_TYPES
 
 POLL_INTERVAL_SECONDS = 90
+FIRST_ERROR_STATUS = 400
 
 
-def with_vectors(responses: DataFrame) -> DataFrame:
-    """Replace `body` by its `vectors`, null for a failed response or one that is not a list of lists."""
-    states = parse_object("body", {"states": "array<array<string>>"})["states"]
-    return (
-        responses.withColumn("vectors", F.when(F.expr("http_status < 400"), states))
-        .withColumn("vectors", F.expr("if(forall(vectors, vector -> vector IS NOT NULL), vectors, NULL)"))
-        .drop("body")
-    )
+def state_vectors() -> Column:
+    """A response's vectors with every element as text; null unless it succeeded and holds a list of lists."""
+    states = parse_object(F.col("body"), "states array<array<string>>")["states"]
+    lists_only = let(states, lambda vectors: F.when(F.forall(vectors, F.isnotnull), vectors))
+    return F.when(F.col("http_status") < FIRST_ERROR_STATUS, lists_only)
 
 
 def decode_snapshots(responses: DataFrame) -> DataFrame:
     """One typed report per state vector, batch or stream. A value that does not fit its column is null."""
-    fields = (convert(f"get(vector, {place})", kind).alias(name) for place, (name, kind) in enumerate(STATE_TYPES.items()))
+    vector = F.col("vector")
+    fields = [convert(F.get(vector, place), kind).alias(name) for place, (name, kind) in enumerate(STATE_TYPES.items())]
     return (
-        with_vectors(on_all_cores(responses))
-        .selectExpr("response_id", "polled_at", "posexplode_outer(vectors) AS (vector_pos, vector)")
-        .where("vector_pos IS NOT NULL")
+        on_all_cores(responses)
+        .select("response_id", "polled_at", F.posexplode(state_vectors()).alias("vector_pos", "vector"))
         .select("response_id", "polled_at", "vector_pos", *fields)
     )
 
@@ -37,20 +36,18 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
 def find_outages(responses: DataFrame, max_gap: float = 1.5 * POLL_INTERVAL_SECONDS) -> DataFrame:
     """The gaps of more than `max_gap` seconds between responses that delivered a vector."""
     seconds = materialize(
-        with_vectors(responses)
-        .select(epoch_second("polled_at").alias("second"), F.expr("array_size(vectors) > 0 AS delivered"))
+        responses.select(epoch_second("polled_at").alias("second"), F.array_size(state_vectors()).alias("vectors"))
         .groupBy("second")
-        .agg(F.expr("count(*) AS responses"), F.expr("count_if(delivered) > 0 AS productive"))
+        .agg(F.count("*").alias("responses"), (F.count_if(F.col("vectors") > 0) > 0).alias("productive"))
     )
+    productive_second = F.when(F.col("productive"), F.col("second"))
     return (
-        aggregate_of_earlier(
-            in_even_blocks(seconds, "second"), "max", "if(productive, second, NULL)", "second", "gap_start"
-        )
+        with_earlier_max(in_even_blocks(seconds, "second"), "gap_start", productive_second, order="second")
         .groupBy("gap_start")
         .agg(
-            F.expr("min(if(productive, second, NULL)) AS gap_end"),
-            F.expr("sum(if(productive, 0, responses)) AS failed_responses"),
+            F.min(productive_second).alias("gap_end"),
+            F.sum(F.when(F.col("productive"), 0).otherwise(F.col("responses"))).alias("failed_responses"),
         )
         .selectExpr("gap_start", "gap_end", "gap_end - gap_start AS gap_s", "failed_responses")
-        .where(f"gap_s > {max_gap}")
+        .where(F.col("gap_s") > max_gap)
     )

@@ -1,48 +1,47 @@
 """Estimating geometric altitude where a report has only its pressure altitude."""
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.models.training import HOLDOUT_SECONDS, feature_vector, fit_and_reload, report_quality
+from skytally.models.training import feature_vector, fit_and_reload, holdout_cut, mean_error, report_quality
 from skytally.operators.reuse import materialize_measured
 from skytally.schemas import REPORT_KEY
 
-# Warm air is thicker, so the gap between the two altitudes grows with height and towards the equator.
-_FEATURES = (
-    "baro_altitude / 1e4",
-    "abs(latitude) / 90",
-    "baro_altitude / 1e4 * abs(latitude) / 90",
-    "baro_altitude / 1e4 * pow(latitude / 90, 2)",
-)
-
 
 def impute_altitude(reports: DataFrame, folder: str) -> DataFrame:
     """Estimates for the airborne reports that lack a geometric altitude, and for all held-out ones.
 
     A linear model learns the correction to the pressure altitude; with nothing to learn from it is 0.
     """
+    airborne = reports.where("NOT on_ground AND baro_altitude IS NOT NULL AND latitude IS NOT NULL")
+    is_known = F.isnotnull("geo_altitude")
     usable, measured = materialize_measured(
-        reports.where("NOT on_ground AND baro_altitude IS NOT NULL AND latitude IS NOT NULL").select(
-            *REPORT_KEY, "geo_altitude", "baro_altitude", "latitude"
-        ),
-        cut=f"coalesce(max(last_contact), 0) - {HOLDOUT_SECONDS}",
-        can_train=f"min(if(geo_altitude IS NULL, NULL, last_contact)) < max(last_contact) - {HOLDOUT_SECONDS}",
+        airborne.select(*REPORT_KEY, "geo_altitude", "baro_altitude", "latitude"),
+        cut=holdout_cut("last_contact"),
+        can_train=F.min(F.when(is_known, F.col("last_contact"))) < holdout_cut("last_contact"),
     )
-    usable = usable.withColumn("features", feature_vector(_FEATURES))
-    is_training = F.expr(f"last_contact < {measured['cut']} AND geo_altitude IS NOT NULL")
+    usable = usable.withColumn("features", _features())
+    is_training = is_known & (F.col("last_contact") < measured["cut"])
+
     if measured["can_train"]:
-        training = usable.where(is_training).selectExpr("features", "geo_altitude - baro_altitude AS label")
+        training = usable.where(is_training).withColumn("label", F.col("geo_altitude") - F.col("baro_altitude"))
         model = fit_and_reload(LinearRegression(solver="normal", regParam=1e-4), training, folder)
         corrected = model.transform(usable.where(~is_training))
     else:
-        corrected = usable.selectExpr("*", "0D AS prediction")
+        corrected = usable.withColumn("prediction", F.lit(0.0))
+
+    estimate = (F.col("baro_altitude") + F.col("prediction")).alias("predicted_altitude")
     return report_quality(
-        corrected.selectExpr(
-            *REPORT_KEY, "geo_altitude", "baro_altitude + prediction AS predicted_altitude", "baro_altitude"
-        ),
+        corrected.select(*REPORT_KEY, "geo_altitude", estimate, "baro_altitude"),
         folder,
-        held_out="count(geo_altitude)",
-        mean_error_m="avg(abs(predicted_altitude - geo_altitude))",
-        baseline_mean_error_m="avg(abs(baro_altitude - geo_altitude))",
+        held_out=F.count("geo_altitude"),
+        mean_error_m=mean_error("predicted_altitude", "geo_altitude"),
+        baseline_mean_error_m=mean_error("baro_altitude", "geo_altitude"),
     ).drop("baro_altitude")
+
+
+def _features() -> Column:
+    """Warm air is thicker, so the gap between the two altitudes grows with height and towards the equator."""
+    height, polewards = F.col("baro_altitude") / 1e4, F.abs("latitude") / 90
+    return feature_vector([height, polewards, height * polewards, height * polewards**2])

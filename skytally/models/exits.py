@@ -1,201 +1,118 @@
 """Predicting where and when an aircraft will leave its present region.
 
-Every feature comes from the boundaries and from the aircraft's present and previous track point.
+With nothing to learn from, both models fall back on dead reckoning: straight on at the present speed.
 """
 
-from dataclasses import dataclass
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.sphere import KM_PER_DEGREE, bearing
-from skytally.models.training import HOLDOUT_SECONDS, SEED, feature_vector, fit_and_reload, report_quality
-from skytally.operators.reuse import lookup_side, materialize, materialize_measured
-from skytally.regions.airspace import Airspace
-from skytally.regions.catalog import OUTSIDE
+from skytally.models.exit_examples import ExitExamples
+from skytally.models.training import SEED, feature_vector, fit_and_reload, mean_error, report_quality
+from skytally.operators.reuse import materialize
+from skytally.schemas import PLACE
 from skytally.sources.filesystem import create_json, read_json
-from skytally.tracks.points import MAX_STEP_SECONDS, PLACE_AND_TIME, TRACK, with_leg
-
-# Distances at which the way ahead is probed, closer together nearby.
-PROBE_KM = tuple(15 * step + 4 * step**2 for step in range(1, 17))
-
-_CELLS_PER_DEGREE = 2
-_SECTOR_DEGREES = 10
-_COURSE = ["ident", "cell_x", "cell_y", "sector"]
-
-# Combinations of discrete features, each of which votes on the next region.
-_EVIDENCE = (
-    "ahead",
-    "ident, ahead",
-    "ident, ahead, turning",
-    "ident, ahead, sector div 3",
-    "ident, turning, sector div 3",
-    "ahead, cell_x div 4, cell_y div 4, sector div 6",
-)
-_TIMING = (
-    "log1p(1000 * ahead_km / greatest(speed, 50))",
-    "ahead_km",
-    "speed",
-    "baro_altitude",
-    "vertical_rate",
-    "abs(turn_rate)",
-    "time_position - run_start",
-    "longitude",
-    "latitude",
-    "sin(radians(heading))",
-    "cos(radians(heading))",
-)
-
-
-@dataclass(frozen=True)
-class ExitExamples:
-    """Airborne points inside a region whose visit was seen to end in another label.
-
-    `training` holds those whose visit ended before the cut, and `held_out` the points from the cut on.
-    `answers` lists the next labels that occur in training.
-    """
 
-    training: DataFrame
-    held_out: DataFrame
-    answers: list[str]
-
-    @classmethod
-    def of(cls, fixes: DataFrame, airspace: Airspace) -> "ExitExamples":
-        measured = ("on_ground", "velocity", "true_track", "baro_altitude", "vertical_rate")
-        points = TRACK.with_run_start(
-            airspace.label(fixes.select("icao24", "last_contact", *PLACE_AND_TIME, *measured)),
-            "ident",
-            MAX_STEP_SECONDS,
-            before=[*PLACE_AND_TIME, "true_track"],
-            after=["ident", "time_position"],
-        )
-        cut = points.selectExpr(f"coalesce(max(time_position), 0) - {HOLDOUT_SECONDS}").first()[0]
-        exits = points.where("next_ident != ident").selectExpr(
-            "icao24",
-            "run_start",
-            "next_ident AS actual_next",
-            "next_time_position AS exit_time",
-            f"time_position < {cut} AS is_training",
-        )
-        inside = points.where(f"NOT on_ground AND ident != '{OUTSIDE}'")
-        examples, found = materialize_measured(
-            _with_course(inside).join(exits, ["icao24", "run_start"]),
-            answers="sort_array(collect_set(if(is_training, actual_next, NULL)))",
-        )
-        examples = examples.join(_look_ahead(examples, airspace), _COURSE, "left").fillna(
-            {"ahead": OUTSIDE, "ahead_km": PROBE_KM[-1]}
-        )
-        examples = examples.selectExpr("*", "exit_time - time_position AS actual_s")
-        return cls(examples.where("is_training"), examples.where(f"time_position >= {cut}"), found["answers"])
+# A slower turn, in degrees a minute, counts as flying straight.
+TURNING_RATE = 1.5
+# Dead reckoning assumes at least this speed in metres a second, also where none is known.
+SLOWEST_FLIGHT_MS = 50.0
+
+_EVIDENCE_BUCKETS = 2**14
+_POINT = ("icao24", "time_position", "ident")
 
 
 def predict_next_region(examples: ExitExamples, folder: str) -> DataFrame:
     """Naive Bayes over the course and what lies ahead, judged against each region's most common exit."""
-    spark = examples.training.sparkSession
     if examples.answers:
-        label = F.array_position(F.lit(examples.answers), F.col("actual_next")) - 1
-        training = _with_evidence(examples.training).withColumn("label", label)
-        model = fit_and_reload(NaiveBayes(smoothing=0.1), training, folder)
-        create_json(spark, f"{folder}/answers.json", examples.answers)
-        answers = F.lit(read_json(spark, f"{folder}/answers.json"))
-        best_other = "array_max(filter(arrays_zip(scores, answers), one -> one.answers != ident)).answers"
-        predicted = (
-            model.transform(_with_evidence(examples.held_out))
-            .withColumns({"scores": vector_to_array("rawPrediction"), "answers": answers})
-            .selectExpr("*", f"coalesce({best_other}, ahead) AS predicted_next")
-        )
+        predicted = _classify(examples, folder)
     else:
-        predicted = examples.held_out.selectExpr("*", "ahead AS predicted_next")
+        predicted = examples.held_out.withColumn("predicted_next", F.col("ahead"))
 
-    usual = examples.training.groupBy("ident").agg(F.expr("mode(actual_next, true) AS usual_next"))
-    shown = ("icao24", "time_position", "ident", "actual_next", "predicted_next")
+    usual = examples.training.groupBy("ident").agg(F.mode("actual_next", deterministic=True).alias("usual_next"))
     return report_quality(
-        predicted.select(*shown).join(usual, "ident", "left"),
+        predicted.join(usual, "ident", "left").select(*_POINT, "actual_next", "predicted_next", "usual_next"),
         folder,
-        held_out="count(*)",
-        accuracy="avg(int(predicted_next = actual_next))",
-        baseline_accuracy="avg(int(usual_next <=> actual_next))",
-    ).select(*shown)
+        held_out=F.count("*"),
+        accuracy=_accuracy("predicted_next"),
+        baseline_accuracy=_accuracy("usual_next"),
+    ).drop("usual_next")
 
 
 def predict_time_to_exit(examples: ExitExamples, folder: str) -> DataFrame:
-    """A regression tree on the logarithm of the time left, judged against the training median."""
+    """A regression tree on the logarithm of the time left, judged against the training median.
+
+    The logarithm keeps a few very long stays from pulling all estimates up.
+    """
     if examples.answers:
-        training = examples.training.select(feature_vector(_TIMING).alias("features"), F.log("actual_s").alias("label"))
+        features = _timing_features().alias("features")
+        training = materialize(examples.training.select(features, F.log("actual_s").alias("label")))
         tree = DecisionTreeRegressor(maxDepth=9, maxBins=64, minInstancesPerNode=40, seed=SEED)
-        model = fit_and_reload(tree, materialize(training), folder)
-        scored = model.transform(examples.held_out.withColumn("features", feature_vector(_TIMING)))
-        predicted = scored.selectExpr("*", "exp(prediction) AS predicted_s")
+        scored = fit_and_reload(tree, training, folder).transform(examples.held_out.select("*", features))
+        predicted = scored.withColumn("predicted_s", F.exp("prediction"))
     else:
-        predicted = examples.held_out.selectExpr("*", "1000 * ahead_km / greatest(speed, 50D) AS predicted_s")
+        predicted = examples.held_out.withColumn("predicted_s", _reckoned_seconds())
 
-    median = examples.training.selectExpr("coalesce(median(actual_s), 0D)").first()[0]
+    median = examples.training.agg(F.zeroifnull(F.median("actual_s"))).first()[0]
     return report_quality(
-        predicted.select("icao24", "time_position", "ident", "actual_s", "predicted_s"),
+        predicted.select(*_POINT, "actual_s", "predicted_s"),
         folder,
-        held_out="count(*)",
-        mean_error_s="avg(abs(predicted_s - actual_s))",
-        baseline_mean_error_s=f"avg(abs({median}D - actual_s))",
+        held_out=F.count("*"),
+        mean_error_s=mean_error("predicted_s", "actual_s"),
+        baseline_mean_error_s=mean_error(F.lit(median), "actual_s"),
     )
 
 
-def _with_course(points: DataFrame) -> DataFrame:
-    """Heading and speed, taken from the last leg where they were not reported, and their discrete forms."""
-    flown = bearing("previous_longitude", "previous_latitude", "longitude", "latitude")
-    return (
-        with_leg(points)
-        .withColumn("heading", F.coalesce("true_track", flown, F.lit(0.0)))
-        .selectExpr(
-            "icao24",
-            "run_start",
-            "ident",
-            *PLACE_AND_TIME,
-            "baro_altitude",
-            "vertical_rate",
-            "heading",
-            "coalesce(velocity, speed_ms) AS speed",
-            "(pmod(true_track - previous_true_track + 180, 360) - 180) * 60 / gap_s AS turn_rate",
-            f"floor(longitude * {_CELLS_PER_DEGREE}) AS cell_x",
-            f"floor(latitude * {_CELLS_PER_DEGREE}) AS cell_y",
-            f"floor(pmod(heading, 360) / {_SECTOR_DEGREES}) AS sector",
-        )
-    )
+def _classify(examples: ExitExamples, folder: str) -> DataFrame:
+    """The held-out points with `predicted_next`: the best-scoring answer other than their own region."""
+    spark = examples.training.sparkSession
+    label = F.array_position(F.lit(examples.answers), F.col("actual_next")) - 1
+    training = _with_evidence(examples.training).withColumn("label", label)
+    model = fit_and_reload(NaiveBayes(smoothing=0.1), training, folder)
+    create_json(spark, f"{folder}/answers.json", examples.answers)
 
+    answers = F.lit(read_json(spark, f"{folder}/answers.json"))
+    scored = F.arrays_zip(vector_to_array("rawPrediction").alias("score"), answers.alias("answer"))
+    best_other = F.array_max(F.filter(scored, lambda one: one["answer"] != F.col("ident")))["answer"]
+    held_out = model.transform(_with_evidence(examples.held_out))
+    return held_out.withColumn("predicted_next", F.coalesce(best_other, "ahead"))
 
-def _look_ahead(examples: DataFrame, airspace: Airspace) -> DataFrame:
-    """The first other label straight `ahead`, and how far it is, for each course that occurs.
 
-    Courses are cells and compass sectors inside the regions, so their number does not grow with the data.
-    """
-    angle = f"radians((sector + 0.5D) * {_SECTOR_DEGREES})"
-    lon, lat = (f"({cell} + 0.5D) / {_CELLS_PER_DEGREE}" for cell in ("cell_x", "cell_y"))
-    probes = (
-        examples.select(*_COURSE)
-        .distinct()
-        .selectExpr("*", f"explode(array{PROBE_KM}) AS km")
-        .selectExpr(
-            "ident AS origin",
-            *_COURSE[1:],
-            "km",
-            f"{lon} + km / {KM_PER_DEGREE}D * sin({angle}) / cos(radians({lat})) AS longitude",
-            f"{lat} + km / {KM_PER_DEGREE}D * cos({angle}) AS latitude",
-        )
-    )
-    return lookup_side(
-        airspace.label(probes)
-        .groupBy("origin", *_COURSE[1:])
-        .agg(F.expr("min(if(ident != origin, struct(km AS ahead_km, ident AS ahead), NULL)) AS first_other"))
-        .selectExpr("origin AS ident", *_COURSE[1:], "first_other.*"),
-        row_bytes="96",
-    )
+def _with_evidence(examples: DataFrame) -> DataFrame:
+    """Add `features`: combinations of discrete values, fine and coarse, each of which votes on the next region."""
+    turn = F.col("turn_per_minute")
+    turning = F.when(F.abs(turn) > TURNING_RATE, F.signum(turn)).otherwise(0)
 
+    def coarser(index: str, times: int) -> Column:
+        return F.floor(F.col(index) / times)
 
-def _with_evidence(examples: DataFrame) -> DataFrame:
-    terms = ", ".join(f"hash({number}, {features})" for number, features in enumerate(_EVIDENCE))
-    turning = "CASE WHEN turn_rate > 1.5 THEN 1 WHEN turn_rate < -1.5 THEN -1 ELSE 0 END"
-    termed = examples.selectExpr("*", f"{turning} AS turning").selectExpr("*", f"array({terms}) AS terms")
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14).transform(termed)
+    combinations = [
+        ("ahead",),
+        ("ident", "ahead"),
+        ("ident", "ahead", turning),
+        ("ident", "ahead", coarser("sector", 3)),
+        ("ident", turning, coarser("sector", 3)),
+        ("ahead", coarser("cell_x", 4), coarser("cell_y", 4), coarser("sector", 6)),
+    ]
+    terms = F.array(*(F.hash(F.lit(number), *values) for number, values in enumerate(combinations)))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_EVIDENCE_BUCKETS)
+    return hashing.transform(examples.withColumn("terms", terms))
+
+
+def _timing_features() -> Column:
+    heading = F.radians("heading")
+    time_inside = F.col("time_position") - F.col("run_start")
+    way_ahead = (F.log1p(_reckoned_seconds()), "ahead_km")
+    motion = ("speed", "baro_altitude", "vertical_rate", F.abs("turn_per_minute"), F.sin(heading), F.cos(heading))
+    return feature_vector([*way_ahead, *motion, time_inside, *PLACE])
+
+
+def _reckoned_seconds() -> Column:
+    return 1000 * F.col("ahead_km") / F.greatest("speed", F.lit(SLOWEST_FLIGHT_MS))
+
+
+def _accuracy(answer: str) -> Column:
+    return F.avg(F.equal_null(answer, "actual_next").cast("int"))

@@ -1,17 +1,17 @@
 """A day-ahead forecast of each region's hourly entrances and exits.
 
-One region's hours are too noisy to show a daily rhythm, but all regions together do. So the rhythm and
-the growth are learned from the whole network, and each region only learns how it follows them.
+One region's hours are too noisy to show a daily rhythm, but all regions together do. So the rhythm and the
+growth are learned from the whole network, and each region only learns how it follows them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import HOUR, epoch_second
-from skytally.models.training import report_quality
+from skytally.functions.epochs import HOUR, epoch_second, period_of
+from skytally.models.training import mean_error, report_quality
 from skytally.operators.reuse import lookup_side, materialize_measured
 
-HORIZON_HOURS = 24
+HOURS_PER_DAY = 24
 MIN_SERIES_HOURS = 72
 # A region's own habit at an hour of the day counts half once it has been seen on this many days.
 HABIT_DAYS = 12
@@ -19,63 +19,68 @@ HABIT_DAYS = 12
 
 def forecast_events(hourly: DataFrame, folder: str) -> DataFrame:
     """Predict the last day of an hourly series from the days before, beside the guess "as yesterday"."""
-    series, span = materialize_measured(
-        hourly.select(
-            "ident",
-            "hour_start",
-            F.floor(epoch_second("hour_start") / HOUR).alias("hour"),
-            F.expr("entrances + exits AS events"),
-        ),
-        hours="coalesce(max(hour) - min(hour) + 1, 0)",
-        cut=f"coalesce(max(hour), 0) + 1 - {HORIZON_HOURS}",
+    series = _days_before_cut(hourly)
+    forecasts = _fit_regions(series.where("day < 0"))
+    last_day = series.where("day = 0").withColumnRenamed("events", "actual_events")
+    shown = ("ident", "hour_start", "actual_events", "baseline_events", "predicted_events")
+    return report_quality(
+        last_day.join(forecasts, ["ident", "hour_of_day"]).select(*shown),
+        folder,
+        held_out=F.count("*"),
+        mean_error=mean_error("predicted_events", "actual_events"),
+        baseline_mean_error=mean_error("baseline_events", "actual_events"),
     )
-    series = series.where(F.lit(span["hours"] >= MIN_SERIES_HOURS)).selectExpr(
-        "*", f"floor((hour - ({span['cut']})) / 24) AS day", "pmod(hour, 24) AS hour_of_day"
+
+
+def _days_before_cut(hourly: DataFrame) -> DataFrame:
+    """The series with `day` 0 for its last 24 hours, -1 for those before, and so on; empty if it is too short."""
+    events = (F.col("entrances") + F.col("exits")).alias("events")
+    series, span = materialize_measured(
+        hourly.select("ident", "hour_start", period_of(epoch_second("hour_start"), HOUR).alias("hour"), events),
+        first=F.zeroifnull(F.min("hour")),
+        end=F.zeroifnull(F.max("hour") + 1),
     )
-    history = series.where("day < 0")
-    network = lookup_side(_network_rhythm(history))
-    expected = "rhythm * greatest(level + growth * day, 0)"
+    day = F.floor((F.col("hour") - span["end"]) / HOURS_PER_DAY) + 1
+    long_enough = series.where(F.lit(span["end"] - span["first"] >= MIN_SERIES_HOURS))
+    return long_enough.withColumns({"day": day, "hour_of_day": F.pmod("hour", F.lit(HOURS_PER_DAY))})
+
 
-    per_region = "OVER (PARTITION BY ident)"
-    fitted = (
-        history.join(network, "hour_of_day")
-        .selectExpr("*", f"{expected} AS expected")
-        .selectExpr("*", f"greatest(regr_slope(events, expected) {per_region}, 0) AS response")
-        .selectExpr("*", f"avg(events - response * expected) {per_region} AS base")
-        .selectExpr("*", "events - base - response * expected AS surprise")
-        .selectExpr("*", f"percentile(surprise, 0.5) {per_region} AS typical_surprise")
+def _fit_regions(history: DataFrame) -> DataFrame:
+    """Per region and hour of the day, the prediction for day 0 and the value of the day before.
+
+    A region's events are regressed on the network's expected traffic. Medians of what is left over move the
+    prediction from the mean to the typical value, and towards the region's own habit at that hour.
+    """
+    region = Window.partitionBy("ident")
+    events, response, surprise, zero = F.col("events"), F.col("response"), F.col("surprise"), F.lit(0.0)
+    expected = F.col("rhythm") * F.greatest(F.col("level") + F.col("growth") * F.col("day"), zero)
+    expected_next = F.col("rhythm") * F.greatest("level", zero)
+    following = F.max(F.col("base") + F.col("typical_surprise") + response * expected_next)
+    habit = F.median(surprise - F.col("typical_surprise")) * F.count("*") / (F.count("*") + HABIT_DAYS)
+    return (
+        history.join(lookup_side(_network_rhythm(history)), "hour_of_day")
+        .withColumn("response", F.greatest(F.regr_slope(events, expected).over(region), zero))
+        .withColumn("base", F.avg(events - response * expected).over(region))
+        .withColumn("surprise", events - F.col("base") - response * expected)
+        .withColumn("typical_surprise", F.percentile(surprise, 0.5).over(region))
         .groupBy("ident", "hour_of_day")
         .agg(
-            F.expr("max(base + typical_surprise + response * rhythm * greatest(level, 0)) AS following"),
-            F.expr(f"median(surprise - typical_surprise) * count(*) / (count(*) + {HABIT_DAYS}) AS habit"),
-            F.expr("max_by(events, day) AS baseline_events"),
+            F.greatest(following + habit, zero).alias("predicted_events"),
+            F.max_by(events, "day").alias("baseline_events"),
         )
     )
-    predictions = series.where("day = 0").join(fitted, ["ident", "hour_of_day"]).selectExpr(
-        "ident",
-        "hour_start",
-        "events AS actual_events",
-        "baseline_events",
-        "greatest(following + habit, 0D) AS predicted_events",
-    )
-    return report_quality(
-        predictions,
-        folder,
-        held_out="count(*)",
-        mean_error="avg(abs(predicted_events - actual_events))",
-        baseline_mean_error="avg(abs(baseline_events - actual_events))",
-    )
 
 
 def _network_rhythm(history: DataFrame) -> DataFrame:
     """Per hour of the day, the mean traffic (`rhythm`) and the line `level + growth * day` that scales it."""
     by_hour = history.groupBy("hour_of_day").agg(
-        F.expr("avg(events) AS rhythm"),
-        F.expr("coalesce(regr_slope(events, day), 0) AS slope"),
-        F.expr("coalesce(regr_intercept(events, day), avg(events)) AS intercept"),
+        F.avg("events").alias("rhythm"),
+        F.zeroifnull(F.regr_slope("events", "day")).alias("slope"),
+        F.coalesce(F.regr_intercept("events", "day"), F.avg("events")).alias("intercept"),
+    )
+    whole_day = by_hour.agg(
+        F.collect_list(F.struct("hour_of_day", "rhythm")).alias("hours"),
+        F.zeroifnull(F.try_divide(F.sum("intercept"), F.sum("rhythm"))).alias("level"),
+        F.zeroifnull(F.try_divide(F.sum("slope"), F.sum("rhythm"))).alias("growth"),
     )
-    return by_hour.selectExpr(
-        "collect_list(struct(hour_of_day, rhythm)) AS hours",
-        "coalesce(try_divide(sum(intercept), sum(rhythm)), 0) AS level",
-        "coalesce(try_divide(sum(slope), sum(rhythm)), 0) AS growth",
-    ).selectExpr("inline(hours)", "level", "growth")
+    return whole_day.select(F.inline("hours"), "level", "growth")

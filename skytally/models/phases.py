@@ -14,44 +14,56 @@ MEASURES = ("velocity", "vertical_rate", "geo_altitude")
 
 _RESTARTS = 3
 _CELLS_PER_DEVIATION = 16
+# Fixed, because the starting points of k-means depend on the partitioning and the phases must not.
 _HISTOGRAM_PARTITIONS = 4
 
+Centre = list[float]
+
 
 def cluster_phases(reports: DataFrame, folder: str, phases: int = PHASES) -> DataFrame:
     """Give each fully measured airborne report a `phase`, numbered by rising mean altitude.
 
-    K-means runs on a fine histogram of all reports in standardised space, so its iterations cost the same
-    for any number of reports. The scaling and the centres are saved as phases.json.
+    K-means runs on a fine histogram of all reports in standardised space, so its iterations cost the same for
+    any number of reports. The scaling and the centres are saved as phases.json.
     """
-    points, moments = materialize_measured(
-        reports.where("NOT on_ground").select(*REPORT_KEY, *MEASURES).dropna(),
-        **{f"mean_{name}": f"coalesce(avg({name}), 0)" for name in MEASURES},
-        **{f"deviation_{name}": f"if(min({name}) < max({name}), stddev_pop({name}), 1)" for name in MEASURES},
-    )
-    # The last digits of a sum depend on the order of the rows, and the phases must not.
-    scaling = {name: float(f"{value:.9g}") for name, value in moments.items()}
-    scaled = [f"(({name} - ({scaling[f'mean_{name}']}D)) / {scaling[f'deviation_{name}']}D)" for name in MEASURES]
-
-    centres = _best_centres(points, scaled, phases)
-    clustered = points.withColumn("cluster", _nearest(scaled, centres))
-    by_altitude = clustered.groupBy("cluster").agg(F.avg("geo_altitude").alias("altitude")).collect()
-    order = [found.cluster for found in sorted(by_altitude, key=lambda one: (round(one.altitude, 6), one.cluster))]
-    create_json(
-        reports.sparkSession,
-        f"{folder}/phases.json",
-        {"measures": MEASURES, "scaling": scaling, "centres": [centres[cluster] for cluster in order]},
-    )
-    return clustered.selectExpr(*REPORT_KEY, f"int(array_position(array({str(order or [0])[1:-1]}), cluster) - 1) AS phase")
+    points, scaling = _standardised(reports.where("NOT on_ground").select(*REPORT_KEY, *MEASURES).dropna())
+    centres = _best_centres(points, phases)
+    clustered = points.withColumn("cluster", _nearest(centres))
+
+    altitudes = clustered.groupBy("cluster").agg(F.round(F.avg("geo_altitude"), 9).alias("altitude")).collect()
+    order = [found.cluster for found in sorted(altitudes, key=lambda found: (found.altitude, found.cluster))]
+    model = {"scaling": scaling, "centres": [dict(zip(MEASURES, centres[cluster])) for cluster in order]}
+    create_json(reports.sparkSession, f"{folder}/phases.json", model)
+
+    phase = F.array_position(F.lit(order).cast("array<bigint>"), F.col("cluster")) - 1
+    return clustered.select(*REPORT_KEY, phase.cast("int").alias("phase"))
 
 
-def _best_centres(points: DataFrame, scaled: list[str], phases: int) -> list[list[float]]:
-    cells = [f"cell_{name}" for name in MEASURES]
+def _standardised(points: DataFrame) -> tuple[DataFrame, dict]:
+    """The points with each measure in standard deviations from its mean, and those two numbers per measure."""
+
+    def moments(name: str) -> Column:
+        deviation = F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0)
+        return F.array(F.zeroifnull(F.avg(name)), deviation)
+
+    points, measured = materialize_measured(points, **{name: moments(name) for name in MEASURES})
+    # The last digits of a sum depend on the order of the rows, so only nine are kept.
+    scaling = {
+        name: {"mean": float(f"{mean:.9g}"), "deviation": float(f"{deviation:.9g}")}
+        for name, (mean, deviation) in measured.items()
+    }
+    scaled = {name: (F.col(name) - scale["mean"]) / scale["deviation"] for name, scale in scaling.items()}
+    return points.withColumns(scaled), scaling
+
+
+def _best_centres(points: DataFrame, phases: int) -> list[Centre]:
+    cells = [(F.rint(F.col(name) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION).alias(name) for name in MEASURES]
     histogram = materialize(
-        points.groupBy(*(F.expr(f"rint({value} * {_CELLS_PER_DEVIATION}) AS {cell}") for value, cell in zip(scaled, cells)))
+        points.groupBy(*cells)
         .count()
-        .repartition(_HISTOGRAM_PARTITIONS, *cells)
-        .sortWithinPartitions(*cells)
-        .select(feature_vector([f"{cell} / {_CELLS_PER_DEVIATION}" for cell in cells]).alias("features"), "count")
+        .repartition(_HISTOGRAM_PARTITIONS, *MEASURES)
+        .sortWithinPartitions(*MEASURES)
+        .select(feature_vector(MEASURES).alias("features"), "count")
     )
     if histogram.isEmpty():
         return [[0.0] * len(MEASURES)]
@@ -63,8 +75,8 @@ def _best_centres(points: DataFrame, scaled: list[str], phases: int) -> list[lis
     return sorted(centre.round(9).tolist() for centre in best.clusterCenters())
 
 
-def _nearest(scaled: list[str], centres: list[list[float]]) -> Column:
-    distances = ", ".join(
-        " + ".join(f"pow({value} - ({place}D), 2)" for value, place in zip(scaled, centre)) for centre in centres
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+def _nearest(centres: list[Centre]) -> Column:
+    """The place in `centres` of the one nearest to a point."""
+    point = [F.col(name) for name in MEASURES]
+    distances = F.array(*(sum((value - at) ** 2 for value, at in zip(point, centre)) for centre in centres))
+    return F.array_position(distances, F.array_min(distances)) - 1

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
 from skytally.models.altitude import impute_altitude
-from skytally.models.exits import ExitExamples, predict_next_region, predict_time_to_exit
+from skytally.models.exit_examples import ExitExamples
+from skytally.models.exits import predict_next_region, predict_time_to_exit
 from skytally.models.forecast import forecast_events
+from skytally.models.oddity import score_flights
 from skytally.models.phases import cluster_phases
-from skytally.models.routes import cluster_routes, score_flights
+from skytally.models.routes import cluster_routes
 from skytally.sources.filesystem import scratch_folder
 from skytally.traffic.rates import hourly_traffic
 

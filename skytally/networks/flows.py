@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import cell_indexes, cell_of_place
+from skytally.functions.columns import one_row_each, record
 from skytally.operators.reuse import materialize
 from skytally.operators.walks import pagerank, shortest_chains
-from skytally.regions.catalog import OUTSIDE
-from skytally.tracks.points import MAX_STEP_SECONDS, flown_legs
+from skytally.regions.catalog import names_regions
+from skytally.schemas import PLACE
+from skytally.tracks.points import MAX_STEP_SECONDS, PREVIOUS_PLACE, flown_legs
 
 FLOW_CELLS_PER_DEGREE = 4
 
 
 def reach_between_regions(confirmed: DataFrame) -> DataFrame:
     """The fewest handovers from each region to each other, along promptly confirmed transitions."""
-    links = confirmed.where(f"unconfirmed_s <= {MAX_STEP_SECONDS} AND '{OUTSIDE}' NOT IN (ident_prev, ident_new)")
+    links = confirmed.where((F.col("unconfirmed_s") <= MAX_STEP_SECONDS) & names_regions("ident_prev", "ident_new"))
     return shortest_chains(links.selectExpr("ident_prev AS source", "ident_new AS target")).selectExpr(
         "source AS from_ident", "target AS to_ident", "hops", "chains AS shortest_paths", "via AS next_ident"
     )
@@ -22,23 +24,19 @@ def reach_between_regions(confirmed: DataFrame) -> DataFrame:
 
 def rank_cells(fixes: DataFrame, per_degree: int = FLOW_CELLS_PER_DEGREE) -> DataFrame:
     """Each cell's moves in and out, and its PageRank in the network of moves between cells."""
+    source, target = cell_of_place(*PREVIOUS_PLACE, per_degree), cell_of_place(*PLACE, per_degree)
     moves = materialize(
         flown_legs(fixes)
-        .select(
-            cell_of_place("previous_longitude", "previous_latitude", per_degree).alias("source"),
-            cell_of_place("longitude", "latitude", per_degree).alias("target"),
-        )
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(F.expr("count(*) AS weight"))
+        .where(source != target)
+        .groupBy(source.alias("source"), target.alias("target"))
+        .agg(F.count("*").alias("weight"))
     )
-    totals = (
-        moves.selectExpr("*", "explode(array(source, target)) AS node")
+    arriving = record(node="target", moves_in="weight", moves_out=F.lit(0))
+    leaving = record(node="source", moves_in=F.lit(0), moves_out="weight")
+    return (
+        moves.select(one_row_each(arriving, leaving))
         .groupBy("node")
-        .agg(
-            F.expr("sum(if(node = target, weight, 0)) AS moves_in"),
-            F.expr("sum(if(node = source, weight, 0)) AS moves_out"),
-        )
+        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+        .join(pagerank(moves), "node")
+        .select(*cell_indexes("node"), "moves_in", "moves_out", "score")
     )
-    ranked = totals.join(pagerank(moves), "node").withColumns(cell_indexes("node"))
-    return ranked.select("cell_x", "cell_y", "moves_in", "moves_out", "score")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import X_STEP, cell_indexes, cell_of_place
 from skytally.functions.hexagons import HEXAGON_KEY
-from skytally.ingest.reports import LOCATED
+from skytally.ingest.reports import is_located
 from skytally.operators.components import connected_components
-from skytally.operators.reuse import materialize
+from skytally.operators.reuse import materialize, materialize_measured
+from skytally.schemas import PLACE
 
 SITE_CELLS_PER_DEGREE = 64
 MIN_SITE_REPORTS = 5
@@ -24,37 +25,32 @@ _LATTICE_STEP = 2**40
 def find_ground_sites(
     reports: DataFrame, per_degree: int = SITE_CELLS_PER_DEGREE, min_reports: int = MIN_SITE_REPORTS
 ) -> DataFrame:
-    """Patches of touching cells with surface reports, each named by its south-westernmost cell."""
+    """Patches of touching cells with surface reports, each named by its cell of least x and then least y."""
     occupied = materialize(
-        reports.where(f"on_ground AND {LOCATED}")
-        .groupBy(cell_of_place("longitude", "latitude", per_degree).alias("node"), "icao24")
-        .agg(F.expr("count(*) AS reports"), F.expr("sum(longitude) AS lon_sum"), F.expr("sum(latitude) AS lat_sum"))
+        reports.where(F.col("on_ground") & is_located())
+        .groupBy(cell_of_place(*PLACE, per_degree).alias("node"), "icao24")
+        .agg(F.count("*").alias("seen"), F.sum("longitude").alias("lon_sum"), F.sum("latitude").alias("lat_sum"))
     )
     return (
         _with_patch(occupied, neighbour_steps=(1, X_STEP - 1, X_STEP, X_STEP + 1))
         .groupBy("patch")
         .agg(
-            F.expr("count(DISTINCT node) AS cells"),
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-            F.expr("sum(lon_sum) / sum(reports) AS centre_lon"),
-            F.expr("sum(lat_sum) / sum(reports) AS centre_lat"),
+            F.count_distinct("node").alias("cells"),
+            F.sum("seen").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+            (F.sum("lon_sum") / F.sum("seen")).alias("centre_lon"),
+            (F.sum("lat_sum") / F.sum("seen")).alias("centre_lat"),
         )
-        .where(f"reports >= {min_reports}")
-        .withColumns(cell_indexes("patch"))
-        .select("cell_x", "cell_y", "cells", "reports", "aircraft", "centre_lon", "centre_lat")
+        .where(F.col("reports") >= min_reports)
+        .select(*cell_indexes("patch"), "cells", "reports", "aircraft", "centre_lon", "centre_lat")
     )
 
 
 def find_corridors(hexagons: DataFrame, busy_factor: float = BUSY_FACTOR) -> DataFrame:
     """Connected groups of the hexagons that hold at least `busy_factor` times the mean count."""
-    hexagons = materialize(hexagons)
-    mean = hexagons.selectExpr("avg(reports)").scalar()
-    busy = materialize(
-        hexagons.where(F.col("reports") >= busy_factor * mean).selectExpr(
-            *HEXAGON_KEY, "reports", f"lattice * {_LATTICE_STEP}L + i * {_I_STEP}L + j AS node"
-        )
-    )
+    hexagons, measured = materialize_measured(hexagons, mean=F.zeroifnull(F.avg("reports")))
+    node = F.col("lattice") * _LATTICE_STEP + F.col("i").cast("bigint") * _I_STEP + F.col("j")
+    busy = hexagons.where(F.col("reports") >= busy_factor * measured["mean"]).withColumn("node", node)
     # A hexagon touches the next one of its own lattice, and one of lattice 0 touches four of lattice 1.
     diagonals = [_LATTICE_STEP - di * _I_STEP - dj for di in (0, 1) for dj in (0, 1)]
     return (
@@ -62,36 +58,38 @@ def find_corridors(hexagons: DataFrame, busy_factor: float = BUSY_FACTOR) -> Dat
         .groupBy("patch")
         .agg(
             *(F.min_by(index, "node").alias(index) for index in HEXAGON_KEY),
-            F.expr("count(*) AS hexagons"),
-            F.expr("sum(reports) AS reports"),
-            F.expr("max(reports) AS peak_reports"),
+            F.count("*").alias("hexagons"),
+            F.sum("reports").alias("reports"),
+            F.max("reports").alias("peak_reports"),
         )
         .drop("patch")
     )
 
 
 def find_identity_groups(reports: DataFrame) -> DataFrame:
-    """Each aircraft with the group of those linked to it by chains of shared callsigns."""
-    cleaned = f"nullif(translate(trim(callsign), '{string.ascii_lowercase}', '{string.ascii_uppercase}'), '')"
-    uses = materialize(reports.selectExpr("icao24", f"{cleaned} AS callsign").distinct())
-    # Callsigns are nodes too, so a shared one costs an edge per aircraft and not per pair.
+    """Each aircraft with the group of those linked to it by chains of shared callsigns.
+
+    Callsigns are nodes too, so a shared one costs an edge per aircraft and not one per pair of them.
+    """
+    capitals = F.translate(F.trim("callsign"), string.ascii_lowercase, string.ascii_uppercase)
+    uses = materialize(reports.select("icao24", F.nullif(capitals, F.lit("")).alias("callsign")).distinct())
     # The prefixes make aircraft sort first, so the smallest node of a group is an aircraft.
-    linked = connected_components(uses.selectExpr("concat('a', icao24) AS a", "concat('c', callsign) AS b"))
+    aircraft_node, callsign_node = F.concat(F.lit("a"), "icao24"), F.concat(F.lit("c"), "callsign")
+    linked = connected_components(uses.select(callsign_node.alias("a"), aircraft_node.alias("b")))
     members = materialize(
         uses.groupBy("icao24")
-        .agg(F.expr("count(callsign) AS callsigns"))
-        .join(linked, F.expr("node = concat('a', icao24)"), "left")
-        .selectExpr("icao24", "coalesce(substr(component, 2), icao24) AS group_id", "callsigns")
+        .agg(F.count("callsign").alias("callsigns"))
+        .join(linked, F.col("node") == aircraft_node, "left")
+        .select("icao24", F.coalesce(F.substr("component", F.lit(2)), "icao24").alias("group_id"), "callsigns")
     )
-    sizes = members.groupBy("group_id").agg(F.expr("count(*) AS group_size"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("icao24", "group_id", "group_size", "callsigns")
 
 
 def _with_patch(rows: DataFrame, neighbour_steps: Sequence[int]) -> DataFrame:
     """Add `patch`: the smallest `node` that a row's own is connected to by the given differences of id."""
-    nodes = rows.selectExpr("node AS b").distinct()
-    neighbours = ", ".join(f"b + {step}" for step in neighbour_steps)
-    touching = nodes.selectExpr("b AS a", f"explode(array({neighbours})) AS b").join(nodes, "b")
-    return rows.join(connected_components(touching), "node", "left").selectExpr(
-        *rows.columns, "coalesce(component, node) AS patch"
-    )
+    nodes = rows.select("node").distinct()
+    neighbour = F.explode(F.array(*(F.col("node") + step for step in neighbour_steps)))
+    touching = nodes.select(F.col("node").alias("a"), neighbour.alias("b")).join(nodes.toDF("b"), "b")
+    joined = rows.join(connected_components(touching), "node", "left")
+    return joined.withColumn("patch", F.coalesce("component", "node")).drop("component")

@@ -1,131 +1,73 @@
-"""Exact geometry between points or segments and the borders of shapes, without testing every edge."""
+"""The nearest border to each point, exactly and at any range, without testing every edge.
+
+The search narrows from the quadrants of the plane to small cells. An edge can be the nearest to some point
+of a cell only if it is no farther from the cell's centre than the nearest edge plus the cell's diagonal.
+Each level applies that test to the edges that survived in the enclosing cell, and only for cells that hold
+points. The points themselves then meet just the few edges left for their cell.
+"""
+
+import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.polygon_index import CELL, CELLS_PER_DEGREE, cells_between, edges_by_cell, rings_of
+from skytally.functions.columns import clamp
+from skytally.operators.edge_grid import edges_of, key_bytes
 from skytally.operators.reuse import lookup_side, materialize
 
 TIE_DEGREES = 1e-9
 
-# Cell widths in degrees, from the four quadrants of the plane down. Each divides the one before it.
-_SEARCH_LEVELS = (2.0**1023, 16.0, 2.0, 0.25)
+# Cell widths in degrees, from the quadrants down. Each divides the one before it.
+_WIDTHS = (2.0**1023, 4.0, 0.25)
+_CENTRE = ["_cx", "_cy"]
 
 
 def with_nearest_border(points: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add the key of the `nearest` shape and the plane `distance` to its closest edge, at any range.
-
-    Shapes within `TIE_DEGREES` of the least distance tie, and the smallest key wins. Both columns are
-    null if there is no edge. The points, which have `longitude` and `latitude`, are read twice.
-    """
-    finest = _SEARCH_LEVELS[-1]
-    placed = points.withColumns({"_cx": _centre("longitude", finest), "_cy": _centre("latitude", finest)})
-    candidates = lookup_side(
-        _candidate_edges(materialize(placed.select("_cx", "_cy").distinct()), shapes)
-        .groupBy("_cx", "_cy")
-        .agg(F.expr("collect_list(struct(key, edges)) AS _rings")),
-        row_bytes="64 * size(_rings) + 48 * size(flatten(_rings.edges))",
-    )
-    to_ring = f"array_min(transform(r.edges, e -> {_distance_to_edge('longitude', 'latitude')}))"
-    return (
-        placed.join(candidates, ["_cx", "_cy"], "left")
-        .selectExpr(*points.columns, f"transform(_rings, r -> struct(r.key, {to_ring} AS gap)) AS _gaps")
-        .selectExpr("*", "array_min(_gaps.gap) AS distance")
-        .selectExpr("*", f"array_min(filter(_gaps, r -> r.gap <= distance + {TIE_DEGREES}).key) AS nearest")
-        .drop("_gaps")
-    )
-
-
-def with_first_contact(segments: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Add `fraction`: how far along a segment it first meets a border of one of the shapes in its `keys`.
+    """Add the key of the `nearest` shape and the plane `distance` to its closest edge.
 
-    Segments are distinct rows that run from (`from_x`, `from_y`) to (`to_x`, `to_y`), ends included.
-    Those that meet no such border give no row. Only edges in the cells along the way are tested.
+    Shapes within `TIE_DEGREES` of the least distance tie, and the smallest key wins. Both columns are null
+    if there is no edge. The points are distinct rows with `longitude` and `latitude`, and are read twice.
     """
-    edges = edges_by_cell(shapes).where("x1 != x2 OR y1 != y2").drop("polygon_pos", "ring_pos")
-    along = "try_divide(({x} - from_x) * dx + ({y} - from_y) * dy, dx * dx + dy * dy)"
-    fraction = """
-        CASE WHEN from_side = 0 AND to_side = 0 THEN
-               CASE WHEN greatest(along1, along2) >= 0 AND least(along1, along2) <= 1
-                    THEN greatest(least(along1, along2), 0D) END
-             WHEN signum(from_side) * signum(to_side) <= 0 AND signum(side1) * signum(side2) <= 0
-               THEN from_side / (from_side - to_side)
-        END"""
-    return (
-        _cells_along(segments.selectExpr("*", "to_x - from_x AS dx", "to_y - from_y AS dy"))
-        .selectExpr("*", "explode(keys) AS key")
-        .join(lookup_side(edges, row_bytes="96"), [*CELL, "key"])
-        .selectExpr(
-            *segments.columns,
-            "(x2 - x1) * (from_y - y1) - (y2 - y1) * (from_x - x1) AS from_side",
-            "(x2 - x1) * (to_y - y1) - (y2 - y1) * (to_x - x1) AS to_side",
-            "dx * (y1 - from_y) - dy * (x1 - from_x) AS side1",
-            "dx * (y2 - from_y) - dy * (x2 - from_x) AS side2",
-            f"{along.format(x='x1', y='y1')} AS along1",
-            f"{along.format(x='x2', y='y2')} AS along2",
-        )
-        .groupBy(*segments.columns)
-        .agg(F.expr(f"min({fraction}) AS fraction"))
-        .where("fraction IS NOT NULL")
-    )
-
-
-def _cells_along(segments: DataFrame) -> DataFrame:
-    """One row per segment and cell it passes, so a long jump costs its length and not its bounding box."""
-
-    def height_at(x: str) -> str:
-        return f"from_y + dy * least(greatest(({x} - from_x) / dx, 0D), 1D)"
-
-    return (
-        segments.withColumn("_col", cells_between("from_x", "to_x"))
-        .selectExpr(
-            "*",
-            f"if(dx = 0, from_y, {height_at(f'_col / {CELLS_PER_DEGREE}')}) AS west_y",
-            f"if(dx = 0, to_y, {height_at(f'(_col + 1) / {CELLS_PER_DEGREE}')}) AS east_y",
-        )
-        .withColumn(
-            "_row",
-            cells_between(f"least(west_y, east_y) - {TIE_DEGREES}", f"greatest(west_y, east_y) + {TIE_DEGREES}"),
-        )
+    placed = points.withColumns(_centre_of("longitude", "latitude", _WIDTHS[-1]))
+    candidates = _candidate_edges(materialize(placed.select(*_CENTRE).distinct()), shapes)
+    per_point = (
+        placed.join(candidates, _CENTRE, "left")
+        .groupBy(*points.columns, "key")
+        .agg(F.min(_distance_to_edge("longitude", "latitude")).alias("gap"))
+        .groupBy(*points.columns)
+        .agg(F.min("gap").alias("distance"), F.collect_list(F.struct("key", "gap")).alias("_shapes"))
     )
+    tied = F.filter("_shapes", lambda shape: shape["gap"] <= F.col("distance") + TIE_DEGREES)
+    return per_point.withColumn("nearest", F.array_min(tied["key"])).drop("_shapes")
 
 
 def _candidate_edges(occupied: DataFrame, shapes: DataFrame) -> DataFrame:
-    """For each occupied cell and ring, the edges that can be the nearest to some point of the cell.
-
-    An edge can only win if it is no farther from the cell's centre than the nearest edge plus the cell's
-    diagonal. Each level applies that test to the survivors of the enclosing, larger cell.
-    """
-    quadrant = _SEARCH_LEVELS[0] / 2
-    candidates = (
-        rings_of(shapes)
-        .selectExpr("key", "edges", f"explode(array({-quadrant}, {quadrant})) AS _cx")
-        .selectExpr("*", f"explode(array({-quadrant}, {quadrant})) AS _cy")
-    )
-    for outer, width in zip(_SEARCH_LEVELS, _SEARCH_LEVELS[1:]):
-        cells = occupied.select(
-            _centre("_cx", outer).alias("_cx"),
-            _centre("_cy", outer).alias("_cy"),
-            _centre("_cx", width).alias("x"),
-            _centre("_cy", width).alias("y"),
-        ).distinct()
-        reach = f"min(array_min(gaps)) OVER (PARTITION BY x, y) + {width * 2**0.5 + 2 * TIE_DEGREES}D"
-        candidates = (
-            cells.join(candidates, ["_cx", "_cy"])
-            .selectExpr("x", "y", "key", "edges", f"transform(edges, e -> {_distance_to_edge('x', 'y')}) AS gaps")
-            .selectExpr("*", f"{reach} AS reach")
-            .where("array_min(gaps) <= reach")
-            .selectExpr("x AS _cx", "y AS _cy", "key", "filter(edges, (e, i) -> gaps[i] <= reach) AS edges")
+    """For each occupied cell, the edges that can be the nearest to some point of it."""
+    either_side = F.explode(F.lit([-_WIDTHS[0] / 2, _WIDTHS[0] / 2]))
+    edges = edges_of(shapes).drop("polygon_pos", "ring_pos")
+    candidates = lookup_side(edges.withColumn("_cx", either_side).withColumn("_cy", either_side), key_bytes())
+    gap = _distance_to_edge("x", "y")
+    for outer, width in pairwise(_WIDTHS):
+        cells = occupied.withColumns(_centre_of(*_CENTRE, width)).distinct().toDF("x", "y")
+        reaches = (
+            cells.withColumns(_centre_of("x", "y", outer))
+            .join(candidates, _CENTRE)
+            .groupBy("x", "y", *_CENTRE)
+            .agg((F.min(gap) + (width * math.sqrt(2) + 2 * TIE_DEGREES)).alias("reach"))
         )
+        survivors = reaches.join(candidates, _CENTRE).where(gap <= F.col("reach"))
+        candidates = lookup_side(survivors.selectExpr("x AS _cx", "y AS _cy", *edges.columns), key_bytes())
     return candidates
 
 
-def _centre(coordinate: str, width: float) -> Column:
-    return F.expr(f"(floor({coordinate} / {width}D) + 0.5D) * {width}D")
+def _centre_of(x: str, y: str, width: float) -> dict[str, Column]:
+    return {name: (F.floor(F.col(axis) / width) + 0.5) * width for name, axis in zip(_CENTRE, (x, y))}
 
 
-def _distance_to_edge(x: str, y: str) -> str:
-    dx, dy = "(e.x2 - e.x1)", "(e.y2 - e.y1)"
-    projection = f"try_divide(({x} - e.x1) * {dx} + ({y} - e.y1) * {dy}, {dx} * {dx} + {dy} * {dy})"
-    along = f"least(greatest({projection}, 0D), 1D)"
-    return f"sqrt(pow({x} - e.x1 - {along} * {dx}, 2) + pow({y} - e.y1 - {along} * {dy}, 2))"
+def _distance_to_edge(x: str, y: str) -> Column:
+    x1, y1 = F.col("x1"), F.col("y1")
+    dx, dy = F.col("x2") - x1, F.col("y2") - y1
+    px, py = F.col(x) - x1, F.col(y) - y1
+    along = clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0.0, 1.0)
+    return F.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)

@@ -1,6 +1,13 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction.
+
+In each pass every task merges the nodes that its own edges connect. A node that ends up under different
+roots in different tasks links those roots, and these links are the much smaller graph of the next pass.
+Roots are chosen by a hash that changes with every pass, so even a long chain that no task sees a piece of
+shrinks by a constant factor. The edges of a hub are spread over tasks like any others.
+"""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,69 +15,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.reuse import materialize, materialize_measured, write_and_count
+from skytally.operators.reuse import materialize, write_and_count
 from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-REMAINDER_EDGES = 200_000
-
+# A task holds about this many edges in memory at a time.
+EDGES_PER_CHUNK = 1_000_000
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
-    """For every `node` that an edge (`a`, `b`) links to another, the smallest node of its `component`.
 
-    In each pass every node merges into its neighbour of least hash. That shrinks chains and stars alike
-    by a constant factor and needs only a pre-aggregated minimum per node. Passes go on until a counted
-    remainder of at most `remainder_edges` edges is left, which one task finishes.
-    """
-    node_type = edges.schema["a"].dataType.simpleString()
-    edges, measured = materialize_measured(edges.select("a", "b").where("a != b"), edge_count="count(*)")
-    edge_count, merges = measured["edge_count"], []
-    while edge_count > remainder_edges:
-        merged_into, _ = write_and_count(_least_hashed_neighbour(edges, seed=len(merges)))
-        edges, edge_count = write_and_count(_contract(edges, merged_into))
-        merges.append(merged_into)
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """For every `node` that an edge (`a`, `b`) links to another, the smallest node of its `component`."""
+    edges = materialize(edges.select("a", "b").where("a != b"))
+    merges, remaining = [], True
+    while remaining:
+        roots = materialize(_local_roots(edges, seed=len(merges), edges_per_chunk=edges_per_chunk))
+        merged = roots.groupBy("node").agg(F.min("root").alias("component"))
+        links = roots.join(merged, "node").where("root != component").selectExpr("component AS a", "root AS b")
+        edges, remaining = write_and_count(links.distinct())
+        merges.append(merged)
 
-    labels = edges.coalesce(1).mapInArrow(_finish_remainder, f"node {node_type}, component {node_type}")
-    for merged_into in reversed(merges):
-        labels = merged_into.join(labels.withColumnRenamed("node", "target"), "target", "left").selectExpr(
-            "node", "coalesce(component, target) AS component"
-        )
-    labels = materialize(labels)
-    if not merges:
-        return labels
-    smallest = labels.groupBy("component").agg(F.expr("min(node) AS smallest"))
+    labels = merges.pop()
+    for merged in reversed(merges):
+        onward = labels.toDF("component", "final")
+        followed = merged.join(onward, "component", "left")
+        labels, _ = write_and_count(followed.select("node", F.coalesce("final", "component").alias("component")))
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return labels.join(smallest, "component").selectExpr("node", "smallest AS component")
 
 
-def _least_hashed_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS end")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(end, xxhash64({seed}, end)) AS target"))
-    )
+def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Each `node` with its `root` in every chunk that has it. Ranges keep the edges of nearby ids together."""
+    node_type = edges.schema["a"].dataType.simpleString()
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    in_ranges = edges.repartitionByRange("a", "b").withColumns(lots)
+    return in_ranges.mapInArrow(partial(_contract_chunks, edges_per_chunk), f"node {node_type}, root {node_type}")
 
 
-def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
-    return (
-        edges.join(merged_into.selectExpr("node AS a", "target AS new_a"), "a")
-        .join(merged_into.selectExpr("node AS b", "target AS new_b"), "b")
-        .where("new_a != new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+def _contract_chunks(edges_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunk = []
+    for batch in batches:
+        for start in range(0, len(batch), edges_per_chunk):
+            chunk.append(batch.slice(start, edges_per_chunk))
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield _contract(chunk)
+                chunk = []
+    if chunk:
+        yield _contract(chunk)
 
 
-def _finish_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in batches])
-    nodes = pc.unique(ends).sort()
+def _contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Union-find on arrays: hook the higher root of every edge under the lower, flatten, and repeat."""
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])
+    lots = pa.concat_arrays([batch[lot] for lot in ("a_lot", "b_lot") for batch in chunk])
+    nodes = pc.unique(ends.take(pc.sort_indices(lots)))
     a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})

@@ -1,38 +1,32 @@
 """An equi-join for keys whose matches, rather than whose rows, would overload one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.reuse import broadcast_if_small, materialize_measured
+from skytally.operators.reuse import broadcast_if_small, materialize_measured, total_bytes
+from skytally.operators.tasks import shuffle_partitions
 
 ROWS_PER_SHARE = 1000
 
 
 def join_splitting_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE
+    left: DataFrame, right: DataFrame, key: str, rows_per_share: int = ROWS_PER_SHARE
 ) -> DataFrame:
-    """The inner join on `keys`, with each crowded key spread over as many tasks as it needs.
+    """The inner join on a numeric `key`, with each crowded key salted over as many tasks as it needs.
 
-    Adaptive execution splits a partition by its bytes, which misses a small key with very many pairs.
-    Here the left rows of such a key are dealt into shares and its right rows are sent to every share,
-    so no pair is lost or doubled. The left side is read twice.
+    Adaptive execution splits a partition by its bytes, which misses a small key with very many matches.
+    Here the left rows of such a key are dealt into shares and its right rows are sent to every share, so
+    no match is lost or doubled. The left side is read twice.
     """
-    keys = list(keys)
-    crowded, measured = materialize_measured(
-        left.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_share})) AS _shares")).where("_shares > 1"),
-        found="count(*)",
-    )
-    if not measured["found"]:
-        return left.join(right, keys)
-    crowded = broadcast_if_small(crowded, measured["found"] * 32 * len(keys))
-    dealt = left.join(crowded, keys, "left").selectExpr(
-        *left.columns, f"pmod(hash({', '.join(left.columns)}), coalesce(_shares, 1)) AS _share"
-    )
-    copied = right.join(crowded, keys, "left").selectExpr(
-        *right.columns, "explode(sequence(0, coalesce(_shares, 1) - 1)) AS _share"
-    )
-    # A fixed partition count, because shares are small in bytes and would be merged again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, *keys, "_share").join(copied, [*keys, "_share"]).drop("_share")
+    shares_per_key = left.groupBy(key).agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+    crowded, measured = materialize_measured(shares_per_key.where("_shares > 1"), size_bytes=total_bytes())
+    if not measured["size_bytes"]:
+        return left.join(right, key)
+
+    crowded = broadcast_if_small(crowded, measured["size_bytes"])
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = left.join(crowded, key, "left").withColumn("_share", F.pmod(F.xxhash64(*left.columns), shares))
+    copied = right.join(crowded, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    # The partition count is fixed because shares are small in bytes and would otherwise be merged again.
+    spread = dealt.drop("_shares").repartition(shuffle_partitions(left), key, "_share")
+    return spread.join(copied.drop("_shares"), [key, "_share"]).drop("_share")

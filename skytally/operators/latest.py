@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: int = 1) -> DataFrame:
-    """The first `keep` whole rows of each key in the given SQL order. Null is a key like any other.
 
-    Spark applies the limit before the shuffle too, so each task sends on at most `keep` rows of a key
-    however many it holds.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], keep: int = 1) -> DataFrame:
+    """The first `keep` whole rows of each key in the given order. Null is a key like any other.
+
+    Spark applies the limit before the shuffle too (WindowGroupLimit), so each task sends on at most `keep`
+    rows of a key however many it holds. A key with a third of all rows is therefore no hot spot.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {keep}").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= keep).drop("_place")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the highest version of each key. A null version is the lowest."""
-    return first_per_key(rows, key, [f"{column} DESC" for column in version])
+    return first_per_key(rows, key, [F.desc(column) for column in version])

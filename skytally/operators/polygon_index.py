@@ -1,140 +1,108 @@
 """An exact point-in-polygon join, planned as an equi-join on grid cells.
 
-The shapes are cut along a square grid. A cell that no edge touches stores its answer, so most points
-cost one hash lookup. Any other cell stores just the edges that touch it, plus what the rest of each
-ring adds to a ray cast eastwards (the even-odd rule). The cost per point therefore hardly depends on
-how many shapes there are or how detailed they are.
+A point is inside a ring if a ray cast eastwards from it crosses the ring an odd number of times. The shapes
+are cut along a square grid so that a point never meets most edges:
+
+- A cell that no edge touches has one answer for all its points. Most points cost a single hash lookup.
+- Any other cell keeps the edges that touch it. The edges further east are summed up in `crossings`, the
+  number of them that a ray along the cell's southern side crosses. For a ray further north that number
+  changes parity only at the height of a vertex where the ring passes between those edges and the cell's
+  own. Each own edge notes which of its ends is such a turn.
+
+The cost per point therefore hardly depends on how many shapes there are or how detailed they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.polygons import ring_edges
-from skytally.operators.reuse import lookup_side
+from skytally.operators.edge_grid import CELL, CELLS_PER_DEGREE, RING, cell_of, edges_by_cell, key_bytes
+from skytally.operators.reuse import NARROW_ROW_BYTES, lookup_side
 
-# A power of two, so that a coordinate's cell is computed without rounding.
-CELLS_PER_DEGREE = 2
-CELL = ["_row", "_col"]
+# Whether `ring` encloses the point (_x, _y); null if the point lies on one of its edges.
+_ENCLOSES = """
+    aggregate(ring.edges, ring.crossings, (crossed, e) -> crossed + CASE
+        WHEN _y < e.y1 THEN 0
+        WHEN _y < e.y2 THEN e.lower_turn + int(nullif(e.dx * (_y - e.y1) - e.dy * (_x - e.x1), 0D) > 0)
+        WHEN _y = e.y2 AND _x >= e.top_west AND _x <= e.top_east THEN NULL
+        ELSE e.turns
+    END) % 2 = 1"""
+_INSIDE = f"""
+    array_distinct(array_except(
+        filter(_shells, ring -> {_ENCLOSES}).polygon,
+        filter(_holes, ring -> ({_ENCLOSES}) IS NOT FALSE).polygon
+    ).key)"""
+_ON_BORDER = f"array_distinct(filter(concat(_shells, _holes), ring -> ({_ENCLOSES}) IS NULL).polygon.key)"
 
-_RING = ["key", "polygon_pos", "ring_pos"]
-
-# For each ring of the cell: 1 if the point is inside it, 0 if outside, null if on one of its edges.
-_SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
-_VERDICTS = f"""
-    transform(_rings, r -> struct(r.key, r.polygon_pos, r.ring_pos, aggregate(r.edges, r.crossings, (n, e) ->
-      CASE WHEN _y < e.y1 THEN n
-           WHEN _y > e.y2 THEN n + e.lower_turn + e.upper_turn
-           WHEN {_SIDE} = 0 AND _x >= least(e.x1, e.x2) AND _x <= greatest(e.x1, e.x2) THEN NULL
-           WHEN _y = e.y2 THEN n + e.lower_turn + e.upper_turn
-           ELSE n + e.lower_turn + int({_SIDE} > 0)
-      END) % 2 AS within))"""
-_INSIDE = """
-    array_distinct(filter(_verdicts, shell -> shell.ring_pos = 0 AND shell.within = 1 AND NOT exists(
-      _verdicts, other -> other.key = shell.key AND (other.within IS NULL
-        OR other.polygon_pos = shell.polygon_pos AND other.ring_pos > 0 AND other.within = 1))).key)"""
-_BORDER = "array_distinct(filter(_verdicts, ring -> ring.within IS NULL).key)"
+_WORKING_COLUMNS = (*CELL, "_x", "_y", "_answer", "_shells", "_holes", "_bytes")
 
 
 class PolygonIndex:
-    """Shapes, given as a non-null `key` and `polygons`, prepared for locating points."""
+    """Shapes prepared for locating points. The index is broadcast if its measured size allows."""
 
     def __init__(self, shapes: DataFrame):
-        self._cells = lookup_side(
-            _settle(_ring_pieces(edges_by_cell(shapes))),
-            row_bytes="64 + coalesce(octet_length(to_json(_settled)), octet_length(to_json(_rings.key))"
-            " + 64 * size(_rings) + 64 * size(flatten(_rings.edges)))",
-        )
+        self._cells = lookup_side(_gather_cells(_ring_pieces(edges_by_cell(shapes))), F.col("_bytes"))
 
-    def locate(self, points: DataFrame, x: str = "longitude", y: str = "latitude") -> DataFrame:
-        """Add two sorted lists of keys, and keep exactly one row per point.
+    def locate(self, points: DataFrame, with_borders: bool = False) -> DataFrame:
+        """Add `inside`: the sorted keys of the shapes that strictly contain (`longitude`, `latitude`).
 
-        `inside` names the shapes that strictly contain the point and `border` those that have it on an
-        edge or vertex. Both are empty for a point that lacks a coordinate.
+        Every point keeps exactly one row, and one that lacks a coordinate is inside nothing. `with_borders`
+        also adds `border`, the keys of the shapes that have the point on an edge or vertex.
         """
-        return (
-            points.withColumns({"_x": F.expr(x), "_y": F.expr(y), "_row": cell_of(y), "_col": cell_of(x)})
-            .join(self._cells, CELL, "left")
-            .selectExpr(*points.columns, "_settled", f"{_VERDICTS} AS _verdicts")
-            .selectExpr(
-                *points.columns,
-                f"coalesce(_settled, {_INSIDE}, array()) AS inside",
-                f"coalesce({_BORDER}, array()) AS border",
-            )
-        )
-
-
-def cell_of(coordinate: str) -> Column:
-    return F.expr(_cell(coordinate))
-
-
-def cells_between(start: str, end: str) -> Column:
-    """One row for each cell number from one coordinate to another."""
-    return F.expr(f"explode(sequence({_cell(start)}, {_cell(end)}))")
-
-
-def rings_of(shapes: DataFrame) -> DataFrame:
-    """One row per ring: `key`, `polygon_pos`, `ring_pos` and its list of `edges`."""
-    return (
-        shapes.selectExpr("key", "posexplode_outer(polygons) AS (polygon_pos, rings)")
-        .selectExpr("key", "polygon_pos", "posexplode(rings) AS (ring_pos, ring)")
-        .select(*_RING, ring_edges("ring").alias("edges"))
-    )
-
-
-def edges_by_cell(shapes: DataFrame) -> DataFrame:
-    """One row per edge and grid cell that its bounding box touches."""
-    return (
-        rings_of(shapes)
-        .selectExpr(*_RING, "inline_outer(edges)")
-        .withColumn("_row", cells_between("y1", "y2"))
-        .withColumn("_col", cells_between("x1", "x2"))
-    )
-
-
-def _cell(coordinate: str) -> str:
-    return f"try_cast(floor(({coordinate}) * {CELLS_PER_DEGREE}) AS int)"
+        found = {"inside": F.expr(f"coalesce(_answer, {_INSIDE}, array())")}
+        if with_borders:
+            found["border"] = F.expr(f"coalesce({_ON_BORDER}, array())")
+        x, y = F.col("longitude"), F.col("latitude")
+        placed = points.withColumns({"_x": x, "_y": y, "_row": cell_of(y), "_col": cell_of(x)})
+        return placed.join(self._cells, CELL, "left").withColumns(found).drop(*_WORKING_COLUMNS)
 
 
 def _ring_pieces(cell_edges: DataFrame) -> DataFrame:
-    """One row per ring and cell that it touches or encloses, with `edges` and `crossings`.
-
-    `crossings` counts the edges wholly east of the cell that cross the cell's southern side, extended.
-    Further north that count changes parity only where the ring passes from those edges to one of the
-    cell's own, so each own edge notes which of its ends is such a turn.
-    """
-    floor_y = f"_row / {CELLS_PER_DEGREE}"
-    edge = f"""struct(x1, y1, x2, y2, int({_cell("x1")} > _col AND y1 > {floor_y}) AS lower_turn,
-                                      int({_cell("x2")} > _col AND y2 > {floor_y}) AS upper_turn)"""
-    crosses_floor = f"{_cell('least(x1, x2)')} = _col AND y1 <= {floor_y} AND y2 > {floor_y}"
-    westwards = f"OVER (PARTITION BY _row, {', '.join(_RING)} ORDER BY _col DESC)"
-    return (
+    """One row per ring and cell that it touches or encloses, with `edges` and `crossings`."""
+    edge = """struct(x1, y1, y2, x2 - x1 AS dx, y2 - y1 AS dy, lower_turn, lower_turn + upper_turn AS turns,
+                     if(y1 = y2, least(x1, x2), x2) AS top_west, if(y1 = y2, greatest(x1, x2), x2) AS top_east)"""
+    touched = (
         cell_edges.repartition("_row")
-        .groupBy(*CELL, *_RING)
-        .agg(F.expr(f"collect_list({edge}) AS edges"), F.expr(f"count_if({crosses_floor}) AS own"))
-        .selectExpr("*", f"sum(own) {westwards} AS passed", f"lead(_col) {westwards} AS next_touched")
-        .selectExpr("*", "explode(sequence(_col, if(passed % 2 = 1, next_touched + 1, _col))) AS reached")
+        .selectExpr("*", f"_row / {CELLS_PER_DEGREE} AS south", f"_col / {CELLS_PER_DEGREE} AS west")
         .selectExpr(
-            "_row",
-            "reached AS _col",
-            *_RING,
-            "int(if(reached = _col, passed - own, passed)) AS crossings",
-            "if(reached = _col, edges, array()) AS edges",
+            "*",
+            f"int(x1 >= west + 1 / {CELLS_PER_DEGREE} AND y1 > south) AS lower_turn",
+            f"int(x2 >= west + 1 / {CELLS_PER_DEGREE} AND y2 > south) AS upper_turn",
         )
+        .groupBy(*CELL, *RING)
+        .agg(
+            F.expr(f"collect_list({edge}) AS edges"),
+            # An edge that spans several columns is counted in the westernmost.
+            F.expr("count_if(least(x1, x2) >= west AND y1 <= south AND y2 > south) AS crossed_here"),
+        )
+    )
+    westwards = Window.partitionBy("_row", *RING).orderBy(F.desc("_col"))
+    swept = touched.withColumns(
+        {"crossed": F.sum("crossed_here").over(westwards), "next_touched": F.lead("_col").over(westwards)}
+    )
+    # After an odd number of crossings, the cells up to the next touched one lie wholly inside the ring.
+    reached = F.expr("explode(sequence(_col, if(crossed % 2 = 1, next_touched + 1, _col)))")
+    return swept.withColumn("reached", reached).selectExpr(
+        "_row",
+        "reached AS _col",
+        *RING,
+        "int(if(reached = _col, crossed - crossed_here, crossed)) AS crossings",
+        "if(reached = _col, edges, array()) AS edges",
     )
 
 
-def _settle(pieces: DataFrame) -> DataFrame:
-    """One row per cell, with either the `_settled` answer or the `_rings` to test."""
-    return (
-        pieces.groupBy(*CELL)
-        .agg(
-            F.expr(f"sort_array(collect_list(struct({', '.join(_RING)}, crossings, edges))) AS _rings"),
-            F.expr("max(size(edges)) = 0 AS untouched"),
-        )
-        .selectExpr(
-            "*",
-            "transform(_rings, r -> struct(r.key, r.polygon_pos, r.ring_pos, r.crossings % 2 AS within))"
-            " AS _verdicts",
-        )
-        .selectExpr(*CELL, f"if(untouched, {_INSIDE}, NULL) AS _settled", "if(untouched, NULL, _rings) AS _rings")
+def _gather_cells(pieces: DataFrame) -> DataFrame:
+    """One row per cell, with either its `_answer` or the `_shells` and `_holes` to test."""
+    piece = "struct(struct(key, polygon_pos) AS polygon, crossings, edges)"
+    cells = pieces.groupBy(*CELL).agg(
+        F.expr(f"sort_array(collect_list({piece}) FILTER (WHERE ring_pos = 0)) AS shells"),
+        F.expr(f"collect_list({piece}) FILTER (WHERE ring_pos > 0) AS holes"),
+        F.expr("any(size(edges) > 0) AS touched"),
+        F.sum(key_bytes() + (F.size("edges") + 1) * (2 * NARROW_ROW_BYTES)).alias("_bytes"),
+    )
+    return cells.selectExpr(
+        *CELL,
+        "if(touched, NULL, array_distinct(array_except(shells.polygon, holes.polygon).key)) AS _answer",
+        "if(touched, shells, NULL) AS _shells",
+        "if(touched, holes, NULL) AS _holes",
+        "_bytes",
     )

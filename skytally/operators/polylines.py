@@ -20,11 +20,14 @@ def kept_vertices(xs: str, ys: str, tolerance: float) -> Column:
         kept = _split_until_close(vertices, offsets[:-1], offsets[1:] - 1, tolerance)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(kept))
 
-    return simplify(F.expr(xs), F.expr(ys))
+    return simplify(xs, ys)
 
 
 def _split_until_close(vertices: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
-    """Split every chord `first`..`last` at its farthest vertex, one level of all lines per pass."""
+    """Split every chord `first`..`last` at its farthest vertex, one level of all lines per pass.
+
+    Vertices are complex numbers. `between` lists the inner vertices of all chords and `chord` whose they are.
+    """
     kept = np.zeros(len(vertices), dtype=bool)
     kept[first] = kept[last] = True
     while (open_chords := last - first > 1).any():

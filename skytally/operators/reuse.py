@@ -7,6 +7,8 @@ from skytally.sources.filesystem import scratch_folder, shared_folder
 
 BROADCAST_LIMIT_SETTING = "spark.skytally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# What a few fixed-width columns take up in a hash table.
+NARROW_ROW_BYTES = 64
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,40 +17,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that are computed in passing by the next action on the rows."""
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that the next action on the rows computes in passing."""
     observation = Observation()
-    aggregates = (F.expr(f"{measure} AS {name}") for name, measure in measures.items())
-    return rows.observe(observation, *aggregates), observation
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
-def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Materialize the rows and return the given SQL aggregates over them, at no extra pass."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize the rows and return the given aggregates over them, without a second pass."""
     rows, observation = observed(rows, **measures)
     return materialize(rows), observation.get
 
 
 def write_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize as a table. Unlike a checkpoint it resets size estimates, which loops of joins inflate."""
+    """Materialize as a table. Unlike a checkpoint this resets size estimates, which loops of joins inflate."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows, observation = observed(rows, written="count(*)")
+    rows, observation = observed(rows, written=F.count("*"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path), observation.get["written"]
 
 
 def broadcast_if_small(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Hint a broadcast if the measured size allows it, and a shuffled join otherwise."""
+    """Ask for a broadcast if the measured size allows it, and for a shuffled join otherwise."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return rows.hint("broadcast" if size_bytes <= limit else "merge")
 
 
-def lookup_side(rows: DataFrame, row_bytes: str = "64") -> DataFrame:
-    """Materialize the smaller side of a join. `row_bytes` is a SQL estimate of each row's size."""
-    rows, measured = materialize_measured(rows, size_bytes=f"coalesce(sum({row_bytes}), 0)")
-    return broadcast_if_small(rows, measured["size_bytes"])
+def total_bytes(variable_bytes: Column | int = 0) -> Column:
+    """The aggregate that sizes a join side. `variable_bytes` is what a row's texts and lists add."""
+    return F.coalesce(F.sum(F.lit(NARROW_ROW_BYTES) + variable_bytes), F.lit(0))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that mentions its result."""
-    return F.explode_outer(F.array(value))
+def lookup_side(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
+    """Materialize and measure the smaller side of a join, and broadcast it only if it turns out small."""
+    rows, measured = materialize_measured(rows, size_bytes=total_bytes(variable_bytes))
+    return broadcast_if_small(rows, measured["size_bytes"])

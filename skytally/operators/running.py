@@ -1,73 +1,93 @@
-"""Running aggregates and ranks over orders far too long for a single window partition."""
+"""Running aggregates and ranks over orders far too long for a single window partition.
+
+The order is cut into blocks. Each block is scanned on its own, and only one total per block is carried
+along the whole order: the usual two-level prefix sum.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName
+from skytally.operators.tasks import shuffle_partitions
+
 BLOCK_WIDTH = 65536
 BLOCKS_PER_SHUFFLE_PARTITION = 4
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINE = {"sum": "coalesce(_carried, 0) + coalesce(_local, 0)", "max": "greatest(_carried, _local)"}
-
 
 def in_even_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add `block` for an order of dense, distinct integers, such as seconds."""
-    return rows.selectExpr("*", f"{order} div {BLOCK_WIDTH} AS block")
+    return rows.withColumn("block", F.floor(F.col(order) / BLOCK_WIDTH))
 
 
 def in_quantile_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add `block` for an order of distinct numbers with any distribution, at the price of one scan."""
-    blocks = BLOCKS_PER_SHUFFLE_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)
     cuts = rows.approxQuantile(order, [step / blocks for step in range(1, blocks)], 0.5 / blocks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol=order, outputCol="block").transform(rows)
-    return bucketed.withColumn("block", F.expr("int(block)"))
+    return bucketed.withColumn("block", F.col("block").cast("int"))
 
 
-def aggregate_of_earlier(
-    blocked: DataFrame, aggregate: str, value: str, order: str, name: str, group: Sequence[str] = ()
+def with_earlier_sum(
+    blocked: DataFrame, name: str, value: ColumnOrName, order: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the "sum" or "max" of `value` over the earlier rows of each non-null group.
+    """Add the sum of `value` over the earlier rows of each non-null group. The rows are read twice."""
+    both = F.zeroifnull("_before_block") + F.zeroifnull("_within_block")
+    return _with_earlier(blocked, name, F.sum, value, both, order, group)
 
-    `blocked` has a `block` column that rises with `order`. Each block is scanned on its own, and only
-    one total per block is carried along the group. The rows are read twice.
-    """
-    keys = [*group, "block"]
-    carried = (
-        blocked.groupBy(*keys)
-        .agg(F.expr(f"{aggregate}({value}) AS _total"))
-        .selectExpr(*keys, f"{aggregate}(_total) {_over_earlier(group, 'block')} AS _carried")
-    )
-    return (
-        blocked.selectExpr("*", f"{aggregate}({value}) {_over_earlier(keys, order)} AS _local")
-        .join(carried, keys)
-        .selectExpr("*", f"{_COMBINE[aggregate]} AS {name}")
-        .drop("block", "_local", "_carried")
-    )
+
+def with_earlier_max(
+    blocked: DataFrame, name: str, value: ColumnOrName, order: str, group: Sequence[str] = ()
+) -> DataFrame:
+    """Add the highest `value` among the earlier rows of each non-null group. The rows are read twice."""
+    return _with_earlier(blocked, name, F.max, value, F.greatest("_before_block", "_within_block"), order, group)
 
 
 def with_rank(
-    rows: DataFrame, value: str, name: str, group: Sequence[str] = (), few_values: bool = False
+    rows: DataFrame, name: str, value: Column, group: Sequence[str] = (), few_values: bool = False
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows with a lower `value`, a non-null integer.
 
-    Only distinct values are ranked, so ties cost nothing. `few_values` promises that those of a group
-    fit one task. The rows are read more than once.
+    Only distinct values are ranked, so ties cost nothing. `few_values` promises that those of one group
+    fit a task, which saves the blocks. The rows are read more than once.
     """
     keys = [*group, "_value"]
-    valued = rows.selectExpr("*", f"{value} AS _value")
-    tallies = valued.groupBy(*keys).agg(F.expr("count(*) AS _tally"))
+    valued = rows.withColumn("_value", value)
+    tallies = valued.groupBy(*keys).count()
     if few_values:
-        lower = tallies.selectExpr("*", f"coalesce(sum(_tally) {_over_earlier(group, '_value')}, 0) AS _lower")
+        lower = tallies.withColumn("_lower", F.zeroifnull(F.sum("count").over(_earlier_rows(group, "_value"))))
     else:
-        lower = aggregate_of_earlier(in_even_blocks(tallies, "_value"), "sum", "_tally", "_value", "_lower", group)
-    return valued.join(lower.selectExpr(*keys, f"_lower + 1 AS {name}"), keys).select(*rows.columns, name)
+        lower = with_earlier_sum(in_even_blocks(tallies, "_value"), "_lower", "count", "_value", group)
+    ranks = lower.select(*keys, (F.col("_lower") + 1).alias(name))
+    return valued.join(ranks, keys).select(*rows.columns, name)
+
+
+def _with_earlier(
+    blocked: DataFrame,
+    name: str,
+    aggregate: Callable[[ColumnOrName], Column],
+    value: ColumnOrName,
+    combined: Column,
+    order: str,
+    group: Sequence[str],
+) -> DataFrame:
+    keys = [*group, "block"]
+    carried = (
+        blocked.groupBy(*keys)
+        .agg(aggregate(value).alias("_total"))
+        .select(*keys, aggregate("_total").over(_earlier_rows(group, "block")).alias("_before_block"))
+    )
+    return (
+        blocked.withColumn("_within_block", aggregate(value).over(_earlier_rows(keys, order)))
+        .join(carried, keys)
+        .withColumn(name, combined)
+        .drop("block", "_before_block", "_within_block")
+    )
 
 
-def _over_earlier(partition: Sequence[str], order: str) -> str:
-    partitioning = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    return f"OVER ({partitioning} ORDER BY {order} {_EARLIER_ROWS})"
+def _earlier_rows(partition: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

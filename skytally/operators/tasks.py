@@ -6,6 +6,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def on_all_cores(scanned: DataFrame) -> DataFrame:
     """Spread a scan with very few splits, such as a topic of three partitions, before costly parsing.
 

@@ -1,17 +1,18 @@
 """Neighbours and runs along each entity's time line, without ever sorting a whole entity in one task.
 
-A plain window per aircraft sends all rows of the busiest one to a single task. Here each time line is
-cut into slices of a few hours that are sorted independently. Only what crosses a cut, a few rows per
-slice, meets in a second, small window.
+A plain window per aircraft sends all rows of the busiest one to a single task. Here each time line is cut
+into slices of a few hours that are sorted independently. Only what crosses a cut, a few rows per slice,
+meets in a second, small window. The results equal those of the plain window.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import HOUR
+from skytally.functions.columns import ColumnOrName
+from skytally.functions.epochs import HOUR, period_of
 from skytally.operators.reuse import materialize
 
 _BEFORE_ALL_SLICES = -(2**62)
@@ -19,12 +20,13 @@ _BEFORE_ALL_SLICES = -(2**62)
 
 @dataclass(frozen=True)
 class Timeline:
-    """The order of each `entity`'s rows: by `time` in epoch seconds, then by `ties`.
+    """The order of each `entity`'s rows: by `time` in epoch seconds, nulls first, and then by `ties`.
 
-    With `one_per_instant`, only the last of the rows that share a time takes part.
+    With `one_per_instant`, only the last of the rows that share a time takes part. The methods name a
+    neighbour's values `previous_<column>` and `next_<column>`, for the columns in `before` and `after`.
     """
 
-    entity: str
+    entity: tuple[str, ...]
     time: str
     ties: tuple[str, ...] = ()
     one_per_instant: bool = False
@@ -33,40 +35,35 @@ class Timeline:
     @property
     def run_key(self) -> tuple[str, ...]:
         """Groups the output of `run_pieces` into whole runs, with no further shuffle."""
-        return (self.entity, "_lane", "run_start")
+        return (*self.entity, "_lane", "run_start")
 
     def slice_number(self) -> Column:
-        """A row's slice. Rows without a time come first and are sliced by the first tie, also an epoch."""
-        if not self.ties:
-            return F.expr(self._slice_of(self.time))
-        untimed = f"{self._slice_of(self.ties[0])} + ({_BEFORE_ALL_SLICES})"
-        return F.expr(f"coalesce({self._slice_of(self.time)}, {untimed})")
+        """A row's slice. Rows without a time come first, and are sliced by the first tie, an epoch too."""
+        timed = self._slice_of(self.time)
+        return F.coalesce(timed, self._slice_of(self.ties[0]) + _BEFORE_ALL_SLICES) if self.ties else timed
 
     def neighbours(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
-        """Add `previous_<column>` and `next_<column>` from the adjacent rows, however far away they are."""
-        shifts = {f"previous_{name}": (f"lag({name})", "_opens") for name in before}
-        shifts |= {f"next_{name}": (f"lead({name})", "_closes") for name in after}
-        marked = self._distribute(rows, self.slice_number()).selectExpr(
-            "*",
-            f"lag(false, 1, true) {self._within_slice} AS _opens",
-            f"lead(false, 1, true) {self._within_slice} AS _closes",
-            *(f"{shift} {self._within_slice} AS {name}" for name, (shift, _) in shifts.items()),
-        )
-        across_slices = self._over(self.entity)
-        ends = marked.where("_opens OR _closes").withColumns(
-            {
-                name: F.expr(f"if({at_cut}, {shift} {across_slices}, {name})")
-                for name, (shift, at_cut) in shifts.items()
-            }
-        )
-        return marked.where("NOT (_opens OR _closes)").unionByName(ends).drop("_slice", "_opens", "_closes")
+        """Every row with the values of the adjacent rows, however far away they are."""
+        marked = self._neighbours_in_slice(rows, before, after)
+        mended = self._mend_at_cuts(marked.where("_opens OR _closes"), self._window(), before, after)
+        return marked.where("NOT (_opens OR _closes)").unionByName(mended).drop("_slice", "_opens", "_closes")
+
+    def steps_where(
+        self, rows: DataFrame, condition: Column, before: Sequence[str] = (), after: Sequence[str] = ()
+    ) -> DataFrame:
+        """`neighbours(...).where(condition)` in a single pass over the slices, for a condition few rows meet."""
+        at_cut = F.col("_opens") | F.col("_closes")
+        kept = self._neighbours_in_slice(rows, before, after).where(at_cut | condition)
+        # Rows that are already final stay in a lane per slice. Only those at cuts share the null lane.
+        lanes = self._window(F.when(~at_cut, F.col("_slice")))
+        return self._mend_at_cuts(kept, lanes, before, after).where(condition).drop("_slice", "_opens", "_closes")
 
     def near_neighbours(
         self, rows: DataFrame, max_gap: int, before: Sequence[str] = (), after: Sequence[str] = ()
     ) -> DataFrame:
         """Like `neighbours` for timed rows, but rows more than `max_gap` seconds away count as absent.
 
-        That needs a single window: rows close to a cut are also copied into the slice beyond it.
+        That needs no second window: rows close to a cut are copied into the slice beyond it.
         """
         return self._near_neighbours(rows, max_gap, before, after).drop("_slice")
 
@@ -83,85 +80,105 @@ class Timeline:
         """Pre-aggregate runs: longest stretches of equal, non-null `state` with no step over `max_gap`.
 
         A run gives one piece per slice and value of `by`, with `run_start`, `first_time`, `last_time`,
-        `row_count` and the `measures`. These may use the near neighbours and `begins`, true on a run's
-        first row. Group the pieces by `run_key` to finish the aggregation.
+        `row_count` and the `measures`. These may use the near neighbours and `begins`, which is true on a
+        run's first row. Group the pieces by `run_key` to finish the aggregation.
         """
         pieces = (
             self._mark_runs(rows, state, max_gap, before, after)
-            .groupBy(self.entity, "_slice", "run_start", state, *by)
+            .groupBy(*self.entity, "_slice", "run_start", state, *by)
             .agg(
-                F.expr(f"min({self.time}) AS first_time"),
-                F.expr(f"max({self.time}) AS last_time"),
-                F.expr("count(*) AS row_count"),
+                F.min(self.time).alias("first_time"),
+                F.max(self.time).alias("last_time"),
+                F.count("*").alias("row_count"),
                 *measures,
             )
         )
         # Runs that lie wholly inside a slice stay in its lane. The others share the entity's null lane.
-        last_start = f"max(run_start) OVER (PARTITION BY {self.entity}, _slice)"
-        carried = f"max(run_start) OVER (PARTITION BY {self.entity}, _lane ORDER BY first_time)"
-        return pieces.selectExpr("*", f"if(run_start < {last_start}, _slice, NULL) AS _lane").withColumn(
-            "run_start", F.expr(carried)
-        )
+        ends_in_slice = F.col("run_start") < F.max("run_start").over(Window.partitionBy(*self.entity, "_slice"))
+        along_lane = Window.partitionBy(*self.entity, "_lane").orderBy("first_time")
+        in_lanes = pieces.withColumn("_lane", F.when(ends_in_slice, F.col("_slice")))
+        return in_lanes.withColumn("run_start", F.max("run_start").over(along_lane))
 
     def with_run_start(
         self, rows: DataFrame, state: str, max_gap: int, before: Sequence[str] = (), after: Sequence[str] = ()
     ) -> DataFrame:
         """Add `run_start` and `begins` to every row. The rows are materialized, so select narrowly first."""
         marked = materialize(self._mark_runs(rows, state, max_gap, before, after))
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        carried = (
-            marked.groupBy(self.entity, "_slice")
-            .agg(F.expr("max(run_start) AS last_start"))
-            .selectExpr(
-                self.entity,
-                "_slice",
-                f"max(last_start) OVER (PARTITION BY {self.entity} ORDER BY _slice {earlier}) AS run_start",
-            )
+        slice_key = [*self.entity, "_slice"]
+        earlier_slices = Window.partitionBy(*self.entity).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        open_runs = (
+            marked.groupBy(*slice_key)
+            .agg(F.max("run_start").alias("last_start"))
+            .select(*slice_key, F.max("last_start").over(earlier_slices).alias("run_start"))
         )
-        continued = marked.where("run_start IS NULL").drop("run_start").join(carried, [self.entity, "_slice"])
+        continued = marked.where("run_start IS NULL").drop("run_start").join(open_runs, slice_key)
         return marked.where("run_start IS NOT NULL").unionByName(continued).drop("_slice")
 
+    def _neighbours_in_slice(self, rows: DataFrame, before: Sequence[str], after: Sequence[str]) -> DataFrame:
+        """Add the neighbours as far as the slice knows them, and whether a row `_opens` or `_closes` it."""
+        window = self._window("_slice")
+        ends = {
+            "_opens": F.lag(F.lit(False), default=True).over(window),
+            "_closes": F.lead(F.lit(False), default=True).over(window),
+        }
+        sliced = self._distribute(rows, self.slice_number(), window)
+        return sliced.withColumns(ends | _previous_values(before, window) | _next_values(after, window))
+
+    @staticmethod
+    def _mend_at_cuts(rows: DataFrame, window: WindowSpec, before: Sequence[str], after: Sequence[str]) -> DataFrame:
+        sides = {"_opens": _previous_values(before, window), "_closes": _next_values(after, window)}
+        return rows.withColumns(
+            {
+                name: F.when(F.col(at_cut), beyond_cut).otherwise(F.col(name))
+                for at_cut, values in sides.items()
+                for name, beyond_cut in values.items()
+            }
+        )
+
     def _mark_runs(
         self, rows: DataFrame, state: str, max_gap: int, before: Sequence[str], after: Sequence[str]
     ) -> DataFrame:
         """Add `begins` and `run_start`, which is null where the run began in an earlier slice."""
+        so_far = self._window("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             self._near_neighbours(rows, max_gap, [state, *before], after)
-            .selectExpr("*", f"NOT (previous_{state} <=> {state}) AS begins")
-            .selectExpr("*", f"max(if(begins, {self.time}, NULL)) {self._within_slice} AS run_start")
-        )
-
-    def _near_neighbours(
-        self, rows: DataFrame, max_gap: int, before: Sequence[str], after: Sequence[str]
-    ) -> DataFrame:
-        time, window = self.time, self._within_slice
-        first_reader = self._slice_of(f"{time} - {max_gap if after else 0}")
-        last_reader = self._slice_of(f"{time} + {max_gap if before else 0}")
-        has_previous = f"{time} - lag({time}) {window} <= {max_gap}"
-        has_next = f"lead({time}) {window} - {time} <= {max_gap}"
-        return (
-            self._distribute(rows, F.expr(f"explode(sequence({first_reader}, {last_reader}))"))
-            .selectExpr(
-                "*",
-                *(f"if({has_previous}, lag({name}) {window}, NULL) AS previous_{name}" for name in before),
-                *(f"if({has_next}, lead({name}) {window}, NULL) AS next_{name}" for name in after),
-            )
-            .where(f"_slice = {self._slice_of(time)}")
+            .withColumn("begins", ~F.equal_null(f"previous_{state}", state))
+            .withColumn("run_start", F.max(F.when(F.col("begins"), F.col(self.time))).over(so_far))
         )
 
-    def _distribute(self, rows: DataFrame, slices: Column) -> DataFrame:
-        sliced = rows.withColumn("_slice", slices).repartition(self.entity, "_slice")
+    def _near_neighbours(self, rows: DataFrame, max_gap: int, before: Sequence[str], after: Sequence[str]) -> DataFrame:
+        time, window = F.col(self.time), self._window("_slice")
+        first_reader = last_reader = home = self._slice_of(time)
+        values = {}
+        if before:
+            last_reader = self._slice_of(time + max_gap)
+            is_near = time - F.lag(time).over(window) <= max_gap
+            values |= {name: F.when(is_near, value) for name, value in _previous_values(before, window).items()}
+        if after:
+            first_reader = self._slice_of(time - max_gap)
+            is_near = F.lead(time).over(window) - time <= max_gap
+            values |= {name: F.when(is_near, value) for name, value in _next_values(after, window).items()}
+        copied = self._distribute(rows, F.explode(F.sequence(first_reader, last_reader)), window)
+        return copied.withColumns(values).where(F.col("_slice") == home)
+
+    def _distribute(self, rows: DataFrame, slices: Column, window: WindowSpec) -> DataFrame:
+        # Without the explicit shuffle, a window would accept rows that happen to be partitioned by entity alone.
+        sliced = rows.withColumn("_slice", slices).repartition(*self.entity, "_slice")
         if not self.one_per_instant:
             return sliced
-        repeated = f"lead({self.time}) {self._within_slice} <=> {self.time}"
-        return sliced.selectExpr("*", f"{repeated} AS _repeated").where("NOT _repeated").drop("_repeated")
+        repeated = F.equal_null(F.lead(self.time).over(window), self.time)
+        return sliced.withColumn("_repeated", repeated).where("NOT _repeated").drop("_repeated")
 
-    def _slice_of(self, epoch: str) -> str:
-        return f"floor(({epoch}) / {self.slice_seconds})"
+    def _slice_of(self, epoch: ColumnOrName) -> Column:
+        return period_of(epoch, self.slice_seconds)
 
-    def _over(self, partition: str) -> str:
-        return f"OVER (PARTITION BY {partition} ORDER BY {', '.join((self.time, *self.ties))})"
+    def _window(self, *part_of_entity: ColumnOrName) -> WindowSpec:
+        return Window.partitionBy(*self.entity, *part_of_entity).orderBy(self.time, *self.ties)
 
-    @property
-    def _within_slice(self) -> str:
-        return self._over(f"{self.entity}, _slice")
+
+def _previous_values(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"previous_{name}": F.lag(name).over(window) for name in names}
+
+
+def _next_values(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {f"next_{name}": F.lead(name).over(window) for name in names}

@@ -1,75 +1,79 @@
-"""Walks along directed links: PageRank and shortest chains."""
+"""Walks along directed links (`source`, `target`): PageRank and shortest chains."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import one_row_each, record
 from skytally.operators.reuse import lookup_side, materialize, materialize_measured
 
 _POOL = -(2**63)
-_STEPS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `score` of every `node` of weighted links (`source`, `target`, `weight`) between bigint ids.
+    """The `score` of every `node` of links that have a `weight` and run between bigint ids.
 
-    Scores start even. What a node does not pass along its links is spread evenly over all nodes. That
-    share is kept in one extra pool node whose links are the average of everyone's, so an iteration is
-    one join and one sum and never waits for a global total. The links are read several times.
+    Scores start even, and what a node does not pass along its links is spread evenly over all nodes. That
+    even share is kept in one extra pool node whose links are the average of everyone's. An iteration is thus
+    one join and one sum, and never waits for a global total. The links are read several times.
     """
+    ends = one_row_each(record(node="source", outflow="weight"), record(node="target", outflow=F.lit(0)))
     nodes, measured = materialize_measured(
-        links.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0L AS weight)))")
-        .groupBy("node")
-        .agg(F.expr("sum(weight) AS outflow")),
-        node_count="count(*)",
+        links.select(ends).groupBy("node").agg(F.sum("outflow").alias("outflow")), node_count=F.count("*")
     )
     node_count = max(measured["node_count"], 1)
-    passed_on = links.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
-        "source", "target", f"{damping}D * weight / outflow AS share"
-    )
-    pooled = nodes.selectExpr(
-        "node AS source", f"{_POOL}L AS target", f"if(outflow > 0, 1 - {damping}D, 1D) AS share"
-    )
-    from_nodes = passed_on.unionByName(pooled)
-    from_pool = from_nodes.groupBy("target").agg(
-        F.expr(f"{_POOL}L AS source"), F.expr(f"sum(share) / {node_count} AS share")
-    )
-    shares = lookup_side(from_nodes.unionByName(from_pool).withColumnRenamed("source", "node"))
+    shares = lookup_side(_shares_with_pool(links, nodes, node_count, damping))
 
-    held = links.sparkSession.sql(f"SELECT {_POOL}L AS node, 1D AS amount")
-    for step in range(1, iterations + 1):
-        held = held.join(shares, "node").groupBy(F.expr("target AS node")).agg(F.expr("sum(amount * share) AS amount"))
-        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+    held = links.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("node"), F.lit(1.0).alias("amount"))
+    receiver, received = F.col("target").alias("node"), F.sum(F.col("amount") * F.col("share")).alias("amount")
+    for iteration in range(1, iterations + 1):
+        held = held.join(shares, "node").groupBy(receiver).agg(received)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             held = materialize(held)
-    in_pool = held.where(f"node = {_POOL}L").select("amount").scalar()
-    return nodes.join(held, "node", "left").select(
-        "node", (F.expr("coalesce(amount, 0D)") + in_pool / node_count).alias("score")
-    )
+
+    from_pool = held.where(F.col("node") == _POOL).select("amount").scalar() / node_count
+    return nodes.join(held, "node", "left").select("node", (F.zeroifnull("amount") + from_pool).alias("score"))
 
 
 def shortest_chains(links: DataFrame) -> DataFrame:
-    """For each connected pair (`source`, `target`): least `hops`, number of such `chains`, least `via`.
+    """For each connected pair (`source`, `target`): the least `hops`, the number of such `chains`, the least `via`.
 
-    `via` is the node that follows the source. The known distance doubles with each pass: a shortest chain
-    longer than n hops splits in exactly one way into a chain of n hops and a shorter rest.
+    `via` is the node that follows the source. The known distance doubles with each pass, because a shortest
+    chain of more than n hops splits in exactly one way into a chain of n hops and a shorter rest.
     """
-    known = links.where("source != target").select("source", "target").distinct()
-    known = materialize(known.selectExpr("*", "1 AS hops", "1L AS chains", "target AS via"))
+    direct = links.where("source != target").select("source", "target").distinct()
+    known = materialize(direct.selectExpr("*", "1 AS hops", "1L AS chains", "target AS via"))
     horizon = longest = 1
     while longest == horizon:
-        heads = known.where(f"hops = {horizon}").selectExpr("source", "target AS joint", "chains AS ways", "via")
+        heads = known.where(F.col("hops") == horizon).toDF("source", "joint", "head_hops", "head_chains", "via")
         tails = known.selectExpr("source AS joint", "target", "hops", "chains")
         extended = heads.join(tails, "joint").selectExpr(
-            "source", "target", f"hops + {horizon} AS hops", "ways * chains AS chains", "via"
-        )
-        known, measured = materialize_measured(
-            known.unionByName(extended.where("source != target"))
-            .repartition("source", "target")
-            .groupBy("source", "target", "hops")
-            .agg(F.expr("sum(chains) AS chains"), F.expr("min(via) AS via"))
-            .groupBy("source", "target")
-            .agg(F.expr("min(struct(hops, chains, via)) AS best"))
-            .select("source", "target", "best.*"),
-            longest="max(hops)",
+            "source", "target", "head_hops + hops AS hops", "head_chains * chains AS chains", "via"
         )
+        shortest = _keep_shortest(known.unionByName(extended.where("source != target")))
+        known, measured = materialize_measured(shortest, longest=F.max("hops"))
         horizon, longest = 2 * horizon, measured["longest"]
     return known
+
+
+def _shares_with_pool(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of its score that each `node`, the pool included, hands to each `target`."""
+    along_links = nodes.join(links.withColumnRenamed("source", "node"), "node").select(
+        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    into_pool = nodes.select(
+        "node", F.lit(_POOL).alias("target"), F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0).alias("share")
+    )
+    from_nodes = along_links.unionByName(into_pool)
+    from_pool = from_nodes.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
+    return from_nodes.unionByName(from_pool.withColumn("node", F.lit(_POOL)))
+
+
+def _keep_shortest(chains: DataFrame) -> DataFrame:
+    return (
+        chains.groupBy("source", "target", "hops")
+        .agg(F.sum("chains").alias("chains"), F.min("via").alias("via"))
+        .groupBy("source", "target")
+        .agg(F.min(F.struct("hops", "chains", "via")).alias("best"))
+        .select("source", "target", "best.*")
+    )

@@ -3,13 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skytally.functions.columns import evaluated_once, record
 from skytally.operators.reuse import materialize, materialize_measured
-from skytally.plans.storage import write_output
 from skytally.plans.transform import POSITIONS
 from skytally.regions.airspace import Airspace
 from skytally.regions.boundaries import check_downloads, features_of, newest_edition
-from skytally.schemas import REPORT_KEY, STATE_COLUMNS
+from skytally.schemas import PLACE, REPORT_KEY, STATE_COLUMNS
+from skytally.sources.tables import write_measured, write_output
 
 log = logging.getLogger(__name__)
 
@@ -19,11 +21,10 @@ LABEL_CHANGES = "icao24 string, last_contact bigint, old_idents string, new_iden
 def load_boundaries(downloads: DataFrame, folder: str, newest_only: bool = False) -> DataFrame:
     """Replace the `features` table, list the other downloads in `unusable`, and return the features."""
     checked = materialize(check_downloads(downloads))
-    _, unusable = write_output(checked.where("problem IS NOT NULL").drop("features"), f"{folder}/unusable")
+    _, unusable = write_measured(checked.where("problem IS NOT NULL").drop("features"), folder, "unusable")
     if unusable["row_count"]:
         log.warning("%d boundary downloads are unusable; see %s/unusable", unusable["row_count"], folder)
-    features = newest_edition(checked) if newest_only else features_of(checked)
-    return write_output(features, f"{folder}/features")[0]
+    return write_output(newest_edition(checked) if newest_only else features_of(checked), folder, "features")
 
 
 def relabel_history(reports: DataFrame, old: Airspace, downloads: DataFrame, folder: str) -> DataFrame:
@@ -31,18 +32,19 @@ def relabel_history(reports: DataFrame, old: Airspace, downloads: DataFrame, fol
 
     Without a usable download the positions are left as they are.
     """
-    features, measured = materialize_measured(newest_edition(check_downloads(downloads)), found="count(*)")
+    features, measured = materialize_measured(newest_edition(check_downloads(downloads)), found=F.count("*"))
     if not measured["found"]:
         log.warning("No boundary download is usable, so nothing is relabelled")
         return reports.sparkSession.createDataFrame([], LABEL_CHANGES)
 
     new = Airspace.of_centres(features)
-    positions, _ = write_output(new.enrich(reports.selectExpr(*STATE_COLUMNS)), f"{folder}/{POSITIONS}")
+    positions = write_output(new.enrich(reports.select(*STATE_COLUMNS)), folder, POSITIONS)
     # Two more lookups per stored position are far cheaper than joining both labellings by report key.
-    places = positions.select(*REPORT_KEY, "longitude", "latitude")
-    change = "struct(array_join(old, ',') AS old_idents, array_join(new, ',') AS new_idents)"
+    labelled = new.label_all(old.label_all(positions.select(*REPORT_KEY, *PLACE), "old"), "new")
+    labels = record(old_idents=F.array_join("old", ","), new_idents=F.array_join("new", ","))
     return (
-        new.label_all(old.label_all(places, "old"), "new")
-        .selectExpr(*REPORT_KEY, f"inline(if(old != new, array({change}), NULL))")
+        labelled.withColumn("labels", evaluated_once(labels))
+        .select(*REPORT_KEY, "labels.*")
+        .where("old_idents != new_idents")
         .distinct()
     )

@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from skytally.dashboard.views import WINDOW_SECONDS, RecentActivity
-from skytally.plans.storage import write_output
+from skytally.dashboard.recent import WINDOW_SECONDS, RecentActivity
 from skytally.plans.transform import TransformOutputs
+from skytally.sources.tables import write_output
 
 
 def write_dashboard(
     outputs: TransformOutputs, folder: str, region: str | None = None, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Replace both boards, the active regions, the aircraft and the summary. Returns the summary."""
+    """Replace both boards, the active regions, the aircraft and the summary, and return the summary."""
     activity = RecentActivity(outputs.positions(), outputs.transitions(), region, window_seconds)
-    write_output(activity.entrance_board(), f"{folder}/entrances")
-    write_output(activity.exit_board(), f"{folder}/exits")
-    write_output(activity.active_regions(outputs.region_metrics()), f"{folder}/active_regions")
-    aircraft, _ = write_output(activity.aircraft(), f"{folder}/aircraft")
-    return write_output(activity.summary(aircraft), f"{folder}/summary")[0]
+    write_output(activity.entrance_board(), folder, "entrances")
+    write_output(activity.exit_board(), folder, "exits")
+    write_output(activity.active_regions(outputs.region_metrics()), folder, "active_regions")
+    aircraft = write_output(activity.aircraft(), folder, "aircraft")
+    return write_output(activity.summary(aircraft), folder, "summary")

@@ -1,32 +1,36 @@
 """The analysis job: the data behind the aircraft, cruising density and traffic density maps."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from skytally.dashboard.views import number_idents
+from skytally.dashboard.history import number_idents
 from skytally.functions.polygons import centroid
-from skytally.plans.storage import write_output
 from skytally.plans.transform import TransformOutputs
+from skytally.sources.tables import write_output
 from skytally.traffic.density import cruising_density, latest_airborne
 
 LAYER_TYPES = {"ident": "string", "callsign": "string", "x": "double", "y": "double", "amount": "double"}
 
 
-def write_map_layers(outputs: TransformOutputs, folder: str) -> DataFrame:
+def write_map_layers(outputs: TransformOutputs, folder: str, untimed_first: bool = False) -> DataFrame:
     """Replace the `aircraft`, `legend`, `density` and `region` layers, and return them as one table."""
-
-    def write_layer(name: str, rows: DataFrame, **values: str) -> DataFrame:
-        columns = (f"cast({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in LAYER_TYPES.items())
-        return write_output(rows.selectExpr(f"'{name}' AS layer", *columns), f"{folder}/{name}")[0]
-
     positions = outputs.positions()
-    regions = outputs.region_metrics().withColumn("centre", centroid("polygons"))
-
-    aircraft = write_layer(
-        "aircraft", latest_airborne(positions), ident="ident", callsign="callsign", x="longitude", y="latitude"
-    )
-    legend = write_layer("legend", number_idents(aircraft), ident="ident", amount="list_pos")
-    density = write_layer("density", cruising_density(positions), x="centre_lon", y="centre_lat", amount="reports")
-    region = write_layer(
-        "region", regions, ident="ident", x="centre.lon", y="centre.lat", amount="events_per_hour_per_area"
+    latest, hexagons = latest_airborne(positions, untimed_first), cruising_density(positions)
+    regions = outputs.region_metrics().withColumn("centre", centroid("polygons")).select("*", "centre.*")
+
+    aircraft = _write_layer(latest, folder, "aircraft", ident="ident", callsign="callsign", x="longitude", y="latitude")
+    legend = _write_layer(number_idents(aircraft), folder, "legend", ident="ident", amount="list_pos")
+    density = _write_layer(hexagons, folder, "density", x="centre_lon", y="centre_lat", amount="reports")
+    region = _write_layer(
+        regions, folder, "region", ident="ident", x="centroid_lon", y="centroid_lat", amount="events_per_hour_per_area"
     )
     return aircraft.union(legend).union(density).union(region)
+
+
+def _write_layer(rows: DataFrame, folder: str, layer: str, **sources: str) -> DataFrame:
+    """`sources` names the column behind each of the layer's columns; the others are null."""
+    columns = [
+        (F.col(sources[name]) if name in sources else F.lit(None)).cast(kind).alias(name)
+        for name, kind in LAYER_TYPES.items()
+    ]
+    return write_output(rows.select(F.lit(layer).alias("layer"), *columns), folder, layer)

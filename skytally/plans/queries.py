@@ -15,7 +15,7 @@ from skytally.sources.filesystem import scratch_folder
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
 from skytally.sources.tables import read_table
 from skytally.streaming.consumer import StateConsumer, TransitionConsumer
-from skytally.streaming.replay import in_instalments, replay
+from skytally.streaming.replay import growing_streams, instalment_number
 from skytally.traffic.rates import Flows
 
 
@@ -59,14 +59,8 @@ def geoparquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region metrics from raw feed responses and boundary downloads, through all stages."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "feed")
-    downloads = data.table("boundary_files")
-    replay(
-        data.table("poll_responses"),
-        "response_id",
-        f"{folder}/landing",
-        lambda responses: run_feed(responses, downloads, folder),
-        count=1,
-    )
+    for responses in growing_streams(data.table("poll_responses"), "response_id", count=1):
+        run_feed(responses, data.table("boundary_files"), folder)
     return TransformOutputs(spark, folder).region_metrics().drop("geometry_type", "polygons")
 
 
@@ -92,9 +86,9 @@ def message_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_state_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the state table after the report log was compacted into it in two instalments."""
     log, path = read_table(spark, data_dir, "state_reports"), scratch_folder(spark, "states")
-    for instalment in in_instalments(log, "ingest_seq", count=2):
-        table = state.compact_log(instalment, path)
-    return state.describe_days(log, table)
+    instalment = instalment_number(log, "ingest_seq", count=2)
+    state.compact_log(log.where(instalment == 0), path)
+    return state.describe_days(log, state.compact_log(log.where(instalment == 1), path))
 
 
 def incremental_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +97,7 @@ def incremental_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = TransitionConsumer(spark, scratch_folder(spark, "transitions"), data.airspace)
     consumer.restore(data.table("stored_states"))
     old = consumer.result()
-    consumer.apply(data.table("topic_messages"))
+    consumer.consume(data.table("topic_messages"))
     return state.compare_logs(old, consumer.result())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import utc_date
-from skytally.ingest.reports import STATES_FROM_LOG
+from skytally.ingest.state_table import STATES_FROM_LOG
 from skytally.schemas import REPORT_KEY, STATE_COLUMNS
 from skytally.sources.keyed_table import KeyedTable
 from skytally.streaming.consumer import StateConsumer
@@ -19,46 +19,50 @@ def merge_messages(consumer: StateConsumer, messages: DataFrame) -> DataFrame:
 
     The outcome is `inserted`, `updated`, `replayed` (a message left the row as it was) or `untouched`.
     """
-    state = f"struct({', '.join(STATE_COLUMNS)})"
-    before = consumer.result().selectExpr(*REPORT_KEY, f"{state} AS stored")
-    named = consumer.apply(messages).select(*REPORT_KEY).distinct().selectExpr("*", "true AS in_messages")
-    outcome = f"""
-        CASE WHEN stored IS NULL THEN 'inserted'
-             WHEN in_messages IS NULL THEN 'untouched'
-             WHEN stored = {state} THEN 'replayed'
-             ELSE 'updated' END"""
-    key = list(REPORT_KEY)
-    compared = consumer.result().join(before, key, "left").join(named, key, "left")
-    return compared.selectExpr(*STATE_COLUMNS, f"{outcome} AS outcome")
+    key, state = list(REPORT_KEY), F.struct(*STATE_COLUMNS)
+    before = consumer.result().select(*key, state.alias("stored"))
+    named = consumer.consume(messages).select(*key, F.lit(True).alias("in_messages")).distinct()
+    outcome = (
+        F.when(F.isnull("in_messages"), "untouched")
+        .when(F.isnull("stored"), "inserted")
+        .when(F.col("stored") == state, "replayed")
+        .otherwise("updated")
+    )
+    compared = consumer.result().join(named.join(before, key, "left"), key, "left")
+    return compared.select(*STATE_COLUMNS, outcome.alias("outcome"))
 
 
 def compact_log(instalment: DataFrame, path: str) -> KeyedTable:
     """Fold an instalment of the report log into the table at `path`, rewriting only the days it touches."""
     table = KeyedTable(instalment.sparkSession, path, STATES_FROM_LOG)
-    log.info("Rewrote the days %s of %s", ", ".join(table.rewrite(instalment)), path)
+    days = table.rewrite(instalment)
+    log.info("Rewrote %d of the %d days of %s", len(days), len(table.commits), path)
     return table
 
 
 def describe_days(report_log: DataFrame, table: KeyedTable) -> DataFrame:
     """Per contact day, the rows that arrived in the log and what the compacted table holds."""
     day = utc_date("last_contact").alias("contact_day")
-    kept = table.read().groupBy(day).agg(
-        F.expr("count(*) AS rows_kept"),
-        F.expr("count(DISTINCT icao24) AS aircraft"),
-        F.expr("min(last_contact) AS first_contact"),
-        F.expr("max(last_contact) AS final_contact"),
-        F.expr("max(ingest_seq) AS max_ingest_seq"),
+    arrived = report_log.groupBy(day).agg(F.count("*").alias("rows_in"))
+    states = table.read()
+    kept = states.groupBy(day).agg(
+        F.count("*").alias("rows_kept"),
+        F.count_distinct("icao24").alias("aircraft"),
+        F.min("last_contact").alias("first_contact"),
+        F.max("last_contact").alias("final_contact"),
+        F.max("ingest_seq").alias("max_ingest_seq"),
     )
-    return report_log.groupBy(day).agg(F.expr("count(*) AS rows_in")).join(kept, "contact_day")
+    return arrived.join(kept, "contact_day")
 
 
 def compare_logs(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every row of two transition logs once, with the `outcome` kept, removed or added."""
-    columns = ("icao24", "last_contact", "ident_new", "ident_prev", "time_position", "callsign")
+    key, details = (*REPORT_KEY, "ident_new"), ("ident_prev", "time_position", "callsign")
+    outcome = F.when(F.bool_and("is_new"), "added").when(F.bool_or("is_new"), "kept").otherwise("removed")
     return (
-        old.selectExpr(*columns, "-1 AS side")
-        .union(new.selectExpr(*columns, "1 AS side"))
-        .groupBy(*columns)
-        .agg(F.expr("CASE sum(side) WHEN 0 THEN 'kept' WHEN 1 THEN 'added' ELSE 'removed' END AS outcome"))
-        .select(*columns[:3], "outcome", *columns[3:])
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .groupBy(*key, *details)
+        .agg(outcome.alias("outcome"))
+        .select(*key, "outcome", *details)
     )

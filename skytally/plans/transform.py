@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
-from skytally.plans.storage import failing_as, write_output
 from skytally.regions.airspace import Airspace
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
+from skytally.sources.tables import read_declared, write_measured
 from skytally.traffic.rates import Flows, observed_hours
 from skytally.traffic.transitions import find_transitions
 
@@ -17,18 +17,17 @@ log = logging.getLogger(__name__)
 POSITIONS, TRANSITIONS, REGION_METRICS = "positions", "transitions", "region_metrics"
 
 
-def run_transform(reports: DataFrame, airspace: Airspace, folder: str) -> dict[str, int]:
+def run_transform(reports: DataFrame, airspace: Airspace, folder: str, keep_exit_only: bool = True) -> dict[str, int]:
     """Replace the three outputs in `folder` from the current reports, and return their row counts.
 
-    Each step reads the output of the one before it, so the reports are labelled only once.
+    Each step reads the output of the one before it, so the reports are labelled only once, and the observed
+    period is measured while the positions are written.
     """
-    positions, labelled = write_output(
-        airspace.enrich(reports.selectExpr(*schemas.STATE_COLUMNS)), f"{folder}/{POSITIONS}", hours=observed_hours()
-    )
-    transitions, found = write_output(find_transitions(positions), f"{folder}/{TRANSITIONS}")
-    metrics = Flows.of_transitions(transitions, labelled["hours"]).region_metrics(airspace.regions)
-    with failing_as(f"write {folder}/{REGION_METRICS}"):
-        regions = write_geoparquet(metrics, f"{folder}/{REGION_METRICS}")
+    enriched = airspace.enrich(reports.select(*schemas.STATE_COLUMNS))
+    positions, labelled = write_measured(enriched, folder, POSITIONS, hours=observed_hours())
+    transitions, found = write_measured(find_transitions(positions), folder, TRANSITIONS)
+    metrics = Flows(transitions, labelled["hours"]).region_metrics(airspace.regions, keep_exit_only)
+    regions = write_geoparquet(metrics, f"{folder}/{REGION_METRICS}")
     log.info("Wrote %d rows to %s/%s", regions, folder, REGION_METRICS)
     return {POSITIONS: labelled["row_count"], TRANSITIONS: found["row_count"], REGION_METRICS: regions}
 
@@ -41,15 +40,10 @@ class TransformOutputs:
     folder: str
 
     def positions(self) -> DataFrame:
-        return self._read(POSITIONS, schemas.POSITIONS)
+        return read_declared(self.spark, f"{self.folder}/{POSITIONS}", schemas.POSITIONS)
 
     def transitions(self) -> DataFrame:
-        return self._read(TRANSITIONS, schemas.TRANSITIONS)
+        return read_declared(self.spark, f"{self.folder}/{TRANSITIONS}", schemas.TRANSITIONS)
 
     def region_metrics(self) -> DataFrame:
-        with failing_as(f"read {self.folder}/{REGION_METRICS}"):
-            return read_geoparquet(self.spark, f"{self.folder}/{REGION_METRICS}", schemas.REGION_METRICS)
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        with failing_as(f"read {self.folder}/{name}"):
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return read_geoparquet(self.spark, f"{self.folder}/{REGION_METRICS}", schemas.REGION_METRICS)

@@ -1,22 +1,25 @@
-"""Labelling reports with the regions that contain them. No method shuffles the reports."""
+"""Labelling reports with the regions that contain them."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.ingest.reports import LOCATED
+from skytally.functions.columns import evaluated_once, record
+from skytally.ingest.reports import is_located
 from skytally.operators.border_distance import with_nearest_border
 from skytally.operators.polygon_index import PolygonIndex
 from skytally.operators.reuse import materialize
 from skytally.regions.catalog import OUTSIDE, choose_regions
-from skytally.schemas import REPORT_KEY
+from skytally.schemas import PLACE, REPORT_KEY
 
 
 class Airspace:
     """A set of regions, each with an `ident`, a `region_name` and `polygons`.
 
     Containment is strict and flat: a report on a border lies in neither region, and altitude plays no part.
+    The index is built on first use and shared by all later calls. Labelling is a lookup in it, so it works
+    on streams too and does not shuffle the reports while the index is small enough to broadcast.
     """
 
     def __init__(self, regions: DataFrame):
@@ -24,50 +27,51 @@ class Airspace:
 
     @classmethod
     def of_centres(cls, features: DataFrame) -> "Airspace":
+        """The control centres among the features of one boundary edition."""
         return cls(choose_regions(features))
 
     @property
     def shapes(self) -> DataFrame:
-        return self.regions.selectExpr("ident AS key", "polygons")
-
-    @cached_property
-    def _index(self) -> PolygonIndex:
-        return PolygonIndex(self.regions.selectExpr("struct(ident, region_name) AS key", "polygons"))
+        return self.regions.select(F.col("ident").alias("key"), "polygons")
 
     def enrich(self, reports: DataFrame) -> DataFrame:
         """Positions: a row per report and containing region, or one with the outside label if there is none."""
-        return (
-            self._index.locate(reports)
-            .selectExpr(*reports.columns, "inline_outer(inside)")
-            .selectExpr(*reports.columns, "region_name", f"coalesce(ident, '{OUTSIDE}') AS ident")
-        )
+        labels = {"region_name": F.col("region.region_name"), "ident": F.coalesce("region.ident", F.lit(OUTSIDE))}
+        matched = self._index.locate(reports).withColumn("region", F.explode_outer("inside"))
+        return matched.withColumns(labels).drop("inside", "region")
 
     def label(self, reports: DataFrame) -> DataFrame:
         """Add a single `ident` to each report: the smallest where regions overlap."""
-        smallest = f"coalesce(get(inside, 0).ident, '{OUTSIDE}')"
-        return self._index.locate(reports).selectExpr(*reports.columns, f"{smallest} AS ident")
+        smallest = F.coalesce(F.get("inside", 0)["ident"], F.lit(OUTSIDE))
+        return self._index.locate(reports).withColumn("ident", smallest).drop("inside")
 
     def label_all(self, reports: DataFrame, name: str = "idents") -> DataFrame:
         """Add the sorted list of each report's labels, which is never empty."""
-        labels = f"if(size(inside) = 0, array('{OUTSIDE}'), inside.ident)"
-        return self._index.locate(reports).selectExpr(*reports.columns, f"{labels} AS {name}")
+        labels = F.when(F.size("inside") > 0, F.col("inside.ident")).otherwise(F.lit([OUTSIDE]))
+        return self._index.locate(reports).withColumn(name, labels).drop("inside")
 
     def doubtful_labels(self, reports: DataFrame) -> DataFrame:
         """The reports that lie in several regions or exactly on a border."""
-        located = self._index.locate(reports.select(*REPORT_KEY, "longitude", "latitude"))
-        doubt = """struct(size(inside) AS inside_count, size(border) AS border_count,
-                          array_join(sort_array(concat(inside.ident, border.ident)), ',') AS idents)"""
-        return located.selectExpr(
-            *REPORT_KEY,
-            "longitude",
-            "latitude",
-            f"inline(if(size(inside) > 1 OR size(border) > 0, array({doubt}), NULL))",
+        contacts = record(
+            inside_count=F.size("inside"),
+            border_count=F.size("border"),
+            idents=F.array_join(F.sort_array(F.array_union("inside.ident", "border.ident")), ","),
+        )
+        return (
+            self._index.locate(reports, with_borders=True)
+            .withColumn("contacts", evaluated_once(contacts))
+            .select(*REPORT_KEY, *PLACE, "contacts.*")
+            .where("inside_count > 1 OR border_count > 0")
         )
 
     def nearest_to_outsiders(self, reports: DataFrame) -> DataFrame:
         """For each located report in no region, the nearest region and its distance in plane degrees."""
-        labelled = self.enrich(reports.where(LOCATED).select(*REPORT_KEY, "longitude", "latitude"))
-        outsiders = materialize(labelled.where(F.col("ident") == OUTSIDE).drop("ident", "region_name"))
-        return with_nearest_border(outsiders, self.shapes).selectExpr(
-            *REPORT_KEY, "nearest AS nearest_ident", "round(distance, 9) AS distance_deg"
+        positions = self.enrich(reports.where(is_located()))
+        outsiders = materialize(positions.where(F.col("ident") == OUTSIDE).select(*REPORT_KEY, *PLACE))
+        return with_nearest_border(outsiders, self.shapes).select(
+            *REPORT_KEY, F.col("nearest").alias("nearest_ident"), F.round("distance", 9).alias("distance_deg")
         )
+
+    @cached_property
+    def _index(self) -> PolygonIndex:
+        return PolygonIndex(self.regions.select(F.struct("ident", "region_name").alias("key"), "polygons"))

@@ -3,42 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.polygons import parse_geojson
+from skytally.functions.columns import evaluated_once
 from skytally.functions.json_values import parse_object
-from skytally.operators.reuse import evaluated_once
-
-_COLLECTION = {"features": "array<string>"}
-_FEATURE = "properties string, geometry string"
+from skytally.functions.polygons import parse_geojson, vertices_of
 
 
 def check_downloads(downloads: DataFrame) -> DataFrame:
-    """Replace `body` by its `features` and by `problem`, which is null for a usable download."""
-    problem = """
-        CASE WHEN body IS NULL THEN 'no_body'
-             WHEN collection IS NULL THEN 'malformed'
-             WHEN collection.features IS NULL THEN 'no_feature_list'
-             WHEN size(collection.features) = 0 THEN 'no_features' END"""
-    return downloads.withColumn("collection", evaluated_once(parse_object("body", _COLLECTION))).selectExpr(
-        "file_id", "fetched_at", "collection.features", f"{problem} AS problem"
+    """Replace `body` by its `features`, each as JSON text, and by `problem`, which is null if it is usable."""
+    features = F.col("collection.features")
+    problem = (
+        F.when(F.isnull("body"), "no_body")
+        .when(F.isnull("collection"), "malformed")
+        .when(features.isNull(), "no_feature_list")
+        .when(F.size(features) == 0, "no_features")
     )
+    parsed = downloads.withColumn("collection", evaluated_once(parse_object(F.col("body"), "features array<string>")))
+    return parsed.select("file_id", "fetched_at", features, problem.alias("problem"))
 
 
 def features_of(checked: DataFrame) -> DataFrame:
     """One row per feature of every usable download, with its geometry as text and all its properties."""
+    properties = F.col("properties")
     return (
         checked.where("problem IS NULL")
-        .selectExpr("file_id", "fetched_at", "posexplode(features) AS (feature_pos, feature)")
-        .selectExpr("*", f"inline(array(from_json(feature, '{_FEATURE}')))")
-        .withColumn("properties", F.from_json("properties", "map<string, string>"))
-        .selectExpr(
+        .select("file_id", "fetched_at", F.posexplode("features").alias("feature_pos", "feature"))
+        .withColumn("feature", evaluated_once(F.from_json("feature", "properties string, geometry string")))
+        .withColumn("properties", F.from_json("feature.properties", "map<string, string>"))
+        .select(
             "file_id",
             "fetched_at",
-            "bigint(feature_pos) AS feature_pos",
-            "try_cast(properties['OBJECTID'] AS bigint) AS objectid",
-            "properties['IDENT'] AS ident",
-            "properties['NAME'] AS region_name",
-            "geometry AS geometry_json",
-            "properties",
+            F.col("feature_pos").cast("bigint"),
+            properties["OBJECTID"].try_cast("bigint").alias("objectid"),
+            properties["IDENT"].alias("ident"),
+            properties["NAME"].alias("region_name"),
+            F.col("feature.geometry").alias("geometry_json"),
+            properties,
         )
     )
 
@@ -52,27 +51,21 @@ def newest_edition(checked: DataFrame) -> DataFrame:
 def with_shapes(features: DataFrame) -> DataFrame:
     """Add `geometry_type` and `polygons`, both null where `geometry_json` is no readable polygon."""
     shaped = features.withColumn("_shape", evaluated_once(parse_geojson("geometry_json")))
-    return shaped.selectExpr(*features.columns, "_shape.*")
+    return shaped.select("*", "_shape.*").drop("_shape")
 
 
 def describe_shapes(features: DataFrame) -> DataFrame:
     """Add the numbers of `polygons`, `rings` and `vertices` of each geometry, and its bounds."""
-    return (
-        with_shapes(features)
-        .selectExpr(
-            "*",
-            "transform(flatten(flatten(polygons)), vertex -> vertex[0]) AS lons",
-            "transform(flatten(flatten(polygons)), vertex -> vertex[1]) AS lats",
-        )
-        .selectExpr(
-            *features.columns,
-            "geometry_type",
-            "array_size(polygons) AS polygons",
-            "array_size(flatten(polygons)) AS rings",
-            "array_size(lons) AS vertices",
-            "array_min(lons) AS min_lon",
-            "array_min(lats) AS min_lat",
-            "array_max(lons) AS max_lon",
-            "array_max(lats) AS max_lat",
-        )
+    vertices = vertices_of("polygons")
+    lons, lats = F.transform(vertices, lambda vertex: vertex[0]), F.transform(vertices, lambda vertex: vertex[1])
+    return with_shapes(features).select(
+        *features.columns,
+        "geometry_type",
+        F.array_size("polygons").alias("polygons"),
+        F.array_size(F.flatten("polygons")).alias("rings"),
+        F.array_size(vertices).alias("vertices"),
+        F.array_min(lons).alias("min_lon"),
+        F.array_min(lats).alias("min_lat"),
+        F.array_max(lons).alias("max_lon"),
+        F.array_max(lats).alias("max_lat"),
     )

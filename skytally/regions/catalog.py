@@ -1,8 +1,10 @@
 """The choice of one boundary record for each control centre."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.latest import first_per_key
@@ -28,3 +30,8 @@ def choose_regions(
         wanted &= (F.col("ident") != ident) | (F.col("objectid") == objectid)
     chosen = first_per_key(features.where(wanted), ["ident"], ["feature_pos", "objectid"])
     return with_shapes(chosen).select("ident", "objectid", "feature_pos", "region_name", "geometry_type", "polygons")
+
+
+def names_regions(*labels: str) -> Column:
+    """True where none of the columns holds the outside label."""
+    return reduce(and_, (F.col(label) != OUTSIDE for label in labels))

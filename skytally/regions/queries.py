@@ -22,9 +22,7 @@ def feature_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's label point."""
     features = with_shapes(read_table(spark, data_dir, "airspace_features"))
-    return features.withColumn("centre", centroid("polygons")).selectExpr(
-        "objectid", "ident", "centre.lon AS centroid_lon", "centre.lat AS centroid_lat"
-    )
+    return features.withColumn("centre", centroid("polygons")).select("objectid", "ident", "centre.*")
 
 
 def spatial_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

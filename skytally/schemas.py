@@ -23,6 +23,7 @@ STATE_TYPES = {
 STATE_COLUMNS = tuple(STATE_TYPES)
 REQUIRED_COLUMNS = ("icao24", "last_contact", "on_ground", "spi")
 REPORT_KEY = ("icao24", "last_contact")
+PLACE = ("longitude", "latitude")
 
 STATES = ", ".join(f"{name} {kind}" for name, kind in STATE_TYPES.items())
 REPORTS = f"ingest_seq bigint, {STATES}"

@@ -1,4 +1,4 @@
-"""Small files and folders on whatever file system the cluster uses."""
+"""Small files and folders on whatever file system the cluster uses, through Hadoop's FileSystem API."""
 
 import json
 import tempfile
@@ -6,16 +6,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from skytally.errors import JobError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a local session may leave the setting out, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        if folder is None and context.master.partition("[")[0] != "local":
+            raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="skytally-"))
     return context.getCheckpointDir()
 
@@ -36,15 +41,14 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
-    return system.exists(path)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted by name."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    system, path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
+    found = _glob(spark, pattern)
+    return found[-1].getPath().toString() if found else None
 
 
 def read_json(spark: SparkSession, location: str):
@@ -66,7 +70,12 @@ def create_json(spark: SparkSession, location: str, content) -> None:
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(location)
+        raise JobError(f"Cannot create {location}: it exists already.")
+
+
+def _glob(spark: SparkSession, pattern: str):
+    system, path = _resolve(spark, pattern)
+    return system.globStatus(path) or ()
 
 
 def _resolve(spark: SparkSession, location: str):

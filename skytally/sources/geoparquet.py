@@ -1,12 +1,10 @@
 """GeoParquet for rows that carry `geometry_type` and `polygons`.
 
-Spark's own writer cannot set the `geo` footer, so tasks write the files with Arrow.
+Spark's own writer cannot set the `geo` footer, so the tasks write the files with Arrow.
 """
 
-import io
 import json
 import math
-import struct
 import uuid
 
 import pyarrow as pa
@@ -16,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from skytally.functions.polygons import POLYGONS_TYPE
+from skytally.errors import failing_as
+from skytally.functions.polygons import POLYGONS_TYPE, vertices_of
 from skytally.operators.reuse import materialize_measured
 from skytally.operators.tasks import ship_with_tasks
 from skytally.sources.filesystem import ensure_folder, matching_paths
+from skytally.sources.tables import read_declared
+from skytally.sources.wkb import decode_wkb, encode_wkb
 
 ship_with_tasks(__name__)
 
 VERTICES_PER_FILE = 2_000_000
 
-# Type codes of well-known binary.
-WKB_POLYGON, WKB_MULTIPOLYGON = 3, 6
-
 # PROJJSON for OGC:CRS84: longitude, then latitude, in degrees on WGS 84.
 CRS84 = {
     "type": "GeographicCRS",
@@ -56,70 +54,35 @@ GEO_METADATA = {
 def write_geoparquet(rows: DataFrame, path: str, vertices_per_file: int = VERTICES_PER_FILE) -> int:
     """Write numbered part files in place of the earlier ones, and return the number of rows.
 
-    Parts that the new output does not need are written empty. Each part is renamed into place when it is
-    complete, so a repeated task does no harm.
+    Earlier parts that the new output does not need are written empty. Each part is renamed into place when
+    it is complete, so a repeated task does no harm.
     """
     spark = rows.sparkSession
-    rows, measured = materialize_measured(
-        rows, vertices="coalesce(sum(array_size(flatten(flatten(polygons)))), 0) + count(*)"
-    )
-    folder = ensure_folder(spark, path)
-    earlier_parts = len(matching_paths(spark, f"{folder}/part-?????.parquet"))
-    parts = max(math.ceil(measured["vertices"] / vertices_per_file), earlier_parts, 1)
+    rows, measured = materialize_measured(rows, vertices=F.zeroifnull(F.sum(F.array_size(vertices_of("polygons")))))
     attributes = to_arrow_schema(rows.drop("geometry_type", "polygons").schema)
 
-    def write_part(number: pa.Table, content: pa.Table) -> pa.Table:
-        _write_file(_to_geo_table(content, attributes), folder, number["part"][0].as_py())
-        return pa.table({"written": [content.num_rows]})
+    with failing_as(f"write {path}"):
+        folder = ensure_folder(spark, path)
+        earlier_parts = len(matching_paths(spark, f"{folder}/part-?????.parquet"))
+        parts = max(math.ceil(measured["vertices"] / vertices_per_file), earlier_parts, 1)
+
+        def write_part(number: pa.Table, content: pa.Table) -> pa.Table:
+            _write_file(_to_geo_table(content, attributes), folder, number["part"][0].as_py())
+            return pa.table({"written": [content.num_rows]})
 
-    numbers = spark.range(parts, numPartitions=1).toDF("part").groupBy("part")
-    contents = rows.selectExpr("*", f"pmod(xxhash64({', '.join(attributes.names)}), {parts}) AS part")
-    written = numbers.cogroup(contents.groupBy("part")).applyInArrow(write_part, "written bigint")
-    return sum(part.written for part in written.collect())
+        numbers = spark.range(parts, numPartitions=1).toDF("part").groupBy("part")
+        contents = rows.withColumn("part", F.pmod(F.xxhash64(*attributes.names), F.lit(parts))).groupBy("part")
+        receipts = numbers.cogroup(contents).applyInArrow(write_part, "written bigint")
+        return sum(receipt.written for receipt in receipts.collect())
 
 
 def read_geoparquet(spark: SparkSession, path: str, attributes: str) -> DataFrame:
     """The declared attribute columns, with `geometry_type` and `polygons` decoded from the files."""
     decode = F.udf(decode_wkb, f"geometry_type string, polygons {POLYGONS_TYPE}", useArrow=True)
-    stored = spark.read.schema(f"{attributes}, geometry binary").parquet(path)
+    stored = read_declared(spark, path, f"{attributes}, geometry binary")
     return stored.withColumn("geometry", decode("geometry")).select("*", "geometry.*").drop("geometry")
 
 
-def encode_wkb(geometry_type: str | None, polygons: list | None) -> bytes | None:
-    def polygon(rings: list) -> bytes:
-        return struct.pack("<BII", 1, WKB_POLYGON, len(rings)) + b"".join(
-            struct.pack(f"<I{2 * len(ring)}d", len(ring), *(number for vertex in ring for number in vertex[:2]))
-            for ring in rings
-        )
-
-    if polygons is None:
-        return None
-    if geometry_type == "Polygon":
-        return polygon(polygons[0])
-    return struct.pack("<BII", 1, WKB_MULTIPOLYGON, len(polygons)) + b"".join(map(polygon, polygons))
-
-
-def decode_wkb(wkb: bytes | None) -> tuple:
-    if wkb is None:
-        return None, None
-    stream = io.BytesIO(wkb)
-
-    def shape() -> tuple:
-        order = "<" if stream.read(1) == b"\x01" else ">"
-        code, count = struct.unpack(f"{order}II", stream.read(8))
-        if code == WKB_MULTIPOLYGON:
-            return "MultiPolygon", [shape()[1][0] for _ in range(count)]
-        if code != WKB_POLYGON:
-            raise ValueError(f"WKB type {code} is neither a Polygon nor a MultiPolygon.")
-        rings = []
-        for _ in range(count):
-            (size,) = struct.unpack(f"{order}I", stream.read(4))
-            rings.append([list(vertex) for vertex in struct.iter_unpack(f"{order}2d", stream.read(16 * size))])
-        return "Polygon", [rings]
-
-    return shape()
-
-
 def _to_geo_table(content: pa.Table, attributes: pa.Schema) -> pa.Table:
     records = [row | {"geometry": encode_wkb(row["geometry_type"], row["polygons"])} for row in content.to_pylist()]
     schema = attributes.append(pa.field("geometry", pa.binary())).with_metadata({"geo": json.dumps(GEO_METADATA)})

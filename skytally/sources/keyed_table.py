@@ -1,159 +1,185 @@
 """Upserts on plain Parquet, for clusters whose catalog has no MERGE.
 
-A write appends `<partition>=<value>/commit=<id>` folders and then lists the folders now in force in a
-small JSON file. Readers keep the newest row of each key among the listed folders. An upsert therefore
-costs as much as its own rows, an interrupted one stays invisible, and a DataFrame that was read earlier
-keeps its content. A table has one writer at a time.
+An upsert is an ordinary Spark append into `day=<date>/commit=<id>` folders, followed by a small JSON listing
+of the folders now in force. Reading keeps the newest row of each key among the listed folders. So an upsert
+costs as much as its own rows, an interrupted one stays invisible, and a DataFrame that was read earlier keeps
+its content. A table has one writer at a time and never deletes a file.
 """
 
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.functions.epochs import DAY
+from skytally.errors import JobError
 from skytally.operators.latest import latest_per_key
 from skytally.operators.reuse import observed
-from skytally.sources.filesystem import create_json, matching_paths, read_json
+from skytally.sources.filesystem import create_json, last_matching_path, matching_paths, read_json
 
-MAX_COMMITS_PER_PARTITION = 32
-UNDIVIDED = "0"
+MAX_COMMITS_PER_DAY = 32
+
+Commits = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is keyed and divided.
 
-    Among the rows of a `key` the highest `version` wins, and then the latest write. `partition_rule` is a
-    SQL expression that gives all rows of a key the same date or number.
+    Among the rows of a `key` the highest `version` wins, and then the latest write. `day_rule` is a SQL
+    expression that gives all rows of a key the same date; without it the table is undivided.
     """
 
     columns: str
     key: tuple[str, ...]
     version: tuple[str, ...] = ()
-    partition: str = "part"
-    partition_rule: str = UNDIVIDED
+    day_rule: str | None = None
+    day_column: str = "day"
+
+    def day(self) -> Column:
+        return F.expr(f"string({self.day_rule})") if self.day_rule else F.lit("all")
+
+    def days(self) -> Column:
+        """The aggregate that lists the days that some rows belong to."""
+        return F.collect_set(self.day())
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        """The row with the highest version of each key."""
+        return latest_per_key(rows, self.key, self.version)
 
 
 def day_of(epoch: str) -> str:
-    """The partition rule that divides a table by the UTC date of an epoch."""
-    return f"date_from_unix_date(int(floor(({epoch}) / {DAY})))"
+    """The day rule for an epoch column. Garbled epochs go to the nearest day of the years 1970 to 9999."""
+    return f"date_from_unix_date(int(least(greatest({epoch} div 86400, 0), unix_date(date'9999-12-31'))))"
+
+
+def day_of_timestamp(timestamp: str) -> str:
+    return f"least(greatest(date({timestamp}), date'1970-01-01'), date'9999-12-31')"
 
 
 class KeyedTable:
     """A table with one row per key. Opening it creates it, empty, if it is absent."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_commits: int = MAX_COMMITS_PER_PARTITION):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, max_commits: int = MAX_COMMITS_PER_DAY):
         self.spark, self.path, self.layout, self.max_commits = spark, path, layout, max_commits
-        self._schema = StructType.fromDDL(layout.columns)
+        self._stored = StructType.fromDDL(f"{layout.columns}, withdrawn boolean, commit string")
         self._listing = _newest_listing(spark, path)
         if self._listing["columns"] is None:
-            self._publish({}, None)
+            self._publish({})
         elif self._listing["columns"] != layout.columns:
-            raise ValueError(f"The table at {path} has other columns: {self._listing['columns']}")
+            raise JobError(f"The table at {path} has other columns: {self._listing['columns']}")
 
     @staticmethod
-    def stored_columns(spark: SparkSession, path: str) -> str | None:
-        """The declared columns of the keyed table at a path, or None if there is none."""
+    def declared_columns(spark: SparkSession, path: str) -> str | None:
+        """The columns of the keyed table at a path, or None if there is none."""
         return _newest_listing(spark, path)["columns"]
 
     @property
-    def partitions(self) -> dict[str, list[str]]:
-        """The commits in force for each partition value."""
-        return self._listing["partitions"]
+    def commits(self) -> Commits:
+        """The commits in force for each day."""
+        return self._listing["commits"]
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of all partitions, or of those named. Compacted ones need no shuffle."""
-        chosen = self._choose(partitions)
-        compacted = self._scan({value: commits for value, commits in chosen.items() if len(commits) == 1})
-        layered = self._scan({value: commits for value, commits in chosen.items() if len(commits) > 1})
-        return compacted.unionByName(self._resolve(layered)).where("NOT withdrawn").selectExpr(*self._schema.names)
+    def read(self, days: Iterable[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows of all days, or of those named. Compacted days need no shuffle.
+
+        `matching` holds some or all of the key columns, and leaves out all other keys right at the scan.
+        """
+
+        def scan(chosen: Commits) -> DataFrame:
+            rows = self._scan(chosen)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").selectExpr(*self._stored.names)
+
+        chosen = self._choose(days)
+        layered = _layered(chosen)
+        current = scan({day: commits for day, commits in chosen.items() if day not in layered})
+        if layered:
+            current = current.unionByName(self._resolve(scan(layered)))
+        return current.where("NOT withdrawn").drop("withdrawn", "commit")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert or replace whole rows, and delete the keys of rows whose optional `withdrawn` is true.
+        """Insert or replace whole rows with distinct keys, and drop the keys whose optional `withdrawn` is true.
 
-        Without a `version` in the layout, the keys must be distinct. A write that names the same `batch` as
-        the one before it is skipped, which makes the replay of a stream's last batch harmless.
+        A write that names the same `batch` as the one before it is skipped, which makes the replay of a
+        stream's last batch harmless.
         """
         if batch is not None and batch == self._listing["batch"]:
             return
-        changes = self._as_changes(rows)
-        commit, touched = self._write(self._resolve(changes) if self.layout.version else changes)
-        self._publish({value: [*self.partitions.get(value, ()), commit] for value in touched}, batch)
-        self.compact(value for value in touched if len(self.partitions[value]) > self.max_commits)
+        commit, days = self._write(self._as_changes(rows))
+        self._publish({day: [*self.commits.get(day, ()), commit] for day in days}, batch)
+        self.compact(day for day in days if len(self.commits[day]) > self.max_commits)
 
     def rewrite(self, rows: DataFrame) -> list[str]:
-        """Upsert by writing the partitions that the rows touch anew, compacted. Returns those partitions."""
-        touched = rows.selectExpr(f"collect_set({self.layout.partition_rule})").first()[0]
-        return self._replace(self._scan(self._choose(touched)).unionByName(self._as_changes(rows)))
+        """Upsert rows, whose keys may repeat, by writing their days anew and compacted. Returns those days."""
+        days = rows.agg(self.layout.days()).first()[0]
+        return self._replace(self._scan(self._choose(days)).unionByName(self._as_changes(rows)))
 
-    def compact(self, partitions: Iterable | None = None) -> list[str]:
-        """Fold each partition's commits into one, and return the partitions that needed it."""
-        layered = {value: commits for value, commits in self._choose(partitions).items() if len(commits) > 1}
+    def compact(self, days: Iterable[str] | None = None) -> list[str]:
+        """Fold each day's commits into one, and return the days that needed it."""
+        layered = _layered(self._choose(days))
         return self._replace(self._scan(layered)) if layered else []
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
-        in_use = {self._folder(value, commit) for value, commits in self.partitions.items() for commit in commits}
-        found = matching_paths(self.spark, f"{self.path}/{self._folder('*', '*')}")
+        in_use = set(self._folders(self.commits))
+        found = matching_paths(self.spark, f"{self.path}/{self.layout.day_column}=*/commit=*")
         return [path for path in found if "/".join(path.split("/")[-2:]) not in in_use]
 
-    def _choose(self, partitions: Iterable | None) -> dict[str, list[str]]:
-        wanted = self.partitions if partitions is None else map(str, partitions)
-        return {value: self.partitions[value] for value in wanted if value in self.partitions}
+    def _choose(self, days: Iterable[str] | None) -> Commits:
+        return self.commits if days is None else {day: self.commits[day] for day in days if day in self.commits}
 
-    def _folder(self, value: str, commit: str) -> str:
-        return f"{self.layout.partition}={value}/commit={commit}"
+    def _folders(self, chosen: Commits) -> list[str]:
+        return [f"{self.layout.day_column}={day}/commit={one}" for day, commits in chosen.items() for one in commits]
 
-    def _scan(self, chosen: dict[str, list[str]]) -> DataFrame:
-        stored = StructType(list(self._schema)).add("withdrawn", "boolean").add("commit", "string")
-        folders = [f"{self.path}/{self._folder(value, one)}" for value, commits in chosen.items() for one in commits]
-        if not folders:
-            return self.spark.createDataFrame([], stored).limit(0)
-        scanned = self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        return scanned.selectExpr(*stored.names)
+    def _scan(self, chosen: Commits) -> DataFrame:
+        reader = self.spark.read.schema(self._stored).option("basePath", self.path)
+        scanned = reader.parquet(*(f"{self.path}/{folder}" for folder in self._folders(chosen)))
+        # The limit tells the optimizer that nothing is there, and it drops the joins and unions on it.
+        return scanned.drop(self.layout.day_column) if chosen else scanned.limit(0)
 
     def _as_changes(self, rows: DataFrame) -> DataFrame:
-        withdrawn = "withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn"
-        return rows.selectExpr(*self._schema.names, withdrawn, f"'{self._next_number}' AS commit")
+        defaults = {} if "withdrawn" in rows.columns else {"withdrawn": F.lit(False)}
+        return rows.withColumns(defaults | {"commit": F.lit(self._next_number)}).selectExpr(*self._stored.names)
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.layout.key, [*self.layout.version, "commit"])
 
     def _replace(self, changes: DataFrame) -> list[str]:
-        commit, touched = self._write(self._resolve(changes))
-        self._publish({value: [commit] for value in touched}, None)
-        return touched
+        commit, days = self._write(self._resolve(changes))
+        self._publish({day: [commit] for day in days})
+        return days
 
     def _write(self, changes: DataFrame) -> tuple[str, list[str]]:
-        partition, commit = self.layout.partition, f"{self._next_number}-{uuid.uuid4().hex[:8]}"
-        spread_by = () if self.layout.partition_rule == UNDIVIDED else (partition,)
-        placed = changes.withColumn(partition, F.expr(self.layout.partition_rule)).hint("rebalance", *spread_by)
-        placed, observation = observed(placed, touched=f"collect_set(string({partition}))")
-        writer = placed.withColumn("commit", F.lit(commit)).write
-        writer.mode("append").partitionBy(partition, "commit").parquet(self.path)
-        return commit, sorted(observation.get["touched"])
+        """Rebalancing gives files of a good size: it merges small days and splits a day with most of the rows."""
+        day, commit = self.layout.day_column, f"{self._next_number}-{uuid.uuid4().hex[:8]}"
+        spread_by = [day] if self.layout.day_rule else []
+        placed = changes.drop("commit").withColumn(day, self.layout.day()).hint("rebalance", *spread_by)
+        placed, observation = observed(placed, days=F.collect_set(day))
+        placed.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy(day, "commit").parquet(self.path)
+        return commit, sorted(observation.get["days"])
 
     @property
     def _next_number(self) -> str:
         return f"{self._listing['number'] + 1:010d}"
 
-    def _publish(self, changed: dict[str, list[str]], batch: str | None) -> None:
+    def _publish(self, changed: Commits, batch: str | None = None) -> None:
         listing = {
             "number": int(self._next_number),
             "batch": batch or self._listing["batch"],
             "columns": self.layout.columns,
-            "partitions": self.partitions | changed,
+            "commits": self.commits | changed,
         }
         create_json(self.spark, f"{self.path}/_commits/{self._next_number}.json", listing)
         self._listing = listing
 
 
+def _layered(chosen: Commits) -> Commits:
+    return {day: commits for day, commits in chosen.items() if len(commits) > 1}
+
+
 def _newest_listing(spark: SparkSession, path: str) -> dict:
-    listings = matching_paths(spark, f"{path}/_commits/*.json")
-    if not listings:
-        return {"number": -1, "batch": None, "columns": None, "partitions": {}}
-    return read_json(spark, listings[-1])
+    newest = last_matching_path(spark, f"{path}/_commits/*.json")
+    return read_json(spark, newest) if newest else {"number": -1, "batch": None, "columns": None, "commits": {}}

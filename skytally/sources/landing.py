@@ -1,36 +1,46 @@
 """Folders in which files land: Parquet files read as a stream, and downloaded documents read whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from skytally.functions.epochs import utc_of_instant
 from skytally.sources.filesystem import ensure_folder
 
-_MODIFIED_MICROS = "unix_micros(_metadata.file_modification_time)"
-_MODIFIED_UTC = f"timestampadd(MICROSECOND, {_MODIFIED_MICROS}, timestamp_ntz'1970-01-01')"
-# Milliseconds give the arrival order; 20 bits of the name's hash separate files of the same millisecond.
-_ARRIVAL_ID = f"shiftleft({_MODIFIED_MICROS} div 1000, 20) + pmod(xxhash64(_metadata.file_name), 1048576)"
+_MODIFIED = "_metadata.file_modification_time"
+_NAME_BITS = 20
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first."""
-    ensure_folder(spark, folder)
-    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(folder)
+    return _reader(spark, folder, files_per_batch).schema(schema).parquet(folder)
 
 
 def response_documents(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of feed responses from a folder that holds one JSON body per file."""
-    ensure_folder(spark, folder)
-    documents = spark.readStream.options(**_batch_limit(files_per_batch)).text(folder, wholetext=True)
-    return documents.selectExpr(
-        f"{_ARRIVAL_ID} AS response_id", f"{_MODIFIED_UTC} AS polled_at", "200 AS http_status", "value AS body"
+    documents = _reader(spark, folder, files_per_batch).text(folder, wholetext=True)
+    return documents.select(
+        _arrival_id().alias("response_id"),
+        utc_of_instant(_MODIFIED).alias("polled_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
     )
 
 
 def boundary_documents(spark: SparkSession, path: str) -> DataFrame:
     """Boundary downloads from GeoJSON files, each of any number of lines."""
-    return spark.read.text(path, wholetext=True).selectExpr(
-        f"{_ARRIVAL_ID} AS file_id", f"{_MODIFIED_UTC} AS fetched_at", "value AS body"
+    return spark.read.text(path, wholetext=True).select(
+        _arrival_id().alias("file_id"), utc_of_instant(_MODIFIED).alias("fetched_at"), F.col("value").alias("body")
     )
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+    """The folder is made if it is absent, so that a reader may start before its writer."""
+    ensure_folder(spark, folder)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def _arrival_id() -> Column:
+    """Milliseconds give the order of arrival, and a hash of the name separates files of one millisecond."""
+    name_hash = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(2**_NAME_BITS))
+    return F.shiftleft(F.unix_millis(_MODIFIED), _NAME_BITS) + name_hash

@@ -1,8 +1,16 @@
-"""The input tables of a data folder, each a Parquet file or folder read with its declared schema."""
+"""Plain Parquet tables: inputs read with a declared schema, and outputs that each run replaces."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally import schemas
+from skytally.errors import JobError, failing_as
+from skytally.operators.reuse import observed
+
+log = logging.getLogger(__name__)
 
 TABLE_SCHEMAS = {
     "state_reports": schemas.REPORTS,
@@ -19,4 +27,39 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the input tables of a data folder, a Parquet file or folder."""
+    return read_declared(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def read_declared(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    with failing_as(f"read {path}"):
+        return spark.read.schema(schema).parquet(path)
+
+
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Like `read_declared`, but a missing column is an error and not a column of nulls."""
+    missing = set(StructType.fromDDL(schema).names) - set(stored_columns(spark, path))
+    if missing:
+        raise JobError(f"Cannot read {path}: it lacks the columns {', '.join(sorted(missing))}.")
+    return read_declared(spark, path, schema)
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str]:
+    with failing_as(f"read {path}"):
+        return spark.read.parquet(path).columns
+
+
+def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the output `name` in a job's folder and return it as read back. The rest of the folder stays."""
+    return write_measured(rows, folder, name)[0]
+
+
+def write_measured(rows: DataFrame, folder: str, name: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `write_output`, and also return `row_count` and the given aggregates, taken during the write."""
+    path = f"{folder}/{name}"
+    rows, observation = observed(rows, row_count=F.count("*"), **measures)
+    with failing_as(f"write {path}"):
+        rows.write.mode("overwrite").parquet(path)
+    measured = observation.get
+    log.info("Wrote %d rows to %s", measured["row_count"], path)
+    return read_declared(rows.sparkSession, path, rows.schema), measured

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skytally import schemas
+from skytally.functions.epochs import utc_of_instant
 from skytally.sources.landing import landed_stream
 
 DEFAULT_TOPIC = "airspace-events"
@@ -74,13 +76,13 @@ def open_topic(address: str) -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    return records.selectExpr(
-        "offset AS msg_offset",
-        "int(NULL) AS msg_suboffset",
-        "timestampadd(MICROSECOND, unix_micros(timestamp), timestamp_ntz'1970-01-01') AS msg_time",
-        "key AS msg_key",
-        "value AS msg_value",
-        "partition AS msg_partition",
+    return records.select(
+        F.col("offset").alias("msg_offset"),
+        F.lit(None).cast("int").alias("msg_suboffset"),
+        utc_of_instant("timestamp").alias("msg_time"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.col("partition").alias("msg_partition"),
     )
 
 

@@ -3,101 +3,114 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally import schemas
-from skytally.functions.epochs import date_of
-from skytally.operators.latest import latest_per_key
+from skytally.functions.epochs import period_of
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
+from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
-from skytally.streaming.runner import LiveJob
+from skytally.streaming.live_job import LiveJob
 
 # An aircraft that has been silent for longer is out of contact.
 SILENCE_SECONDS = 300
 
 LATEST_REPORTS = Layout(
-    columns=f"{schemas.REPORTS}, ident string", key=("icao24",), version=("last_contact", "ingest_seq")
+    columns="ingest_seq bigint, icao24 string, last_contact bigint, callsign string, time_position bigint, "
+    "longitude double, latitude double, on_ground boolean, ident string",
+    key=("icao24",),
+    version=("last_contact", "ingest_seq"),
 )
 SESSIONS = Layout(
     columns="icao24 string, first_contact bigint, final_contact bigint, reports bigint, "
     "final_report struct<last_contact bigint, ingest_seq bigint, on_ground boolean>",
     key=("icao24", "final_contact"),
-    partition="final_day",
-    partition_rule=day_of("final_contact"),
+    day_rule=day_of("final_contact"),
+    day_column="final_day",
 )
 
 
 class LatestPositions(LiveJob):
     """Every aircraft's newest report and its label. A late, older report never displaces a newer one."""
 
+    reads = ("ingest_seq", *REPORT_KEY, "callsign", "time_position", *PLACE, "on_ground")
+
     def __init__(self, spark: SparkSession, folder: str, airspace: Airspace):
         super().__init__(spark, folder)
         self._airspace = airspace
         self._latest = self._table("latest", LATEST_REPORTS)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        newest = latest_per_key(rows, LATEST_REPORTS.key, LATEST_REPORTS.version)
-        self._latest.upsert(self._airspace.label(newest), batch)
+        self._latest.upsert(self._airspace.label(LATEST_REPORTS.newest(rows)), batch)
 
     def result(self) -> DataFrame:
-        latest = self._latest.read()
-        shown = ("icao24", "last_contact", "callsign", "time_position", "longitude", "latitude", "on_ground", "ident")
-        return latest.select(*shown, _in_contact(latest, "last_contact").alias("is_live"))
+        latest = self._latest.read().drop("ingest_seq")
+        return latest.withColumn("is_live", _in_contact(latest, "last_contact"))
 
 
 class ContactSessions(LiveJob):
-    """Periods of unbroken contact, which are still `open` or ended `landed` or `lost` in the air."""
+    """Periods of unbroken contact, which are still `open`, or ended `landed` or `lost` in the air."""
+
+    reads = ("ingest_seq", *REPORT_KEY, "on_ground")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._sessions = self._table("sessions", SESSIONS)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        # Reports within one period as long as the silence always share a session, so they merge early.
-        bursts, measured = materialize_measured(
-            rows.groupBy("icao24", F.expr(f"floor(last_contact / {SILENCE_SECONDS}) AS period"))
-            .agg(
-                F.expr("min(last_contact) AS first_contact"),
-                F.expr("max(last_contact) AS final_contact"),
-                F.expr("count(*) AS reports"),
-                F.expr("max(struct(last_contact, ingest_seq, on_ground)) AS final_report"),
-            )
-            .drop("period"),
-            horizon=f"min(first_contact) - {SILENCE_SECONDS}",
-        )
-        if measured["horizon"] is None:
-            return
-        first_day = str(date_of(measured["horizon"]))
-        stored = self._sessions.read(day for day in self._sessions.partitions if day >= first_day)
-        self._sessions.upsert(_merge_sessions(stored, bursts), batch)
+        # A session that ended before this day is out of reach of every report in the batch.
+        first_day = F.min(F.expr(day_of(f"(first_contact - {SILENCE_SECONDS})"))).cast("string")
+        bursts, measured = materialize_measured(_bursts(rows), first_day=first_day)
+        if measured["first_day"] is not None:
+            stored = self._sessions.read(day for day in self._sessions.commits if day >= measured["first_day"])
+            self._sessions.upsert(_merge_sessions(stored, bursts), batch)
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()
-        ending = F.when(_in_contact(sessions, "final_contact"), "open").otherwise(
-            F.expr("if(final_report.on_ground, 'landed', 'lost')")
+        ending = (
+            F.when(_in_contact(sessions, "final_contact"), "open")
+            .when(F.col("final_report.on_ground"), "landed")
+            .otherwise("lost")
         )
-        return sessions.select("icao24", "first_contact", "final_contact", "reports", ending.alias("ending"))
+        return sessions.withColumn("ending", ending).drop("final_report")
 
 
 def _in_contact(rows: DataFrame, contact: str) -> Column:
-    return F.col(contact) >= rows.selectExpr(f"max({contact}) - {SILENCE_SECONDS}").scalar()
+    return F.col(contact) >= rows.agg(F.max(contact)).scalar() - SILENCE_SECONDS
+
+
+def _bursts(reports: DataFrame) -> DataFrame:
+    """Reports within one period as long as the silence always share a session, so they merge before any shuffle.
+
+    That leaves at most 288 rows a day of even the busiest aircraft.
+    """
+    return (
+        reports.groupBy("icao24", period_of("last_contact", SILENCE_SECONDS).alias("period"))
+        .agg(
+            F.min("last_contact").alias("first_contact"),
+            F.max("last_contact").alias("final_contact"),
+            F.count("*").alias("reports"),
+            F.max(F.struct("last_contact", "ingest_seq", "on_ground")).alias("final_report"),
+        )
+        .drop("period")
+    )
 
 
 def _merge_sessions(stored: DataFrame, bursts: DataFrame) -> DataFrame:
     """The sessions that the bursts start, extend or join, and withdrawals of those that they absorb."""
     # The extra half second lets a step of exactly the silence continue the session.
-    reach = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, final_contact - first_contact + {SILENCE_SECONDS}.5)")
+    reach = F.make_interval(secs=F.col("final_contact") - F.col("first_contact") + (SILENCE_SECONDS + 0.5))
+    new_end = F.col("final_report.last_contact")
     return (
-        stored.selectExpr("*", "false AS is_new")
-        .unionByName(bursts.selectExpr("*", "true AS is_new"))
+        stored.withColumn("stored_end", F.col("final_contact"))
+        .unionByName(bursts, allowMissingColumns=True)
         .groupBy("icao24", F.session_window(F.timestamp_seconds("first_contact"), reach))
         .agg(
-            F.expr("min(first_contact) AS first_contact"),
-            F.expr("sum(reports) AS reports"),
-            F.expr("max(final_report) AS final_report"),
-            F.expr("collect_list(if(is_new, NULL, final_contact)) AS absorbed"),
-            F.expr("any(is_new) AS changed"),
+            F.min("first_contact").alias("first_contact"),
+            F.sum("reports").alias("reports"),
+            F.max("final_report").alias("final_report"),
+            F.collect_list("stored_end").alias("absorbed"),
+            F.bool_or(F.isnull("stored_end")).alias("has_burst"),
         )
-        .where("changed")
-        .selectExpr("*", "explode(array_union(absorbed, array(final_report.last_contact))) AS final_contact")
-        .selectExpr("*", "final_contact != final_report.last_contact AS withdrawn")
+        .where("has_burst")
+        .withColumn("final_contact", F.explode(F.array_union("absorbed", F.array(new_end))))
+        .withColumn("withdrawn", F.col("final_contact") != new_end)
     )

@@ -1,6 +1,7 @@
 """Consumers of the topic. A bad message goes to a quarantine table and never holds up the others."""
 
 import logging
+from abc import abstractmethod
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.ingest.messages import QUARANTINE, accepted, check_messages, rejected
-from skytally.ingest.reports import STATES_FROM_MESSAGES
+from skytally.ingest.state_table import STATES_FROM_MESSAGES
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
-from skytally.schemas import MESSAGE_POSITION, STATE_COLUMNS
-from skytally.sources.keyed_table import Layout
-from skytally.streaming.runner import LiveJob
+from skytally.schemas import MESSAGE_POSITION
+from skytally.sources.keyed_table import Layout, day_of_timestamp
+from skytally.streaming.live_job import LiveJob
 from skytally.streaming.transition_log import TransitionLog
 
 log = logging.getLogger(__name__)
@@ -21,31 +22,43 @@ log = logging.getLogger(__name__)
 LABELLED_MESSAGES = Layout(
     columns=f"msg_partition int, msg_offset bigint, msg_suboffset int, msg_time timestamp_ntz, {schemas.POSITIONS}",
     key=(*MESSAGE_POSITION, "ident"),
-    partition="published_day",
-    partition_rule="date(msg_time)",
+    day_rule=day_of_timestamp("msg_time"),
+    day_column="published_day",
 )
 
 
 class Consumer(LiveJob):
     """`counts` holds the deliveries that this run has `written`, replacements included, and `rejected`."""
 
+    reads = (*MESSAGE_POSITION, "msg_time", "msg_key", "msg_value")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.rejects = self._table("rejects", QUARANTINE)
         self.counts = Counter(written=0, rejected=0)
 
-    def _accept(self, messages: DataFrame, batch: str | None) -> DataFrame:
-        """Parse the messages once, quarantine the bad ones and return the others."""
+    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
+        self.consume(rows, batch)
+
+    def consume(self, messages: DataFrame, batch: str | None = None) -> DataFrame:
+        """Parse the messages once, quarantine the bad ones, and store and return the others."""
+        kept_bytes = F.when(F.isnotnull("reason"), F.col("msg_value"))
         checked, counts = materialize_measured(
-            check_messages(messages).withColumn("msg_value", F.expr("if(reason IS NULL, NULL, msg_value)")),
-            written="count_if(reason IS NULL)",
-            rejected="count(reason)",
+            check_messages(messages).withColumn("msg_value", kept_bytes),
+            written=F.count_if(F.isnull("reason")),
+            rejected=F.count("reason"),
         )
         if counts["rejected"]:
-            self.rejects.upsert(rejected(checked).distinct(), batch)
+            self.rejects.upsert(rejected(checked), batch)
+        reports = accepted(checked)
+        self._store(reports, batch)
         self.counts.update(counts)
-        log.info("Messages so far: %(written)d accepted, %(rejected)d rejected", self.counts)
-        return accepted(checked)
+        log.info("Messages so far: %(written)d written, %(rejected)d rejected", self.counts)
+        return reports
+
+    @abstractmethod
+    def _store(self, reports: DataFrame, batch: str | None) -> None:
+        """Take in accepted messages, among which keys may repeat."""
 
 
 class StateConsumer(Consumer):
@@ -58,16 +71,13 @@ class StateConsumer(Consumer):
     def restore(self, states: DataFrame) -> None:
         """Load rows saved from an earlier table. Any message with the same key replaces them."""
         unplaced = ("bigint(NULL) AS msg_offset", "int(NULL) AS msg_suboffset", "int(NULL) AS msg_partition")
-        self.states.upsert(states.selectExpr(*STATE_COLUMNS, *unplaced))
-
-    def apply(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Upsert a batch of messages and return the accepted ones."""
-        reports = self._accept(rows, batch)
-        self.states.upsert(reports, batch)
-        return reports
+        self.states.upsert(states.selectExpr(*schemas.STATE_COLUMNS, *unplaced))
 
     def result(self) -> DataFrame:
-        return self.states.read().selectExpr(*STATE_COLUMNS)
+        return self.states.read().drop(*MESSAGE_POSITION)
+
+    def _store(self, reports: DataFrame, batch: str | None) -> None:
+        self.states.upsert(STATES_FROM_MESSAGES.newest(reports), batch)
 
 
 class LabellingConsumer(Consumer):
@@ -78,12 +88,12 @@ class LabellingConsumer(Consumer):
         self._airspace = airspace
         self._labelled = self._table("labelled", LABELLED_MESSAGES)
 
-    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._labelled.upsert(self._airspace.enrich(self._accept(rows, batch).distinct()), batch)
-
     def result(self) -> DataFrame:
         return self._labelled.read()
 
+    def _store(self, reports: DataFrame, batch: str | None) -> None:
+        self._labelled.upsert(self._airspace.enrich(reports.distinct()), batch)
+
 
 class TransitionConsumer(Consumer):
     """Keeps the transition log of the state table that the messages make up."""
@@ -96,8 +106,8 @@ class TransitionConsumer(Consumer):
         """Take in rows saved from an earlier table. Any message with the same key replaces them."""
         self._log.update(states, arrival_order=())
 
-    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        self._log.update(self._accept(rows, batch), MESSAGE_POSITION, batch)
-
     def result(self) -> DataFrame:
         return self._log.result()
+
+    def _store(self, reports: DataFrame, batch: str | None) -> None:
+        self._log.update(reports, MESSAGE_POSITION, batch)

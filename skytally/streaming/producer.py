@@ -27,6 +27,6 @@ def publish_responses(responses: DataFrame, topic: Topic, checkpoint: str, every
         log.info("Published %d messages so far", published)
 
     messages = encode_messages(decode_snapshots(responses), "response_id", F.col("polled_at"), "vector_pos")
-    counted = messages.observe("published", F.expr("count(*) AS messages"))
+    counted = messages.observe("published", F.count("*").alias("messages"))
     run_stream(topic.stream_writer(counted), checkpoint, every, count)
     return published

@@ -15,9 +15,9 @@ from skytally.sources.tables import read_table
 from skytally.sources.topics import FolderTopic
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
 from skytally.streaming.consumer import LabellingConsumer, StateConsumer
+from skytally.streaming.live_job import LiveJob
 from skytally.streaming.producer import publish_responses
-from skytally.streaming.replay import replay
-from skytally.streaming.runner import LiveJob
+from skytally.streaming.replay import growing_streams
 from skytally.streaming.traffic import CruisingGrid, SlidingActivity
 from skytally.streaming.transition_log import TransitionLog
 
@@ -28,8 +28,8 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed messages that the producer publishes for the feed responses."""
     folder = scratch_folder(spark, "producer")
     topic = FolderTopic(f"{folder}/topic")
-    publish = partial(publish_responses, topic=topic, checkpoint=f"{folder}/progress")
-    replay(read_table(spark, data_dir, "poll_responses"), "response_id", f"{folder}/landing", publish)
+    for responses in growing_streams(read_table(spark, data_dir, "poll_responses"), "response_id"):
+        publish_responses(responses, topic, checkpoint=f"{folder}/progress")
     return topic.read(spark).selectExpr(
         "msg_offset AS response_id",
         "msg_suboffset AS vector_pos",
@@ -81,7 +81,9 @@ def stream_cruising_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(data: Dataset, table: str, open_job: Callable[[SparkSession, str], LiveJob]) -> DataFrame:
-    spark = data.spark
-    folder = scratch_folder(spark, "live")
-    replay(data.table(table), _ARRIVAL_ORDER[table], f"{folder}/landing", lambda rows: open_job(spark, folder).run(rows))
-    return open_job(spark, folder).result()
+    folder, arrival = scratch_folder(data.spark, "live"), _ARRIVAL_ORDER[table]
+    job = open_job(data.spark, folder)
+    for stream in growing_streams(data.table(table).select(*sorted({*job.reads, arrival})), arrival):
+        job.run(stream)
+        job = open_job(data.spark, folder)
+    return job.result()

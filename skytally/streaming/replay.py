@@ -1,27 +1,31 @@
-"""Backfills: feeding a captured table through a streaming job in the order in which it arrived."""
+"""Backfills: feeding a captured table, unchanged, through a streaming job in the order in which it arrived."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.sources.landing import landed_stream
+from skytally.sources.filesystem import scratch_folder
 
 INSTALMENTS = 3
 
 
-def in_instalments(captured: DataFrame, arrival: str, count: int = INSTALMENTS) -> list[DataFrame]:
-    """Split all rows into at most `count` consecutive parts of about equal size by a non-null number."""
+def instalment_number(captured: DataFrame, arrival: str, count: int) -> Column:
+    """Splits the rows into `count` consecutive parts of about equal size by a non-null number."""
     shares = [part / count for part in range(1, count)]
-    cuts = sorted(set(captured.approxQuantile(arrival, shares, 0.01))) if shares else []
-    number = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    return [captured.where(number == part) for part in range(len(cuts) + 1)]
-
-
-def replay(
-    captured: DataFrame, arrival: str, landing: str, drain: Callable[[DataFrame], object], count: int = INSTALMENTS
-) -> None:
-    """Land the rows in instalments. After each, `drain` runs on the stream from its saved progress."""
-    for instalment in in_instalments(captured, arrival, count):
-        instalment.write.mode("append").parquet(landing)
-        drain(landed_stream(captured.sparkSession, landing, captured.schema))
+    cuts = captured.approxQuantile(arrival, shares, 0.01) if shares else []
+    return sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def growing_streams(captured: DataFrame, arrival: str, count: int = INSTALMENTS) -> Iterator[DataFrame]:
+    """The same stream `count` times, each time with one more instalment landed.
+
+    A job that drains each of them in turn from its saved progress takes in every row exactly once.
+    """
+    spark = captured.sparkSession
+    landing = f"{scratch_folder(spark, 'replay')}/landing"
+    numbered = captured.withColumn("instalment", instalment_number(captured, arrival, count))
+    numbered.write.partitionBy("instalment").parquet(landing)
+    for newest in range(count):
+        landed = ",".join(str(number) for number in range(newest + 1))
+        yield spark.readStream.schema(captured.schema).parquet(f"{landing}/instalment={{{landed}}}")

@@ -1,29 +1,25 @@
 """Running a stream until it is drained or until it is interrupted."""
 
 import time
-from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from skytally.sources.keyed_table import KeyedTable, Layout
+ProgressHandler = Callable[[StreamingQueryProgress], None]
 
 _POLL_SECONDS = 0.05
+_POLLS_PER_REPORT = 40
 
 
 def run_stream(
-    writer: DataStreamWriter,
-    checkpoint: str,
-    every: str | None = None,
-    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
+    writer: DataStreamWriter, checkpoint: str, every: str | None = None, on_progress: ProgressHandler | None = None
 ) -> None:
     """Process all that has arrived since the progress saved in `checkpoint`, then return.
 
-    With `every`, such as "5 seconds", first keep running until Ctrl-C. What arrived up to that moment is
-    still processed, so the last partial batch is not left behind.
+    With `every`, such as "5 seconds", first keep running until Ctrl-C. What arrived up to that moment is still
+    processed, so the last partial batch is not left behind. `on_progress` sees every batch that had rows.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if every:
@@ -32,46 +28,29 @@ def run_stream(
     _follow(writer.trigger(availableNow=True).start(), on_progress)
 
 
-class LiveJob(ABC):
-    """A stream that is folded batch by batch into keyed tables, all kept in one folder.
+def _follow(query: StreamingQuery, on_progress: ProgressHandler | None) -> None:
+    last_reported = -1
 
-    No report is too late for these jobs, so a watermark could never release Spark's own state store. The
-    state lives in tables instead, of which a batch reads only the days that it touches.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
-    @abstractmethod
-    def apply(self, rows: DataFrame, batch: str | None = None):
-        """Fold in one batch. Repeating the last `batch`, even after a partial failure, must be harmless."""
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The live table as stored now."""
-
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        run_stream(stream.writeStream.foreachBatch(self._apply_numbered), f"{self.folder}/progress", every)
+    def report() -> None:
+        nonlocal last_reported
+        for progress in query.recentProgress if on_progress else ():
+            if progress.batchId > last_reported and progress.numInputRows:
+                last_reported = progress.batchId
+                on_progress(progress)
 
-    def _table(self, name: str, layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", layout)
-
-    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(rows, f"{query_id}/{number}")
-
-
-def _follow(query: StreamingQuery, on_progress: Callable[[StreamingQueryProgress], None] | None) -> None:
-    """Wait in Python rather than in the JVM, where an interrupt would break the connection to it."""
-    reported, active = -1, True
     try:
-        while active:
-            time.sleep(_POLL_SECONDS)
-            active = query.isActive
-            for progress in query.recentProgress if on_progress else ():
-                if progress.batchId > reported and progress.numInputRows:
-                    reported = progress.batchId
-                    on_progress(progress)
+        while not _ends_soon(query):
+            report()
         query.awaitTermination()
     finally:
         query.stop()
+        report()
+
+
+def _ends_soon(query: StreamingQuery) -> bool:
+    """Waits in Python and not in the JVM, where an interrupt would break the connection to it."""
+    for _ in range(_POLLS_PER_REPORT):
+        if not query.isActive:
+            return True
+        time.sleep(_POLL_SECONDS)
+    return False

@@ -1,42 +1,47 @@
-"""Live tables about the traffic as a whole: aircraft per sliding window, and the cruising density grid."""
+"""Live tables about the traffic as a whole: aircraft per sliding window, and the cruising density grid.
 
-from pyspark.sql import DataFrame, SparkSession
+Both keep running totals, and beside them a record of what has been counted. A batch is compared with that
+record key by key, and only the difference is applied to the totals, so a late report costs as little as a
+punctual one. The totals are written first: the difference can only be found against the record as it was.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import MINUTE, utc_timestamp
+from skytally.functions.columns import one_row_each, record
+from skytally.functions.epochs import utc_timestamp
 from skytally.functions.hexagons import HEXAGON_KEY, HexGrid
-from skytally.ingest.reports import POLLED_BOX, current_reports
-from skytally.operators.reuse import lookup_side, materialize_measured
+from skytally.ingest.reports import POLLED_BOX
 from skytally.regions.airspace import Airspace
-from skytally.regions.catalog import OUTSIDE
-from skytally.schemas import REPORT_KEY
-from skytally.sources.keyed_table import Layout, day_of
-from skytally.streaming.runner import LiveJob
-from skytally.traffic.density import CRUISING_ALTITUDE, with_centres
+from skytally.regions.catalog import names_regions
+from skytally.schemas import PLACE, REPORT_KEY
+from skytally.sources.keyed_table import Layout, day_of, day_of_timestamp
+from skytally.streaming.arrivals import Arrivals
+from skytally.streaming.live_job import LiveJob
+from skytally.traffic.density import is_cruising, with_centres
 
-WINDOW_MINUTES = 5
+WINDOW_LENGTH, WINDOW_STEP = "5 minutes", "1 minute"
 POLLED_GRID = HexGrid.covering(*POLLED_BOX)
 
 SIGHTINGS = Layout(
-    columns="ident string, minute bigint, icao24 string, newest_fix bigint",
-    key=("ident", "minute", "icao24"),
-    version=("newest_fix",),
-    partition="fix_day",
-    partition_rule=day_of(f"minute * {MINUTE}"),
+    columns="ident string, window_start timestamp_ntz, icao24 string",
+    key=("ident", "window_start", "icao24"),
+    day_rule=day_of_timestamp("window_start"),
+    day_column="window_day",
 )
 WINDOWS = Layout(
-    columns="ident string, first_minute bigint, aircraft bigint, newest_fix bigint",
-    key=("ident", "first_minute"),
-    partition="window_day",
-    partition_rule=day_of(f"first_minute * {MINUTE}"),
+    columns="ident string, window_start timestamp_ntz, aircraft bigint, newest_fix bigint",
+    key=("ident", "window_start"),
+    day_rule=day_of_timestamp("window_start"),
+    day_column="window_day",
 )
-# Every current report with the hexagon it counts in, or null. A correction needs it to take a count back.
+# Every current report with the hexagon that it counts in, or null.
 PLACED_REPORTS = Layout(
     columns="icao24 string, last_contact bigint, ingest_seq bigint, hexagon struct<lattice int, i int, j int>",
     key=REPORT_KEY,
     version=("ingest_seq",),
-    partition="contact_day",
-    partition_rule=day_of("last_contact"),
+    day_rule=day_of("last_contact"),
+    day_column="contact_day",
 )
 HEXAGON_COUNTS = Layout(columns="lattice int, i int, j int, reports bigint", key=HEXAGON_KEY)
 
@@ -44,6 +49,8 @@ HEXAGON_COUNTS = Layout(columns="lattice int, i int, j int, reports bigint", key
 class SlidingActivity(LiveJob):
     """Distinct airborne aircraft per region in five-minute windows that start every minute."""
 
+    reads = ("icao24", "time_position", *PLACE, "on_ground")
+
     def __init__(self, spark: SparkSession, folder: str, airspace: Airspace):
         super().__init__(spark, folder)
         self._airspace = airspace
@@ -51,68 +58,64 @@ class SlidingActivity(LiveJob):
         self._windows = self._table("windows", WINDOWS)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        reach = WINDOW_MINUTES - 1
-        seen, days = materialize_measured(
-            self._airspace.enrich(rows.where("NOT on_ground AND time_position IS NOT NULL"))
-            .where(f"ident != '{OUTSIDE}'")
-            .groupBy("ident", F.expr(f"floor(time_position / {MINUTE}) AS minute"), "icao24")
-            .agg(F.expr("max(time_position) AS newest_fix")),
-            starting=f"collect_set({day_of(f'(minute - {reach}) * {MINUTE}')})",
-            ending=f"collect_set({day_of(f'(minute + {reach}) * {MINUTE}')})",
-        )
-        minutes_of_stale_windows = lookup_side(
-            seen.selectExpr("ident", f"explode(sequence(minute - {reach}, minute)) AS first_minute")
-            .distinct()
-            .selectExpr("*", f"explode(sequence(first_minute, first_minute + {reach})) AS minute")
+        seen = Arrivals(self._sightings_in(rows), SIGHTINGS)
+        known = self._sightings.read(seen.days, matching=seen.keys()).withColumn("is_known", F.lit(True))
+        changes = seen.rows.join(known, list(SIGHTINGS.key), "left").select(
+            *WINDOWS.key, F.isnull("is_known").cast("bigint").alias("aircraft"), "newest_fix"
         )
-        earlier = self._sightings.read(days["starting"] + days["ending"])
-        recounted = (
-            earlier.join(minutes_of_stale_windows, ["ident", "minute"], "left_semi")
-            .unionByName(seen)
-            .join(minutes_of_stale_windows, ["ident", "minute"])
-            .groupBy("ident", "first_minute")
-            .agg(F.expr("count(DISTINCT icao24) AS aircraft"), F.expr("max(newest_fix) AS newest_fix"))
-        )
-        self._windows.upsert(recounted, batch)
-        self._sightings.upsert(seen, batch)
+        totals = [F.sum("aircraft").alias("aircraft"), F.max("newest_fix").alias("newest_fix")]
+        self._windows.upsert(_changed_totals(self._windows.read(seen.days), changes, WINDOWS, totals), batch)
+        self._sightings.upsert(seen.rows, batch)
 
     def result(self) -> DataFrame:
-        start = utc_timestamp(f"first_minute * {MINUTE}").alias("window_start")
-        return self._windows.read().select("ident", start, "aircraft", "newest_fix")
+        return self._windows.read()
+
+    def _sightings_in(self, reports: DataFrame) -> DataFrame:
+        window = F.window(utc_timestamp("time_position"), WINDOW_LENGTH, WINDOW_STEP)
+        return (
+            self._airspace.enrich(reports.where("NOT on_ground"))
+            .where(names_regions("ident"))
+            .groupBy("ident", window["start"].alias("window_start"), "icao24")
+            .agg(F.max("time_position").alias("newest_fix"))
+        )
 
 
 class CruisingGrid(LiveJob):
     """Cruising reports per hexagon of the polled box. A correction moves or removes its report's count."""
 
+    reads = ("ingest_seq", *REPORT_KEY, *PLACE, "geo_altitude")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._placed = self._table("placed", PLACED_REPORTS)
         self._counts = self._table("grid", HEXAGON_COUNTS)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        cruising = F.expr(f"geo_altitude > {CRUISING_ALTITUDE}") & POLLED_BOX.holds_report()
-        hexagon = F.when(cruising, POLLED_GRID.hexagon("longitude", "latitude"))
-        placed, measured = materialize_measured(
-            current_reports(rows.select(*REPORT_KEY, "ingest_seq", hexagon.alias("hexagon"))),
-            days=f"collect_set({PLACED_REPORTS.partition_rule})",
-        )
-        earlier = self._placed.read(measured["days"]).toDF(*REPORT_KEY, "earlier_seq", "earlier_hexagon")
+        hexagon = F.when(is_cruising() & POLLED_BOX.holds_report(), POLLED_GRID.hexagon()).alias("hexagon")
+        placed = Arrivals(PLACED_REPORTS.newest(rows.select(*REPORT_KEY, "ingest_seq", hexagon)), PLACED_REPORTS)
+        earlier = self._placed.read(placed.days, matching=placed.keys())
+        counted, taken_back = record(hexagon="hexagon", reports=F.lit(1)), record(hexagon="was_in", reports=F.lit(-1))
         changes = (
-            placed.join(earlier, list(REPORT_KEY), "left")
+            placed.rows.join(earlier.toDF(*REPORT_KEY, "earlier_seq", "was_in"), list(REPORT_KEY), "left")
             .where("earlier_seq IS NULL OR earlier_seq < ingest_seq")
-            .selectExpr("inline(array(struct(hexagon, 1L AS reports), struct(earlier_hexagon AS hexagon, -1L AS reports)))")
+            .select(one_row_each(counted, taken_back))
             .where("hexagon IS NOT NULL")
-            .selectExpr("hexagon.*", "reports", "true AS changed")
-        )
-        recounted = (
-            changes.unionByName(self._counts.read().selectExpr("*", "false AS changed"))
-            .groupBy(*HEXAGON_KEY)
-            .agg(F.expr("sum(reports) AS reports"), F.expr("any(changed) AS changed"))
-            .where("changed")
+            .select("hexagon.*", "reports")
         )
-        # The grid goes first: its changes can only be worked out against the reports as they were.
-        self._counts.upsert(recounted.selectExpr("*", "reports = 0 AS withdrawn"), batch)
-        self._placed.upsert(placed, batch)
+        recounted = _changed_totals(self._counts.read(), changes, HEXAGON_COUNTS, [F.sum("reports").alias("reports")])
+        self._counts.upsert(recounted.withColumn("withdrawn", F.col("reports") == 0), batch)
+        self._placed.upsert(placed.rows, batch)
 
     def result(self) -> DataFrame:
         return with_centres(self._counts.read(), POLLED_GRID)
+
+
+def _changed_totals(stored: DataFrame, changes: DataFrame, layout: Layout, totals: list[Column]) -> DataFrame:
+    """The new totals of the keys that have changes."""
+    return (
+        changes.withColumn("changed", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*layout.key)
+        .agg(*totals, F.bool_or("changed").alias("changed"))
+        .where("changed")
+    )

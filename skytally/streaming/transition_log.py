@@ -1,25 +1,28 @@
 """A transition log that stays exact while late and corrected reports rewrite tracks.
 
-A batch never rereads an aircraft's history. Each track is kept in stretches of a few hours, and only the
-stretches that the batch touches are read in full; the first and last report stand in for each of the
-others. Transitions are found along that skeleton before and after the batch, and the difference is
-written to the log. Whatever the skeleton gets wrong inside an untouched stretch cancels out.
+A batch never rereads an aircraft's history. Each track is kept in stretches of a few hours, and a small table
+holds the first and last report of every stretch. A batch is applied to a skeleton of the track:
+
+1. A stretch is touched if a report arrives in it or if one of its reports may be replaced.
+2. The skeleton holds the touched stretches in full, and just the ends of the stretches next to them.
+3. Transitions are found along the skeleton before and after the batch, and the difference goes to the log.
+   Whatever the skeleton gets wrong between untouched reports is the same both times and cancels out.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.functions.epochs import HOUR, date_of
-from skytally.operators.latest import latest_per_key
-from skytally.operators.reuse import materialize, materialize_measured
+from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured, total_bytes
 from skytally.regions.airspace import Airspace
-from skytally.schemas import REPORT_KEY
+from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
-from skytally.streaming.runner import LiveJob
-from skytally.traffic.transitions import REPORT_ORDER, find_transitions
+from skytally.streaming.arrivals import Arrivals
+from skytally.streaming.live_job import LiveJob
+from skytally.traffic.transitions import POSITION_ORDER, REPORT_ORDER, find_transitions
 
 # In track order, so that the least and the greatest struct of these are a stretch's two ends.
 _REPORT_FIELDS = {
@@ -30,30 +33,34 @@ _REPORT_FIELDS = {
     "idents": "array<string>",
 }
 _REPORT = ", ".join(f"{name} {kind}" for name, kind in _REPORT_FIELDS.items())
-_CONTACT_HOUR = f"floor(last_contact / {HOUR})"
+
+# Where a report of the skeleton comes from.
+_ARRIVED, _STORED, _END = "arrived", "stored", "end"
 
 LABELLED_REPORTS = Layout(
     columns=f"icao24 string, {_REPORT}",
     key=REPORT_KEY,
     version=("arrival",),
-    partition="contact_day",
-    partition_rule=day_of("last_contact"),
+    day_rule=day_of("last_contact"),
+    day_column="contact_day",
 )
 STRETCHES = Layout(
-    columns=f"icao24 string, stretch bigint, ends array<struct<{_REPORT}>>, contact_hours array<bigint>",
+    columns=f"icao24 string, stretch bigint, ends array<struct<{_REPORT}>>, contact_days array<string>",
     key=("icao24", "stretch"),
 )
 TRANSITION_LOG = Layout(
     columns=schemas.TRANSITIONS,
     key=(*REPORT_KEY, "ident_new"),
-    partition="contact_day",
-    partition_rule=day_of("last_contact"),
+    day_rule=day_of("last_contact"),
+    day_column="contact_day",
 )
 
 
 class TransitionLog(LiveJob):
     """After every batch, equal to `find_transitions` over all current reports so far."""
 
+    reads = ("ingest_seq", *REPORT_KEY, "callsign", "time_position", *PLACE)
+
     def __init__(self, spark: SparkSession, folder: str, airspace: Airspace):
         super().__init__(spark, folder)
         self._airspace = airspace
@@ -68,69 +75,83 @@ class TransitionLog(LiveJob):
     def result(self) -> DataFrame:
         return self._log.read()
 
-    def update(self, rows: DataFrame, arrival_order: Sequence[str], batch: str | None = None) -> None:
+    def update(self, reports: DataFrame, arrival_order: Sequence[str], batch: str | None = None) -> None:
         """Take in reports. Of those with one key, the highest in the `arrival_order` columns holds."""
-        rows = rows.selectExpr("*", f"cast(array({', '.join(arrival_order)}) AS array<bigint>) AS arrival")
-        labelled = self._airspace.label_all(latest_per_key(rows, REPORT_KEY, ["arrival"]))
-        arrivals = materialize(labelled.selectExpr("icao24", *_REPORT_FIELDS))
-        newest_first = f"OVER (PARTITION BY {', '.join(REPORT_KEY)} ORDER BY arrival DESC, origin)"
-        skeleton = materialize(
-            self._surroundings(arrivals)
-            .unionByName(arrivals.selectExpr("*", "'arrived' AS origin"))
-            .selectExpr("*", f"row_number() {newest_first} = 1 AS is_current")
-        )
-        # The log goes first: until the other two tables follow, a replay finds the same difference again.
+        newest = LABELLED_REPORTS.newest(reports.withColumn("arrival", F.array(*arrival_order).cast("array<bigint>")))
+        arrivals = Arrivals(self._airspace.label_all(newest).select("icao24", *_REPORT_FIELDS), LABELLED_REPORTS)
+        skeleton = self._skeleton(arrivals)
+        # The log goes first: until the other two tables follow, a repeat finds the same difference again.
         self._log.upsert(_log_changes(skeleton), batch)
         self._stretches.upsert(_touched_stretches(skeleton), batch)
-        self._reports.upsert(arrivals, batch)
-
-    def _surroundings(self, arrivals: DataFrame) -> DataFrame:
-        """The stored reports of the stretches that arrivals enter or may leave, and the ends of the rest."""
-        news = arrivals.groupBy("icao24").agg(
-            F.collect_set(REPORT_ORDER.slice_number()).alias("entered"),
-            F.expr(f"collect_set({_CONTACT_HOUR}) AS hours"),
-        )
+        self._reports.upsert(arrivals.rows, batch)
+
+    def _skeleton(self, arrivals: Arrivals) -> DataFrame:
+        """The reports with their `origin`, and whether each `is_current` once the batch is applied."""
+        arrived = arrivals.rows.withColumn("origin", F.lit(_ARRIVED))
+        if not self._reports.commits:
+            return arrived.withColumn("is_current", F.lit(True))
+        newest_first = Window.partitionBy(*REPORT_KEY).orderBy(F.desc("arrival"), "origin")
+        reports = self._surroundings(arrivals).unionByName(arrived)
+        return materialize(reports.withColumn("is_current", F.row_number().over(newest_first) == 1))
+
+    def _surroundings(self, arrivals: Arrivals) -> DataFrame:
+        """The stored reports of the touched stretches, and the ends of their neighbours."""
         stretches, measured = materialize_measured(
-            self._stretches.read()
-            .join(news, "icao24")
-            .selectExpr("*", "array_contains(entered, stretch) OR arrays_overlap(contact_hours, hours) AS touched")
-            .drop("entered", "hours"),
-            hours="array_distinct(flatten(collect_set(if(touched, contact_hours, NULL))))",
+            self._stretches_near(arrivals),
+            days=F.flatten(F.collect_set(F.when(F.col("touched"), F.col("contact_days")))),
+            key_bytes=total_bytes(F.octet_length("icao24")),
         )
-        days = {date_of(hour * HOUR) for hour in measured["hours"]}
-        whole = (
-            self._reports.read(days)
+        touched = broadcast_if_small(stretches.where("touched").select(*STRETCHES.key), measured["key_bytes"])
+        in_full = (
+            self._reports.read({*measured["days"], *arrivals.days}, matching=arrivals.keys("icao24"))
             .withColumn("stretch", REPORT_ORDER.slice_number())
-            .join(stretches.where("touched"), ["icao24", "stretch"], "left_semi")
-            .selectExpr("icao24", *_REPORT_FIELDS, "'stored' AS origin")
+            .join(touched, list(STRETCHES.key), "left_semi")
+            .select("icao24", *_REPORT_FIELDS, F.lit(_STORED).alias("origin"))
+        )
+        ends = stretches.where("touched IS NULL").select("icao24", F.inline("ends"), F.lit(_END).alias("origin"))
+        return in_full.unionByName(ends)
+
+    def _stretches_near(self, arrivals: Arrivals) -> DataFrame:
+        replaceable = self._reports.read(arrivals.days, matching=arrivals.keys())
+        touched = (
+            arrivals.rows.unionByName(replaceable)
+            .select("icao24", REPORT_ORDER.slice_number().alias("stretch"), F.lit(True).alias("touched"))
+            .distinct()
+        )
+        with_neighbours = Window.partitionBy("icao24").orderBy("stretch").rowsBetween(-1, 1)
+        return (
+            self._stretches.read(matching=arrivals.keys("icao24"))
+            .join(touched, list(STRETCHES.key), "full")
+            .withColumn("needed", F.bool_or("touched").over(with_neighbours))
+            .where("needed")
         )
-        return whole.unionByName(stretches.where("NOT touched").selectExpr("icao24", "inline(ends)", "'end' AS origin"))
 
 
 def _log_changes(skeleton: DataFrame) -> DataFrame:
-    def transitions(condition: str, is_after: bool) -> DataFrame:
-        found = find_transitions(skeleton.where(condition).selectExpr("*", "explode(idents) AS ident"))
-        details = "struct(ident_prev, callsign, time_position, datetime) AS details"
-        return found.selectExpr(*TRANSITION_LOG.key, details, f"{is_after} AS is_after")
-
+    """The transitions that the batch adds or changes, and withdrawals of those that it undoes."""
+    is_after = F.col("is_after")
+    tracks = F.array_compact(F.array(F.when(F.col("origin") != _ARRIVED, False), F.when(F.col("is_current"), True)))
+    positions = skeleton.withColumn("is_after", F.explode(tracks)).withColumn("ident", F.explode("idents"))
+    details = F.struct("ident_prev", "callsign", "time_position", "datetime")
     return (
-        transitions("origin != 'arrived'", False)
-        .union(transitions("is_current", True))
+        find_transitions(positions, order=replace(POSITION_ORDER, entity=("icao24", "is_after")))
         .groupBy(*TRANSITION_LOG.key)
-        .agg(F.expr("max(if(is_after, NULL, details)) AS before"), F.expr("max(if(is_after, details, NULL)) AS after"))
-        .where("NOT before <=> after")
-        .selectExpr(*TRANSITION_LOG.key, "after.*", "after IS NULL AS withdrawn")
+        .agg(F.max(F.when(~is_after, details)).alias("before"), F.max(F.when(is_after, details)).alias("after"))
+        .where(~F.equal_null("before", "after"))
+        .select(*TRANSITION_LOG.key, "after.*", F.isnull("after").alias("withdrawn"))
     )
 
 
 def _touched_stretches(skeleton: DataFrame) -> DataFrame:
-    report = f"if(is_current, struct({', '.join(_REPORT_FIELDS)}), NULL)"
+    """The touched stretches as they are after the batch. One that has lost all its reports is withdrawn."""
+    is_current = F.col("is_current")
+    report = F.when(is_current, F.struct(*_REPORT_FIELDS))
     return (
-        skeleton.where("origin != 'end'")
+        skeleton.where(F.col("origin") != _END)
         .groupBy("icao24", REPORT_ORDER.slice_number().alias("stretch"))
         .agg(
-            F.expr(f"array_distinct(array(min({report}), max({report}))) AS ends"),
-            F.expr(f"sort_array(collect_set(if(is_current, {_CONTACT_HOUR}, NULL))) AS contact_hours"),
-            F.expr("NOT any(is_current) AS withdrawn"),
+            F.array_distinct(F.array(F.min(report), F.max(report))).alias("ends"),
+            F.sort_array(F.collect_set(F.when(is_current, LABELLED_REPORTS.day()))).alias("contact_days"),
+            (~F.bool_or(is_current)).alias("withdrawn"),
         )
     )

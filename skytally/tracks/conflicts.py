@@ -1,18 +1,25 @@
-"""Pairs of aircraft that come too close, in the air or in name. Both are equi-joins on small cells."""
+"""Pairs of aircraft that come too close, in the air or in name.
 
-from pyspark.sql import DataFrame
+Both searches are equi-joins on small cells of space or time, so only near things are ever compared. A
+crowded cell is salted over several tasks, and no pair is left out.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.epochs import period_of
 from skytally.functions.sphere import cartesian_km, great_circle_km
 from skytally.operators.hot_keys import join_splitting_hot_keys
 from skytally.operators.latest import latest_per_key
 from skytally.operators.reuse import materialize
+from skytally.schemas import PLACE
 
 # Standard separation: five nautical miles sideways and about a thousand feet upwards.
 SEPARATION_KM = 9.26
 SEPARATION_METRES = 300
 SEPARATION_SECONDS = 10
 
+# Wider cells mean fewer copies of each point and more comparisons per cell.
 _CELL_IN_REACHES = 4
 _CALLSIGN_PERIOD_SECONDS = 1800
 
@@ -22,44 +29,30 @@ def find_encounters(
 ) -> DataFrame:
     """Pairs of airborne track points of different aircraft that are close in place, height and time.
 
-    Each point has one home cell in earth-centred space, height and time, and visits the cells within its
-    reach. Only the lower point of a pair does the visiting, so no pair is found twice.
+    Each point is the host of one cell in earth-centred space, height and time, and a guest in all cells within
+    its reach. Only the lower point of a pair counts as the guest, so no pair is found twice.
     """
     points = materialize(
         latest_per_key(fixes, ["icao24", "time_position"], ["last_contact"])
         .where("NOT on_ground AND baro_altitude IS NOT NULL")
-        .selectExpr("icao24", "time_position AS time", "baro_altitude AS height", "longitude", "latitude")
+        .selectExpr("icao24", "time_position AS time", "baro_altitude AS height", *PLACE)
     )
-    point = f"struct({', '.join(points.columns)})"
-    points = points.withColumns(cartesian_km("longitude", "latitude"))
     reaches = {"time": (seconds, seconds), "height": (0, metres), "x": (km, km), "y": (km, km), "z": (km, km)}
-    widths = {axis: _CELL_IN_REACHES * max(above, 1) for axis, (_, above) in reaches.items()}
-    cell = [f"cell_{axis}" for axis in reaches]
-
-    hosts = points.selectExpr(f"{point} AS host", *(f"floor({axis} / {widths[axis]}D) AS cell_{axis}" for axis in reaches))
-    for axis, (below, above) in reaches.items():
-        cells = f"sequence(floor(({axis} - {below}D) / {widths[axis]}D), floor(({axis} + {above}D) / {widths[axis]}D))"
-        points = points.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    guests = points.selectExpr(f"{point} AS guest", *cell)
-
-    return (
-        join_splitting_hot_keys(hosts, guests, cell)
-        .where(
-            f"""abs(guest.time - host.time) <= {seconds} AND host.height - guest.height < {metres}
-                AND if(guest.height = host.height, guest.icao24 < host.icao24,
-                       guest.height < host.height AND guest.icao24 != host.icao24)"""
-        )
-        .withColumn("distance_km", great_circle_km("guest.longitude", "guest.latitude", "host.longitude", "host.latitude"))
-        .where(f"distance_km < {km}D")
-        .selectExpr("least(guest, host) AS a", "greatest(guest, host) AS b", "distance_km")
-        .selectExpr(
-            "a.icao24 AS icao24_a",
-            "a.time AS time_a",
-            "b.icao24 AS icao24_b",
-            "b.time AS time_b",
-            "distance_km",
-            "abs(a.height - b.height) AS vertical_m",
-        )
+    hosts, guests = _hosts_and_guests(points, reaches)
+
+    guest, host = F.col("guest"), F.col("host")
+    rise = host["height"] - guest["height"]
+    distance = great_circle_km(("guest.longitude", "guest.latitude"), ("host.longitude", "host.latitude"))
+    is_close = (F.abs(host["time"] - guest["time"]) <= seconds) & (rise < metres) & (distance < km)
+    pairs = join_splitting_hot_keys(hosts, guests, "cell").where(_comes_first(guest, host, "height") & is_close)
+    a, b = F.least(guest, host), F.greatest(guest, host)
+    return pairs.select(
+        a["icao24"].alias("icao24_a"),
+        a["time"].alias("time_a"),
+        b["icao24"].alias("icao24_b"),
+        b["time"].alias("time_b"),
+        distance.alias("distance_km"),
+        rise.alias("vertical_m"),
     )
 
 
@@ -69,25 +62,42 @@ def find_callsign_conflicts(flights: DataFrame) -> DataFrame:
     Two flights overlap exactly if one starts during the other. So each start is matched only with the
     flights of its callsign that are in the air in the same half hour.
     """
-    named = materialize(flights.where("callsign IS NOT NULL").select("callsign", "icao24", "start_time", "end_time"))
-    flight = "struct(icao24, start_time, end_time)"
-    first, last = (f"floor({time} / {_CALLSIGN_PERIOD_SECONDS})" for time in ("start_time", "end_time"))
-    starting = named.selectExpr("callsign", f"{first} AS period", f"{flight} AS later")
-    flying = named.selectExpr("callsign", f"explode(sequence({first}, {last})) AS period", f"{flight} AS earlier")
-    return (
-        join_splitting_hot_keys(flying, starting, ["callsign", "period"])
-        .where(
-            """later.start_time BETWEEN earlier.start_time AND earlier.end_time
-               AND if(later.start_time = earlier.start_time, later.icao24 > earlier.icao24,
-                      later.icao24 != earlier.icao24)"""
-        )
-        .select("callsign", F.least("earlier", "later").alias("a"), F.greatest("earlier", "later").alias("b"))
-        .selectExpr(
-            "a.icao24 AS icao24_a",
-            "a.start_time AS start_a",
-            "b.icao24 AS icao24_b",
-            "b.start_time AS start_b",
-            "callsign",
-            "least(a.end_time, b.end_time) - greatest(a.start_time, b.start_time) AS overlap_s",
-        )
+    named = materialize(flights.where("callsign IS NOT NULL").select("icao24", "start_time", "end_time", "callsign"))
+    flight = F.struct(*named.columns)
+    first, last = (period_of(time, _CALLSIGN_PERIOD_SECONDS) for time in ("start_time", "end_time"))
+    cell = F.xxhash64("callsign", "period").alias("cell")
+    starting = named.withColumn("period", first).select(cell, flight.alias("later"))
+    flying = named.withColumn("period", F.explode(F.sequence(first, last))).select(cell, flight.alias("earlier"))
+
+    earlier, later = F.col("earlier"), F.col("later")
+    overlap = F.least(earlier["end_time"], later["end_time"]) - later["start_time"]
+    clashes = (earlier["callsign"] == later["callsign"]) & (overlap >= 0)
+    pairs = join_splitting_hot_keys(flying, starting, "cell").where(_comes_first(earlier, later, "start_time") & clashes)
+    a, b = F.least(earlier, later), F.greatest(earlier, later)
+    return pairs.select(
+        a["icao24"].alias("icao24_a"),
+        a["start_time"].alias("start_a"),
+        b["icao24"].alias("icao24_b"),
+        b["start_time"].alias("start_b"),
+        later["callsign"].alias("callsign"),
+        overlap.alias("overlap_s"),
     )
+
+
+def _hosts_and_guests(points: DataFrame, reaches: dict[str, tuple[float, float]]) -> tuple[DataFrame, DataFrame]:
+    """Each point with its own `cell`, and with every cell that it reaches so far down and up each axis."""
+    point = F.struct(*points.columns)
+    hosts = guests = points.withColumns(cartesian_km(PLACE))
+    for axis, (down, up) in reaches.items():
+        place, width = F.col(axis), _CELL_IN_REACHES * max(up, 1)
+        reached = F.sequence(F.floor((place - down) / width), F.floor((place + up) / width))
+        hosts = hosts.withColumn(f"cell_{axis}", F.floor(place / width))
+        guests = guests.withColumn(f"cell_{axis}", F.explode(reached))
+    cell = F.xxhash64(*(f"cell_{axis}" for axis in reaches)).alias("cell")
+    return hosts.select(cell, point.alias("host")), guests.select(cell, point.alias("guest"))
+
+
+def _comes_first(one: Column, other: Column, field: str) -> Column:
+    """True for exactly one order of any two records of different aircraft: by `field`, then by address."""
+    by_address = F.when(one[field] == other[field], one["icao24"] < other["icao24"])
+    return by_address.otherwise((one[field] < other[field]) & (one["icao24"] != other["icao24"]))

@@ -1,11 +1,12 @@
 """Things that happen along a track: take-offs, landings and emergencies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.reuse import lookup_side
 from skytally.operators.timeline import Timeline
 from skytally.regions.airspace import Airspace
+from skytally.schemas import PLACE
 from skytally.tracks.points import MAX_STEP_SECONDS, TRACK
 
 # Above this pressure altitude in metres, a change of the ground flag is a fault and not a movement.
@@ -13,21 +14,23 @@ MOVEMENT_CEILING = 3000
 # Transponder codes for hijacking, radio failure and general emergency.
 EMERGENCY_CODES = ("7500", "7600", "7700")
 
-CONTACT_ORDER = Timeline("icao24", "last_contact")
+CONTACT_ORDER = Timeline(("icao24",), "last_contact")
 
 
 def find_movements(labelled: DataFrame, ceiling: float = MOVEMENT_CEILING) -> DataFrame:
     """Take-offs and landings, timed by the later point of the pair and placed at the grounded one."""
-    place = ("longitude", "latitude", "ident")
+    lands = F.col("on_ground")
+    site = (*PLACE, "ident")
+    airborne_altitude = F.when(lands, F.col("previous_baro_altitude")).otherwise(F.col("baro_altitude"))
     return (
-        TRACK.near_neighbours(labelled, MAX_STEP_SECONDS, before=["on_ground", "baro_altitude", *place])
-        .where(f"on_ground != previous_on_ground AND if(on_ground, previous_baro_altitude, baro_altitude) < {ceiling}")
-        .selectExpr(
+        TRACK.near_neighbours(labelled, MAX_STEP_SECONDS, before=["on_ground", "baro_altitude", *site])
+        .where((lands != F.col("previous_on_ground")) & (airborne_altitude < ceiling))
+        .select(
             "icao24",
             "time_position",
-            "if(on_ground, 'landing', 'takeoff') AS movement",
+            F.when(lands, "landing").otherwise("takeoff").alias("movement"),
             "callsign",
-            *(f"if(on_ground, {name}, previous_{name}) AS {name}" for name in place),
+            *(F.when(lands, F.col(name)).otherwise(F.col(f"previous_{name}")).alias(name) for name in site),
         )
     )
 
@@ -38,20 +41,32 @@ def find_emergencies(reports: DataFrame, airspace: Airspace) -> DataFrame:
     Reports without a code do not interrupt a period; any other code ends it.
     """
     labelled = airspace.label_all(reports.where("squawk IS NOT NULL"))
-    pieces = CONTACT_ORDER.run_pieces(labelled, "squawk", MAX_STEP_SECONDS, by=["idents"])
+    labels = F.sort_array(F.array_distinct(F.flatten(F.collect_set("idents"))))
     return (
-        pieces.where(F.col("squawk").isin(*EMERGENCY_CODES))
+        CONTACT_ORDER.run_pieces(labelled, "squawk", MAX_STEP_SECONDS, by=["idents"])
+        .where(_is_emergency())
         .groupBy(*CONTACT_ORDER.run_key, "squawk")
         .agg(
-            F.expr("max(last_time) AS final_contact"),
-            F.expr("sum(row_count) AS reports"),
-            F.expr("array_join(sort_array(array_distinct(flatten(collect_set(idents)))), ',') AS idents"),
+            F.max("last_time").alias("final_contact"),
+            F.sum("row_count").alias("reports"),
+            F.array_join(labels, ",").alias("idents"),
         )
-        .selectExpr("icao24", "run_start AS first_contact", "final_contact", "squawk", "reports", "idents")
+        .select("icao24", F.col("run_start").alias("first_contact"), "final_contact", "squawk", "reports", "idents")
     )
 
 
-def of_aircraft_with_emergencies(log: DataFrame) -> DataFrame:
-    """All rows of the aircraft that ever sent an emergency code. No other row can affect an episode."""
-    senders = log.where(F.col("squawk").isin(*EMERGENCY_CODES)).select("icao24").distinct()
-    return log.join(lookup_side(senders, "32 + octet_length(icao24)"), "icao24", "left_semi")
+def around_emergencies(log: DataFrame) -> DataFrame:
+    """The rows of the report log that can affect an episode, which spares all others every shuffle.
+
+    Only a report that comes at most one longest step after an emergency code of its aircraft can replace,
+    continue or end that code's period.
+    """
+    contact = F.col("last_contact")
+    period = F.floor(contact / MAX_STEP_SECONDS)
+    alerts = log.where(_is_emergency()).select("icao24", F.explode(F.array(period, period + 1)).alias("_period"))
+    alerts = lookup_side(alerts.distinct(), F.octet_length("icao24"))
+    return log.withColumn("_period", period).join(alerts, ["icao24", "_period"], "left_semi").drop("_period")
+
+
+def _is_emergency() -> Column:
+    return F.col("squawk").isin(*EMERGENCY_CODES)

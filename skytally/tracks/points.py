@@ -1,82 +1,84 @@
 """Track points: one position per aircraft and fix time, and the legs between consecutive ones.
 
-Functions here and in the modules that build on them take fixes, as `fixes_of` selects them. Repeats of
-a fix time are dropped inside the shuffle that orders the track, so they need no pass of their own.
+Functions here and in the modules that build on them take fixes, as `fixes_of` selects them. Repeats of a fix
+time are dropped inside the shuffle that orders the track, so they need no pass of their own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import MINUTE
 from skytally.functions.sphere import great_circle_km
-from skytally.ingest.reports import LOCATED
+from skytally.ingest.reports import is_located
 from skytally.operators.timeline import Timeline
+from skytally.schemas import PLACE
 
 # A longer silence breaks a flight or a visit.
 MAX_STEP_SECONDS = 900
 # No airliner covers ground faster, so a faster leg has a wrong fix at one end.
 MAX_SPEED_MS = 400
+MAX_INTERPOLATED_SECONDS = 300
 
-TRACK = Timeline("icao24", "time_position", ties=("last_contact",), one_per_instant=True)
-PLACE_AND_TIME = ("time_position", "longitude", "latitude")
+TRACK = Timeline(("icao24",), "time_position", ties=("last_contact",), one_per_instant=True)
+PLACE_AND_TIME = ("time_position", *PLACE)
+PREVIOUS_PLACE = ("previous_longitude", "previous_latitude")
+NEXT_PLACE = ("next_longitude", "next_latitude")
 
 
 def fixes_of(reports: DataFrame) -> DataFrame:
     """The current reports that have a fix time and both coordinates."""
-    return reports.where(f"time_position IS NOT NULL AND {LOCATED}")
+    return reports.where(F.isnotnull("time_position") & is_located())
 
 
-def with_leg(points: DataFrame) -> DataFrame:
-    """Add `gap_s`, `leg_km` and `speed_ms` to points that have the previous place and time."""
-    return points.withColumns(
-        {
-            "gap_s": F.expr("time_position - previous_time_position"),
-            "leg_km": great_circle_km("previous_longitude", "previous_latitude", "longitude", "latitude"),
-        }
-    ).selectExpr("*", "1000 * leg_km / gap_s AS speed_ms")
+def incoming_leg() -> dict[str, Column]:
+    """`gap_s`, `leg_km` and `speed_ms`, for points that have the previous place and time."""
+    gap = F.col("time_position") - F.col("previous_time_position")
+    length = great_circle_km(PREVIOUS_PLACE, PLACE)
+    return {"gap_s": gap, "leg_km": length, "speed_ms": 1000 * length / gap}
 
 
 def build_tracks(fixes: DataFrame) -> DataFrame:
     """Every track point with the leg that leads to it, however long; nulls on an aircraft's first point."""
-    points = with_leg(TRACK.neighbours(fixes, before=PLACE_AND_TIME))
-    return points.select(*fixes.columns, "gap_s", "leg_km", "speed_ms")
+    points = TRACK.neighbours(fixes, before=PLACE_AND_TIME)
+    return points.withColumns(incoming_leg()).drop("previous_time_position", *PREVIOUS_PLACE)
 
 
 def flown_legs(fixes: DataFrame) -> DataFrame:
     """The points that end a believable leg: airborne at both ends, without a long gap or a jump."""
-    points = TRACK.near_neighbours(fixes, MAX_STEP_SECONDS, before=[*PLACE_AND_TIME, "on_ground"])
-    return with_leg(points.where("NOT on_ground AND NOT previous_on_ground")).where(f"speed_ms <= {MAX_SPEED_MS}")
+    return (
+        TRACK.near_neighbours(fixes, MAX_STEP_SECONDS, before=[*PLACE_AND_TIME, "on_ground"])
+        .where("NOT on_ground AND NOT previous_on_ground")
+        .withColumns(incoming_leg())
+        .where(F.col("speed_ms") <= MAX_SPEED_MS)
+    )
 
 
 def find_jumps(fixes: DataFrame, max_speed: float = MAX_SPEED_MS) -> DataFrame:
     """The points that are impossibly far from both of their neighbours."""
-    onward_km = great_circle_km("longitude", "latitude", "next_longitude", "next_latitude")
-    return (
-        with_leg(TRACK.neighbours(fixes, before=PLACE_AND_TIME, after=PLACE_AND_TIME))
-        .withColumn("speed_out_ms", 1000 * onward_km / F.expr("next_time_position - time_position"))
-        .where(f"speed_ms > {max_speed} AND speed_out_ms > {max_speed}")
-        .selectExpr("icao24", *PLACE_AND_TIME, "speed_ms AS speed_in_ms", "speed_out_ms")
+    speed_in = incoming_leg()["speed_ms"]
+    speed_out = 1000 * great_circle_km(PLACE, NEXT_PLACE) / (F.col("next_time_position") - F.col("time_position"))
+    is_jump = (speed_in > max_speed) & (speed_out > max_speed)
+    return TRACK.steps_where(fixes, is_jump, before=PLACE_AND_TIME, after=PLACE_AND_TIME).select(
+        "icao24", *PLACE_AND_TIME, speed_in.alias("speed_in_ms"), speed_out.alias("speed_out_ms")
     )
 
 
-def resample(fixes: DataFrame, step: int = MINUTE, max_gap: int = 300) -> DataFrame:
-    """Positions at every multiple of `step` seconds, linear between points at most `max_gap` apart."""
-    measures = ("longitude", "latitude", "geo_altitude")
-    elapsed = "(tick - previous_time_position) / (time_position - previous_time_position)"
+def resample(fixes: DataFrame, step: int = MINUTE, max_gap: int = MAX_INTERPOLATED_SECONDS) -> DataFrame:
+    """Positions at every multiple of `step` seconds, linear between points at most `max_gap` seconds apart.
+
+    Each point gives the ticks after the previous point up to its own time.
+    """
+    measures = (*PLACE, "geo_altitude")
+    time, previous_time, tick = F.col("time_position"), F.col("previous_time_position"), F.col("tick")
+    first_tick = F.ceil(F.coalesce(previous_time + 1, time) / step) * step
+    elapsed = (tick - previous_time) / (time - previous_time)
+
+    def at_tick(name: str) -> Column:
+        own, previous = F.col(name), F.col(f"previous_{name}")
+        return F.when(tick == time, own).otherwise(previous + (own - previous) * elapsed).alias(name)
+
     return (
         TRACK.near_neighbours(fixes, max_gap, before=["time_position", *measures])
-        .selectExpr(
-            "*", f"ceil(coalesce(previous_time_position + 1, time_position) / {step}) * {step} AS first_tick"
-        )
-        .where("first_tick <= time_position")
-        .selectExpr("*", f"explode(sequence(first_tick, time_position, {step})) AS tick")
-        .selectExpr(
-            "icao24",
-            "tick",
-            *(
-                f"if(tick = time_position, {name}, previous_{name} + ({name} - previous_{name}) * ({elapsed})) AS {name}"
-                for name in measures
-            ),
-            "tick != time_position AS interpolated",
-        )
+        .withColumn("tick", F.explode(F.when(first_tick <= time, F.sequence(first_tick, time, F.lit(step)))))
+        .select("icao24", tick, *map(at_tick, measures), (tick != time).alias("interpolated"))
     )

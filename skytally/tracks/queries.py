@@ -48,7 +48,7 @@ def takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an aircraft sent an emergency code, and the regions concerned."""
     data = Dataset(spark, data_dir)
-    reports = current_reports(events.of_aircraft_with_emergencies(data.table("state_reports")))
+    reports = current_reports(events.around_emergencies(data.table("state_reports")))
     return events.find_emergencies(reports, data.airspace)
 
 

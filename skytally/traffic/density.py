@@ -1,12 +1,13 @@
 """The data behind the overview maps: latest positions, cruising density and plottable samples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.hexagons import HEXAGON_KEY, HexGrid
-from skytally.ingest.reports import LOCATED
+from skytally.functions.hexagons import HEXAGON_KEY, HEXAGONS_ACROSS, HexGrid
+from skytally.ingest.reports import is_located
 from skytally.operators.latest import first_per_key
 from skytally.operators.reuse import materialize, materialize_measured
+from skytally.schemas import PLACE, REPORT_KEY
 
 # Compared with geo_altitude in that column's own unit. It keeps the crowds around airports off the map.
 CRUISING_ALTITUDE = 10000
@@ -20,29 +21,34 @@ def latest_airborne(positions: DataFrame, untimed_first: bool = False) -> DataFr
 
     A report without a fix time loses to any that has one, unless `untimed_first` is set.
     """
-    newest = f"time_position DESC NULLS {'FIRST' if untimed_first else 'LAST'}"
-    airborne = positions.where("NOT on_ground").select(
-        "callsign", "icao24", "time_position", "last_contact", "longitude", "latitude", "ident"
-    )
-    return first_per_key(airborne, ["callsign"], [newest, "last_contact DESC", "icao24", "ident"])
+    newest = F.desc_nulls_first("time_position") if untimed_first else F.desc_nulls_last("time_position")
+    airborne = positions.where("NOT on_ground")
+    latest = first_per_key(airborne, ["callsign"], [newest, F.desc("last_contact"), "icao24", "ident"])
+    return latest.select("callsign", "icao24", "time_position", "last_contact", *PLACE, "ident")
+
+
+def is_cruising(min_altitude: float = CRUISING_ALTITUDE) -> Column:
+    return F.col("geo_altitude") > min_altitude
 
 
-def cruising_density(positions: DataFrame, min_altitude: float = CRUISING_ALTITUDE, across: int = 100) -> DataFrame:
+def cruising_density(
+    positions: DataFrame, min_altitude: float = CRUISING_ALTITUDE, across: int = HEXAGONS_ACROSS
+) -> DataFrame:
     """Positions strictly above an altitude, counted in a hexagonal grid laid over their own extent."""
     points, extent = materialize_measured(
-        positions.where(f"geo_altitude > {min_altitude} AND {LOCATED}").select("longitude", "latitude"),
-        west="coalesce(min(longitude), 0)",
-        east="coalesce(max(longitude), 0)",
-        south="coalesce(min(latitude), 0)",
-        north="coalesce(max(latitude), 0)",
+        positions.where(is_cruising(min_altitude) & is_located()).select(*PLACE),
+        west=F.zeroifnull(F.min("longitude")),
+        east=F.zeroifnull(F.max("longitude")),
+        south=F.zeroifnull(F.min("latitude")),
+        north=F.zeroifnull(F.max("latitude")),
     )
     grid = HexGrid.covering(**extent, across=across)
-    hexagons = points.select(grid.hexagon("longitude", "latitude").alias("hexagon")).select("hexagon.*")
-    return with_centres(hexagons.groupBy(*HEXAGON_KEY).agg(F.expr("count(*) AS reports")), grid)
+    hexagons = points.select(grid.hexagon().alias("hexagon")).select("hexagon.*")
+    return with_centres(hexagons.groupBy(*HEXAGON_KEY).agg(F.count("*").alias("reports")), grid)
 
 
 def with_centres(counts: DataFrame, grid: HexGrid) -> DataFrame:
-    return counts.withColumns(grid.centre()).select(*HEXAGON_KEY, "centre_lon", "centre_lat", "reports")
+    return counts.select(*HEXAGON_KEY, *grid.centre(), "reports")
 
 
 def sample_per_region(positions: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -50,12 +56,11 @@ def sample_per_region(positions: DataFrame, size: int = SAMPLE_SIZE, seed: int =
 
     The least hashes are first found in many shares of a region, so no task sees a whole region.
     """
-    population = materialize(
-        positions.where(f"NOT on_ground AND {LOCATED}").select("ident", "icao24", "last_contact", "longitude", "latitude")
+    population = materialize(positions.where(~F.col("on_ground") & is_located()).select("ident", *REPORT_KEY, *PLACE))
+    drawn = population.withColumns(
+        {"lot": F.xxhash64(F.lit(seed), "ident", *REPORT_KEY), "share": F.spark_partition_id() % _SAMPLE_SHARES}
     )
-    order = ["lot", "icao24", "last_contact"]
-    drawn = population.selectExpr("*", f"xxhash64({seed}, ident, icao24, last_contact) AS lot")
-    shared = drawn.withColumn("share", F.spark_partition_id() % _SAMPLE_SHARES)
-    sample = first_per_key(first_per_key(shared, ["ident", "share"], order, size), ["ident"], order, size)
-    sizes = population.groupBy("ident").agg(F.expr("count(*) AS population"))
+    order = ["lot", *REPORT_KEY]
+    sample = first_per_key(first_per_key(drawn, ["ident", "share"], order, size), ["ident"], order, size)
+    sizes = population.groupBy("ident").agg(F.count("*").alias("population"))
     return sample.drop("lot", "share").join(sizes, "ident")

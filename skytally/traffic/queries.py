@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
-from skytally.plans.storage import write_output
-from skytally.regions.catalog import OUTSIDE
+from skytally.regions.catalog import names_regions
 from skytally.sources.filesystem import scratch_folder
+from skytally.sources.tables import write_output
 from skytally.traffic import density, rates, summaries, visits
 from skytally.traffic.transitions import find_transitions
 
@@ -49,7 +49,7 @@ def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most aircraft that each region held at once, per day."""
-    return visits.daily_peaks(region_visits(spark, data_dir).where(f"ident != '{OUTSIDE}'"))
+    return visits.daily_peaks(region_visits(spark, data_dir).where(names_regions("ident")))
 
 
 def confirmed_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,7 @@ def altitude_band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct aircraft per region and day and their totals, estimated from stored sketches."""
     sketches = summaries.aircraft_sketches(Dataset(spark, data_dir).positions)
-    stored, _ = write_output(sketches, f"{scratch_folder(spark, 'summaries')}/sketches")
-    return summaries.combine_sketches(stored)
+    return summaries.combine_sketches(write_output(sketches, scratch_folder(spark, "summaries"), "sketches"))
 
 
 def approx_region_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

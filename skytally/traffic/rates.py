@@ -2,80 +2,84 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import HOUR, utc_timestamp
+from skytally.functions.columns import one_row_each, record
+from skytally.functions.epochs import HOUR, period_of, utc_timestamp
 from skytally.functions.polygons import area_km2
 from skytally.operators.polygon_index import PolygonIndex
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.boundaries import with_shapes
-from skytally.traffic.transitions import REPORT_ORDER, with_previous_region
+from skytally.traffic.transitions import POSITION_ORDER, REPORT_ORDER, changes_region, with_trimmed_ident
 
 # Added to the span so that its first and last minute both count.
 SPAN_PADDING_SECONDS = 60
+TRAILING_HOURS = 24
 
 
-def observed_hours(first_time: str = "time_position", last_time: str = "time_position") -> str:
-    """The SQL aggregate for the period that all hourly rates are divided by."""
-    return f"(max({last_time}) - min({first_time}) + {SPAN_PADDING_SECONDS}) / {HOUR}"
+def observed_hours() -> Column:
+    """The aggregate for the period that all hourly rates are divided by. Gaps in collection stay in it."""
+    return (F.max("time_position") - F.min("time_position") + SPAN_PADDING_SECONDS) / HOUR
 
 
 def observed_span(reports: DataFrame) -> DataFrame:
     """The first and last fix time and the hours between them; no row if no report has a fix time."""
-    return reports.selectExpr(
-        "min(time_position) AS first_time",
-        "max(time_position) AS last_time",
-        "max(time_position) - min(time_position) AS span_seconds",
-        f"{observed_hours()} AS observed_hours",
-    ).where("first_time IS NOT NULL")
+    first, last = F.min("time_position"), F.max("time_position")
+    span = reports.agg(
+        first.alias("first_time"),
+        last.alias("last_time"),
+        (last - first).alias("span_seconds"),
+        observed_hours().alias("observed_hours"),
+    )
+    return span.where("first_time IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class Flows:
-    """`pairs` counts `transitions` and `aircraft` per (`ident_prev`, `ident_new`) over `hours` observed."""
+    """The `transitions` (`icao24`, `ident_prev`, `ident_new`) that were seen in so many observed `hours`."""
 
-    pairs: DataFrame
+    transitions: DataFrame
     hours: float | None
 
-    @classmethod
-    def of_transitions(cls, transitions: DataFrame, hours: float | None) -> "Flows":
-        counts = (F.expr("count(*) AS transitions"), F.expr("count(DISTINCT icao24) AS aircraft"))
-        return cls(transitions.groupBy("ident_prev", "ident_new").agg(*counts), hours)
-
     @classmethod
     def of_positions(cls, positions: DataFrame) -> "Flows":
-        """Count the flows and measure the span in one pass, without storing any transition."""
-        steps = with_previous_region(positions.select("icao24", "last_contact", "time_position", "ident"))
-        pairs, measured = materialize_measured(
-            steps.groupBy(F.expr("previous_ident AS ident_prev"), F.expr("ident AS ident_new")).agg(
-                F.expr("count(*) AS transitions"),
-                F.expr("count(DISTINCT if(previous_ident != ident, icao24, NULL)) AS aircraft"),
-                F.expr("min(time_position) AS first_time"),
-                F.expr("max(time_position) AS last_time"),
-            ),
-            hours=observed_hours("first_time", "last_time"),
+        """Find the transitions and the span in one pass: the two ends of each track come along to give the span."""
+        ends_track = F.isnull("previous_time_position") | F.isnull("next_time_position")
+        steps = POSITION_ORDER.steps_where(
+            with_trimmed_ident(positions),
+            changes_region() | ends_track,
+            before=["ident", "time_position"],
+            after=["time_position"],
         )
-        return cls(pairs.where("ident_prev != ident_new").drop("first_time", "last_time"), measured["hours"])
+        steps, measured = materialize_measured(
+            steps.selectExpr("icao24", "time_position", "previous_ident AS ident_prev", "ident AS ident_new"),
+            hours=observed_hours(),
+        )
+        return cls(steps.where("ident_prev != ident_new"), measured["hours"])
 
-    def rates(self) -> DataFrame:
-        """Totals and hourly rates per label, the outside label and regions with only exits included."""
-        ends = """inline(array(struct(ident_new AS ident, transitions AS entered, 0L AS left),
-                               struct(ident_prev AS ident, 0L AS entered, transitions AS left)))"""
-        return (
-            self.pairs.selectExpr(ends)
+    def rates(self, keep_exit_only: bool = True) -> DataFrame:
+        """Totals and hourly rates per label, the outside label included.
+
+        A region that was left but never entered keeps its row unless `keep_exit_only` is false.
+        """
+        ends = one_row_each(record(ident="ident_new", enters=F.lit(True)), record(ident="ident_prev", enters=F.lit(False)))
+        totals = (
+            self.transitions.select(ends)
             .groupBy("ident")
             .agg(
-                F.expr("sum(entered) AS total_entrances"),
-                F.expr("sum(left) AS total_exits"),
-                F.expr("sum(entered + left) AS total_events"),
+                F.count_if("enters").alias("total_entrances"),
+                F.count_if(~F.col("enters")).alias("total_exits"),
+                F.count("*").alias("total_events"),
             )
-            .withColumns({f"{kind}_per_hour": self._per_hour(f"total_{kind}") for kind in ("entrances", "exits", "events")})
         )
+        per_hour = {f"{kind}_per_hour": self._per_hour(f"total_{kind}") for kind in ("entrances", "exits", "events")}
+        return (totals if keep_exit_only else totals.where("total_entrances > 0")).withColumns(per_hour)
 
-    def region_metrics(self, regions: DataFrame) -> DataFrame:
+    def region_metrics(self, regions: DataFrame, keep_exit_only: bool = True) -> DataFrame:
         """The regions that saw traffic, with their shape, area, rates and rate per square kilometre."""
-        return regions.join(self.rates(), "ident").withColumn("area_km2", area_km2("polygons")).selectExpr(
+        measured = regions.join(self.rates(keep_exit_only), "ident").withColumn("area_km2", area_km2("polygons"))
+        return measured.select(
             "ident",
             "objectid",
             "region_name",
@@ -84,18 +88,22 @@ class Flows:
             "entrances_per_hour",
             "exits_per_hour",
             "events_per_hour",
-            "try_divide(events_per_hour, area_km2) AS events_per_hour_per_area",
+            F.try_divide("events_per_hour", "area_km2").alias("events_per_hour_per_area"),
             "geometry_type",
             "polygons",
         )
 
     def matrix(self) -> DataFrame:
         """Each ordered pair with its rate, its share of the origin's exits and its surplus over the way back."""
-        both_ways = "OVER (PARTITION BY least(ident_prev, ident_new), greatest(ident_prev, ident_new))"
-        return self.pairs.withColumn("per_hour", self._per_hour("transitions")).selectExpr(
-            "*",
-            "transitions / sum(transitions) OVER (PARTITION BY ident_prev) AS exit_share",
-            f"2 * transitions - sum(transitions) {both_ways} AS net_flow",
+        pair = ("ident_prev", "ident_new")
+        count = F.col("transitions")
+        from_origin = F.sum(count).over(Window.partitionBy("ident_prev"))
+        both_ways = F.sum(count).over(Window.partitionBy(F.least(*pair), F.greatest(*pair)))
+        return (
+            self.transitions.groupBy(*pair)
+            .agg(F.count("*").alias("transitions"), F.count_distinct("icao24").alias("aircraft"))
+            .withColumn("per_hour", self._per_hour("transitions"))
+            .withColumns({"exit_share": count / from_origin, "net_flow": count - (both_ways - count)})
         )
 
     def _per_hour(self, count: str) -> Column:
@@ -104,55 +112,63 @@ class Flows:
 
 def hourly_traffic(positions: DataFrame, regions: DataFrame) -> DataFrame:
     """An unbroken hourly series per region over the observed span, with a trailing 24-hour total."""
-    events = """if(previous_ident != ident,
-                   array(struct(ident, icao24, 1 AS entered, 0 AS left),
-                         struct(previous_ident AS ident, NULL AS icao24, 0 AS entered, 1 AS left)),
-                   array(struct(ident, icao24, 0 AS entered, 0 AS left)))"""
-    busy_hours, span = materialize_measured(
-        with_previous_region(positions.select("icao24", "last_contact", "time_position", "ident"))
-        .where("time_position IS NOT NULL")
-        .selectExpr(f"floor(time_position / {HOUR}) AS hour", f"inline({events})")
-        .groupBy("ident", "hour")
-        .agg(
-            F.expr("sum(entered) AS entrances"),
-            F.expr("sum(left) AS exits"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-        ),
-        first="min(hour)",
-        last="max(hour)",
-    )
+    busy_hours, span = materialize_measured(_busy_hours(positions), first=F.min("hour"), last=F.max("hour"))
     all_hours = F.sequence(F.lit(span["first"]).cast("bigint"), F.lit(span["last"]).cast("bigint"))
-    trailing_day = "OVER (PARTITION BY ident ORDER BY hour ROWS 23 PRECEDING)"
+    trailing_day = Window.partitionBy("ident").orderBy("hour").rowsBetween(1 - TRAILING_HOURS, Window.currentRow)
     return (
         regions.select("ident", F.explode(all_hours).alias("hour"))
         .join(busy_hours, ["ident", "hour"], "left")
         .fillna(0)
-        .withColumn("hour_start", utc_timestamp(f"hour * {HOUR}"))
-        .selectExpr(
-            "ident", "hour_start", "entrances", "exits", "aircraft", f"sum(entrances + exits) {trailing_day} AS events_24h"
+        .select(
+            "ident",
+            utc_timestamp(F.col("hour") * HOUR).alias("hour_start"),
+            "entrances",
+            "exits",
+            "aircraft",
+            F.sum(F.col("entrances") + F.col("exits")).over(trailing_day).alias("events_24h"),
         )
     )
 
 
 def traffic_per_feature(reports: DataFrame, features: DataFrame) -> DataFrame:
-    """Reports, aircraft, entrances and exits of every feature, each judged alone however they overlap."""
-    index = PolygonIndex(with_shapes(features).selectExpr("objectid AS key", "polygons"))
-    located = index.locate(reports).select("icao24", "time_position", "last_contact", "inside")
+    """Reports, aircraft, entrances and exits of every feature, each judged alone however they overlap.
+
+    A report carries the list of its features through the one sort of its track, so overlaps do not multiply
+    the shuffled rows.
+    """
+    index = PolygonIndex(with_shapes(features).withColumnRenamed("objectid", "key"))
+    is_in, was_in = F.array_contains("inside", F.col("objectid")), F.array_contains("previous_inside", F.col("objectid"))
     counts = (
-        REPORT_ORDER.neighbours(located, before=["inside"])
-        .selectExpr("*", "explode(array_union(inside, coalesce(previous_inside, inside))) AS objectid")
-        .selectExpr(
-            "objectid",
-            "icao24",
-            "array_contains(inside, objectid) AS is_in",
-            "array_contains(previous_inside, objectid) AS was_in",
-        )
+        REPORT_ORDER.neighbours(index.locate(reports), before=["inside"])
+        .withColumn("objectid", F.explode(F.array_union("inside", F.coalesce("previous_inside", "inside"))))
         .groupBy("objectid")
         .agg(
-            F.expr("count_if(is_in) AS reports"),
-            F.expr("count(DISTINCT if(is_in, icao24, NULL)) AS aircraft"),
-            F.expr("count_if(NOT was_in) AS entrances"),
-            F.expr("count_if(NOT is_in) AS exits"),
+            F.count_if(is_in).alias("reports"),
+            F.count_distinct(F.when(is_in, F.col("icao24"))).alias("aircraft"),
+            F.count_if(~was_in).alias("entrances"),
+            F.count_if(~is_in).alias("exits"),
         )
     )
     return features.select("objectid", "ident").join(counts, "objectid", "left").fillna(0)
+
+
+def _busy_hours(positions: DataFrame) -> DataFrame:
+    """Entrances, exits and aircraft per label and hour. Only a position that starts a label or an hour matters."""
+    hour = period_of("time_position", HOUR)
+    starts_hour = ~F.equal_null(hour, period_of("previous_time_position", HOUR))
+    steps = POSITION_ORDER.steps_where(
+        with_trimmed_ident(positions), changes_region() | starts_hour, before=["ident", "time_position"]
+    )
+    concerned = F.when(changes_region(), F.array("ident", "previous_ident")).otherwise(F.array("ident"))
+    is_present = F.col("region") == F.col("ident")
+    return (
+        steps.where("time_position IS NOT NULL")
+        .withColumn("region", F.explode(concerned))
+        .groupBy("region", hour.alias("hour"))
+        .agg(
+            F.count_if(is_present & changes_region()).alias("entrances"),
+            F.count_if(~is_present).alias("exits"),
+            F.count_distinct(F.when(is_present, F.col("icao24"))).alias("aircraft"),
+        )
+        .withColumnRenamed("region", "ident")
+    )

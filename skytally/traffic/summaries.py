@@ -6,26 +6,33 @@ from pyspark.sql import functions as F
 from skytally.functions.epochs import utc_date
 
 ALTITUDE_BAND_METRES = 1000
+# The levels of the altitude breakdown, in the order of Spark's grouping ids.
+GRAINS = ["region_band", "region", "band", "all"]
 # 2^14 registers give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile is off by at most one part in this many of its group's values.
 QUANTILE_ACCURACY = 1000
 
 
 def altitude_bands(positions: DataFrame, band_metres: int = ALTITUDE_BAND_METRES) -> DataFrame:
-    """Airborne positions by label and altitude band, by each alone, and in total, as named in `grain`."""
+    """Airborne positions by label and altitude band, by each alone, and in total, as named in `grain`.
+
+    The cube multiplies its input by four, so it is fed totals per aircraft and not the positions.
+    """
+    band = (F.floor(F.col("geo_altitude") / band_metres) * band_metres).alias("band_m")
     per_aircraft = (
         positions.where("NOT on_ground")
-        .groupBy("ident", F.expr(f"floor(geo_altitude / {band_metres}) * {band_metres} AS band_m"), "icao24")
-        .agg(F.expr("count(*) AS reports"), F.expr("sum(velocity) AS speed_sum"), F.expr("count(velocity) AS speeds"))
+        .groupBy("ident", band, "icao24")
+        .agg(F.count("*").alias("reports"), F.sum("velocity").alias("speed_sum"), F.count("velocity").alias("speeds"))
     )
     return (
         per_aircraft.cube("ident", "band_m")
         .agg(
-            F.expr("array('region_band', 'region', 'band', 'all')[int(grouping_id())] AS grain"),
-            F.expr("sum(reports) AS reports"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-            F.expr("try_divide(sum(speed_sum), sum(speeds)) AS mean_velocity"),
+            F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
+            F.sum("reports").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_velocity"),
         )
         .select("grain", "ident", "band_m", "reports", "aircraft", "mean_velocity")
     )
@@ -33,29 +40,27 @@ def altitude_bands(positions: DataFrame, band_metres: int = ALTITUDE_BAND_METRES
 
 def aircraft_sketches(positions: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the aircraft per label and contact day. Any set of them can be combined."""
-    return positions.groupBy("ident", utc_date("last_contact").alias("contact_day")).agg(
-        F.expr("count(*) AS reports"), F.expr(f"hll_sketch_agg(xxhash64(icao24), {SKETCH_PRECISION}) AS sketch")
-    )
+    # Sketches pass over empty text, which is an address like any other here; its hash they count.
+    sketch = F.hll_sketch_agg(F.xxhash64("icao24"), SKETCH_PRECISION)
+    per_day = positions.groupBy("ident", utc_date("last_contact").alias("contact_day"))
+    return per_day.agg(F.count("*").alias("reports"), sketch.alias("sketch"))
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct aircraft per label and day, per label, per day and overall; null marks a total."""
     return sketches.cube("ident", "contact_day").agg(
-        F.expr("sum(reports) AS reports"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS aircraft_estimate")
+        F.sum("reports").alias("reports"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft_estimate")
     )
 
 
 def region_quantiles(positions: DataFrame, visits: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of airborne altitude and speed, and of the length of stay."""
     airborne = positions.where("NOT on_ground").unpivot("ident", ["geo_altitude", "velocity"], "measure", "value")
-    stays = visits.selectExpr("ident", "'dwell_s' AS measure", "double(dwell_s) AS value")
+    stays = visits.unpivot("ident", "dwell_s", "measure", "value")
+    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         airborne.unionByName(stays)
         .where("value IS NOT NULL")
         .groupBy("ident", "measure")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr(f"percentile_approx(value, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr("ident", "measure", "value_count", "found[0] AS p05", "found[1] AS p50", "found[2] AS p95")
+        .agg(F.count("*").alias("value_count"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)))
     )

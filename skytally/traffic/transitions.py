@@ -1,34 +1,40 @@
 """Transitions: every change of region between consecutive positions of an aircraft."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import utc_timestamp
 from skytally.operators.timeline import Timeline
 
 # Reports without a fix time come first. A report in overlapping regions passes through each in turn.
-POSITION_ORDER = Timeline("icao24", "time_position", ties=("last_contact", "ident"))
-REPORT_ORDER = Timeline("icao24", "time_position", ties=("last_contact",))
+POSITION_ORDER = Timeline(("icao24",), "time_position", ties=("last_contact", "ident"))
+REPORT_ORDER = Timeline(("icao24",), "time_position", ties=("last_contact",))
 
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_LAST_WHITE_SPACE = 0x3000
+_WHITE_SPACE = "".join(chr(code) for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace())
 
 
-def with_previous_region(positions: DataFrame) -> DataFrame:
-    """Add `previous_ident`, null on an aircraft's first position. No gap in time is too long."""
-    trimmed = positions.withColumn("ident", F.btrim("ident", F.lit(_WHITE_SPACE)))
-    return POSITION_ORDER.neighbours(trimmed, before=["ident"])
-
-
-def find_transitions(positions: DataFrame) -> DataFrame:
+def find_transitions(positions: DataFrame, order: Timeline = POSITION_ORDER) -> DataFrame:
     """One row per change of label, described by the first position in the new region.
 
-    The outside label counts as a region, and a first sighting is not an entrance.
+    The outside label counts as a region, a first sighting is not an entrance, and no gap in time is too long.
     """
-    return (
-        with_previous_region(positions.select("icao24", "last_contact", "callsign", "time_position", "ident"))
-        .where("ident != previous_ident")
-        .selectExpr(
-            "icao24", "last_contact", "ident AS ident_new", "previous_ident AS ident_prev", "callsign", "time_position"
-        )
-        .withColumn("datetime", utc_timestamp("time_position"))
+    return order.steps_where(with_trimmed_ident(positions), changes_region(), before=["ident"]).select(
+        *order.entity,
+        "last_contact",
+        F.col("ident").alias("ident_new"),
+        F.col("previous_ident").alias("ident_prev"),
+        "callsign",
+        "time_position",
+        utc_timestamp("time_position").alias("datetime"),
     )
+
+
+def with_trimmed_ident(positions: DataFrame) -> DataFrame:
+    """Labels are compared without surrounding white space of any kind."""
+    return positions.withColumn("ident", F.btrim("ident", F.lit(_WHITE_SPACE)))
+
+
+def changes_region() -> Column:
+    """True on a step into another label, and null where there is no previous one."""
+    return F.col("ident") != F.col("previous_ident")

@@ -1,58 +1,50 @@
 """Stays of aircraft in regions, and what follows from them. The inputs are fixes with one `ident` each."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import DAY, HOUR, utc_date
-from skytally.operators.border_distance import with_first_contact
+from skytally.functions.columns import one_row_each, record
+from skytally.functions.epochs import DAY, HOUR, period_of, utc_date
+from skytally.operators.border_contact import with_first_contact
 from skytally.operators.timeline import Timeline
-from skytally.tracks.points import MAX_STEP_SECONDS, TRACK, flown_legs
+from skytally.tracks.points import MAX_STEP_SECONDS, PLACE_AND_TIME, TRACK, flown_legs
+from skytally.traffic.transitions import changes_region
 
 CONFIRMING_POINTS = 3
 
-VISIT_ORDER = Timeline("icao24", "first_time", slice_seconds=7 * DAY)
+VISIT_ORDER = Timeline(("icao24",), "first_time", slice_seconds=7 * DAY)
 
 
 def find_visits(labelled: DataFrame) -> DataFrame:
     """One row per unbroken stay under one label, with the labels that came just before and after it."""
-    ends = [
-        F.expr("max(if(begins, previous_ident, NULL)) AS came_from"),
-        F.expr("max(if(next_ident != ident, next_ident, NULL)) AS went_to"),
-    ]
+    # Each of these is set on at most one point of a visit, so the maximum just picks that point's value.
+    came_from = F.when(F.col("begins"), F.col("previous_ident"))
+    went_to = F.nullif("next_ident", "ident")
+    ends = [F.max(came_from).alias("came_from"), F.max(went_to).alias("went_to")]
     return (
         TRACK.run_pieces(labelled, "ident", MAX_STEP_SECONDS, ends, after=["ident"])
         .groupBy(*TRACK.run_key, "ident")
         .agg(
-            F.expr("max(last_time) AS last_time"),
-            F.expr("sum(row_count) AS points"),
-            F.expr("max(came_from) AS came_from"),
-            F.expr("max(went_to) AS went_to"),
-        )
-        .selectExpr(
-            "icao24",
-            "run_start AS first_time",
-            "last_time",
-            "ident",
-            "last_time - run_start AS dwell_s",
-            "points",
-            "came_from",
-            "went_to",
+            F.max("last_time").alias("last_time"),
+            F.sum("row_count").alias("points"),
+            F.max("came_from").alias("came_from"),
+            F.max("went_to").alias("went_to"),
         )
+        .withColumnRenamed("run_start", "first_time")
+        .withColumn("dwell_s", F.col("last_time") - F.col("first_time"))
+        .select("icao24", "first_time", "last_time", "ident", "dwell_s", "points", "came_from", "went_to")
     )
 
 
 def confirmed_changes(visits: DataFrame, min_points: int = CONFIRMING_POINTS) -> DataFrame:
     """Changes of region between visits long enough to rule out glitches and weaving along a border."""
-    return (
-        VISIT_ORDER.neighbours(visits.where(f"points >= {min_points}"), before=["ident", "last_time"])
-        .where("ident != previous_ident")
-        .selectExpr(
-            "icao24",
-            "first_time AS time_position",
-            "previous_ident AS ident_prev",
-            "ident AS ident_new",
-            "first_time - previous_last_time AS unconfirmed_s",
-        )
+    confirmed = visits.where(F.col("points") >= min_points)
+    return VISIT_ORDER.steps_where(confirmed, changes_region(), before=["ident", "last_time"]).selectExpr(
+        "icao24",
+        "first_time AS time_position",
+        "previous_ident AS ident_prev",
+        "ident AS ident_new",
+        "first_time - previous_last_time AS unconfirmed_s",
     )
 
 
@@ -61,49 +53,50 @@ def daily_peaks(visits: DataFrame) -> DataFrame:
 
     Arrivals and departures are netted per second first, so a day's sweep has at most 86,401 rows.
     """
-    changes = f"""inline(array(struct(greatest(first_time, day * {DAY}) AS second, 1 AS change),
-                               struct(least(last_time + 1, (day + 1) * {DAY}) AS second, -1 AS change)))"""
+    days = F.explode(F.sequence(period_of("first_time", DAY), period_of("last_time", DAY)))
+    midnight = F.col("day") * DAY
+    arrival = record(second=F.greatest("first_time", midnight), change=F.lit(1))
+    departure = record(second=F.least(F.col("last_time") + 1, midnight + DAY), change=F.lit(-1))
     return (
-        visits.selectExpr("*", f"explode(sequence(floor(first_time / {DAY}), floor(last_time / {DAY}))) AS day")
-        .selectExpr("ident", "day", changes)
-        .groupBy("ident", "day", "second")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change > 0) AS arrivals"))
-        .selectExpr("*", "sum(change) OVER (PARTITION BY ident, day ORDER BY second) AS present")
-        .groupBy("ident", "day")
+        visits.withColumn("day", days)
+        .select("ident", utc_date(midnight).alias("traffic_day"), one_row_each(arrival, departure))
+        .groupBy("ident", "traffic_day", "second")
+        .agg(F.sum("change").alias("net_change"), F.count_if(F.col("change") > 0).alias("arrivals"))
+        .withColumn("present", F.sum("net_change").over(Window.partitionBy("ident", "traffic_day").orderBy("second")))
+        .groupBy("ident", "traffic_day")
         .agg(
-            F.expr("max(present) AS peak_aircraft"),
-            F.expr("max_by(second, struct(present, -second)) AS peak_time"),
-            F.expr("sum(arrivals) AS visits"),
+            F.max("present").alias("peak_aircraft"),
+            F.max_by("second", F.struct("present", -F.col("second"))).alias("peak_time"),
+            F.sum("arrivals").alias("visits"),
         )
-        .selectExpr("ident", "date_from_unix_date(int(day)) AS traffic_day", "peak_aircraft", "peak_time", "visits")
     )
 
 
 def border_crossings(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
     """Where and when each leg between two labels first meets a border of either, at constant speed."""
-    before = ["ident", "time_position", "longitude", "latitude"]
-    legs = (
-        TRACK.near_neighbours(labelled, MAX_STEP_SECONDS, before)
-        .where("ident != previous_ident")
-        .selectExpr(
-            "icao24",
-            "time_position",
-            "previous_time_position AS from_time",
-            "array(previous_ident, ident) AS keys",
-            "previous_longitude AS from_x",
-            "previous_latitude AS from_y",
-            "longitude AS to_x",
-            "latitude AS to_y",
-        )
+
+    def at_crossing(start: str, end: str) -> Column:
+        return F.col(start) + F.col("fraction") * (F.col(end) - F.col(start))
+
+    steps = TRACK.near_neighbours(labelled, MAX_STEP_SECONDS, before=["ident", *PLACE_AND_TIME])
+    legs = steps.where(changes_region()).selectExpr(
+        "icao24",
+        "time_position",
+        "previous_time_position AS from_time",
+        "array(previous_ident, ident) AS keys",
+        "previous_longitude AS from_x",
+        "previous_latitude AS from_y",
+        "longitude AS to_x",
+        "latitude AS to_y",
     )
-    return with_first_contact(legs, shapes).selectExpr(
+    return with_first_contact(legs, shapes).select(
         "icao24",
         "time_position",
-        "keys[0] AS ident_prev",
-        "keys[1] AS ident_new",
-        "from_x + fraction * (to_x - from_x) AS crossing_lon",
-        "from_y + fraction * (to_y - from_y) AS crossing_lat",
-        "from_time + fraction * (time_position - from_time) AS crossing_time",
+        F.get("keys", 0).alias("ident_prev"),
+        F.get("keys", 1).alias("ident_new"),
+        at_crossing("from_x", "to_x").alias("crossing_lon"),
+        at_crossing("from_y", "to_y").alias("crossing_lat"),
+        at_crossing("from_time", "time_position").alias("crossing_time"),
     )
 
 
@@ -113,9 +106,9 @@ def distance_flown(labelled: DataFrame) -> DataFrame:
         flown_legs(labelled)
         .groupBy("ident", utc_date("time_position").alias("traffic_day"))
         .agg(
-            F.expr("count(*) AS legs"),
-            F.expr("count(DISTINCT icao24) AS aircraft"),
-            F.expr(f"sum(gap_s) / {HOUR} AS flight_hours"),
-            F.expr("sum(leg_km) AS distance_km"),
+            F.count("*").alias("legs"),
+            F.count_distinct("icao24").alias("aircraft"),
+            (F.sum("gap_s") / HOUR).alias("flight_hours"),
+            F.sum("leg_km").alias("distance_km"),
         )
     )
