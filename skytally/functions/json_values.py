@@ -20,7 +20,7 @@ def parse_object(text: Column, fields: str) -> Column:
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     elements = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", STANDARD_JSON)
-    return let(elements, lambda found: F.when(F.get(found, 1)["_seal"] == seal, found[0]))
+    return let(elements, lambda found: F.when(F.get(found, 1)["_seal"] == seal, found[0].dropFields("_seal")))
 
 
 def convert(value: Column, kind: str) -> Column:

@@ -1,10 +1,11 @@
 """Flight phases learned from speed, climb rate and altitude, in place of one fixed cruising threshold."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.models.training import SEED, feature_vector
+from skytally.models.training import SEED, feature_vector, k_means
 from skytally.operators.reuse import materialize, materialize_measured
 from skytally.schemas import REPORT_KEY
 from skytally.sources.filesystem import create_json
@@ -12,7 +13,8 @@ from skytally.sources.filesystem import create_json
 PHASES = 5
 MEASURES = ("velocity", "vertical_rate", "geo_altitude")
 
-_RESTARTS = 3
+# Most starts of k-means end in a poorer local optimum, because level cruise outweighs all other phases.
+_RESTARTS = 8
 _CELLS_PER_DEVIATION = 16
 # Fixed, because the starting points of k-means depend on the partitioning and the phases must not.
 _HISTOGRAM_PARTITIONS = 4
@@ -67,11 +69,9 @@ def _best_centres(points: DataFrame, phases: int) -> list[Centre]:
     )
     if histogram.isEmpty():
         return [[0.0] * len(MEASURES)]
-    fits = (
-        KMeans(k=phases, weightCol="count", seed=SEED + attempt, maxIter=100, tol=1e-3).fit(histogram)
-        for attempt in range(_RESTARTS)
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
+    starts = [k_means(phases, SEED + attempt, weightCol="count", maxIter=100, tol=5e-3) for attempt in range(_RESTARTS)]
+    with ThreadPoolExecutor(_RESTARTS) as pool:
+        best = min(pool.map(lambda start: start.fit(histogram), starts), key=lambda model: model.summary.trainingCost)
     return sorted(centre.round(9).tolist() for centre in best.clusterCenters())
 
 

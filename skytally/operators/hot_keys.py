@@ -27,6 +27,6 @@ def join_splitting_hot_keys(
     shares = F.coalesce("_shares", F.lit(1))
     dealt = left.join(crowded, key, "left").withColumn("_share", F.pmod(F.xxhash64(*left.columns), shares))
     copied = right.join(crowded, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    # The partition count is fixed because shares are small in bytes and would otherwise be merged again.
-    spread = dealt.drop("_shares").repartition(shuffle_partitions(left), key, "_share")
-    return spread.join(copied.drop("_shares"), [key, "_share"]).drop("_share")
+    # Shares are small in bytes. Without a fixed partitioning of both sides, Spark would merge them again.
+    dealt, copied = (side.drop("_shares").repartition(shuffle_partitions(side), key, "_share") for side in (dealt, copied))
+    return dealt.join(copied, [key, "_share"]).drop("_share")

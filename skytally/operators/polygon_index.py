@@ -31,7 +31,8 @@ _INSIDE = f"""
         filter(_shells, ring -> {_ENCLOSES}).polygon,
         filter(_holes, ring -> ({_ENCLOSES}) IS NOT FALSE).polygon
     ).key)"""
-_ON_BORDER = f"array_distinct(filter(concat(_shells, _holes), ring -> ({_ENCLOSES}) IS NULL).polygon.key)"
+_ON_BORDER = f"""
+    sort_array(array_distinct(filter(concat(_shells, _holes), ring -> ({_ENCLOSES}) IS NULL).polygon.key))"""
 
 _WORKING_COLUMNS = (*CELL, "_x", "_y", "_answer", "_shells", "_holes", "_bytes")
 
@@ -46,7 +47,7 @@ class PolygonIndex:
         """Add `inside`: the sorted keys of the shapes that strictly contain (`longitude`, `latitude`).
 
         Every point keeps exactly one row, and one that lacks a coordinate is inside nothing. `with_borders`
-        also adds `border`, the keys of the shapes that have the point on an edge or vertex.
+        also adds `border`, the sorted keys of the shapes that have the point on an edge or vertex.
         """
         found = {"inside": F.expr(f"coalesce(_answer, {_INSIDE}, array())")}
         if with_borders:

@@ -17,6 +17,7 @@ from tests.building import (
     message,
     report,
     response,
+    state_of,
     write_tables,
 )
 
@@ -55,7 +56,7 @@ def awkward_reports(rng):
 def write_awkward_tables(folder, seed=1):
     rng = random.Random(seed)
     log = awkward_reports(rng)
-    states = [{name: value for name, value in one.items() if name != "ingest_seq"} for one in log]
+    states = [state_of(one) for one in log]
     stored = {(one["icao24"], one["last_contact"]): one for one in states[:700]}
 
     values = [_damaged(rng, one) if rng.random() < 0.1 else one for one in rng.sample(states, 700)]

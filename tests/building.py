@@ -41,8 +41,8 @@ SHAPES = {
 
 def feature(number, ident, shape, **fields):
     text = None if shape is None else json.dumps(shape)
-    name = f"{ident} centre"
-    return {"objectid": number, "feature_pos": number, "ident": ident, "region_name": name, "geometry_json": text} | fields
+    names = {"ident": ident, "region_name": f"{ident} centre"}
+    return {"objectid": number, "feature_pos": number, **names, "geometry_json": text} | fields
 
 
 def features(shapes=SHAPES):
@@ -60,6 +60,11 @@ def in_arrival_order(reports, first=0):
     return [{"ingest_seq": number} | one for number, one in enumerate(reports, first)]
 
 
+def state_of(one):
+    """The 17 state columns of a report."""
+    return {name: one[name] for name in STATE_COLUMNS}
+
+
 def message(offset, value, partition=0):
     if isinstance(value, dict):
         value = json.dumps(value)

@@ -29,6 +29,13 @@ def run_plain_sql(name, data_dir):
     return connection.sql(plain_sql.statement(name))
 
 
+def plain_rows(name, data_dir):
+    """The rows of a SQL statement as dictionaries."""
+    result = run_plain_sql(name, data_dir)
+    columns = result.columns
+    return [dict(zip(columns, row)) for row in result.fetchall()]
+
+
 def assert_matches_plain_sql(result, name, data_dir):
     """Returns the number of rows compared."""
     expected = run_plain_sql(name, data_dir)

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from skytally.operators.reuse import BROADCAST_LIMIT_SETTING
 from skytally.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.building import airspace_of
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
@@ -34,3 +36,33 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def airspace(spark):
     return airspace_of(spark)
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Makes Spark plan small data as it would large: nothing is broadcast and no partitions are merged."""
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: "0",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

@@ -21,6 +21,12 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_plain_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", STATED)
+def test_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
+    assert assert_matches_plain_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample_dir, name):
