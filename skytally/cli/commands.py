@@ -24,6 +24,7 @@ from skytally.sources.topics import open_topic
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
 from skytally.streaming.consumer import Consumer, LabellingConsumer, StateConsumer, TransitionConsumer
 from skytally.streaming.producer import publish_responses
+from skytally.streaming.topic_health import TopicHealth
 from skytally.streaming.traffic import CruisingGrid, SlidingActivity
 from skytally.streaming.transition_log import TransitionLog
 
@@ -56,6 +57,13 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     return _run_consumer(_restored(TransitionConsumer(spark, args.folder, _airspace(spark, args)), args), args)
 
 
+def watch(spark: SparkSession, args: Namespace) -> dict | None:
+    """Keep the volume, rejects and staleness of a topic per quarter of an hour in FOLDER/windows."""
+    health = TopicHealth(spark, args.folder)
+    health.run(open_topic(args.topic).subscribe(spark, args.batch_limit), args.every)
+    return _deliver(health.result(), args.out, "topic_health")
+
+
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Upsert all of a topic's messages into FOLDER/states at once, and count the outcomes."""
     merged = merge_messages(_restored(StateConsumer(spark, args.folder), args), open_topic(args.topic).read(spark))
@@ -101,7 +109,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def feed(spark: SparkSession, args: Namespace) -> dict:
     """Run publish, consume, boundaries and transform in order. Run it again to resume or catch up."""
-    return run_feed(_responses(spark, args), _downloads(spark, args), args.folder, args.topic and open_topic(args.topic))
+    topic = open_topic(args.topic) if args.topic else None
+    return run_feed(_responses(spark, args), _downloads(spark, args), args.folder, topic)
 
 
 def relabel(spark: SparkSession, args: Namespace) -> dict:

@@ -53,6 +53,7 @@ JOBS = {
     commands.dashboard: (["--transformed", "--out"], ["--region", "--window"]),
     commands.label: (["--topic", "--features", "--folder"], _PACE),
     commands.follow: (["--topic", "--features", "--folder"], ["--restore", *_PACE]),
+    commands.watch: (["--topic", "--folder"], [*_PACE, "--out"]),
     commands.live: (["table", "--reports", "--folder"], ["--features", *_PACE, "--out"]),
     commands.republish: (["--reports", "--topic"], []),
     commands.merge: (["--topic", "--folder"], ["--restore"]),

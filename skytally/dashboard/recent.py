@@ -95,8 +95,8 @@ class RecentActivity:
         )
         is_listed = (F.col("selected_ident") == F.col("board")) & F.equal_null("callsign", "listed_callsign")
         status = F.when(F.col("has_entered"), "Entered").when(~F.col("has_entered"), "Exited").otherwise("Neither")
-        shown = ("selected_ident", "icao24", "callsign", "ident", "time_position", *PLACE)
-        return latest.join(listed, is_listed, "left").select(*shown, status.alias("status"), *heading_arrow("true_track"))
+        shown = ("selected_ident", "icao24", "callsign", "ident", "time_position", *PLACE, status.alias("status"))
+        return latest.join(listed, is_listed, "left").select(*shown, *heading_arrow("true_track"))
 
     def summary(self, aircraft: DataFrame) -> DataFrame:
         """One row per region with its anchor and the size of each view. `aircraft` is the view of that name."""

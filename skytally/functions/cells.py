@@ -13,9 +13,9 @@ def cell_of_place(lon: str, lat: str, per_degree: int) -> Column:
     return F.floor(F.col(lon) * per_degree) * X_STEP + F.floor(F.col(lat) * per_degree) + _Y_OFFSET
 
 
-def cell_indexes(cell: str) -> tuple[Column, Column]:
-    """The columns `cell_x` and `cell_y` of a cell id."""
+def cell_indexes(cell: str, name: str = "cell") -> tuple[Column, Column]:
+    """The indexes of a cell id, as the columns `<name>_x` and `<name>_y`."""
     return (
-        F.shiftright(cell, 32).cast("int").alias("cell_x"),
-        (F.pmod(cell, F.lit(X_STEP)) - _Y_OFFSET).cast("int").alias("cell_y"),
+        F.shiftright(cell, 32).cast("int").alias(f"{name}_x"),
+        (F.pmod(cell, F.lit(X_STEP)) - _Y_OFFSET).cast("int").alias(f"{name}_y"),
     )

@@ -2,25 +2,33 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import let
+from skytally.functions.columns import evaluated_once
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """The declared fields as a struct, or null unless the text is exactly one complete JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a struct with the declared fields; null unless the text is one complete JSON object that fits them.
 
     Spark's parser keeps what it has read of a cut-off value and ignores whatever follows a whole one. So the
-    text is parsed as the head of a list that goes on with a seal, the text's own hash. The seal comes out
-    as the second element only if the text was one value, no more and no less.
+    text is parsed as the middle of a list, between two seals that hold its own hash. They come out first and
+    third only if the text was one value, no more and no less.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", STANDARD_JSON)
-    return let(elements, lambda found: F.when(F.get(found, 1)["_seal"] == seal, found[0].dropFields("_seal")))
+    seal = F.xxhash64("_text")
+    sealing = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), sealing, F.lit(","), "_text", F.lit(","), sealing, F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal bigint>>, _fault string", STANDARD_JSON)
+    opening, content, closing = (F.get("_parsed.items", place) for place in range(3))
+    is_sound = F.isnull("_parsed._fault") & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    return (
+        rows.withColumn("_text", text)
+        .withColumn("_parsed", evaluated_once(parsed))
+        .withColumn(name, evaluated_once(F.when(is_sound, content)))
+        .drop("_text", "_parsed")
+    )
 
 
 def convert(value: Column, kind: str) -> Column:

@@ -1,14 +1,15 @@
 """Topic messages: one JSON object per report, keyed by aircraft."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.functions.columns import evaluated_once, record
+from skytally.functions.columns import record
 from skytally.functions.epochs import utc_timestamp
-from skytally.functions.json_values import convert, parse_object
+from skytally.functions.json_values import convert, with_json_object
 from skytally.operators.running import in_quantile_blocks, with_earlier_sum
 from skytally.operators.tasks import on_all_cores
 from skytally.schemas import MESSAGE_POSITION, REPORT_KEY, REQUIRED_COLUMNS, STATE_COLUMNS, STATE_TYPES
@@ -60,25 +61,24 @@ def check_messages(messages: DataFrame) -> DataFrame:
     The reason is the first of: `malformed` (not one JSON object in UTF-8), `bad_type` (a value does not fit
     its column) and `missing_required`. `field_name` is the first column with that fault.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    as_written = parse_object(text, ", ".join(f"{name} string" for name in STATE_COLUMNS))
-    typed = record(**{name: convert(F.col(f"_written.{name}"), kind) for name, kind in STATE_TYPES.items()})
-    faults = {
-        "_mistyped": _first_faulty({name: f"{name} IS NULL AND _written.{name} IS NOT NULL" for name in STATE_COLUMNS}),
-        "_missing": _first_faulty({name: f"{name} IS NULL AND _written IS NOT NULL" for name in REQUIRED_COLUMNS}),
+    typed, written = F.col("_typed"), F.col("_written")
+    values = {
+        name: F.when(written.isNull(), typed[name]).otherwise(convert(written[name], kind))
+        for name, kind in STATE_TYPES.items()
     }
+    is_object = typed.isNotNull() | written.isNotNull()
+    mistyped = _first_faulty({name: f"{name} IS NULL AND _written.{name} IS NOT NULL" for name in STATE_COLUMNS})
+    missing = _first_faulty({name: f"{name} IS NULL" for name in REQUIRED_COLUMNS})
     reason = (
-        F.when(F.isnull("_written"), "malformed")
-        .when(F.isnotnull("_mistyped"), "bad_type")
-        .when(F.isnotnull("_missing"), "missing_required")
+        F.when(~is_object, "malformed")
+        .when(mistyped.isNotNull(), "bad_type")
+        .when(missing.isNotNull(), "missing_required")
     )
     return (
-        on_all_cores(messages)
-        .withColumn("_written", evaluated_once(as_written))
-        .select("*", F.inline_outer(F.array(typed)))
-        .withColumns(faults)
-        .withColumns({"reason": reason, "field_name": F.coalesce("_mistyped", "_missing")})
-        .drop("_written", *faults)
+        _parse_values(on_all_cores(messages))
+        .select("*", F.inline_outer(F.array(record(**values))))
+        .withColumns({"reason": reason, "field_name": F.when(is_object, F.coalesce(mistyped, missing))})
+        .drop("_typed", "_written")
     )
 
 
@@ -117,5 +117,14 @@ def number_per_key(messages: DataFrame) -> DataFrame:
     return counted.withColumn("key_seq", F.col("key_seq") + 1)
 
 
+def _parse_values(messages: DataFrame) -> DataFrame:
+    """Add `_typed`, and for the few values that do not parse straight into their types `_written`, as text."""
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    largest = F.greatest(*(F.abs(f"_typed.{name}") for name, kind in STATE_TYPES.items() if kind == "double"))
+    doubtful_text = F.when(F.isnull("_typed") | (largest == math.inf), text)
+    typed = with_json_object(messages, "_typed", text, schemas.STATES)
+    return with_json_object(typed, "_written", doubtful_text, ", ".join(f"{name} string" for name in STATE_COLUMNS))
+
+
 def _first_faulty(fault_of_field: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.expr(fault), name) for name, fault in fault_of_field.items()))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
 from skytally.ingest import messages, quality, reports, snapshots
-from skytally.schemas import STATE_COLUMNS
+from skytally.operators.latest import without_copies
+from skytally.schemas import MESSAGE_POSITION, STATE_COLUMNS
 from skytally.sources.filesystem import scratch_folder
 from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.tables import read_table
@@ -44,7 +45,7 @@ def report_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed report for every acceptable message, redelivered copies counted once."""
     accepted = messages.accepted(_checked_messages(spark, data_dir))
-    return accepted.select("msg_partition", "msg_offset", *STATE_COLUMNS).distinct()
+    return without_copies(accepted, MESSAGE_POSITION).select("msg_partition", "msg_offset", *STATE_COLUMNS)
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

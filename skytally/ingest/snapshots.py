@@ -1,11 +1,10 @@
 """Feed responses: JSON bodies whose `states` list holds one positional state vector per aircraft."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import let
 from skytally.functions.epochs import epoch_second
-from skytally.functions.json_values import convert, parse_object
+from skytally.functions.json_values import convert, with_json_object
 from skytally.operators.reuse import materialize
 from skytally.operators.running import in_even_blocks, with_earlier_max
 from skytally.operators.tasks import on_all_cores
@@ -15,11 +14,12 @@ POLL_INTERVAL_SECONDS = 90
 FIRST_ERROR_STATUS = 400
 
 
-def state_vectors() -> Column:
-    """A response's vectors with every element as text; null unless it succeeded and holds a list of lists."""
-    states = parse_object(F.col("body"), "states array<array<string>>")["states"]
-    lists_only = let(states, lambda vectors: F.when(F.forall(vectors, F.isnotnull), vectors))
-    return F.when(F.col("http_status") < FIRST_ERROR_STATUS, lists_only)
+def with_vectors(responses: DataFrame) -> DataFrame:
+    """Add `vectors`, with every element as text; null unless the response succeeded and holds a list of lists."""
+    body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
+    parsed = with_json_object(responses, "_body", body, "states array<array<string>>")
+    lists_only = F.when(F.forall("_body.states", F.isnotnull), F.col("_body.states"))
+    return parsed.withColumn("vectors", lists_only).drop("_body")
 
 
 def decode_snapshots(responses: DataFrame) -> DataFrame:
@@ -27,8 +27,8 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     vector = F.col("vector")
     fields = [convert(F.get(vector, place), kind).alias(name) for place, (name, kind) in enumerate(STATE_TYPES.items())]
     return (
-        on_all_cores(responses)
-        .select("response_id", "polled_at", F.posexplode(state_vectors()).alias("vector_pos", "vector"))
+        with_vectors(on_all_cores(responses))
+        .select("response_id", "polled_at", F.posexplode("vectors").alias("vector_pos", "vector"))
         .select("response_id", "polled_at", "vector_pos", *fields)
     )
 
@@ -36,7 +36,8 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
 def find_outages(responses: DataFrame, max_gap: float = 1.5 * POLL_INTERVAL_SECONDS) -> DataFrame:
     """The gaps of more than `max_gap` seconds between responses that delivered a vector."""
     seconds = materialize(
-        responses.select(epoch_second("polled_at").alias("second"), F.array_size(state_vectors()).alias("vectors"))
+        with_vectors(responses)
+        .select(epoch_second("polled_at").alias("second"), F.array_size("vectors").alias("vectors"))
         .groupBy("second")
         .agg(F.count("*").alias("responses"), (F.count_if(F.col("vectors") > 0) > 0).alias("productive"))
     )

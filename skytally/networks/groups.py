@@ -1,20 +1,14 @@
-"""Connected groups: airfields of surface cells, corridors of busy hexagons, fleets of shared callsigns."""
+"""Connected groups: corridors of busy hexagons, and fleets of shared callsigns."""
 
 import string
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import X_STEP, cell_indexes, cell_of_place
 from skytally.functions.hexagons import HEXAGON_KEY
-from skytally.ingest.reports import is_located
-from skytally.operators.components import connected_components
+from skytally.operators.components import connected_components, with_patch
 from skytally.operators.reuse import materialize, materialize_measured
-from skytally.schemas import PLACE
 
-SITE_CELLS_PER_DEGREE = 64
-MIN_SITE_REPORTS = 5
 BUSY_FACTOR = 2
 
 # Hexagon ids that sort like (lattice, i, j).
@@ -22,30 +16,6 @@ _I_STEP = 2**20
 _LATTICE_STEP = 2**40
 
 
-def find_ground_sites(
-    reports: DataFrame, per_degree: int = SITE_CELLS_PER_DEGREE, min_reports: int = MIN_SITE_REPORTS
-) -> DataFrame:
-    """Patches of touching cells with surface reports, each named by its cell of least x and then least y."""
-    occupied = materialize(
-        reports.where(F.col("on_ground") & is_located())
-        .groupBy(cell_of_place(*PLACE, per_degree).alias("node"), "icao24")
-        .agg(F.count("*").alias("seen"), F.sum("longitude").alias("lon_sum"), F.sum("latitude").alias("lat_sum"))
-    )
-    return (
-        _with_patch(occupied, neighbour_steps=(1, X_STEP - 1, X_STEP, X_STEP + 1))
-        .groupBy("patch")
-        .agg(
-            F.count_distinct("node").alias("cells"),
-            F.sum("seen").alias("reports"),
-            F.count_distinct("icao24").alias("aircraft"),
-            (F.sum("lon_sum") / F.sum("seen")).alias("centre_lon"),
-            (F.sum("lat_sum") / F.sum("seen")).alias("centre_lat"),
-        )
-        .where(F.col("reports") >= min_reports)
-        .select(*cell_indexes("patch"), "cells", "reports", "aircraft", "centre_lon", "centre_lat")
-    )
-
-
 def find_corridors(hexagons: DataFrame, busy_factor: float = BUSY_FACTOR) -> DataFrame:
     """Connected groups of the hexagons that hold at least `busy_factor` times the mean count."""
     hexagons, measured = materialize_measured(hexagons, mean=F.zeroifnull(F.avg("reports")))
@@ -54,7 +24,7 @@ def find_corridors(hexagons: DataFrame, busy_factor: float = BUSY_FACTOR) -> Dat
     # A hexagon touches the next one of its own lattice, and one of lattice 0 touches four of lattice 1.
     diagonals = [_LATTICE_STEP - di * _I_STEP - dj for di in (0, 1) for dj in (0, 1)]
     return (
-        _with_patch(busy, neighbour_steps=(_I_STEP, *diagonals))
+        with_patch(busy, neighbour_steps=(_I_STEP, *diagonals))
         .groupBy("patch")
         .agg(
             *(F.min_by(index, "node").alias(index) for index in HEXAGON_KEY),
@@ -84,12 +54,3 @@ def find_identity_groups(reports: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").select("icao24", "group_id", "group_size", "callsigns")
-
-
-def _with_patch(rows: DataFrame, neighbour_steps: Sequence[int]) -> DataFrame:
-    """Add `patch`: the smallest `node` that a row's own is connected to by the given differences of id."""
-    nodes = rows.select("node").distinct()
-    neighbour = F.explode(F.array(*(F.col("node") + step for step in neighbour_steps)))
-    touching = nodes.select(F.col("node").alias("a"), neighbour.alias("b")).join(nodes.toDF("b"), "b")
-    joined = rows.join(connected_components(touching), "node", "left")
-    return joined.withColumn("patch", F.coalesce("component", "node")).drop("component")

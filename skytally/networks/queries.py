@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
-from skytally.networks import flows, groups
+from skytally.networks import airfields, flows, groups
+from skytally.tracks.events import find_movements
 from skytally.traffic.density import cruising_density
 from skytally.traffic.visits import confirmed_changes, find_visits
 
@@ -20,7 +21,13 @@ def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields, discovered as connected patches of surface reports."""
-    return groups.find_ground_sites(Dataset(spark, data_dir).reports)
+    return airfields.find_ground_sites(Dataset(spark, data_dir).reports)
+
+
+def airfield_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between each pair of discovered airfields: where the traffic through the regions starts and ends."""
+    data = Dataset(spark, data_dir)
+    return airfields.trips_between_sites(data.reports, find_movements(data.labelled_fixes))
 
 
 def cruise_corridors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Roots are chosen by a hash that changes with every pass, so even a long chain th
 shrinks by a constant factor. The edges of a hub are spread over tasks like any others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -44,6 +44,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels.join(smallest, "component").selectExpr("node", "smallest AS component")
 
 
+def with_patch(rows: DataFrame, neighbour_steps: Sequence[int]) -> DataFrame:
+    """For rows in grid cells, add `patch`: the smallest `node` that occupied cells connect a row's own to.
+
+    Two cells are neighbours if their numeric ids differ by one of the steps.
+    """
+    nodes = rows.select("node").distinct()
+    neighbour = F.explode(F.array(*(F.col("node") + step for step in neighbour_steps)))
+    touching = nodes.select(F.col("node").alias("a"), neighbour.alias("b")).join(nodes.toDF("b"), "b")
+    joined = rows.join(connected_components(touching), "node", "left")
+    return joined.withColumn("patch", F.coalesce("component", "node")).drop("component")
+
+
 def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """Each `node` with its `root` in every chunk that has it. Ranges keep the edges of nearby ids together."""
     node_type = edges.schema["a"].dataType.simpleString()

@@ -28,5 +28,6 @@ def join_splitting_hot_keys(
     dealt = left.join(crowded, key, "left").withColumn("_share", F.pmod(F.xxhash64(*left.columns), shares))
     copied = right.join(crowded, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
     # Shares are small in bytes. Without a fixed partitioning of both sides, Spark would merge them again.
-    dealt, copied = (side.drop("_shares").repartition(shuffle_partitions(side), key, "_share") for side in (dealt, copied))
+    partitions = shuffle_partitions(left)
+    dealt, copied = (side.drop("_shares").repartition(partitions, key, "_share") for side in (dealt, copied))
     return dealt.join(copied, [key, "_share"]).drop("_share")

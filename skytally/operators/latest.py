@@ -18,6 +18,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
     return rows.withColumn("_place", place).where(F.col("_place") <= keep).drop("_place")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, where all rows of a key are equal. Cheaper than `distinct` on wide rows."""
+    return first_per_key(rows, key, order=key[:1])
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the highest version of each key. A null version is the lowest."""
     return first_per_key(rows, key, [F.desc(column) for column in version])

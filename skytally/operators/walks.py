@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import one_row_each, record
-from skytally.operators.reuse import lookup_side, materialize, materialize_measured
+from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured, total_bytes
 
 _POOL = -(2**63)
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -22,11 +22,13 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         links.select(ends).groupBy("node").agg(F.sum("outflow").alias("outflow")), node_count=F.count("*")
     )
     node_count = max(measured["node_count"], 1)
-    shares = lookup_side(_shares_with_pool(links, nodes, node_count, damping))
+    shares, measured = materialize_measured(_shares_with_pool(links, nodes, node_count, damping), size=total_bytes())
 
-    held = links.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL).alias("node"), F.lit(1.0).alias("amount"))
+    # At the start everything is in the pool, so the first iteration gives the pool's own shares.
+    held = shares.where(F.col("node") == _POOL).selectExpr("target AS node", "share AS amount")
+    shares = broadcast_if_small(shares, measured["size"])
     receiver, received = F.col("target").alias("node"), F.sum(F.col("amount") * F.col("share")).alias("amount")
-    for iteration in range(1, iterations + 1):
+    for iteration in range(2, iterations + 1):
         held = held.join(shares, "node").groupBy(receiver).agg(received)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             held = materialize(held)

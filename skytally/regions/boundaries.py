@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import evaluated_once
-from skytally.functions.json_values import parse_object
+from skytally.functions.json_values import with_json_object
 from skytally.functions.polygons import parse_geojson, vertices_of
 
 
@@ -17,7 +17,7 @@ def check_downloads(downloads: DataFrame) -> DataFrame:
         .when(features.isNull(), "no_feature_list")
         .when(F.size(features) == 0, "no_features")
     )
-    parsed = downloads.withColumn("collection", evaluated_once(parse_object(F.col("body"), "features array<string>")))
+    parsed = with_json_object(downloads, "collection", F.col("body"), "features array<string>")
     return parsed.select("file_id", "fetched_at", features, problem.alias("problem"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.ingest.messages import QUARANTINE, accepted, check_messages, rejected
 from skytally.ingest.state_table import STATES_FROM_MESSAGES
+from skytally.operators.latest import without_copies
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
 from skytally.schemas import MESSAGE_POSITION
@@ -92,7 +93,7 @@ class LabellingConsumer(Consumer):
         return self._labelled.read()
 
     def _store(self, reports: DataFrame, batch: str | None) -> None:
-        self._labelled.upsert(self._airspace.enrich(reports.distinct()), batch)
+        self._labelled.upsert(self._airspace.enrich(without_copies(reports, MESSAGE_POSITION)), batch)
 
 
 class TransitionConsumer(Consumer):

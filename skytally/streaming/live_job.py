@@ -11,8 +11,8 @@ from skytally.streaming.runner import run_stream
 class LiveJob(ABC):
     """A stream that is folded batch by batch into keyed tables, all kept in one folder with its progress.
 
-    No report is too late for these jobs, so a watermark could never release Spark's own state store. The
-    state lives in tables instead, of which a batch reads only the days and keys that it touches.
+    Where no report is too late, a watermark could never release Spark's own state store. Such jobs keep their
+    state in tables too, of which a batch reads only the days and keys that it touches.
     """
 
     # The columns that the job needs of its stream. Spark cannot prune them through `foreachBatch`.
@@ -31,8 +31,12 @@ class LiveJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Resume from the saved progress and drain the stream; with `every`, keep running until interrupted."""
-        writer = stream.select(*self.reads).writeStream.foreachBatch(self._apply_numbered)
-        run_stream(writer, f"{self.folder}/progress", every)
+        writer = self._prepare(stream.select(*self.reads)).writeStream.outputMode("update")
+        run_stream(writer.foreachBatch(self._apply_numbered), f"{self.folder}/progress", every)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming operators that come before `apply`; none by default."""
+        return stream
 
     def _table(self, name: str, layout: Layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", layout)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
+from skytally.functions.epochs import epoch_second
 from skytally.sources.filesystem import scratch_folder
 from skytally.sources.tables import read_table
 from skytally.sources.topics import FolderTopic
@@ -18,11 +19,10 @@ from skytally.streaming.consumer import LabellingConsumer, StateConsumer
 from skytally.streaming.live_job import LiveJob
 from skytally.streaming.producer import publish_responses
 from skytally.streaming.replay import growing_streams
+from skytally.streaming.topic_health import TopicHealth
 from skytally.streaming.traffic import CruisingGrid, SlidingActivity
 from skytally.streaming.transition_log import TransitionLog
 
-_ARRIVAL_ORDER = {"state_reports": "ingest_seq", "topic_messages": "msg_offset"}
-
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed messages that the producer publishes for the feed responses."""
@@ -52,6 +52,11 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("msg_partition", "msg_offset", "ident", "region_name", *report)
 
 
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, rejects and staleness of each topic partition per quarter of an hour, for alerting."""
+    return _replayed(Dataset(spark, data_dir), "topic_messages", TopicHealth)
+
+
 def stream_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live transition log, revised whenever late or corrected reports change a track."""
     data = Dataset(spark, data_dir)
@@ -81,9 +86,10 @@ def stream_cruising_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(data: Dataset, table: str, open_job: Callable[[SparkSession, str], LiveJob]) -> DataFrame:
-    folder, arrival = scratch_folder(data.spark, "live"), _ARRIVAL_ORDER[table]
+    folder = scratch_folder(data.spark, "live")
+    arrival = epoch_second("msg_time") if table == "topic_messages" else "ingest_seq"
     job = open_job(data.spark, folder)
-    for stream in growing_streams(data.table(table).select(*sorted({*job.reads, arrival})), arrival):
+    for stream in growing_streams(data.table(table), arrival, columns=job.reads):
         job.run(stream)
         job = open_job(data.spark, folder)
     return job.result()

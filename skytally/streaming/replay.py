@@ -1,31 +1,34 @@
 """Backfills: feeding a captured table, unchanged, through a streaming job in the order in which it arrived."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import ColumnOrName, as_column
 from skytally.sources.filesystem import scratch_folder
 
 INSTALMENTS = 3
 
 
-def instalment_number(captured: DataFrame, arrival: str, count: int) -> Column:
+def instalment_number(captured: DataFrame, arrival: ColumnOrName, count: int) -> Column:
     """Splits the rows into `count` consecutive parts of about equal size by a non-null number."""
     shares = [part / count for part in range(1, count)]
-    cuts = captured.approxQuantile(arrival, shares, 0.01) if shares else []
-    return sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = captured.agg(F.percentile_approx(arrival, shares, accuracy=100)).first()[0] if shares else None
+    return sum(((as_column(arrival) > cut).cast("int") for cut in cuts or ()), F.lit(0))
 
 
-def growing_streams(captured: DataFrame, arrival: str, count: int = INSTALMENTS) -> Iterator[DataFrame]:
+def growing_streams(
+    captured: DataFrame, arrival: ColumnOrName, count: int = INSTALMENTS, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
     """The same stream `count` times, each time with one more instalment landed.
 
     A job that drains each of them in turn from its saved progress takes in every row exactly once.
     """
     spark = captured.sparkSession
     landing = f"{scratch_folder(spark, 'replay')}/landing"
-    numbered = captured.withColumn("instalment", instalment_number(captured, arrival, count))
+    numbered = captured.select(*columns, instalment_number(captured, arrival, count).alias("instalment"))
     numbered.write.partitionBy("instalment").parquet(landing)
     for newest in range(count):
         landed = ",".join(str(number) for number in range(newest + 1))
-        yield spark.readStream.schema(captured.schema).parquet(f"{landing}/instalment={{{landed}}}")
+        yield spark.readStream.schema(numbered.schema[:-1]).parquet(f"{landing}/instalment={{{landed}}}")

@@ -71,8 +71,8 @@ def find_callsign_conflicts(flights: DataFrame) -> DataFrame:
 
     earlier, later = F.col("earlier"), F.col("later")
     overlap = F.least(earlier["end_time"], later["end_time"]) - later["start_time"]
-    clashes = (earlier["callsign"] == later["callsign"]) & (overlap >= 0)
-    pairs = join_splitting_hot_keys(flying, starting, "cell").where(_comes_first(earlier, later, "start_time") & clashes)
+    clashes = _comes_first(earlier, later, "start_time") & (earlier["callsign"] == later["callsign"]) & (overlap >= 0)
+    pairs = join_splitting_hot_keys(flying, starting, "cell").where(clashes)
     a, b = F.least(earlier, later), F.greatest(earlier, later)
     return pairs.select(
         a["icao24"].alias("icao24_a"),

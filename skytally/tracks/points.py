@@ -17,6 +17,7 @@ from skytally.schemas import PLACE
 MAX_STEP_SECONDS = 900
 # No airliner covers ground faster, so a faster leg has a wrong fix at one end.
 MAX_SPEED_MS = 400
+# Across a longer gap, nothing is assumed about the path in between.
 MAX_INTERPOLATED_SECONDS = 300
 
 TRACK = Timeline(("icao24",), "time_position", ties=("last_contact",), one_per_instant=True)

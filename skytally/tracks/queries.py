@@ -45,6 +45,11 @@ def takeoffs_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.find_movements(Dataset(spark, data_dir).labelled_fixes)
 
 
+def turning_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that turn back or go in circles, and so may cross one border again and again."""
+    return flights.find_turning_flights(Dataset(spark, data_dir).fixes)
+
+
 def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which an aircraft sent an emergency code, and the regions concerned."""
     data = Dataset(spark, data_dir)

@@ -6,7 +6,7 @@ from skytally.dataset import Dataset
 from skytally.regions.catalog import names_regions
 from skytally.sources.filesystem import scratch_folder
 from skytally.sources.tables import write_output
-from skytally.traffic import density, rates, summaries, visits
+from skytally.traffic import crossings, density, mileage, rates, summaries, visits
 from skytally.traffic.transitions import find_transitions
 
 
@@ -60,12 +60,22 @@ def confirmed_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossing_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when aircraft crossed a border between two polls."""
     data = Dataset(spark, data_dir)
-    return visits.border_crossings(data.labelled_fixes, data.airspace.shapes)
+    return crossings.border_crossings(data.labelled_fixes, data.airspace.shapes)
+
+
+def handover_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of each border over which one region hands its traffic to another."""
+    return crossings.crossings_per_gate(crossing_points(spark, data_dir))
 
 
 def region_distance_flown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight hours and kilometres flown in each region per day."""
-    return visits.distance_flown(Dataset(spark, data_dir).labelled_fixes)
+    return mileage.distance_flown(Dataset(spark, data_dir).labelled_fixes)
+
+
+def region_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much farther than the direct line through traffic flies in each region, per day."""
+    return mileage.detours(Dataset(spark, data_dir).labelled_fixes)
 
 
 def latest_by_callsign(spark: SparkSession, data_dir: str) -> DataFrame:

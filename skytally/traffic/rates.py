@@ -63,9 +63,10 @@ class Flows:
 
         A region that was left but never entered keeps its row unless `keep_exit_only` is false.
         """
-        ends = one_row_each(record(ident="ident_new", enters=F.lit(True)), record(ident="ident_prev", enters=F.lit(False)))
+        entering = record(ident="ident_new", enters=F.lit(True))
+        leaving = record(ident="ident_prev", enters=F.lit(False))
         totals = (
-            self.transitions.select(ends)
+            self.transitions.select(one_row_each(entering, leaving))
             .groupBy("ident")
             .agg(
                 F.count_if("enters").alias("total_entrances"),
@@ -137,7 +138,8 @@ def traffic_per_feature(reports: DataFrame, features: DataFrame) -> DataFrame:
     the shuffled rows.
     """
     index = PolygonIndex(with_shapes(features).withColumnRenamed("objectid", "key"))
-    is_in, was_in = F.array_contains("inside", F.col("objectid")), F.array_contains("previous_inside", F.col("objectid"))
+    is_in = F.array_contains("inside", F.col("objectid"))
+    was_in = F.array_contains("previous_inside", F.col("objectid"))
     counts = (
         REPORT_ORDER.neighbours(index.locate(reports), before=["inside"])
         .withColumn("objectid", F.explode(F.array_union("inside", F.coalesce("previous_inside", "inside"))))

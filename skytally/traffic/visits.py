@@ -1,13 +1,12 @@
 """Stays of aircraft in regions, and what follows from them. The inputs are fixes with one `ident` each."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import one_row_each, record
-from skytally.functions.epochs import DAY, HOUR, period_of, utc_date
-from skytally.operators.border_contact import with_first_contact
+from skytally.functions.epochs import DAY, period_of, utc_date
 from skytally.operators.timeline import Timeline
-from skytally.tracks.points import MAX_STEP_SECONDS, PLACE_AND_TIME, TRACK, flown_legs
+from skytally.tracks.points import MAX_STEP_SECONDS, TRACK
 from skytally.traffic.transitions import changes_region
 
 CONFIRMING_POINTS = 3
@@ -70,45 +69,3 @@ def daily_peaks(visits: DataFrame) -> DataFrame:
             F.sum("arrivals").alias("visits"),
         )
     )
-
-
-def border_crossings(labelled: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Where and when each leg between two labels first meets a border of either, at constant speed."""
-
-    def at_crossing(start: str, end: str) -> Column:
-        return F.col(start) + F.col("fraction") * (F.col(end) - F.col(start))
-
-    steps = TRACK.near_neighbours(labelled, MAX_STEP_SECONDS, before=["ident", *PLACE_AND_TIME])
-    legs = steps.where(changes_region()).selectExpr(
-        "icao24",
-        "time_position",
-        "previous_time_position AS from_time",
-        "array(previous_ident, ident) AS keys",
-        "previous_longitude AS from_x",
-        "previous_latitude AS from_y",
-        "longitude AS to_x",
-        "latitude AS to_y",
-    )
-    return with_first_contact(legs, shapes).select(
-        "icao24",
-        "time_position",
-        F.get("keys", 0).alias("ident_prev"),
-        F.get("keys", 1).alias("ident_new"),
-        at_crossing("from_x", "to_x").alias("crossing_lon"),
-        at_crossing("from_y", "to_y").alias("crossing_lat"),
-        at_crossing("from_time", "time_position").alias("crossing_time"),
-    )
-
-
-def distance_flown(labelled: DataFrame) -> DataFrame:
-    """Flight hours and kilometres per label and day. A leg counts wholly where and when it ends."""
-    return (
-        flown_legs(labelled)
-        .groupBy("ident", utc_date("time_position").alias("traffic_day"))
-        .agg(
-            F.count("*").alias("legs"),
-            F.count_distinct("icao24").alias("aircraft"),
-            (F.sum("gap_s") / HOUR).alias("flight_hours"),
-            F.sum("leg_km").alias("distance_km"),
-        )
-    )

@@ -50,4 +50,5 @@ def test_boards_stay_in_order_across_midnight_and_null_callsigns_share_a_status(
 
 def test_regions_without_an_airborne_fix_have_no_anchor_and_empty_views(view):
     activity = view([report("a", 0, *IN_ZAB, on_ground=True), report("a", 9, *IN_ZBW, on_ground=True)])
-    assert rows_of(activity.summary(activity.aircraft())) == [(one, None, 2, 1, 0, 0, 0, 0, 0) for one in ("ZAB", "ZBW")]
+    summary = activity.summary(activity.aircraft())
+    assert rows_of(summary) == [(one, None, 2, 1, 0, 0, 0, 0, 0) for one in ("ZAB", "ZBW")]

@@ -46,11 +46,13 @@ def test_epoch_second_drops_the_fraction_towards_the_past(evaluate):
     assert evaluate(epochs.epoch_second("v"), moments, "timestamp_ntz") == [MIDNIGHT + 9005, -1]
 
 
-def test_only_one_complete_json_object_is_parsed(evaluate):
-    good = ['{"a": "x"}', ' \n{"b": {"a": 1}, "a": "x"}\t', "{}"]
-    bad = [None, "", "null", "[]", '"a"', '{"a": "x"', '{"a": "x"} y', '{"a": "x"},{}', '{"a": "x"}]', "{'a': 'x'}"]
-    parsed = evaluate(json_values.parse_object(F.col("v"), "a string"), good + bad, "string")
-    assert parsed == [("x",), ("x",), (None,)] + [None] * len(bad)
+def test_only_one_complete_and_fitting_json_object_is_parsed(spark):
+    good = {'{"a": 1}': 1, ' \n{"b": {"a": "x"}, "a": 2}\t': 2, "{}": None}
+    incomplete = [None, "", "null", "[]", '"a"', '{"a": 1', "{'a': 1}", '{"a": "x"}']
+    overfull = ['{"a": 1} y', '{"a": 1},{}', '{"a": 1}]}', '{}],"items":[{},{"a": 1}']
+    texts = spark.createDataFrame([(text,) for text in [*good, *incomplete, *overfull]], "text string")
+    parsed = json_values.with_json_object(texts, "found", F.col("text"), "a int").where("found IS NOT NULL")
+    assert dict(parsed.select("text", "found.a").collect()) == good
 
 
 @pytest.mark.parametrize(

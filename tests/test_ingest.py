@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from datetime import UTC, datetime
+from operator import itemgetter
 
 from skytally.ingest.messages import check_messages
 from skytally.ingest.queries import report_republish
@@ -58,6 +59,7 @@ def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
         (json.dumps([good]), "malformed", None),
         (json.dumps(good).encode().replace(b"a00001", b"a\xff"), "malformed", None),
         (good | {"icao24": None, "spi": "maybe", "velocity": "fast"}, "bad_type", "velocity"),
+        (json.dumps(good | {"latitude": 7.5}).replace("7.5", "-1e999"), "bad_type", "latitude"),
         (good | {"sensors": [1, "two"]}, "bad_type", "sensors"),
         (good | {"spi": None, "last_contact": None}, "missing_required", "last_contact"),
         ({name.upper(): value for name, value in good.items()}, "missing_required", "icao24"),
@@ -89,7 +91,7 @@ def test_republished_messages_decode_to_the_log_and_keep_each_aircraft_in_order(
 
 
 def test_published_messages_decode_to_the_vectors_of_the_responses(spark, awkward_dir):
-    vectors = sorted(plain_rows("snapshot_decode", awkward_dir), key=lambda one: (one["response_id"], one["vector_pos"]))
+    vectors = sorted(plain_rows("snapshot_decode", awkward_dir), key=itemgetter("response_id", "vector_pos"))
     messages = snapshot_publish(spark, awkward_dir).orderBy("response_id", "vector_pos").collect()
 
     assert [json.loads(one.msg_value) for one in messages] == [state_of(one) for one in vectors]

@@ -91,7 +91,8 @@ def test_a_replayed_log_is_consumed_tidied_and_transformed(run):
 def test_merging_twice_changes_nothing_the_second_time(run):
     run("republish --reports @state_reports.parquet --topic @topic")
     merge = "merge --topic @topic --folder @merged"
-    assert run(f"{merge} --restore @stored_states.parquet") == {"inserted": 7, "replayed": 1, "updated": 1, "untouched": 1}
+    outcomes = run(f"{merge} --restore @stored_states.parquet")
+    assert outcomes == {"inserted": 7, "replayed": 1, "updated": 1, "untouched": 1}
     assert run(merge) == {"replayed": 9, "untouched": 1}
 
 
@@ -101,6 +102,12 @@ def test_consumers_that_need_regions(run, job):
     assert run(f"{job} --topic @topic --features @airspace_features.parquet --folder @job")["written"] == 10
 
 
+def test_watching_a_topic(run, spark, tmp_path):
+    run("republish --reports @state_reports.parquet --topic @topic")
+    run("watch --topic @topic --folder @job --out @out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/topic_health"), "sum(deliveries)", "sum(rejected)") == [(10, 0)]
+
+
 def test_compacted_states_are_relabelled_under_the_newest_edition(run, spark, tmp_path):
     assert run("compact --reports @state_reports.parquet --states @states") == {"days": 1}
     assert run("boundaries --downloads @boundary_files.parquet --out @editions") == {"features": 8}
@@ -126,7 +133,7 @@ def test_a_live_table_and_a_query_write_beside_other_files(run, tmp_path):
     ("command", "complaint"),
     [
         ("transform --reports @absent --features @airspace_features.parquet --out @out", "Cannot read"),
-        ("transform --reports @state_reports.parquet --features @stored_states.parquet --out @out", "lacks the columns"),
+        ("transform --reports @state_reports.parquet --features @stored_states.parquet --out @out", "it lacks"),
         ("query bbox_filter --data @ --out @stored_states.parquet", "Cannot write"),
         ("maps --transformed @absent --out @out", "Cannot read"),
         ("tidy --states @absent", "no state table"),

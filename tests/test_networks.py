@@ -80,7 +80,8 @@ def test_shortest_chains_are_counted_through_diamonds_and_cycles(spark):
 
 
 def test_cells_are_ranked_by_the_moves_between_them(spark, awkward_dir):
-    moves = {(tuple(one["source"]), tuple(one["target"])): one["moves"] for one in plain_rows("cell_moves", awkward_dir)}
+    links = plain_rows("cell_moves", awkward_dir)
+    moves = {(tuple(one["source"]), tuple(one["target"])): one["moves"] for one in links}
 
     def total(cell, end):
         return sum(count for link, count in moves.items() if link[end] == cell)

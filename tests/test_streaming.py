@@ -17,6 +17,7 @@ from skytally.streaming import runner
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
 from skytally.streaming.consumer import LabellingConsumer, StateConsumer
 from skytally.streaming.producer import publish_responses
+from skytally.streaming.topic_health import TopicHealth
 from skytally.streaming.traffic import CruisingGrid, SlidingActivity
 from skytally.streaming.transition_log import TransitionLog
 from tests.building import MIDNIGHT, arrow_table, frame, message, report, report_log, response
@@ -29,6 +30,7 @@ IN_ZAB, IN_ZBW, IN_ZDC = (1.0, 1.0), (15.0, 5.0), (5.0, 15.0)
 LIVE_JOBS = {
     "message_ingest": ("topic_messages", StateConsumer, False, 2),
     "stream_enrich": ("topic_messages", LabellingConsumer, True, 2),
+    "stream_topic_health": ("topic_messages", TopicHealth, False, 1),
     "stream_transitions": ("state_reports", TransitionLog, True, 3),
     "stream_latest_positions": ("state_reports", LatestPositions, True, 1),
     "stream_recent_activity": ("state_reports", SlidingActivity, True, 2),
@@ -60,7 +62,8 @@ def crash_after(patch, writes):
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_rows_in_any_order_with_a_crash_after_each_kind_of_write(spark, awkward_dir, tmp_path, monkeypatch, name):
     table, job, needs_regions, writes = LIVE_JOBS[name]
-    open_job = partial(job, spark, f"{tmp_path}/job", *([Dataset(spark, awkward_dir).airspace] if needs_regions else []))
+    regions = {"airspace": Dataset(spark, awkward_dir).airspace} if needs_regions else {}
+    open_job = partial(job, spark, f"{tmp_path}/job", **regions)
     stream = landed_stream(spark, f"{tmp_path}/landing", TABLE_SCHEMAS[table])
     rows = pq.read_table(table_path(awkward_dir, table)).to_pylist()
     random.Random(name).shuffle(rows)
@@ -136,7 +139,8 @@ def test_an_interrupted_consumer_still_writes_what_had_arrived(spark, tmp_path,
 
 
 def test_the_producer_resumes_without_loss_or_repeats(spark, tmp_path):
-    topic, responses = FolderTopic(f"{tmp_path}/topic"), landed_stream(spark, f"{tmp_path}/landing", schemas.RESPONSES, 1)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    responses = landed_stream(spark, f"{tmp_path}/landing", schemas.RESPONSES, files_per_batch=1)
     publish = partial(publish_responses, responses, topic, f"{tmp_path}/progress")
     fleet = [report(f"a{number}", 0) for number in range(12)]
 

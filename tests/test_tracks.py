@@ -27,6 +27,13 @@ def kept_by_recursion(line):
     return kept_by_recursion(line[: cut + 1]) + kept_by_recursion(line[cut:]) - 1
 
 
+def lines_by_flight(points):
+    lines = defaultdict(dict)
+    for one in sorted(points, key=lambda one: one["time_position"]):
+        lines[one["icao24"], one["start_time"]][one["time_position"]] = complex(one["longitude"], one["latitude"])
+    return lines
+
+
 def test_thinned_tracks_keep_their_shape_with_few_points(spark, tmp_path):
     rng = random.Random(6)
     for_days = [report("days", 300 * step, math.cos(step / 40), math.sin(step / 40)) for step in range(900)]
@@ -35,11 +42,8 @@ def test_thinned_tracks_keep_their_shape_with_few_points(spark, tmp_path):
     reports = [*for_days, *noisy, *there_and_back, *map(state_of, awkward_reports(rng))]
     folder = write_tables(tmp_path, state_reports=in_arrival_order(reports))
 
-    flights, kept = defaultdict(dict), defaultdict(dict)
-    for lines, rows in [(flights, plain_rows("flight_points", folder)), (kept, queries.track_simplify(spark, folder).collect())]:
-        for one in sorted(rows, key=lambda one: one["time_position"]):
-            lines[one["icao24"], one["start_time"]][one["time_position"]] = complex(one["longitude"], one["latitude"])
-
+    flights = lines_by_flight(plain_rows("flight_points", folder))
+    kept = lines_by_flight(queries.track_simplify(spark, folder).collect())
     assert kept.keys() == flights.keys()
     for key, flight in flights.items():
         assert kept[key].items() <= flight.items() and {min(flight), max(flight)} <= kept[key].keys()
