@@ -1,7 +1,5 @@
 """JSON parsing that tells bad input apart instead of repairing it."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,15 @@ from skytally.functions.columns import evaluated_once
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
+_CONVERSIONS = {
+    "string": "{0}",
+    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
+    "int": "try_cast({0} AS int)",
+    "bigint": "try_cast({0} AS bigint)",
+    "double": "CASE WHEN abs(try_cast({0} AS double)) < double('inf') THEN try_cast({0} AS double) END",
+    "array<int>": "from_json({0}, 'array<int>')",
+}
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add a struct with the declared fields; null unless the text is one complete JSON object that fits them.
@@ -26,22 +33,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     return (
         rows.withColumn("_text", text)
         .withColumn("_parsed", evaluated_once(parsed))
-        .withColumn(name, evaluated_once(F.when(is_sound, content)))
+        .withColumn(name, evaluated_once(F.when(is_sound, content.dropFields("_seal"))))
         .drop("_text", "_parsed")
     )
 
 
-def convert(value: Column, kind: str) -> Column:
-    """A JSON value that was read as text, as the SQL type `kind`, or null if it does not fit.
+def convert(value: str, kind: str) -> Column:
+    """A JSON value that was read as text, given by a SQL expression, as `kind`, or null if it does not fit.
 
     Text is left alone, so an address like "7301e5" is never read as a number. Integers take whole numbers
     in their range, doubles take finite numbers, and booleans take only true and false.
     """
-    if kind == "string":
-        return value
-    if kind == "boolean":
-        return F.when(value == "true", True).when(value == "false", False)
-    if kind.startswith("array"):
-        return F.from_json(value, kind, STANDARD_JSON)
-    number = value.try_cast(kind)
-    return F.when(F.abs(number) < math.inf, number) if kind == "double" else number
+    return F.expr(_CONVERSIONS[kind].format(value))

@@ -62,10 +62,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     its column) and `missing_required`. `field_name` is the first column with that fault.
     """
     typed, written = F.col("_typed"), F.col("_written")
-    values = {
-        name: F.when(written.isNull(), typed[name]).otherwise(convert(written[name], kind))
-        for name, kind in STATE_TYPES.items()
-    }
+    converted = record(**{name: convert(f"_written.{name}", kind) for name, kind in STATE_TYPES.items()})
     is_object = typed.isNotNull() | written.isNotNull()
     mistyped = _first_faulty({name: f"{name} IS NULL AND _written.{name} IS NOT NULL" for name in STATE_COLUMNS})
     missing = _first_faulty({name: f"{name} IS NULL" for name in REQUIRED_COLUMNS})
@@ -76,7 +73,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         _parse_values(on_all_cores(messages))
-        .select("*", F.inline_outer(F.array(record(**values))))
+        .select("*", F.inline_outer(F.array(F.when(written.isNull(), typed).otherwise(converted))))
         .withColumns({"reason": reason, "field_name": F.when(is_object, F.coalesce(mistyped, missing))})
         .drop("_typed", "_written")
     )
@@ -127,4 +124,5 @@ def _parse_values(messages: DataFrame) -> DataFrame:
 
 
 def _first_faulty(fault_of_field: Mapping[str, str]) -> Column:
-    return F.coalesce(*(F.when(F.expr(fault), name) for name, fault in fault_of_field.items()))
+    branches = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in fault_of_field.items())
+    return F.expr(f"CASE {branches} END")

@@ -24,8 +24,7 @@ def with_vectors(responses: DataFrame) -> DataFrame:
 
 def decode_snapshots(responses: DataFrame) -> DataFrame:
     """One typed report per state vector, batch or stream. A value that does not fit its column is null."""
-    vector = F.col("vector")
-    fields = [convert(F.get(vector, place), kind).alias(name) for place, (name, kind) in enumerate(STATE_TYPES.items())]
+    fields = [convert(f"get(vector, {at})", kind).alias(name) for at, (name, kind) in enumerate(STATE_TYPES.items())]
     return (
         with_vectors(on_all_cores(responses))
         .select("response_id", "polled_at", F.posexplode("vectors").alias("vector_pos", "vector"))

@@ -90,7 +90,8 @@ def _to_geo_table(content: pa.Table, attributes: pa.Schema) -> pa.Table:
 
 
 def _write_file(table: pa.Table, folder: str, number: int) -> None:
-    system, directory = pyarrow.fs.FileSystem.from_uri(folder.removeprefix("file:"))
+    """Arrow knows Hadoop's `s3a` scheme as `s3`, and takes local paths without a scheme and unescaped."""
+    system, directory = pyarrow.fs.FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
     draft = f"{directory}/_draft-{uuid.uuid4().hex}"
     pq.write_table(table, draft, filesystem=system)
     system.move(draft, f"{directory}/part-{number:05d}.parquet")

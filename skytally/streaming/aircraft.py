@@ -1,13 +1,15 @@
 """Live tables about single aircraft: where each was last, and its periods of unbroken contact."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import period_of
-from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
+from skytally.streaming.arrivals import Arrivals
 from skytally.streaming.live_job import LiveJob
 
 # An aircraft that has been silent for longer is out of contact.
@@ -56,12 +58,14 @@ class ContactSessions(LiveJob):
         self._sessions = self._table("sessions", SESSIONS)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        # A session that ended before this day is out of reach of every report in the batch.
-        first_day = F.min(F.expr(day_of(f"(first_contact - {SILENCE_SECONDS})"))).cast("string")
-        bursts, measured = materialize_measured(_bursts(rows), first_day=first_day)
-        if measured["first_day"] is not None:
-            stored = self._sessions.read(day for day in self._sessions.commits if day >= measured["first_day"])
-            self._sessions.upsert(_merge_sessions(stored, bursts), batch)
+        bursts = Arrivals(_bursts(rows), SESSIONS)
+        if not bursts.days:
+            return
+        # A burst can fall into a session that ends any time later, or follow one that ended the day before.
+        first_day = str(date.fromisoformat(min(bursts.days)) - timedelta(days=1))
+        days = [day for day in self._sessions.commits if day >= first_day]
+        stored = self._sessions.read(days, matching=bursts.keys("icao24"))
+        self._sessions.upsert(_merge_sessions(stored, bursts.rows), batch)
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()

@@ -1,16 +1,20 @@
-"""Running a stream until it is drained or until it is interrupted."""
+"""Running a stream until it is drained, or until the process is asked to stop."""
 
+import signal
+import threading
 import time
-from collections.abc import Callable
-from contextlib import suppress
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 ProgressHandler = Callable[[StreamingQueryProgress], None]
 
-_POLL_SECONDS = 0.05
-_POLLS_PER_REPORT = 40
+STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
+_REPORT_SECONDS = 1
+_POLL_SECONDS = 0.02
 
 
 def run_stream(
@@ -18,17 +22,30 @@ def run_stream(
 ) -> None:
     """Process all that has arrived since the progress saved in `checkpoint`, then return.
 
-    With `every`, such as "5 seconds", first keep running until Ctrl-C. What arrived up to that moment is still
-    processed, so the last partial batch is not left behind. `on_progress` sees every batch that had rows.
+    With `every`, such as "5 seconds", first keep running until Ctrl-C or SIGTERM. What arrived up to that moment
+    is still processed, so the last partial batch is not left behind. `on_progress` sees every batch with rows.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if every:
-        with suppress(KeyboardInterrupt):
-            _follow(writer.trigger(processingTime=every).start(), on_progress)
-    _follow(writer.trigger(availableNow=True).start(), on_progress)
+        with _catching_stop_signals() as stop:
+            _follow(writer.trigger(processingTime=every).start(), on_progress, stop.is_set)
+    _follow(writer.trigger(availableNow=True).start(), on_progress, should_stop=lambda: False)
+
+
+@contextmanager
+def _catching_stop_signals() -> Iterator[threading.Event]:
+    """The signals set an event instead of cutting the running batch short. Only the main thread gets them."""
+    stop = threading.Event()
+    caught = STOP_SIGNALS if threading.current_thread() is threading.main_thread() else ()
+    earlier_handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in caught}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier_handlers.items():
+            signal.signal(number, handler)
 
 
-def _follow(query: StreamingQuery, on_progress: ProgressHandler | None) -> None:
+def _follow(query: StreamingQuery, on_progress: ProgressHandler | None, should_stop: Callable[[], bool]) -> None:
     last_reported = -1
 
     def report() -> None:
@@ -39,18 +56,21 @@ def _follow(query: StreamingQuery, on_progress: ProgressHandler | None) -> None:
                 on_progress(progress)
 
     try:
-        while not _ends_soon(query):
+        while not query.awaitTermination(_REPORT_SECONDS):
             report()
-        query.awaitTermination()
+            if should_stop():
+                _wait_for_running_batch(query)
+                break
     finally:
         query.stop()
-        report()
+    report()
+
 
+def _wait_for_running_batch(query: StreamingQuery) -> None:
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return None if progress is None else progress.batchId
 
-def _ends_soon(query: StreamingQuery) -> bool:
-    """Waits in Python and not in the JVM, where an interrupt would break the connection to it."""
-    for _ in range(_POLLS_PER_REPORT):
-        if not query.isActive:
-            return True
+    at_first = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == at_first:
         time.sleep(_POLL_SECONDS)
-    return False

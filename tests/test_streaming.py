@@ -1,6 +1,8 @@
 """Live tables end up equal to the batch results, whatever the order, the batch cuts, the stops and the crashes."""
 
+import os
 import random
+import signal
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,10 +15,10 @@ from skytally.sources.keyed_table import KeyedTable
 from skytally.sources.landing import landed_stream
 from skytally.sources.tables import TABLE_SCHEMAS, table_path
 from skytally.sources.topics import FolderTopic
-from skytally.streaming import runner
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
 from skytally.streaming.consumer import LabellingConsumer, StateConsumer
 from skytally.streaming.producer import publish_responses
+from skytally.streaming.runner import STOP_SIGNALS
 from skytally.streaming.topic_health import TopicHealth
 from skytally.streaming.traffic import CruisingGrid, SlidingActivity
 from skytally.streaming.transition_log import TransitionLog
@@ -119,20 +121,19 @@ def test_an_absurd_contact_time_does_not_stop_the_consumer(spark, tmp_path):
     assert rows_of(consumer.result(), "last_contact") == [(contact,) for contact in contacts]
 
 
-def test_an_interrupted_consumer_still_writes_what_had_arrived(spark, tmp_path, monkeypatch):
-    topic, ends_soon = tmp_path / "topic", runner._ends_soon
-    land(topic, "topic_messages", [message(0, report("a", 0)), message(1, "{cut off on purpose")])
-
-    def press_ctrl_c(query):
-        query.processAllAvailable()
-        query.stop()
-        land(topic, "topic_messages", [message(2, report("a", 0, callsign="TST1")), message(3, report("b", 0))])
-        monkeypatch.setattr(runner, "_ends_soon", ends_soon)
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("stop_signal", STOP_SIGNALS)
+def test_a_stopped_consumer_still_writes_what_had_arrived(spark, tmp_path, stop_signal):
+    class StoppedDuringFirstBatch(StateConsumer):
+        def apply(self, rows, batch=None):
+            if batch.endswith("/0"):
+                land(topic, "topic_messages", [message(2, report("a", 0, callsign="TST1")), message(3, report("b", 0))])
+                os.kill(os.getpid(), stop_signal)
+            super().apply(rows, batch)
 
-    monkeypatch.setattr(runner, "_ends_soon", press_ctrl_c)
-    consumer = StateConsumer(spark, f"{tmp_path}/consumer")
-    consumer.run(FolderTopic(str(topic)).subscribe(spark), every="1 second")
+    topic = tmp_path / "topic"
+    land(topic, "topic_messages", [message(0, report("a", 0)), message(1, "{cut off on purpose")])
+    consumer = StoppedDuringFirstBatch(spark, f"{tmp_path}/consumer")
+    consumer.run(FolderTopic(str(topic)).subscribe(spark), every="1 day")
     assert rows_of(consumer.result(), "icao24", "callsign") == [("a", "TST1"), ("b", None)]
     assert consumer.counts == {"written": 3, "rejected": 1}
     assert rows_of(consumer.rejects.read(), "string(msg_value)", "reason") == [("{cut off on purpose", "malformed")]
