@@ -1,5 +1,8 @@
 """The Spark session used by the command line. The library also works with any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +22,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("skytally").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change some settings of a session, and put them back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

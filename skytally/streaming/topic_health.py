@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from skytally.functions.epochs import epoch_second, utc_of_instant
 from skytally.ingest.messages import check_messages
+from skytally.session import changed_settings
 from skytally.sources.keyed_table import Layout, day_of_timestamp
 from skytally.streaming.live_job import LiveJob
 
 WINDOW_LENGTH = "15 minutes"
 # How far one topic partition may fall behind the others while its windows stay open.
 MAX_PARTITION_LAG = "2 days"
+# The open windows are a few hundred rows per topic partition, and every state partition is saved in every batch.
+STATE_PARTITIONS = 4
 
 HEALTH_WINDOWS = Layout(
     columns="msg_partition int, window_start timestamp_ntz, deliveries bigint, rejected bigint, "
@@ -34,6 +37,10 @@ class TopicHealth(LiveJob):
         super().__init__(spark, folder)
         self._windows = self._table("windows", HEALTH_WINDOWS)
 
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            super().run(stream, every)
+
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
         """Store the windows that changed. A repeated batch is written again, since running it saves the state."""
         self._windows.upsert(rows)

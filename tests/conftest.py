@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from skytally.operators.reuse import BROADCAST_LIMIT_SETTING
-from skytally.session import build_session
+from skytally.session import build_session, changed_settings
 from tests.awkward import write_awkward_tables
 from tests.building import airspace_of
 
@@ -41,19 +42,8 @@ def airspace(spark):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

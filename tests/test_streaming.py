@@ -2,7 +2,6 @@
 
 import os
 import random
-import signal
 from functools import partial
 
 import pyarrow.parquet as pq
