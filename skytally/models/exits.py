@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skytally.models.exit_examples import ExitExamples
 from skytally.models.training import SEED, feature_vector, fit_and_reload, mean_error, report_quality
-from skytally.operators.reuse import materialize
+from skytally.operators.reuse import lookup_side, materialize
 from skytally.schemas import PLACE
 from skytally.sources.filesystem import create_json, read_json
 
@@ -33,8 +33,9 @@ def predict_next_region(examples: ExitExamples, folder: str) -> DataFrame:
         predicted = examples.held_out.withColumn("predicted_next", F.col("ahead"))
 
     usual = examples.training.groupBy("ident").agg(F.mode("actual_next", deterministic=True).alias("usual_next"))
+    compared = predicted.join(lookup_side(usual, F.octet_length(F.concat(*usual.columns))), "ident", "left")
     return report_quality(
-        predicted.join(usual, "ident", "left").select(*_POINT, "actual_next", "predicted_next", "usual_next"),
+        compared.select(*_POINT, "actual_next", "predicted_next", "usual_next"),
         folder,
         held_out=F.count("*"),
         accuracy=_accuracy("predicted_next"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.hexagons import HEXAGON_KEY
 from skytally.operators.components import connected_components, with_patch
-from skytally.operators.reuse import materialize, materialize_measured
+from skytally.operators.reuse import lookup_side, materialize, materialize_measured
 
 BUSY_FACTOR = 2
 
@@ -52,5 +52,5 @@ def find_identity_groups(reports: DataFrame) -> DataFrame:
         .join(linked, F.col("node") == aircraft_node, "left")
         .select("icao24", F.coalesce(F.substr("component", F.lit(2)), "icao24").alias("group_id"), "callsigns")
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = lookup_side(members.groupBy("group_id").agg(F.count("*").alias("group_size")), F.octet_length("group_id"))
     return members.join(sizes, "group_id").select("icao24", "group_id", "group_size", "callsigns")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.reuse import materialize, write_and_count
+from skytally.operators.reuse import lookup_side, materialize, write_and_count
 from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -41,6 +41,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
         followed = merged.join(onward, "component", "left")
         labels, _ = write_and_count(followed.select("node", F.coalesce("final", "component").alias("component")))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    smallest = lookup_side(smallest, F.octet_length(F.concat_ws("", *smallest.columns)))
     return labels.join(smallest, "component").selectExpr("node", "smallest AS component")
 
 

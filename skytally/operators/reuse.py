@@ -50,6 +50,9 @@ def total_bytes(variable_bytes: Column | int = 0) -> Column:
 
 
 def lookup_side(rows: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
-    """Materialize and measure the smaller side of a join, and broadcast it only if it turns out small."""
+    """Materialize and measure the smaller side of a join, and broadcast it only if it turns out small.
+
+    Otherwise the join is between two plain shuffles, which is the form in which Spark splits a hot key.
+    """
     rows, measured = materialize_measured(rows, size_bytes=total_bytes(variable_bytes))
     return broadcast_if_small(rows, measured["size_bytes"])

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sorted reports compress so well that the default of 1 MB would leave cores idle on small batches.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming jobs run the same plans in every batch; the default cache is too small to hold them.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -66,7 +66,7 @@ def test_only_one_complete_and_fitting_json_object_is_parsed(spark):
     ],
 )
 def test_values_convert_only_where_they_fit(evaluate, kind, expected):
-    assert evaluate(json_values.convert(F.col("v"), kind), list(expected), "string") == list(expected.values())
+    assert evaluate(json_values.convert("v", kind), list(expected), "string") == list(expected.values())
 
 
 def test_anything_but_a_polygon_in_degrees_is_unreadable(evaluate):

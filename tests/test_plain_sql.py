@@ -21,6 +21,11 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_plain_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", ["message_ingest", "feed_to_metrics", "static_map_layers", "region_dashboard"])
+def test_the_main_jobs_on_sample_tables(spark, sample_dir, name):
+    assert assert_matches_plain_sql(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
+
+
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
