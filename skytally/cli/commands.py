@@ -4,6 +4,7 @@ import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.errors import JobError
@@ -103,7 +104,10 @@ def maps(spark: SparkSession, args: Namespace) -> dict:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Write the boards, active regions and aircraft of each region's last minutes."""
-    summary = write_dashboard(TransformOutputs(spark, args.transformed), args.out, args.region, args.window)
+    outputs = TransformOutputs(spark, args.transformed)
+    if args.region and outputs.region_metrics().where(F.col("ident") == args.region).isEmpty():
+        raise JobError(f"No region {args.region} has traffic in {args.transformed}.")
+    summary = write_dashboard(outputs, args.out, args.region, args.window)
     summary.orderBy("selected_ident").show(truncate=False)
 
 

@@ -55,6 +55,7 @@ def test_transform_then_maps_and_dashboard(run, spark, tmp_path):
     assert run("maps --transformed @out --out @maps") == {"aircraft": 3, "legend": 2, "density": 1, "region": 3}
     shown = run("dashboard --transformed @out --out @view --region ZAB --window 299")
     assert "ZAB" in shown and "ZBW" not in shown
+    run("dashboard --transformed @out --out @view --region zab", status=1)
     assert rows_of(spark.read.parquet(f"{tmp_path}/view/exits"), "callsign") == [("TST1",)]
 
 
