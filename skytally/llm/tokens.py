@@ -1,8 +1,12 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
 import os
-from collections.abc import Iterator
+import string
+import unicodedata
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from skytally.functions.columns import ColumnOrName
 from skytally.llm.arrays import offsets_of, packed_lists, ranges, slices_within, split_words, text_slices
@@ -19,18 +23,25 @@ from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TEXT_BYTES_AT_ONCE = 1 << 25
-WORDS_AT_ONCE = 1 << 18
-WORDS_PER_CALL = 64
-WORD_END = "\n"
+TEXT_BYTES_AT_ONCE = 1 << 26
+WORDS_AT_ONCE = 1 << 16
+# The Latin, Greek and Cyrillic letters that stay one letter when normalised, whatever stands beside them.
+PLAIN_LETTERS = "".join(
+    letter for letter in map(chr, range(0x500)) if letter.lower().isalpha() and unicodedata.is_normalized("NFC", letter)
+)
+# A run of these after a word is one piece. An apostrophe may begin a suffix instead.
+CLOSING_MARKS = string.punctuation.replace("'", "")
+
+# Flat ids, and how many of them belong to each text.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer that travels with the tasks, so that only the submitting machine needs its file.
 
-    `word_by_word` promises that the tokenizer drops white space and lets no token cross it. Each distinct word
-    of a batch is then encoded only once, which gives the same ids several times faster.
+    `word_by_word` promises a tokenizer that drops white space, normalises letter by letter and takes every run of
+    letters or of punctuation as one piece. Each distinct piece is then encoded only once, which is many times faster.
     """
 
     definition: str
@@ -51,32 +62,13 @@ class Vocabulary:
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each text's ids and then `end_id`, as the bytes of an array of `id_type`."""
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = self._by_word if self.word_by_word else self._by_text
+        encoder = _Encoder(self.definition)
+        encode = encoder.by_word if self.word_by_word else encoder.by_text
         for texts in batches:
             for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
-                yield from encode(tokenizer, texts[part])
-
-    def _by_text(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-        ids = [_ids_of(tokenizer, text.as_py()) for text in texts]
-        yield self._with_ends(np.concatenate(ids), np.array([len(own) for own in ids]))
-
-    def _by_word(self, tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-        words, distinct, words_per_text = _numbered_words(texts)
-        ids, starts, lengths = _ids_of_words(tokenizer, distinct)
-        first_word = offsets_of(words_per_text)
-        for part in slices_within(words_per_text, WORDS_AT_ONCE):
-            own = words[first_word[part.start] : first_word[part.stop]]
-            ids_per_text = np.diff(offsets_of(lengths[own])[offsets_of(words_per_text[part])])
-            yield self._with_ends(ids[ranges(starts[own], lengths[own])], ids_per_text)
-
-    def _with_ends(self, ids: np.ndarray, ids_per_text: np.ndarray) -> pa.Array:
-        ended = np.insert(ids.astype(self.id_type), offsets_of(ids_per_text)[1:], self.end_id)
-        return packed_lists(ended, ids_per_text + 1)
+                for ids, lengths in encode(texts[part]):
+                    ended = np.insert(ids.astype(self.id_type), offsets_of(lengths)[1:], self.end_id)
+                    yield packed_lists(ended, lengths + 1)
 
 
 def token_ids(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -88,23 +80,69 @@ def token_ids(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(encoded, "binary")(text_of(text))
 
 
-def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    split = split_words(texts)
-    encoded = split.flatten().dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary, split.value_lengths().to_numpy()
+class _Words:
+    """Texts as lists of numbers into their `distinct` words."""
 
+    def __init__(self, texts: pa.Array):
+        split = split_words(texts)
+        numbered = split.flatten().dictionary_encode()
+        self.distinct, self._numbers = numbered.dictionary, numbered.indices.to_numpy()
+        self._per_text = split.value_lengths().to_numpy()
 
-def _ids_of_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Flat ids, and each word's start and length in them. Words share a call, told apart by a token of their own."""
-    if tokenizer.token_to_id(WORD_END) is None:
-        tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
-    groups = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_CALL), len(words)], words)
-    lines = pc.binary_join(groups, pa.scalar(WORD_END, words.type))
-    ids = np.concatenate([_ids_of(tokenizer, line.as_py() + WORD_END) for line in lines])
-    ends = np.flatnonzero(ids == tokenizer.token_to_id(WORD_END))
-    lengths = np.diff(ends, prepend=-1) - 1
-    return ids, ends - lengths, lengths
+    def spelled_out(self, by_word: Iterable[Encoded], order: np.ndarray | slice = slice(None)) -> Iterator[Encoded]:
+        """The texts' ids, a few texts at a time. `order` says where in `by_word` each distinct word is."""
+        ids, lengths = map(np.concatenate, zip(*by_word))
+        starts, lengths = offsets_of(lengths)[:-1][order], lengths[order]
+        first_word = offsets_of(self._per_text)
+        for part in slices_within(self._per_text, WORDS_AT_ONCE):
+            own = self._numbers[first_word[part.start] : first_word[part.stop]]
+            sizes = lengths.take(own)
+            per_text = np.diff(offsets_of(sizes)[offsets_of(self._per_text[part])])
+            yield ids.take(ranges(starts.take(own), sizes)), per_text
 
 
-def _ids_of(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+class _Encoder:
+    def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def by_text(self, texts: pa.Array) -> Iterator[Encoded]:
+        encode = self._tokenizer.encode_batch_fast
+        yield _flattened(encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)
+
+    def by_word(self, texts: pa.Array) -> Iterator[Encoded]:
+        words = _Words(texts)
+        stems = pc.ascii_rtrim(words.distinct, CLOSING_MARKS)
+        is_plain = np.asarray(pc.match_substring_regex(stems, f"^[{PLAIN_LETTERS}]+$"))
+        # Plain ASCII words go apart from accented ones, because Python translates pure ASCII many times faster.
+        kind = is_plain * (1 + np.asarray(pc.string_is_ascii(stems)))
+        ways = (self.by_text, self._by_model, self._by_model)
+        by_word = [ids for own, way in enumerate(ways) for ids in way(words.distinct.filter(kind == own))]
+        return words.spelled_out(by_word, pc.rank(pa.array(kind), tiebreaker="first").to_numpy() - 1)
+
+    def _by_model(self, plain_words: pa.Array) -> Iterator[Encoded]:
+        """Most of a tokenizer's time goes into tracking offsets as it normalises and splits, which these need not."""
+        stems, marks = pc.ascii_rtrim(plain_words, CLOSING_MARKS), pc.utf8_ltrim(plain_words, PLAIN_LETTERS)
+        apart = pc.binary_join_element_wise(stems, marks, pa.scalar(" ", stems.type))
+        spelled = "\n".join(apart.to_pylist()).translate(self._spellings)
+        pieces = _Words(pa.array(spelled.split("\n") if spelled else [], pa.string()))
+        tokenize = self._tokenizer.model.tokenize
+        ids = _flattened([token.id for token in tokenize(piece)] for piece in pieces.distinct.to_pylist())
+        return pieces.spelled_out([ids])
+
+    @cached_property
+    def _spellings(self) -> dict[int, str]:
+        """What the tokenizer's model sees of each character."""
+        normalise, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(character): split(normalise(character))[0][0] for character in PLAIN_LETTERS + CLOSING_MARKS}
+
+
+def _flattened(lists: Iterable[list[int]]) -> Encoded:
+    ids, lengths = array("I"), array("q")
+    for own in lists:
+        ids.fromlist(own)
+        lengths.append(len(own))
+    return np.asarray(ids), np.asarray(lengths)

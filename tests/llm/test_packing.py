@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from skytally.llm import queries, recipe
 from skytally.llm.bm25 import InvertedIndex, TermStatistics
 from skytally.llm.packing import SHARD_SHIFT, as_sequences, pack_by_retrieval
-from skytally.llm.tokens import Vocabulary
+from skytally.llm.tokens import CLOSING_MARKS, PLAIN_LETTERS, Vocabulary
 from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, prose
 
 
@@ -57,6 +58,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(vocabulary, plain
     assert encoded(vocabulary, texts) == [plain_ids(text) for text in texts]
 
 
+def test_words_of_plain_letters_get_the_ids_of_the_whole_tokenizer(vocabulary, plain_ids):
+    chance = random.Random(0)
+    words = [f"{letter}a{letter}" for letter in PLAIN_LETTERS]
+    words += ["".join(chance.choices(PLAIN_LETTERS, k=3)) for _ in range(3000)]
+    texts = [word + chance.choice(["", "..", "$%!", "'s", ".'", "<|endoftext|>", *CLOSING_MARKS]) for word in words]
+    assert encoded(vocabulary, texts) == [plain_ids(text) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     wide = Vocabulary.from_file(path, end_id=70_000)
