@@ -8,12 +8,12 @@ from skytally.functions.columns import evaluated_once
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
 _CONVERSIONS = {
-    "string": "{0}",
-    "boolean": "CASE {0} WHEN 'true' THEN true WHEN 'false' THEN false END",
-    "int": "try_cast({0} AS int)",
-    "bigint": "try_cast({0} AS bigint)",
-    "double": "CASE WHEN abs(try_cast({0} AS double)) < double('inf') THEN try_cast({0} AS double) END",
-    "array<int>": "from_json({0}, 'array<int>')",
+    "string": "CASE WHEN schema_of_variant({0}) IN ('STRING', 'BIGINT') THEN string({0}) END",
+    "boolean": "CASE WHEN schema_of_variant({0}) = 'BOOLEAN' THEN boolean({0}) END",
+    "int": "try_cast(string({0}) AS int)",
+    "bigint": "try_cast(string({0}) AS bigint)",
+    "double": "CASE WHEN abs(try_cast(string({0}) AS double)) < double('inf') THEN try_cast(string({0}) AS double) END",
+    "array<int>": "from_json(nullif(to_json({0}), 'null'), 'array<int>')",
 }
 
 
@@ -24,10 +24,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
     text is parsed as the middle of a list, between two seals that hold its own hash. They come out first and
     third only if the text was one value, no more and no less.
     """
-    seal = F.xxhash64("_text")
-    sealing = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    seal = F.xxhash64("_text").cast("string")
+    sealing = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), sealing, F.lit(","), "_text", F.lit(","), sealing, F.lit("]}"))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal bigint>>, _fault string", STANDARD_JSON)
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _fault string", STANDARD_JSON)
     opening, content, closing = (F.get("_parsed.items", place) for place in range(3))
     is_sound = F.isnull("_parsed._fault") & (opening["_seal"] == seal) & (closing["_seal"] == seal)
     return (
@@ -39,9 +39,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: str) -> D
 
 
 def convert(value: str, kind: str) -> Column:
-    """A JSON value that was read as text, given by a SQL expression, as `kind`, or null if it does not fit.
+    """A JSON value that was read as a variant, given by a SQL expression, as `kind`, or null if it does not fit.
 
-    Text is left alone, so an address like "7301e5" is never read as a number. Integers take whole numbers
-    in their range, doubles take finite numbers, and booleans take only true and false.
+    Text is left alone, so an address like "7301e5" is never read as a number, and the only other value that
+    passes as text is a whole number. Integers take whole numbers in their range and doubles finite numbers, quoted
+    or not. Booleans take only true and false, and lists only lists.
     """
     return F.expr(_CONVERSIONS[kind].format(value))
+
+
+def is_written(value: str) -> str:
+    """SQL that says whether a variant is present and not JSON's null."""
+    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"

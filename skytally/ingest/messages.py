@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skytally import schemas
 from skytally.functions.columns import record
 from skytally.functions.epochs import utc_timestamp
-from skytally.functions.json_values import convert, with_json_object
+from skytally.functions.json_values import convert, is_written, with_json_object
 from skytally.operators.running import in_quantile_blocks, with_earlier_sum
 from skytally.operators.tasks import on_all_cores
 from skytally.schemas import MESSAGE_POSITION, REPORT_KEY, REQUIRED_COLUMNS, STATE_COLUMNS, STATE_TYPES
@@ -17,11 +17,12 @@ from skytally.sources.keyed_table import Layout, day_of_timestamp
 
 KEY_PREFIX = "ICAO_"
 TOPIC_PARTITIONS = 3
+TEXT_COLUMNS = tuple(name for name, kind in STATE_TYPES.items() if kind == "string")
 
 # Rejected messages with their original bytes. A redelivered copy has the same key and so is kept once.
 QUARANTINE = Layout(
     columns=f"{schemas.MESSAGES}, reason string, field_name string",
-    key=MESSAGE_POSITION,
+    key=(*MESSAGE_POSITION, "msg_value"),
     day_rule=day_of_timestamp("msg_time"),
     day_column="published_day",
 )
@@ -63,8 +64,10 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """
     typed, written = F.col("_typed"), F.col("_written")
     converted = record(**{name: convert(f"_written.{name}", kind) for name, kind in STATE_TYPES.items()})
+    texts = {name: convert(f"_typed.{name}", "string") for name in TEXT_COLUMNS}
+    parsed = record(**{name: f"_typed.{name}" for name in STATE_COLUMNS} | texts)
     is_object = typed.isNotNull() | written.isNotNull()
-    mistyped = _first_faulty({name: f"{name} IS NULL AND _written.{name} IS NOT NULL" for name in STATE_COLUMNS})
+    mistyped = _first_faulty({name: f"{name} IS NULL AND {is_written(f'_written.{name}')}" for name in STATE_COLUMNS})
     missing = _first_faulty({name: f"{name} IS NULL" for name in REQUIRED_COLUMNS})
     reason = (
         F.when(~is_object, "malformed")
@@ -73,7 +76,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         _parse_values(on_all_cores(messages))
-        .select("*", F.inline_outer(F.array(F.when(written.isNull(), typed).otherwise(converted))))
+        .select("*", F.inline_outer(F.array(F.when(written.isNull(), parsed).otherwise(converted))))
         .withColumns({"reason": reason, "field_name": F.when(is_object, F.coalesce(mistyped, missing))})
         .drop("_typed", "_written")
     )
@@ -115,12 +118,18 @@ def number_per_key(messages: DataFrame) -> DataFrame:
 
 
 def _parse_values(messages: DataFrame) -> DataFrame:
-    """Add `_typed`, and for the few values that do not parse straight into their types `_written`, as text."""
+    """Add `_typed`, and for the few values that do not parse straight into their types `_written`, as variants.
+
+    Spark would turn any JSON value into text, so the text fields of `_typed` are variants too.
+    """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     largest = F.greatest(*(F.abs(f"_typed.{name}") for name, kind in STATE_TYPES.items() if kind == "double"))
-    doubtful_text = F.when(F.isnull("_typed") | (largest == math.inf), text)
-    typed = with_json_object(messages, "_typed", text, schemas.STATES)
-    return with_json_object(typed, "_written", doubtful_text, ", ".join(f"{name} string" for name in STATE_COLUMNS))
+    not_text = F.greatest(*(~F.schema_of_variant(f"_typed.{name}").isin("STRING", "VOID") for name in TEXT_COLUMNS))
+    is_doubtful = F.isnull("_typed") | (largest == math.inf) | not_text
+    fields = ", ".join(f"{name} {'variant' if name in TEXT_COLUMNS else kind}" for name, kind in STATE_TYPES.items())
+    variants = ", ".join(f"{name} variant" for name in STATE_COLUMNS)
+    typed = with_json_object(messages, "_typed", text, fields)
+    return with_json_object(typed, "_written", F.when(is_doubtful, text), variants)
 
 
 def _first_faulty(fault_of_field: Mapping[str, str]) -> Column:

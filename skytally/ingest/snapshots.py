@@ -11,13 +11,14 @@ from skytally.operators.tasks import on_all_cores
 from skytally.schemas import STATE_TYPES
 
 POLL_INTERVAL_SECONDS = 90
+OUTAGE_SECONDS = 1.5 * POLL_INTERVAL_SECONDS
 FIRST_ERROR_STATUS = 400
 
 
 def with_vectors(responses: DataFrame) -> DataFrame:
-    """Add `vectors`, with every element as text; null unless the response succeeded and holds a list of lists."""
+    """Add `vectors`, each a list of variants; null unless the response succeeded and holds a list of lists."""
     body = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
-    parsed = with_json_object(responses, "_body", body, "states array<array<string>>")
+    parsed = with_json_object(responses, "_body", body, "states array<array<variant>>")
     lists_only = F.when(F.forall("_body.states", F.isnotnull), F.col("_body.states"))
     return parsed.withColumn("vectors", lists_only).drop("_body")
 
@@ -32,7 +33,7 @@ def decode_snapshots(responses: DataFrame) -> DataFrame:
     )
 
 
-def find_outages(responses: DataFrame, max_gap: float = 1.5 * POLL_INTERVAL_SECONDS) -> DataFrame:
+def find_outages(responses: DataFrame, max_gap: float = OUTAGE_SECONDS) -> DataFrame:
     """The gaps of more than `max_gap` seconds between responses that delivered a vector."""
     seconds = materialize(
         with_vectors(responses)

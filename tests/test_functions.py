@@ -58,15 +58,15 @@ def test_only_one_complete_and_fitting_json_object_is_parsed(spark):
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
-        ("string", {"7301e5": "7301e5", " 0042 ": " 0042 ", "": ""}),
-        ("double", {"12": 12.0, "-1.5e2": -150.0, "fast": None, "NaN": None, "1e999": None, "true": None}),
-        ("int", {"3": 3, "2147483648": None, "n/a": None}),
-        ("boolean", {"true": True, "false": False, "maybe": None, "yes": None, "1": None}),
-        ("array<int>", {"[1,null,1]": [1, None, 1], "[]": [], '["a"]': None, "7": None}),
+        ("string", {'"7301e5"': "7301e5", '" 0042 "': " 0042 ", '""': "", "42": "42", "{}": None, "true": None}),
+        ("double", {"12": 12.0, "-1.5e2": -150.0, '"fast"': None, '"NaN"': None, "1e999": None, "true": None}),
+        ("int", {"3": 3, "2147483648": None, '"n/a"': None}),
+        ("boolean", {"true": True, "false": False, '"maybe"': None, '"yes"': None, '"true"': None, "1": None}),
+        ("array<int>", {"[1,null,1]": [1, None, 1], "[]": [], '["a"]': None, "7": None, '"[1]"': None}),
     ],
 )
 def test_values_convert_only_where_they_fit(evaluate, kind, expected):
-    assert evaluate(json_values.convert("v", kind), list(expected), "string") == list(expected.values())
+    assert evaluate(json_values.convert("parse_json(v)", kind), list(expected), "string") == list(expected.values())
 
 
 def test_anything_but_a_polygon_in_degrees_is_unreadable(evaluate):
