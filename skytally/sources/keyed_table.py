@@ -108,9 +108,11 @@ class KeyedTable:
         """
         if batch is not None and batch == self._listing["batch"]:
             return
-        commit, days = self._write(self._as_changes(rows))
-        self._publish({day: [*self.commits.get(day, ()), commit] for day in days}, batch)
-        self.compact(day for day in days if len(self.commits[day]) > self.max_commits)
+        days = self._commit(self._as_changes(rows), kept=self.commits, batch=batch)
+        crowded = {day: self._settled(self.commits[day]) for day in days if len(self.commits[day]) > self.max_commits}
+        if crowded:
+            recent = {day: self.commits[day][len(settled) :] for day, settled in crowded.items()}
+            self._commit(self._resolve(self._scan(recent)), kept=crowded)
 
     def rewrite(self, rows: DataFrame) -> list[str]:
         """Upsert rows, whose keys may repeat, by writing their days anew and compacted. Returns those days."""
@@ -148,29 +150,48 @@ class KeyedTable:
         return latest_per_key(changes, self.layout.key, [*self.layout.version, "commit"])
 
     def _replace(self, changes: DataFrame) -> list[str]:
-        commit, days = self._write(self._resolve(changes))
-        self._publish({day: [commit] for day in days})
+        return self._commit(self._resolve(changes), kept={})
+
+    def _settled(self, commits: list[str]) -> list[str]:
+        """The older commits that a fold leaves alone. One is rewritten only once the newer ones rival its size."""
+        sizes = [self._sizes.get(commit, 0) for commit in commits]
+        count = max(len(commits) - 2, 0)
+        while count and sizes[count - 1] <= sum(sizes[count:]):
+            count -= 1
+        return commits[:count]
+
+    def _commit(self, changes: DataFrame, kept: Commits, batch: str | None = None) -> list[str]:
+        """Write the changes, put them in force after each day's `kept` commits, and return their days."""
+        commit, days, rows = self._write(changes)
+        self._publish({day: [*kept.get(day, ()), commit] for day in days}, batch, {commit: rows / max(len(days), 1)})
         return days
 
-    def _write(self, changes: DataFrame) -> tuple[str, list[str]]:
+    def _write(self, changes: DataFrame) -> tuple[str, list[str], int]:
         """Rebalancing gives files of a good size: it merges small days and splits a day with most of the rows."""
         day, commit = self.layout.day_column, f"{self._next_number}-{uuid.uuid4().hex[:8]}"
         spread_by = [day] if self.layout.day_rule else []
         placed = changes.drop("commit").withColumn(day, self.layout.day()).hint("rebalance", *spread_by)
-        placed, observation = observed(placed, days=F.collect_set(day))
+        placed, observation = observed(placed, days=F.collect_set(day), written=F.count("*"))
         placed.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy(day, "commit").parquet(self.path)
-        return commit, sorted(observation.get["days"])
+        return commit, sorted(observation.get["days"]), observation.get["written"]
 
     @property
     def _next_number(self) -> str:
         return f"{self._listing['number'] + 1:010d}"
 
-    def _publish(self, changed: Commits, batch: str | None = None) -> None:
+    @property
+    def _sizes(self) -> dict[str, float]:
+        """The mean rows per day of each commit in force."""
+        return self._listing.get("sizes", {})
+
+    def _publish(self, changed: Commits, batch: str | None = None, sizes: dict[str, float] | None = None) -> None:
+        commits, sizes = self.commits | changed, self._sizes | (sizes or {})
         listing = {
             "number": int(self._next_number),
             "batch": batch or self._listing["batch"],
             "columns": self.layout.columns,
-            "commits": self.commits | changed,
+            "commits": commits,
+            "sizes": {one: sizes.get(one, 0) for of_day in commits.values() for one in of_day},
         }
         create_json(self.spark, f"{self.path}/_commits/{self._next_number}.json", listing)
         self._listing = listing

@@ -76,6 +76,15 @@ def test_a_withdrawn_key_stays_away_after_compaction(spark, tmp_path, notes):
     assert len(table.unused_folders()) == 3
 
 
+def test_folding_leaves_a_large_commit_alone_so_that_few_rows_are_written_again(spark, tmp_path, notes):
+    table = KeyedTable(spark, str(tmp_path), NOTES, max_commits=4)
+    table.upsert(notes(*((time, 0, "restored") for time in range(100))))
+    for batch in range(12):
+        table.upsert(notes((batch, 1, "new")))
+    assert rows_of(reopened(table).read().groupBy("note").count()) == [("new", 12), ("restored", 88)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100 + 12 * 3
+
+
 def test_a_repeated_batch_is_skipped(table, notes):
     table.upsert(notes((1, 0, "once")), batch="7")
     reopened(table).upsert(notes((1, 0, "twice")), batch="7")
