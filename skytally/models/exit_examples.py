@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import record
-from skytally.functions.epochs import MINUTE
+from skytally.functions.epochs import DAY, MINUTE, period_of
 from skytally.functions.sphere import KM_PER_DEGREE, bearing, turn_between
 from skytally.models.training import holdout_cut
 from skytally.operators.reuse import lookup_side, materialize_measured
@@ -50,14 +50,18 @@ class ExitExamples:
             after=["ident", "time_position"],
         )
         cut = points.agg(holdout_cut("time_position")).first()[0]
+        # Joining day by day spreads a visit that never ends over many tasks.
+        day_of_visit = period_of(F.col("time_position") - F.col("run_start"), DAY)
+        courses = _with_course(points.where(~F.col("on_ground") & names_regions("ident")))
         exits = points.where("next_ident != ident").select(
             *_VISIT,
+            F.explode(F.sequence(F.lit(0), day_of_visit)).alias("day"),
             F.col("next_ident").alias("actual_next"),
             F.col("next_time_position").alias("exit_time"),
             (F.col("time_position") < cut).alias("is_training"),
         )
         examples, measured = materialize_measured(
-            _with_course(points.where(~F.col("on_ground") & names_regions("ident"))).join(exits, _VISIT),
+            courses.withColumn("day", day_of_visit).join(exits, [*_VISIT, "day"]).drop("day"),
             answers=F.collect_set(F.when(F.col("is_training"), F.col("actual_next"))),
         )
         examples = (

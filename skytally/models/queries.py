@@ -9,7 +9,7 @@ from skytally.models.exits import predict_next_region, predict_time_to_exit
 from skytally.models.forecast import forecast_events
 from skytally.models.oddity import score_flights
 from skytally.models.phases import cluster_phases
-from skytally.models.routes import cluster_routes
+from skytally.models.routes import DEFAULT_FLOWS, cluster_routes
 from skytally.sources.filesystem import scratch_folder
 from skytally.traffic.rates import hourly_traffic
 
@@ -42,9 +42,11 @@ def flight_phase_clusters(spark: SparkSession, data_dir: str, model_dir: str | N
     return cluster_phases(Dataset(spark, data_dir).reports, _folder(spark, model_dir))
 
 
-def route_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def route_clusters(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, flows: int = DEFAULT_FLOWS
+) -> DataFrame:
     """Whole flights grouped by the shape of their paths into the main traffic flows."""
-    return cluster_routes(Dataset(spark, data_dir).fixes, _folder(spark, model_dir))
+    return cluster_routes(Dataset(spark, data_dir).fixes, _folder(spark, model_dir), flows)
 
 
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:

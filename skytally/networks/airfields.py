@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import X_STEP, cell_indexes, cell_of_place
-from skytally.functions.epochs import DAY, HOUR
+from skytally.functions.epochs import DAY
 from skytally.ingest.reports import is_located
 from skytally.operators.components import with_patch
 from skytally.operators.reuse import lookup_side, materialize
@@ -16,8 +16,6 @@ from skytally.schemas import PLACE
 
 SITE_CELLS_PER_DEGREE = 64
 MIN_SITE_REPORTS = 5
-# A landing this long after a take-off belongs to another trip, whose start was not seen.
-LONGEST_TRIP_SECONDS = 12 * HOUR
 
 MOVEMENT_ORDER = Timeline(("icao24",), "time_position", slice_seconds=7 * DAY)
 
@@ -26,34 +24,23 @@ _TOUCHING_CELLS = (1, X_STEP - 1, X_STEP, X_STEP + 1)
 
 def find_ground_sites(reports: DataFrame, min_reports: int = MIN_SITE_REPORTS) -> DataFrame:
     """One row per site with enough reports, with its size and its centre."""
-    occupied = materialize(
-        _surface_reports(reports)
-        .groupBy("node", "icao24")
-        .agg(F.count("*").alias("seen"), F.sum("longitude").alias("lon_sum"), F.sum("latitude").alias("lat_sum"))
-    )
-    return (
-        with_patch(occupied, _TOUCHING_CELLS)
-        .groupBy("patch")
-        .agg(
-            F.count_distinct("node").alias("cells"),
-            F.sum("seen").alias("reports"),
-            F.count_distinct("icao24").alias("aircraft"),
-            (F.sum("lon_sum") / F.sum("seen")).alias("centre_lon"),
-            (F.sum("lat_sum") / F.sum("seen")).alias("centre_lat"),
-        )
-        .where(F.col("reports") >= min_reports)
-        .select(*cell_indexes("patch"), "cells", "reports", "aircraft", "centre_lon", "centre_lat")
-    )
+    sites = _sites(_occupied_cells(reports), min_reports)
+    return sites.select(*cell_indexes("patch"), "cells", "reports", "aircraft", "centre_lon", "centre_lat")
 
 
-def trips_between_sites(reports: DataFrame, movements: DataFrame) -> DataFrame:
-    """The origin-destination table. A trip is a take-off whose aircraft's next movement is a landing."""
-    cells = materialize(_surface_reports(reports).select("node").distinct())
-    sites = lookup_side(with_patch(cells, _TOUCHING_CELLS))
-    at_sites = movements.withColumn("node", cell_of_place(*PLACE, SITE_CELLS_PER_DEGREE)).join(sites, "node")
+def trips_between_sites(reports: DataFrame, movements: DataFrame, min_reports: int = MIN_SITE_REPORTS) -> DataFrame:
+    """The origin-destination table of the sites that `find_ground_sites` gives.
+
+    A trip is a take-off from a site whose aircraft's next movement, however much later, is a landing at one.
+    """
+    occupied = _occupied_cells(reports)
+    cells = occupied.select("node", "patch").distinct().join(_sites(occupied, min_reports), "patch", "left_semi")
+    placed = movements.withColumn("node", cell_of_place(*PLACE, SITE_CELLS_PER_DEGREE))
+    is_trip = F.expr("previous_movement = 'takeoff' AND movement = 'landing'")
+    before = ["movement", "patch", "ident", "time_position"]
     return (
-        MOVEMENT_ORDER.near_neighbours(at_sites, LONGEST_TRIP_SECONDS, ["movement", "patch", "ident", "time_position"])
-        .where("previous_movement = 'takeoff' AND movement = 'landing'")
+        MOVEMENT_ORDER.steps_where(placed.join(lookup_side(cells), "node", "left"), is_trip, before)
+        .where("previous_patch IS NOT NULL AND patch IS NOT NULL")
         .groupBy(*cell_indexes("previous_patch", "origin"), *cell_indexes("patch", "destination"))
         .agg(
             F.min("previous_ident").alias("origin_ident"),
@@ -65,6 +52,22 @@ def trips_between_sites(reports: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def _surface_reports(reports: DataFrame) -> DataFrame:
-    grounded = reports.where(F.col("on_ground") & is_located())
-    return grounded.withColumn("node", cell_of_place(*PLACE, SITE_CELLS_PER_DEGREE))
+def _occupied_cells(reports: DataFrame) -> DataFrame:
+    """Each aircraft's surface reports per cell (`node`), with the `patch` that the cell belongs to."""
+    occupied = (
+        reports.where(F.col("on_ground") & is_located())
+        .groupBy(cell_of_place(*PLACE, SITE_CELLS_PER_DEGREE).alias("node"), "icao24")
+        .agg(F.count("*").alias("seen"), F.sum("longitude").alias("lon_sum"), F.sum("latitude").alias("lat_sum"))
+    )
+    return with_patch(materialize(occupied), _TOUCHING_CELLS)
+
+
+def _sites(occupied: DataFrame, min_reports: int) -> DataFrame:
+    patches = occupied.groupBy("patch").agg(
+        F.count_distinct("node").alias("cells"),
+        F.sum("seen").alias("reports"),
+        F.count_distinct("icao24").alias("aircraft"),
+        (F.sum("lon_sum") / F.sum("seen")).alias("centre_lon"),
+        (F.sum("lat_sum") / F.sum("seen")).alias("centre_lat"),
+    )
+    return patches.where(F.col("reports") >= min_reports)

@@ -10,20 +10,34 @@ from skytally.operators.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def kept_vertices(xs: str, ys: str, tolerance: float) -> Column:
-    """For non-empty lists of coordinates, a list that says of each vertex whether it must stay."""
+def kept_margins(xs: str, ys: str, margins: str, tolerance: float) -> Column:
+    """For non-empty lists of coordinates, a list that is null for each vertex that may go.
 
-    @F.arrow_udf("array<boolean>")
-    def simplify(x_lists: pa.Array, y_lists: pa.Array) -> pa.Array:
+    For one that must stay it holds its new margin: how far the vertices dropped beside it lie from their chords.
+    A vertex's given margin counts towards its distance, so a thinned line can safely be thinned again.
+    """
+
+    @F.arrow_udf("array<double>")
+    def simplify(x_lists: pa.Array, y_lists: pa.Array, margin_lists: pa.Array) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(x_lists.value_lengths().to_numpy())])
         vertices = x_lists.flatten().to_numpy() + 1j * y_lists.flatten().to_numpy()
-        kept = _split_until_close(vertices, offsets[:-1], offsets[1:] - 1, tolerance)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(kept))
+        allowed = tolerance - margin_lists.flatten().to_numpy()
+        kept = _split_until_close(vertices, offsets[:-1], offsets[1:] - 1, allowed)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(_margins(vertices, kept), mask=~kept))
+
+    return simplify(xs, ys, margins)
+
 
-    return simplify(xs, ys)
+def _margins(vertices: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    places, chord = np.flatnonzero(kept), np.cumsum(kept)[~kept]
+    ends = places[chord - 1], places[chord]
+    gaps, margins = _distance_to_chord(vertices[~kept], *(vertices[end] for end in ends)), np.zeros(len(vertices))
+    for end in ends:
+        np.maximum.at(margins, end, gaps)
+    return margins
 
 
-def _split_until_close(vertices: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
+def _split_until_close(vertices: np.ndarray, first: np.ndarray, last: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     """Split every chord `first`..`last` at its farthest vertex, one level of all lines per pass.
 
     Vertices are complex numbers. `between` lists the inner vertices of all chords and `chord` whose they are.
@@ -37,11 +51,11 @@ def _split_until_close(vertices: np.ndarray, first: np.ndarray, last: np.ndarray
         chord = np.repeat(np.arange(len(first)), sizes)
         between = np.arange(sizes.sum()) - starts[chord] + first[chord] + 1
 
-        gaps = _distance_to_chord(vertices[between], vertices[first][chord], vertices[last][chord])
+        gaps = _distance_to_chord(vertices[between], vertices[first][chord], vertices[last][chord]) - allowed[between]
         widest = np.maximum.reduceat(gaps, starts)
         farthest = np.minimum.reduceat(np.where(gaps == widest[chord], between, len(vertices)), starts)
 
-        too_far = widest > tolerance
+        too_far = widest > 0
         cuts = farthest[too_far]
         kept[cuts] = True
         first, last = np.concatenate([first[too_far], cuts]), np.concatenate([cuts, last[too_far]])

@@ -1,6 +1,6 @@
 """The rows of one batch, measured so that looking up their keys in a table reads no more than it must."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.reuse import broadcast_if_small, materialize_measured, total_bytes
@@ -20,3 +20,14 @@ class Arrivals:
         """The keys, or the distinct values of a `part` of the key, broadcast if the batch is small enough."""
         keys = self.rows.select(*part).distinct() if part else self.rows.select(*self._key)
         return broadcast_if_small(keys, self._key_bytes)
+
+
+def changed_totals(stored: DataFrame, changes: DataFrame, layout: Layout, totals: list[Column]) -> DataFrame:
+    """The new totals of the keys that have changes."""
+    return (
+        changes.withColumn("changed", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*layout.key)
+        .agg(*totals, F.bool_or("changed").alias("changed"))
+        .where("changed")
+    )

@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.epochs import epoch_second, utc_of_instant
+from skytally.functions.epochs import MINUTE, epoch_second, period_of, utc_timestamp
 from skytally.ingest.messages import check_messages
-from skytally.session import changed_settings
 from skytally.sources.keyed_table import Layout, day_of_timestamp
+from skytally.streaming.arrivals import Arrivals, changed_totals
 from skytally.streaming.live_job import LiveJob
 
-WINDOW_LENGTH = "15 minutes"
-# How far one topic partition may fall behind the others while its windows stay open.
-MAX_PARTITION_LAG = "2 days"
-# The open windows are a few hundred rows per topic partition, and every state partition is saved in every batch.
-STATE_PARTITIONS = 4
+WINDOW_SECONDS = 15 * MINUTE
 
 HEALTH_WINDOWS = Layout(
     columns="msg_partition int, window_start timestamp_ntz, deliveries bigint, rejected bigint, "
-    "value_bytes bigint, mean_delay_s double, max_delay_s double",
+    "value_bytes bigint, total_delay_s double, max_delay_s double",
     key=("msg_partition", "window_start"),
     day_rule=day_of_timestamp("window_start"),
     day_column="window_day",
@@ -27,8 +23,7 @@ HEALTH_WINDOWS = Layout(
 class TopicHealth(LiveJob):
     """Deliveries per topic partition and quarter of an hour, with the delay from last contact to publication.
 
-    Windows go by the time of publication, which only moves forward however late a report is. So this is a
-    plain windowed aggregation, and a watermark keeps its state small.
+    Counts, sums and maxima merge in any order. So no window is ever closed, and no message is too early or late.
     """
 
     reads = ("msg_partition", "msg_time", "msg_value")
@@ -37,31 +32,24 @@ class TopicHealth(LiveJob):
         super().__init__(spark, folder)
         self._windows = self._table("windows", HEALTH_WINDOWS)
 
-    def run(self, stream: DataFrame, every: str | None = None) -> None:
-        with changed_settings(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-            super().run(stream, every)
-
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Store the windows that changed. A repeated batch is written again, since running it saves the state."""
-        self._windows.upsert(rows)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
         second = epoch_second("msg_time")
         delay = F.when(F.isnull("reason"), second - F.col("last_contact").cast("double"))
-        return (
-            check_messages(stream)
-            .withColumn("published", F.timestamp_seconds(second))
-            .withWatermark("published", MAX_PARTITION_LAG)
-            .groupBy("msg_partition", F.window("published", WINDOW_LENGTH))
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count("reason").alias("rejected"),
-                F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
-                F.avg(delay).alias("mean_delay_s"),
-                F.max(delay).alias("max_delay_s"),
-            )
-            .withColumn("window_start", utc_of_instant("window.start"))
+        window_start = utc_timestamp(period_of(second, WINDOW_SECONDS) * WINDOW_SECONDS).alias("window_start")
+        of_batch = check_messages(rows).groupBy("msg_partition", window_start).agg(
+            F.count("*").alias("deliveries"),
+            F.count("reason").alias("rejected"),
+            F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
+            F.sum(delay).alias("total_delay_s"),
+            F.max(delay).alias("max_delay_s"),
         )
+        changes = Arrivals(of_batch, HEALTH_WINDOWS)
+        totals = [F.sum(name).alias(name) for name in ("deliveries", "rejected", "value_bytes", "total_delay_s")]
+        totals.append(F.max("max_delay_s").alias("max_delay_s"))
+        stored = self._windows.read(changes.days)
+        self._windows.upsert(changed_totals(stored, changes.rows, HEALTH_WINDOWS, totals), batch)
+
+    def result(self) -> DataFrame:
+        mean_delay = F.try_divide("total_delay_s", F.col("deliveries") - F.col("rejected")).alias("mean_delay_s")
+        counts = ("deliveries", "rejected", "value_bytes")
+        return self._windows.read().select(*HEALTH_WINDOWS.key, *counts, mean_delay, "max_delay_s")

@@ -5,7 +5,7 @@ record key by key, and only the difference is applied to the totals, so a late r
 punctual one. The totals are written first: the difference can only be found against the record as it was.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import one_row_each, record
@@ -16,7 +16,7 @@ from skytally.regions.airspace import Airspace
 from skytally.regions.catalog import names_regions
 from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of, day_of_timestamp
-from skytally.streaming.arrivals import Arrivals
+from skytally.streaming.arrivals import Arrivals, changed_totals
 from skytally.streaming.live_job import LiveJob
 from skytally.traffic.density import is_cruising, with_centres
 
@@ -64,7 +64,7 @@ class SlidingActivity(LiveJob):
             *WINDOWS.key, F.isnull("is_known").cast("bigint").alias("aircraft"), "newest_fix"
         )
         totals = [F.sum("aircraft").alias("aircraft"), F.max("newest_fix").alias("newest_fix")]
-        self._windows.upsert(_changed_totals(self._windows.read(seen.days), changes, WINDOWS, totals), batch)
+        self._windows.upsert(changed_totals(self._windows.read(seen.days), changes, WINDOWS, totals), batch)
         self._sightings.upsert(seen.rows, batch)
 
     def result(self) -> DataFrame:
@@ -102,20 +102,9 @@ class CruisingGrid(LiveJob):
             .where("hexagon IS NOT NULL")
             .select("hexagon.*", "reports")
         )
-        recounted = _changed_totals(self._counts.read(), changes, HEXAGON_COUNTS, [F.sum("reports").alias("reports")])
+        recounted = changed_totals(self._counts.read(), changes, HEXAGON_COUNTS, [F.sum("reports").alias("reports")])
         self._counts.upsert(recounted.withColumn("withdrawn", F.col("reports") == 0), batch)
         self._placed.upsert(placed.rows, batch)
 
     def result(self) -> DataFrame:
         return with_centres(self._counts.read(), POLLED_GRID)
-
-
-def _changed_totals(stored: DataFrame, changes: DataFrame, layout: Layout, totals: list[Column]) -> DataFrame:
-    """The new totals of the keys that have changes."""
-    return (
-        changes.withColumn("changed", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy(*layout.key)
-        .agg(*totals, F.bool_or("changed").alias("changed"))
-        .where("changed")
-    )

@@ -72,7 +72,7 @@ def write_awkward_tables(folder, seed=1):
     editions = [download(1, FEATURES), download(2, NEW_EDITION), download(3, []), download(4, None)]
     return write_tables(
         folder,
-        state_reports=rng.sample(log, len(log)),
+        state_reports=rng.sample(log, len(log)) + in_arrival_order(_shuttle(), first=len(log)),
         stored_states=list(stored.values()),
         topic_messages=rng.sample(messages, len(messages)),
         poll_responses=responses,
@@ -81,6 +81,15 @@ def write_awkward_tables(folder, seed=1):
     )
 
 
+def _shuttle():
+    """An aircraft that stands long enough at both ends of its trips to make airfields of them."""
+    ends = [(-99.75, 30.25), (-96.25, 31.75)]
+    return [
+        report("shuttle", 40_000 + 600 * step, *ends[(step + 1) // 5 % 2], on_ground=step % 5 < 3, baro_altitude=90.0)
+        for step in range(18)
+    ]
+
+
 def _wander(rng, icao24, second, steps, until):
     x, y = rng.randint(-810, -758), rng.randint(236, 274)
     callsign, squawk, on_ground = rng.choice(CALLSIGNS + [f"X{icao24}"] * 9), "1200", rng.random() < 0.3

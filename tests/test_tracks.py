@@ -8,7 +8,7 @@ from itertools import pairwise
 from skytally.ingest.reports import current_reports
 from skytally.tracks import queries
 from skytally.tracks.events import around_emergencies, find_emergencies
-from skytally.tracks.flights import SIMPLIFY_TOLERANCE_DEGREES, find_flights, flight_routes
+from skytally.tracks.flights import SIMPLIFY_TOLERANCE_DEGREES, find_flights, flight_routes, simplify_flights
 from tests.awkward import awkward_reports
 from tests.building import MIDNIGHT, in_arrival_order, report, report_log, state_of, write_tables
 from tests.comparing import assert_matches_plain_sql, plain_rows, rows_of
@@ -53,6 +53,11 @@ def test_thinned_tracks_keep_their_shape_with_few_points(spark, tmp_path):
         assert len(kept[key]) <= 1.5 * kept_by_recursion(list(flight.values()))
 
 
+def test_a_straight_flight_of_days_keeps_only_its_ends(spark):
+    straight = [report("a", 600 * step, step / 50, 0.002 * (step % 2)) for step in range(505)]
+    assert rows_of(simplify_flights(report_log(spark, straight)), "longitude") == [(0.0,), (10.08,)]
+
+
 def test_encounters_in_a_crowd_at_the_pole_and_across_the_date_line(spark, tmp_path):
     rng = random.Random(7)
     places = [
