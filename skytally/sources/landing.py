@@ -9,6 +9,8 @@ from skytally.sources.filesystem import ensure_folder
 
 _MODIFIED = "_metadata.file_modification_time"
 _NAME_BITS = 20
+# A name with one sequence number or time in it, such as poll-000928.json or 2025-03-09T10:00:00.json.
+_NUMBERED_NAME = r"^\D*(\d[-_:.T]?){1,18}\D*$"
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,6 +43,11 @@ def _reader(spark: SparkSession, folder: str, files_per_batch: int | None) -> Da
 
 
 def _arrival_id() -> Column:
-    """Milliseconds give the order of arrival, and a hash of the name separates files of one millisecond."""
-    name_hash = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(2**_NAME_BITS))
-    return F.shiftleft(F.unix_millis(_MODIFIED), _NAME_BITS) + name_hash
+    """A numbered name gives identity and order, and keeps both when the files are copied.
+
+    Other files go by their milliseconds of modification, and a hash of the name separates those of one millisecond.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_replace(F.url_decode(name), r"\D", "").try_cast("bigint")
+    by_time = F.shiftleft(F.unix_millis(_MODIFIED), _NAME_BITS) + F.pmod(F.xxhash64(name), F.lit(2**_NAME_BITS))
+    return F.when(F.url_decode(name).rlike(_NUMBERED_NAME), number).otherwise(by_time)

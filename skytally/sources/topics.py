@@ -3,6 +3,8 @@
 Both read and write the columns of `schemas.MESSAGES`, so no job depends on which it is given.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
@@ -15,6 +17,9 @@ from skytally.functions.epochs import utc_of_instant
 from skytally.sources.landing import landed_stream
 
 DEFAULT_TOPIC = "airspace-events"
+# Only paces a consumer: it saves its progress after so many messages or files, and goes on with the next.
+DEFAULT_BATCH_LIMIT = 2000
+MESSAGES_PER_RANGE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +31,7 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.MESSAGES).parquet(self.path)
 
-    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         return landed_stream(spark, self.path, schemas.MESSAGES, batch_limit)
 
     def append(self, messages: DataFrame) -> None:
@@ -47,13 +52,14 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
 
-    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def subscribe(self, spark: SparkSession, batch_limit: int | None = DEFAULT_BATCH_LIMIT) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.reader_options(batch_limit))
         return from_kafka_records(reader.load())
 
     def append(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.linger.ms": "5", "topic": self.name}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        for in_range in in_ordered_ranges(messages):
+            to_kafka_records(in_range).write.format("kafka").options(**options).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Publishes at least once, which is harmless to consumers that upsert by report key."""
@@ -86,8 +92,20 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def in_ordered_ranges(messages: DataFrame, size: int = MESSAGES_PER_RANGE) -> Iterator[DataFrame]:
+    """All messages in consecutive ranges of about `size` by offset, which bounds even the busiest key's share."""
+    count, offset = math.ceil(messages.count() / size), F.col("msg_offset")
+    shares = [part / count for part in range(1, count)]
+    cuts = messages.agg(F.percentile_approx(offset, shares, 100 * count)).first()[0] if shares else ()
+    remaining = messages
+    for cut in sorted(set(cuts)):
+        yield remaining.where(offset <= cut)
+        remaining = messages.where(offset > cut)
+    yield remaining
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """A broker keeps order only among one sender's records, so one task sends a key's share of a batch."""
+    """A broker keeps order only among one sender's records, so one task sends a key's share of a range."""
     return (
         messages.repartition("msg_key")
         .sortWithinPartitions("msg_offset", "msg_suboffset")

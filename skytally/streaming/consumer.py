@@ -13,16 +13,18 @@ from skytally.ingest.state_table import STATES_FROM_MESSAGES
 from skytally.operators.latest import without_copies
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
-from skytally.schemas import MESSAGE_POSITION
+from skytally.schemas import MESSAGE_POSITION, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of_timestamp
 from skytally.streaming.live_job import LiveJob
 from skytally.streaming.transition_log import TransitionLog
 
 log = logging.getLogger(__name__)
 
+# Two reports are never taken for copies of each other, even if two producers gave them one position.
+DELIVERY_KEY = (*MESSAGE_POSITION, *REPORT_KEY)
 LABELLED_MESSAGES = Layout(
     columns=f"msg_partition int, msg_offset bigint, msg_suboffset int, msg_time timestamp_ntz, {schemas.POSITIONS}",
-    key=(*MESSAGE_POSITION, "ident"),
+    key=(*DELIVERY_KEY, "ident"),
     day_rule=day_of_timestamp("msg_time"),
     day_column="published_day",
 )
@@ -93,7 +95,7 @@ class LabellingConsumer(Consumer):
         return self._labelled.read()
 
     def _store(self, reports: DataFrame, batch: str | None) -> None:
-        self._labelled.upsert(self._airspace.enrich(without_copies(reports, MESSAGE_POSITION)), batch)
+        self._labelled.upsert(self._airspace.enrich(without_copies(reports, DELIVERY_KEY)), batch)
 
 
 class TransitionConsumer(Consumer):

@@ -10,7 +10,14 @@ from skytally.ingest.queries import report_republish
 from skytally.ingest.reports import within_box
 from skytally.ingest.snapshots import decode_snapshots
 from skytally.schemas import MESSAGES, STATE_COLUMNS
-from skytally.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from skytally.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    in_ordered_ranges,
+    open_topic,
+    to_kafka_records,
+)
 from skytally.streaming.queries import snapshot_publish
 from tests.building import frame, in_arrival_order, message, report, report_log, response, state_of, write_tables
 from tests.comparing import plain_rows, rows_of
@@ -30,7 +37,7 @@ ODD_REPORT = report(
 
 def test_vectors_of_any_length_give_one_report_each(spark):
     whole = list(state_of(ODD_REPORT).values())
-    body = json.dumps({"states": [[*whole, "extra"], whole[:2], [], ["004217", None, None, "n/a", 5]]})
+    body = json.dumps({"states": [[*whole, "extra"], whole[:2], [], ["004217", {"a": 1}, True, "n/a", 5]]})
     decoded = decode_snapshots(frame(spark, "poll_responses", [response(1, 0, body)])).orderBy("vector_pos")
     empty = dict.fromkeys(STATE_COLUMNS)
     assert [state_of(row) for row in decoded.collect()] == [
@@ -60,6 +67,13 @@ def test_a_message_is_rejected_for_the_first_reason_that_applies(spark):
         (json.dumps(good).encode().replace(b"a00001", b"a\xff"), "malformed", None),
         (good | {"icao24": None, "spi": "maybe", "velocity": "fast"}, "bad_type", "velocity"),
         (json.dumps(good | {"latitude": 7.5}).replace("7.5", "-1e999"), "bad_type", "latitude"),
+        (good | {"_seal": "x", "_fault": [1]}, None, None),
+        (good | {"icao24": ["x", "y"]}, "bad_type", "icao24"),
+        (good | {"icao24": {}}, "bad_type", "icao24"),
+        (good | {"callsign": {"a": 1}}, "bad_type", "callsign"),
+        (good | {"squawk": True}, "bad_type", "squawk"),
+        (good | {"on_ground": "true"}, "bad_type", "on_ground"),
+        (good | {"sensors": "[1,2]"}, "bad_type", "sensors"),
         (good | {"sensors": [1, "two"]}, "bad_type", "sensors"),
         (good | {"spi": None, "last_contact": None}, "missing_required", "last_contact"),
         ({name.upper(): value for name, value in good.items()}, "missing_required", "icao24"),
@@ -116,3 +130,8 @@ def test_kafka_records_map_to_messages_and_back_in_order(spark):
     assert messages.dtypes == spark.createDataFrame([], MESSAGES).dtypes
     assert messages.first().msg_time == sent_at.replace(tzinfo=None)
     assert to_kafka_records(messages).collect() == [(b"key", bytes([offset]), 2) for offset in (3, 4, 5)]
+
+
+def test_a_replay_goes_out_in_ordered_ranges_of_bounded_size(spark):
+    ranges = [rows_of(one) for one in in_ordered_ranges(spark.range(1000).selectExpr("id * id AS msg_offset"), 300)]
+    assert sum(ranges, []) == [(number**2,) for number in range(1000)] and max(map(len, ranges)) <= 300
