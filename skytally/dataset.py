@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.ingest.reports import current_reports
+from skytally.ingest.reports import REPORT_ORDER, current_reports
 from skytally.regions.airspace import Airspace
 from skytally.sources.tables import read_table
 from skytally.tracks.points import fixes_of
@@ -29,7 +29,8 @@ class Dataset:
     @cached_property
     def reports(self) -> DataFrame:
         """The current reports: the last arrival for each aircraft and contact time."""
-        return current_reports(self.table("state_reports")).drop("ingest_seq")
+        log = self.table("state_reports")
+        return REPORT_ORDER.vouch_for(current_reports(log).drop("ingest_seq"), source=log)
 
     @cached_property
     def positions(self) -> DataFrame:

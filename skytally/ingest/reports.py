@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.latest import latest_per_key
+from skytally.operators.reuse import broadcast_if_small, materialize_measured, total_bytes
+from skytally.operators.timeline import Timeline
 from skytally.schemas import REPORT_KEY
 
+# Reports without a fix time come first.
+REPORT_ORDER = Timeline(("icao24",), "time_position", ties=("last_contact",))
+
 
 class Box(NamedTuple):
     west: float
@@ -35,3 +40,15 @@ def within_box(reports: DataFrame, box: Box = POLLED_BOX) -> DataFrame:
 def current_reports(log: DataFrame) -> DataFrame:
     """The last arrival for each aircraft and contact time. It replaces earlier rows whole, nulls too."""
     return latest_per_key(log, REPORT_KEY, ["ingest_seq"])
+
+
+def current_reports_where(log: DataFrame, condition: Column) -> DataFrame:
+    """`current_reports(log).where(condition)`, resolving only the keys of which some arrival meets the condition."""
+    keys, measured = materialize_measured(
+        log.where(condition).select(*REPORT_KEY),
+        first=F.min("last_contact"),
+        size_bytes=total_bytes(F.octet_length("icao24")),
+    )
+    since = log.where(F.col("last_contact") >= F.lit(measured["first"]))
+    arrivals = since.join(broadcast_if_small(keys, measured["size_bytes"]), list(REPORT_KEY), "left_semi")
+    return current_reports(arrivals).where(condition)

@@ -3,6 +3,9 @@
 A plain window per aircraft sends all rows of the busiest one to a single task. Here each time line is cut
 into slices of a few hours that are sorted independently. Only what crosses a cut, a few rows per slice,
 meets in a second, small window. The results equal those of the plain window.
+
+A time may freeze while the first tie, an epoch too, runs on for weeks. Such stale rows would all share a slice,
+so they are first cut by the tie, and only their ends join the others.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName
 from skytally.functions.epochs import HOUR, period_of
+from skytally.operators.latest import latest_per_key
 from skytally.operators.reuse import materialize
 
 _BEFORE_ALL_SLICES = -(2**62)
+# So few stale rows burden no task, even if they all share a slice.
+FEW_STALE_ROWS = 10_000
+_RARELY_STALE = "rarely_stale"
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,14 @@ class Timeline:
         timed = self._slice_of(self.time)
         return F.coalesce(timed, self._slice_of(self.ties[0]) + _BEFORE_ALL_SLICES) if self.ties else timed
 
+    def vouch_for(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """Spare the rows the second read that sets stale ones apart, if a scan of their `source` finds few.
+
+        The finding travels as metadata of the time column. It changes plans, never results.
+        """
+        is_rare = source.where(self._is_stale()).count() <= FEW_STALE_ROWS
+        return rows.withMetadata(self.time, {_RARELY_STALE: True}) if is_rare else rows
+
     def neighbours(self, rows: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
         """Every row with the values of the adjacent rows, however far away they are."""
         marked = self._neighbours_in_slice(rows, before, after)
@@ -121,8 +136,22 @@ class Timeline:
             "_opens": F.lag(F.lit(False), default=True).over(window),
             "_closes": F.lead(F.lit(False), default=True).over(window),
         }
-        sliced = self._distribute(rows, self.slice_number(), window)
-        return sliced.withColumns(ends | _previous_values(before, window) | _next_values(after, window))
+        marks = ends | _previous_values(before, window) | _next_values(after, window)
+        if self.one_per_instant or not self._may_freeze(rows):
+            return self._distribute(rows, self.slice_number(), window).withColumns(marks)
+
+        own_slice = F.xxhash64(self.time, self._slice_of(self.ties[0]))
+        stale = self._distribute(rows.where(self._is_stale()), own_slice, window).withColumns(marks)
+        fresh = rows.where(~self._is_stale()).withColumns(dict.fromkeys(ends, F.lit(True)))
+        both = fresh.unionByName(stale.where("_opens OR _closes"), allowMissingColumns=True)
+        mended = self._mend_at_cuts(self._distribute(both, self.slice_number(), window), window, before, after)
+        return mended.withColumns(ends).unionByName(stale.where("NOT (_opens OR _closes)"))
+
+    def _may_freeze(self, rows: DataFrame) -> bool:
+        return bool(self.ties) and _RARELY_STALE not in rows.schema[self.time].metadata
+
+    def _is_stale(self) -> Column:
+        return F.coalesce(F.abs(self._slice_of(self.ties[0]) - self._slice_of(self.time)) > 1, F.lit(False))
 
     @staticmethod
     def _mend_at_cuts(rows: DataFrame, window: WindowSpec, before: Sequence[str], after: Sequence[str]) -> DataFrame:
@@ -151,17 +180,20 @@ class Timeline:
         first_reader = last_reader = home = self._slice_of(time)
         values = {}
         if before:
-            last_reader = self._slice_of(time + max_gap)
-            is_near = time - F.lag(time).over(window) <= max_gap
+            last_reader = F.coalesce(self._slice_of(F.try_add(time, F.lit(max_gap))), home)
+            is_near = F.try_subtract(time, F.lag(time).over(window)) <= max_gap
             values |= {name: F.when(is_near, value) for name, value in _previous_values(before, window).items()}
         if after:
-            first_reader = self._slice_of(time - max_gap)
-            is_near = F.lead(time).over(window) - time <= max_gap
+            first_reader = F.coalesce(self._slice_of(F.try_subtract(time, F.lit(max_gap))), home)
+            is_near = F.try_subtract(F.lead(time).over(window), time) <= max_gap
             values |= {name: F.when(is_near, value) for name, value in _next_values(after, window).items()}
         copied = self._distribute(rows, F.explode(F.sequence(first_reader, last_reader)), window)
         return copied.withColumns(values).where(F.col("_slice") == home)
 
     def _distribute(self, rows: DataFrame, slices: Column, window: WindowSpec) -> DataFrame:
+        if self.one_per_instant and self._may_freeze(rows):
+            last_stale = latest_per_key(rows.where(self._is_stale()), [*self.entity, self.time], self.ties)
+            rows = rows.where(~self._is_stale()).unionByName(last_stale)
         # Without the explicit shuffle, a window would accept rows that happen to be partitioned by entity alone.
         sliced = rows.withColumn("_slice", slices).repartition(*self.entity, "_slice")
         if not self.one_per_instant:

@@ -22,8 +22,12 @@ def check_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def features_of(checked: DataFrame) -> DataFrame:
-    """One row per feature of every usable download, with its geometry as text and all its properties."""
-    properties = F.col("properties")
+    """One row per feature of every usable download, with its geometry as text and all its properties.
+
+    Every property is kept as text, and `text_properties` names those that were written as text.
+    """
+    properties, typed = F.col("properties"), F.from_json("feature.properties", "map<string, variant>")
+    texts = F.map_filter(typed, lambda _, value: F.schema_of_variant(value) == "STRING")
     return (
         checked.where("problem IS NULL")
         .select("file_id", "fetched_at", F.posexplode("features").alias("feature_pos", "feature"))
@@ -38,6 +42,7 @@ def features_of(checked: DataFrame) -> DataFrame:
             properties["NAME"].alias("region_name"),
             F.col("feature.geometry").alias("geometry_json"),
             properties,
+            F.sort_array(F.map_keys(texts)).alias("text_properties"),
         )
     )
 

@@ -6,7 +6,9 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from skytally import schemas
 from skytally.operators.latest import first_per_key
 from skytally.regions.boundaries import with_shapes
 
@@ -21,7 +23,7 @@ OUTSIDE = "Outside National Airspace"
 def choose_regions(
     features: DataFrame, idents: Sequence[str] = CENTRE_IDENTS, pinned: Mapping[str, int] = PINNED_RECORDS
 ) -> DataFrame:
-    """One record per wanted ident, with its shape: the pinned record, or else the first in the document.
+    """One record per wanted ident, with shape and properties: the pinned record, or else the first in the document.
 
     A pinned ident whose record is absent gives no region, since a part must not stand in for the whole.
     """
@@ -29,7 +31,17 @@ def choose_regions(
     for ident, objectid in pinned.items():
         wanted &= (F.col("ident") != ident) | (F.col("objectid") == objectid)
     chosen = first_per_key(features.where(wanted), ["ident"], ["feature_pos", "objectid"])
-    return with_shapes(chosen).select("ident", "objectid", "feature_pos", "region_name", "geometry_type", "polygons")
+    named = ("ident", "objectid", "feature_pos", "region_name")
+    return with_shapes(chosen).select(*named, "geometry_type", "polygons", _properties(features).alias("properties"))
+
+
+def _properties(features: DataFrame) -> Column:
+    """The `properties` of loaded features, or else the further columns of a table of features, as text."""
+    if "properties" in features.columns:
+        return F.col("properties")
+    declared = StructType.fromDDL(schemas.FEATURES).names
+    pairs = [(F.lit(name), features[name].cast("string")) for name in features.columns if name not in declared]
+    return F.create_map(*(part for pair in pairs for part in pair)).cast("map<string, string>")
 
 
 def names_regions(*labels: str) -> Column:

@@ -10,7 +10,7 @@ from skytally.sources.tables import read_table
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boundary record chosen for each control centre."""
-    return Dataset(spark, data_dir).airspace.regions.drop("polygons")
+    return Dataset(spark, data_dir).airspace.regions.drop("polygons", "properties")
 
 
 def feature_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ MESSAGE_POSITION = ("msg_offset", "msg_suboffset", "msg_partition")
 
 BOUNDARY_FILES = "file_id bigint, fetched_at timestamp_ntz, body string"
 FEATURES = "objectid bigint, feature_pos bigint, ident string, region_name string, geometry_json string"
+LAYER_FEATURES = f"{FEATURES}, type_code string, level_code string"
 
 POSITIONS = f"{STATES}, region_name string, ident string"
 TRANSITIONS = (
@@ -48,5 +49,6 @@ TRANSITIONS = (
 REGION_METRICS = (
     "ident string, objectid bigint, region_name string, area_km2 double, total_events bigint, "
     "entrances_per_hour double, exits_per_hour double, events_per_hour double, "
-    "events_per_hour_per_area double"
+    "events_per_hour_per_area double, properties map<string, string>"
 )
+REGION_SCOPES = "selected_ident string, ident string, anchor_time bigint, last_handover bigint"

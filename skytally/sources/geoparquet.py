@@ -5,14 +5,13 @@ Spark's own writer cannot set the `geo` footer, so the tasks write the files wit
 
 import json
 import math
-import uuid
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 from skytally.errors import failing_as
 from skytally.functions.polygons import POLYGONS_TYPE, vertices_of
@@ -20,6 +19,7 @@ from skytally.operators.reuse import materialize_measured
 from skytally.operators.tasks import ship_with_tasks
 from skytally.sources.filesystem import ensure_folder, matching_paths
 from skytally.sources.tables import read_declared
+from skytally.sources.task_files import published_file
 from skytally.sources.wkb import decode_wkb, encode_wkb
 
 ship_with_tasks(__name__)
@@ -67,18 +67,26 @@ def write_geoparquet(rows: DataFrame, path: str, vertices_per_file: int = VERTIC
         parts = max(math.ceil(measured["vertices"] / vertices_per_file), earlier_parts, 1)
 
         def write_part(number: pa.Table, content: pa.Table) -> pa.Table:
-            _write_file(_to_geo_table(content, attributes), folder, number["part"][0].as_py())
+            with published_file(folder, f"part-{number['part'][0].as_py():05d}.parquet") as stream:
+                pq.write_table(_to_geo_table(content, attributes), stream)
             return pa.table({"written": [content.num_rows]})
 
         numbers = spark.range(parts, numPartitions=1).toDF("part").groupBy("part")
-        contents = rows.withColumn("part", F.pmod(F.xxhash64(*attributes.names), F.lit(parts))).groupBy("part")
+        lot = F.xxhash64(F.struct(*attributes.names).cast("string"))
+        contents = rows.withColumn("part", F.pmod(lot, F.lit(parts))).groupBy("part")
         receipts = numbers.cogroup(contents).applyInArrow(write_part, "written bigint")
         return sum(receipt.written for receipt in receipts.collect())
 
 
 def read_geoparquet(spark: SparkSession, path: str, attributes: str) -> DataFrame:
     """The declared attribute columns, with `geometry_type` and `polygons` decoded from the files."""
-    decode = F.udf(decode_wkb, f"geometry_type string, polygons {POLYGONS_TYPE}", useArrow=True)
+    shape = StructType.fromDDL(f"geometry_type string, polygons {POLYGONS_TYPE}")
+    arrow_shape = to_arrow_type(shape)
+
+    @F.arrow_udf(shape)
+    def decode(geometries: pa.Array) -> pa.Array:
+        return pa.array([decode_wkb(wkb) for wkb in geometries.to_pylist()], arrow_shape)
+
     stored = read_declared(spark, path, f"{attributes}, geometry binary")
     return stored.withColumn("geometry", decode("geometry")).select("*", "geometry.*").drop("geometry")
 
@@ -87,11 +95,3 @@ def _to_geo_table(content: pa.Table, attributes: pa.Schema) -> pa.Table:
     records = [row | {"geometry": encode_wkb(row["geometry_type"], row["polygons"])} for row in content.to_pylist()]
     schema = attributes.append(pa.field("geometry", pa.binary())).with_metadata({"geo": json.dumps(GEO_METADATA)})
     return pa.Table.from_pylist(records, schema)
-
-
-def _write_file(table: pa.Table, folder: str, number: int) -> None:
-    """Arrow knows Hadoop's `s3a` scheme as `s3`, and takes local paths without a scheme and unescaped."""
-    system, directory = pyarrow.fs.FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
-    draft = f"{directory}/_draft-{uuid.uuid4().hex}"
-    pq.write_table(table, draft, filesystem=system)
-    system.move(draft, f"{directory}/part-{number:05d}.parquet")

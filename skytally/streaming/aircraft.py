@@ -1,11 +1,12 @@
 """Live tables about single aircraft: where each was last, and its periods of unbroken contact."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.epochs import period_of
+from skytally.operators.reuse import materialize
 from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
@@ -28,6 +29,8 @@ SESSIONS = Layout(
     day_rule=day_of("final_contact"),
     day_column="final_day",
 )
+# For each day of `SESSIONS`, at most how many days earlier its sessions began.
+SESSION_REACH = Layout(columns="final_day string, days_back int", key=("final_day",), version=("days_back",))
 
 
 class LatestPositions(LiveJob):
@@ -56,16 +59,28 @@ class ContactSessions(LiveJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._sessions = self._table("sessions", SESSIONS)
+        self._reach = self._table("reach", SESSION_REACH)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
         bursts = Arrivals(_bursts(rows), SESSIONS)
         if not bursts.days:
             return
-        # A burst can fall into a session that ends any time later, or follow one that ended the day before.
-        first_day = str(date.fromisoformat(min(bursts.days)) - timedelta(days=1))
-        days = [day for day in self._sessions.commits if day >= first_day]
-        stored = self._sessions.read(days, matching=bursts.keys("icao24"))
-        self._sessions.upsert(_merge_sessions(stored, bursts.rows), batch)
+        stored = self._sessions.read(self._days_near(bursts.days), matching=bursts.keys("icao24"))
+        merged = materialize(_merge_sessions(stored, bursts.rows))
+        days_back = F.max(F.date_diff(F.expr(SESSIONS.day_rule), F.expr(day_of("first_contact"))))
+        # The reach goes first, because too long a reach only costs time.
+        self._reach.upsert(merged.groupBy(SESSIONS.day().alias("final_day")).agg(days_back.alias("days_back")), batch)
+        self._sessions.upsert(merged, batch)
+
+    def _days_near(self, burst_days: list[str]) -> list[str]:
+        """The stored days whose sessions can come within a day of any of the given ones."""
+        reach = dict(self._reach.read().collect()) if self._sessions.commits else {}
+
+        def is_near(day: str, burst_day: str) -> bool:
+            days_later = (date.fromisoformat(day) - date.fromisoformat(burst_day)).days
+            return -1 <= days_later <= reach.get(day, days_later) + 1
+
+        return [day for day in self._sessions.commits if any(is_near(day, other) for other in burst_days)]
 
     def result(self) -> DataFrame:
         sessions = self._sessions.read()

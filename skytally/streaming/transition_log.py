@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally import schemas
+from skytally.functions.epochs import DAY
+from skytally.ingest.reports import REPORT_ORDER
 from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured, total_bytes
 from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
 from skytally.sources.keyed_table import Layout, day_of
 from skytally.streaming.arrivals import Arrivals
 from skytally.streaming.live_job import LiveJob
-from skytally.traffic.transitions import POSITION_ORDER, REPORT_ORDER, find_transitions
+from skytally.traffic.transitions import POSITION_ORDER, find_transitions
 
 # In track order, so that the least and the greatest struct of these are a stretch's two ends.
 _REPORT_FIELDS = {
@@ -47,7 +49,11 @@ LABELLED_REPORTS = Layout(
 STRETCHES = Layout(
     columns=f"icao24 string, stretch bigint, ends array<struct<{_REPORT}>>, contact_days array<string>",
     key=("icao24", "stretch"),
+    day_rule=f"stretch div {DAY // REPORT_ORDER.slice_seconds}",
+    day_column="track_day",
 )
+# The days of `STRETCHES` in which each aircraft has any, so that a batch finds its neighbours without a search.
+OCCUPIED_DAYS = Layout(columns="icao24 string, days array<bigint>", key=("icao24",))
 TRANSITION_LOG = Layout(
     columns=schemas.TRANSITIONS,
     key=(*REPORT_KEY, "ident_new"),
@@ -66,38 +72,67 @@ class TransitionLog(LiveJob):
         self._airspace = airspace
         self._reports = self._table("reports", LABELLED_REPORTS)
         self._stretches = self._table("stretches", STRETCHES)
-        self._log = self._table("transitions", TRANSITION_LOG)
+        self._occupied = self._table("occupied_days", OCCUPIED_DAYS)
+        self.transitions = self._table("transitions", TRANSITION_LOG)
 
     def apply(self, rows: DataFrame, batch: str | None = None) -> None:
         """Take in rows of the report log."""
         self.update(rows, ["ingest_seq"], batch)
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        return self.transitions.read()
 
     def update(self, reports: DataFrame, arrival_order: Sequence[str], batch: str | None = None) -> None:
         """Take in reports. Of those with one key, the highest in the `arrival_order` columns holds."""
         newest = LABELLED_REPORTS.newest(reports.withColumn("arrival", F.array(*arrival_order).cast("array<bigint>")))
         arrivals = Arrivals(self._airspace.label_all(newest).select("icao24", *_REPORT_FIELDS), LABELLED_REPORTS)
-        skeleton = self._skeleton(arrivals)
-        # The log goes first: until the other two tables follow, a repeat finds the same difference again.
-        self._log.upsert(_log_changes(skeleton), batch)
+        touched, days, near_days = self._touched(arrivals)
+        skeleton = self._skeleton(arrivals, touched, near_days)
+        # The log goes first: until the other tables follow, a repeat finds the same difference again.
+        self.transitions.upsert(_log_changes(skeleton), batch)
         self._stretches.upsert(_touched_stretches(skeleton), batch)
+        self._occupied.upsert(self._occupied_days(arrivals, days), batch)
         self._reports.upsert(arrivals.rows, batch)
 
-    def _skeleton(self, arrivals: Arrivals) -> DataFrame:
+    def _touched(self, arrivals: Arrivals) -> tuple[DataFrame, list[str], list[str]]:
+        """The touched stretches, their days, and those with their aircraft's nearest occupied days on both sides."""
+        replaceable = self._reports.read(arrivals.days, matching=arrivals.keys())
+        reports = arrivals.rows.unionByName(replaceable)
+        stretches = reports.select("icao24", REPORT_ORDER.slice_number().alias("stretch")).distinct()
+        day = F.expr(STRETCHES.day_rule)
+        touched, days = materialize_measured(
+            stretches.join(self._occupied.read(matching=arrivals.keys("icao24")), "icao24", "left").select(
+                *STRETCHES.key,
+                day.alias("own"),
+                F.array_max(F.filter("days", lambda other: other < day)).alias("before"),
+                F.array_min(F.filter("days", lambda other: other > day)).alias("after"),
+            ),
+            **{side: F.collect_set(F.col(side).cast("string")) for side in ("own", "before", "after")},
+        )
+        near_days = days["own"] + days["before"] + days["after"]
+        return touched.select(*STRETCHES.key, F.lit(True).alias("touched")), days["own"], near_days
+
+    def _occupied_days(self, arrivals: Arrivals, touched_days: list[str]) -> DataFrame:
+        """The days of the batch's aircraft, taking the touched ones from the stretches as they are stored now."""
+        aircraft = arrivals.keys("icao24")
+        listed = self._occupied.read(matching=aircraft).select("icao24", F.explode("days").alias("own"))
+        present = self._stretches.read(touched_days, matching=aircraft).select("icao24", F.expr(STRETCHES.day_rule))
+        both = listed.where(~F.col("own").cast("string").isin(touched_days)).union(present)
+        return both.groupBy("icao24").agg(F.collect_set("own").alias("days"))
+
+    def _skeleton(self, arrivals: Arrivals, touched: DataFrame, near_days: list[str]) -> DataFrame:
         """The reports with their `origin`, and whether each `is_current` once the batch is applied."""
         arrived = arrivals.rows.withColumn("origin", F.lit(_ARRIVED))
         if not self._reports.commits:
             return arrived.withColumn("is_current", F.lit(True))
         newest_first = Window.partitionBy(*REPORT_KEY).orderBy(F.desc("arrival"), "origin")
-        reports = self._surroundings(arrivals).unionByName(arrived)
+        reports = self._surroundings(arrivals, self._stretches_near(arrivals, touched, near_days)).unionByName(arrived)
         return materialize(reports.withColumn("is_current", F.row_number().over(newest_first) == 1))
 
-    def _surroundings(self, arrivals: Arrivals) -> DataFrame:
+    def _surroundings(self, arrivals: Arrivals, near: DataFrame) -> DataFrame:
         """The stored reports of the touched stretches, and the ends of their neighbours."""
         stretches, measured = materialize_measured(
-            self._stretches_near(arrivals),
+            near,
             days=F.flatten(F.collect_set(F.when(F.col("touched"), F.col("contact_days")))),
             key_bytes=total_bytes(F.octet_length("icao24")),
         )
@@ -111,16 +146,10 @@ class TransitionLog(LiveJob):
         ends = stretches.where("touched IS NULL").select("icao24", F.inline("ends"), F.lit(_END).alias("origin"))
         return in_full.unionByName(ends)
 
-    def _stretches_near(self, arrivals: Arrivals) -> DataFrame:
-        replaceable = self._reports.read(arrivals.days, matching=arrivals.keys())
-        touched = (
-            arrivals.rows.unionByName(replaceable)
-            .select("icao24", REPORT_ORDER.slice_number().alias("stretch"), F.lit(True).alias("touched"))
-            .distinct()
-        )
+    def _stretches_near(self, arrivals: Arrivals, touched: DataFrame, near_days: list[str]) -> DataFrame:
         with_neighbours = Window.partitionBy("icao24").orderBy("stretch").rowsBetween(-1, 1)
         return (
-            self._stretches.read(matching=arrivals.keys("icao24"))
+            self._stretches.read(near_days, matching=arrivals.keys("icao24"))
             .join(touched, list(STRETCHES.key), "full")
             .withColumn("needed", F.bool_or("touched").over(with_neighbours))
             .where("needed")

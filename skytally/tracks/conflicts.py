@@ -43,7 +43,7 @@ def find_encounters(
     guest, host = F.col("guest"), F.col("host")
     rise = host["height"] - guest["height"]
     distance = great_circle_km(("guest.longitude", "guest.latitude"), ("host.longitude", "host.latitude"))
-    is_close = (F.abs(host["time"] - guest["time"]) <= seconds) & (rise < metres) & (distance < km)
+    is_close = F.try_subtract(host["time"], guest["time"]).between(-seconds, seconds) & (rise < metres) & (distance < km)
     pairs = join_splitting_hot_keys(hosts, guests, "cell").where(_comes_first(guest, host, "height") & is_close)
     a, b = F.least(guest, host), F.greatest(guest, host)
     return pairs.select(
@@ -89,7 +89,7 @@ def _hosts_and_guests(points: DataFrame, reaches: dict[str, tuple[float, float]]
     point = F.struct(*points.columns)
     hosts = guests = points.withColumns(cartesian_km(PLACE))
     for axis, (down, up) in reaches.items():
-        place, width = F.col(axis), _CELL_IN_REACHES * max(up, 1)
+        place, width = F.col(axis).cast("double"), _CELL_IN_REACHES * max(up, 1)
         reached = F.sequence(F.floor((place - down) / width), F.floor((place + up) / width))
         hosts = hosts.withColumn(f"cell_{axis}", F.floor(place / width))
         guests = guests.withColumn(f"cell_{axis}", F.explode(reached))

@@ -33,7 +33,7 @@ def fixes_of(reports: DataFrame) -> DataFrame:
 
 def incoming_leg() -> dict[str, Column]:
     """`gap_s`, `leg_km` and `speed_ms`, for points that have the previous place and time."""
-    gap = F.col("time_position") - F.col("previous_time_position")
+    gap = F.try_subtract("time_position", "previous_time_position")
     length = great_circle_km(PREVIOUS_PLACE, PLACE)
     return {"gap_s": gap, "leg_km": length, "speed_ms": 1000 * length / gap}
 
@@ -57,7 +57,7 @@ def flown_legs(fixes: DataFrame) -> DataFrame:
 def find_jumps(fixes: DataFrame, max_speed: float = MAX_SPEED_MS) -> DataFrame:
     """The points that are impossibly far from both of their neighbours."""
     speed_in = incoming_leg()["speed_ms"]
-    speed_out = 1000 * great_circle_km(PLACE, NEXT_PLACE) / (F.col("next_time_position") - F.col("time_position"))
+    speed_out = 1000 * great_circle_km(PLACE, NEXT_PLACE) / F.try_subtract("next_time_position", "time_position")
     is_jump = (speed_in > max_speed) & (speed_out > max_speed)
     return TRACK.steps_where(fixes, is_jump, before=PLACE_AND_TIME, after=PLACE_AND_TIME).select(
         "icao24", *PLACE_AND_TIME, speed_in.alias("speed_in_ms"), speed_out.alias("speed_out_ms")
@@ -71,7 +71,8 @@ def resample(fixes: DataFrame, step: int = MINUTE, max_gap: int = MAX_INTERPOLAT
     """
     measures = (*PLACE, "geo_altitude")
     time, previous_time, tick = F.col("time_position"), F.col("previous_time_position"), F.col("tick")
-    first_tick = F.ceil(F.coalesce(previous_time + 1, time) / step) * step
+    earliest = F.coalesce(previous_time + 1, time)
+    first_tick = F.try_add(earliest, F.pmod(-(earliest % step), F.lit(step)))
     elapsed = (tick - previous_time) / (time - previous_time)
 
     def at_tick(name: str) -> Column:

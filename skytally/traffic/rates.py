@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import one_row_each, record
 from skytally.functions.epochs import HOUR, period_of, utc_timestamp
 from skytally.functions.polygons import area_km2
+from skytally.ingest.reports import REPORT_ORDER
 from skytally.operators.polygon_index import PolygonIndex
 from skytally.operators.reuse import materialize_measured
 from skytally.regions.boundaries import with_shapes
-from skytally.traffic.transitions import POSITION_ORDER, REPORT_ORDER, changes_region, with_trimmed_ident
+from skytally.traffic.transitions import POSITION_ORDER, changes_region, with_trimmed_ident
 
 # Added to the span so that its first and last minute both count.
 SPAN_PADDING_SECONDS = 60
@@ -20,7 +21,7 @@ TRAILING_HOURS = 24
 
 def observed_hours() -> Column:
     """The aggregate for the period that all hourly rates are divided by. Gaps in collection stay in it."""
-    return (F.max("time_position") - F.min("time_position") + SPAN_PADDING_SECONDS) / HOUR
+    return (F.max("time_position").cast("double") - F.min("time_position") + SPAN_PADDING_SECONDS) / HOUR
 
 
 def observed_span(reports: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def observed_span(reports: DataFrame) -> DataFrame:
     span = reports.agg(
         first.alias("first_time"),
         last.alias("last_time"),
-        (last - first).alias("span_seconds"),
+        F.try_subtract(last, first).alias("span_seconds"),
         observed_hours().alias("observed_hours"),
     )
     return span.where("first_time IS NOT NULL")
@@ -90,6 +91,7 @@ class Flows:
             "exits_per_hour",
             "events_per_hour",
             F.try_divide("events_per_hour", "area_km2").alias("events_per_hour_per_area"),
+            "properties",
             "geometry_type",
             "polygons",
         )

@@ -8,7 +8,6 @@ from skytally.operators.timeline import Timeline
 
 # Reports without a fix time come first. A report in overlapping regions passes through each in turn.
 POSITION_ORDER = Timeline(("icao24",), "time_position", ties=("last_contact", "ident"))
-REPORT_ORDER = Timeline(("icao24",), "time_position", ties=("last_contact",))
 
 _LAST_WHITE_SPACE = 0x3000
 _WHITE_SPACE = "".join(chr(code) for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace())
@@ -19,7 +18,12 @@ def find_transitions(positions: DataFrame, order: Timeline = POSITION_ORDER) ->
 
     The outside label counts as a region, a first sighting is not an entrance, and no gap in time is too long.
     """
-    return order.steps_where(with_trimmed_ident(positions), changes_region(), before=["ident"]).select(
+    return as_transitions(order.steps_where(with_trimmed_ident(positions), changes_region(), before=["ident"]), order)
+
+
+def as_transitions(changes: DataFrame, order: Timeline = POSITION_ORDER) -> DataFrame:
+    """The columns of a transition, for positions that have a `previous_ident`."""
+    return changes.select(
         *order.entity,
         "last_contact",
         F.col("ident").alias("ident_new"),
