@@ -1,11 +1,14 @@
 """What the whole transition log says about each region: whether it saw traffic, and with which neighbours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import one_row_each, record
+from skytally.operators.reuse import materialize
 from skytally.operators.running import with_rank
 from skytally.regions.catalog import names_regions
+from skytally.schemas import REPORT_KEY
+from skytally.traffic.transitions import POSITION_ORDER, as_transitions, changes_region, with_trimmed_ident
 
 ENTRANCE, EXIT = "entrance", "exit"
 
@@ -45,6 +48,35 @@ def handovers(transitions: DataFrame) -> DataFrame:
     return internal.select("*", sides).drop("ident_prev", "ident_new")
 
 
+def region_scopes(airborne: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The related pairs (`selected_ident`, `ident`), with the selected region's `anchor_time` and `last_handover`.
+
+    This is all that the views of the last minutes need to know of history. The anchor is the newest of the
+    `airborne` fixes in the region and its related regions.
+    """
+    newest = airborne.groupBy("ident").agg(F.max("time_position").alias("newest"))
+    by_pair = transitions.groupBy("ident_prev", "ident_new").agg(F.max("time_position").alias("time_position"))
+    last = handovers(by_pair).groupBy("selected_ident").agg(F.max("time_position").alias("last_handover"))
+    anchor = F.max("newest").over(Window.partitionBy("selected_ident")).alias("anchor_time")
+    return (
+        related_pairs(by_pair)
+        .withColumnRenamed("related_ident", "ident")
+        .join(newest, "ident", "left")
+        .join(last, "selected_ident", "left")
+        .select("selected_ident", "ident", anchor, "last_handover")
+    )
+
+
+def transitions_and_scopes(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both from one pass over the tracks. Besides transitions, only the last fix of each airborne stay is kept."""
+    stays_on = F.equal_null("ident", "next_ident") & ~F.col("next_on_ground")
+    narrow = with_trimmed_ident(positions.select(*REPORT_KEY, "ident", "time_position", "callsign", "on_ground"))
+    matters = changes_region() | ~(F.col("on_ground") | stays_on)
+    steps = materialize(POSITION_ORDER.steps_where(narrow, matters, before=["ident"], after=["ident", "on_ground"]))
+    transitions = as_transitions(steps.where(changes_region()))
+    return transitions, region_scopes(steps.where("NOT on_ground"), transitions)
+
+
 def handover_log(transitions: DataFrame) -> DataFrame:
     """All handovers of each region, ranked oldest first, untimed ones before all. Reads its input twice."""
     time = F.coalesce("time_position", F.lit(_BEFORE_ALL_TIMES))

@@ -1,10 +1,11 @@
 """The parts of the dashboard as queries, each for all regions at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skytally.dashboard import history
-from skytally.dashboard.recent import POSITION_COLUMNS, RecentActivity
+from skytally.dashboard.recent import RecentActivity
 from skytally.dataset import Dataset
+from skytally.ingest.reports import current_reports_where
 from skytally.operators.reuse import materialize
 from skytally.traffic.transitions import find_transitions
 
@@ -53,5 +54,8 @@ def aircraft_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _activity(data: Dataset) -> RecentActivity:
-    positions = materialize(data.positions.select(*POSITION_COLUMNS))
-    return RecentActivity(positions, materialize(find_transitions(positions)))
+    def positions_where(condition: Column) -> DataFrame:
+        return data.airspace.enrich(current_reports_where(data.table("state_reports"), condition))
+
+    transitions, scopes = history.transitions_and_scopes(data.positions)
+    return RecentActivity(positions_where, transitions, scopes=scopes)

@@ -4,24 +4,24 @@ Every view carries `selected_ident`, so all regions are computed by the same few
 over the positions each.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.dashboard.history import ENTRANCE, EXIT, handovers, related_pairs
+from skytally.dashboard.history import ENTRANCE, EXIT, handovers, region_scopes
 from skytally.functions.epochs import time_of_day
 from skytally.functions.polygons import centroid
 from skytally.functions.sphere import heading_arrow
 from skytally.operators.latest import first_per_key
 from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured, total_bytes
 from skytally.operators.running import with_rank
-from skytally.regions.catalog import names_regions
-from skytally.schemas import PLACE, REPORT_KEY
+from skytally.schemas import PLACE
+from skytally.sources.keyed_table import day_of
+from skytally.sources.tables import FIX_DAY
 
 WINDOW_SECONDS = 300
-# All that the views need of a position.
-POSITION_COLUMNS = (*REPORT_KEY, "ident", "time_position", "callsign", *PLACE, "true_track", "on_ground")
 SUMMARY_COUNTS = ("related_count", "active_count", "entrances", "exits", "entered", "exited", "neither")
 
 
@@ -29,38 +29,39 @@ class RecentActivity:
     """The live views of all regions, or of the one `selected`.
 
     A region's present is its anchor: the newest airborne fix in it and its related regions. It comes from the
-    data and never from the clock, so stored history can be viewed at any later time. The inputs are read
-    several times and should be stored tables.
+    data and never from the clock, so stored history can be viewed at any later time.
+
+    Given the `scopes` that `region_scopes` found earlier, only the days that hold a window are read. `positions` may
+    then also be a function that fetches those that meet a condition on the fix time.
     """
 
     def __init__(
         self,
-        positions: DataFrame,
+        positions: DataFrame | Callable[[Column], DataFrame],
         transitions: DataFrame,
         selected: str | None = None,
         window_seconds: int = WINDOW_SECONDS,
+        scopes: DataFrame | None = None,
     ):
-        airborne = positions.where(~F.col("on_ground") & names_regions("ident"))
-        related = related_pairs(transitions).withColumnRenamed("related_ident", "ident")
+        if scopes is None:
+            scopes = region_scopes(positions.where("NOT on_ground"), transitions)
         if selected is not None:
-            related = related.where(F.col("selected_ident") == selected)
-        newest = airborne.groupBy("ident").agg(F.max("time_position").alias("newest"))
-        anchor = F.max("newest").over(Window.partitionBy("selected_ident")).alias("anchor_time")
-        window_start = F.col("anchor_time") - window_seconds
-
-        # One row per selected region and related region, with the selected region's anchor.
-        self._scope, measured = materialize_measured(
-            related.join(newest, "ident", "left").select("selected_ident", "ident", anchor),
+            scopes = scopes.where(F.col("selected_ident") == selected)
+        start = window_start(window_seconds)
+
+        def periods_until(end: str) -> Column:
+            return F.collect_set(F.when(start <= F.col(end), F.concat_ws(" ", start, end)))
+
+        scopes, measured = materialize_measured(
+            scopes,
             size_bytes=total_bytes(),
-            earliest=F.min(window_start),
+            positions=periods_until("anchor_time"),
+            transitions=periods_until("last_handover"),
         )
-        self._scope_bytes = measured["size_bytes"]
-        self._is_recent = F.col("time_position") >= window_start
-
-        # A constant bound drops the rest of the history at the scan, before any join.
-        in_any_window = F.col("time_position") >= F.lit(measured["earliest"])
-        self._positions = airborne.where(in_any_window)
-        self._transitions = transitions.where(in_any_window)
+        self._scope, self._scope_bytes = scopes.drop("last_handover"), measured["size_bytes"]
+        self._is_recent = F.col("time_position") >= start
+        self._all_positions, self._position_periods = positions, measured["positions"]
+        self._transitions = _within(transitions, measured["transitions"])
 
     def positions(self) -> DataFrame:
         """The airborne positions of each region and its related regions within its window."""
@@ -115,6 +116,10 @@ class RecentActivity:
             .agg(F.max("anchor_time").alias("anchor_time"), *counts)
         )
 
+    @cached_property
+    def _positions(self) -> DataFrame:
+        return _within(self._all_positions, self._position_periods).where("NOT on_ground")
+
     @cached_property
     def _anchors(self) -> DataFrame:
         return self._scope.where("ident = selected_ident").drop("ident")
@@ -139,3 +144,21 @@ class RecentActivity:
             time_of_day("time_position").alias(f"{direction}_time"),
             F.col("other_ident").alias(other_name),
         )
+
+
+def window_start(window_seconds: int) -> Column:
+    """The first second of the window that ends at `anchor_time`."""
+    return F.coalesce(F.try_subtract("anchor_time", F.lit(window_seconds)), "anchor_time")
+
+
+def _within(rows: DataFrame | Callable[[Column], DataFrame], periods: list[str]) -> DataFrame:
+    """The rows in any period, given as its first and last second. Constant bounds drop the others at the scan."""
+
+    def between(column: str, value_of: Callable[[str], str]) -> Column:
+        ranges = (" AND ".join(value_of(f"bigint({end})") for end in period.split()) for period in periods)
+        return F.expr(" OR ".join(f"{column} BETWEEN {ends}" for ends in ranges) or "false")
+
+    in_time = between("time_position", str)
+    if not isinstance(rows, DataFrame):
+        return rows(in_time)
+    return rows.where(in_time & between(FIX_DAY, day_of) if FIX_DAY in rows.columns else in_time)

@@ -6,26 +6,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
+from skytally.dashboard.history import region_scopes
 from skytally.regions.airspace import Airspace
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
-from skytally.sources.tables import read_declared, write_measured
+from skytally.sources.tables import FIX_DAY, read_declared, with_fix_day, write_measured, write_output
 from skytally.traffic.rates import Flows, observed_hours
 from skytally.traffic.transitions import find_transitions
 
 log = logging.getLogger(__name__)
 
 POSITIONS, TRANSITIONS, REGION_METRICS = "positions", "transitions", "region_metrics"
+REGION_SCOPES = "region_scopes"
 
 
 def run_transform(reports: DataFrame, airspace: Airspace, folder: str, keep_exit_only: bool = True) -> dict[str, int]:
     """Replace the three outputs in `folder` from the current reports, and return their row counts.
 
     Each step reads the output of the one before it, so the reports are labelled only once, and the observed
-    period is measured while the positions are written.
+    period is measured while the positions are written. Positions and transitions are divided by the day of the
+    fix, and a small fourth table tells the dashboard which of those days it needs.
     """
     enriched = airspace.enrich(reports.select(*schemas.STATE_COLUMNS))
-    positions, labelled = write_measured(enriched, folder, POSITIONS, hours=observed_hours())
-    transitions, found = write_measured(find_transitions(positions), folder, TRANSITIONS)
+    positions, labelled = write_measured(with_fix_day(enriched), folder, POSITIONS, hours=observed_hours())
+    transitions, found = write_measured(with_fix_day(find_transitions(positions)), folder, TRANSITIONS)
+    write_output(region_scopes(positions.where("NOT on_ground"), transitions), folder, REGION_SCOPES)
     metrics = Flows(transitions, labelled["hours"]).region_metrics(airspace.regions, keep_exit_only)
     regions = write_geoparquet(metrics, f"{folder}/{REGION_METRICS}")
     log.info("Wrote %d rows to %s/%s", regions, folder, REGION_METRICS)
@@ -40,10 +44,13 @@ class TransformOutputs:
     folder: str
 
     def positions(self) -> DataFrame:
-        return read_declared(self.spark, f"{self.folder}/{POSITIONS}", schemas.POSITIONS)
+        return read_declared(self.spark, f"{self.folder}/{POSITIONS}", f"{schemas.POSITIONS}, {FIX_DAY} date")
 
     def transitions(self) -> DataFrame:
-        return read_declared(self.spark, f"{self.folder}/{TRANSITIONS}", schemas.TRANSITIONS)
+        return read_declared(self.spark, f"{self.folder}/{TRANSITIONS}", f"{schemas.TRANSITIONS}, {FIX_DAY} date")
+
+    def region_scopes(self) -> DataFrame:
+        return read_declared(self.spark, f"{self.folder}/{REGION_SCOPES}", schemas.REGION_SCOPES)
 
     def region_metrics(self) -> DataFrame:
         return read_geoparquet(self.spark, f"{self.folder}/{REGION_METRICS}", schemas.REGION_METRICS)

@@ -9,15 +9,17 @@ from pyspark.sql.types import StructType
 from skytally import schemas
 from skytally.errors import JobError, failing_as
 from skytally.operators.reuse import observed
+from skytally.sources.keyed_table import day_of
 
 log = logging.getLogger(__name__)
 
+FIX_DAY = "fix_day"
 TABLE_SCHEMAS = {
     "state_reports": schemas.REPORTS,
     "stored_states": schemas.STATES,
     "topic_messages": schemas.MESSAGES,
     "poll_responses": schemas.RESPONSES,
-    "airspace_features": schemas.FEATURES,
+    "airspace_features": schemas.LAYER_FEATURES,
     "boundary_files": schemas.BOUNDARY_FILES,
 }
 
@@ -49,6 +51,11 @@ def stored_columns(spark: SparkSession, path: str) -> list[str]:
         return spark.read.parquet(path).columns
 
 
+def with_fix_day(rows: DataFrame) -> DataFrame:
+    """Add the UTC day of the fix, by which an output is then divided. Rows without a fix time share the null day."""
+    return rows.withColumn(FIX_DAY, F.when(F.isnotnull("time_position"), F.expr(day_of("time_position"))))
+
+
 def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the output `name` in a job's folder and return it as read back. The rest of the folder stays."""
     return write_measured(rows, folder, name)[0]
@@ -57,9 +64,12 @@ def write_output(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_measured(rows: DataFrame, folder: str, name: str, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `write_output`, and also return `row_count` and the given aggregates, taken during the write."""
     path = f"{folder}/{name}"
+    divided_by = [FIX_DAY] if FIX_DAY in rows.columns else []
+    # Rebalancing merges small days and splits large ones, so that no task writes a file for every day.
+    rows = rows.hint("rebalance", FIX_DAY) if divided_by else rows
     rows, observation = observed(rows, row_count=F.count("*"), **measures)
     with failing_as(f"write {path}"):
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*divided_by).parquet(path)
     measured = observation.get
     log.info("Wrote %d rows to %s", measured["row_count"], path)
     return read_declared(rows.sparkSession, path, rows.schema), measured

@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.dashboard.recent import RecentActivity
 from skytally.dataset import Dataset
-from skytally.ingest.reports import current_reports
+from skytally.ingest.reports import REPORT_ORDER, current_reports
 from skytally.operators.reuse import BROADCAST_LIMIT_SETTING, lookup_side
 from skytally.plans.state import compact_log
+from skytally.plans.transform import TransformOutputs, run_transform
 from skytally.registry import queries_of
 from skytally.tracks.points import build_tracks, flown_legs
 from skytally.traffic.transitions import find_transitions
 from skytally.traffic.visits import find_visits
+from tests.building import report, report_log
+from tests.comparing import rows_of
 
 QUERIES = queries_of()
 
@@ -92,3 +96,31 @@ def test_one_aircraft_with_all_the_rows_is_spread_over_the_tasks(spark, as_if_la
     )
     per_task = [row["count"] for row in operator(restless).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) >= 39_999 and max(per_task) < sum(per_task) / 4
+
+
+def test_an_aircraft_with_a_frozen_fix_is_spread_over_the_tasks(spark, as_if_large, plan_of):
+    columns = ("if(id < 0, 'other', 'only') AS icao24", "least(id, 7) AS time_position", "id * 60 AS last_contact")
+    frozen = spark.range(40_000).selectExpr(*columns, "string(id % 2) AS ident", "'TST1' AS callsign")
+    frozen = REPORT_ORDER.vouch_for(frozen, source=frozen)
+    per_task = [row["count"] for row in find_transitions(frozen).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 39_999 and max(per_task) < sum(per_task) / 4
+
+    points = build_tracks(frozen.selectExpr("*", "0D AS longitude", "0D AS latitude"))
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(points), re.DOTALL)
+    assert rows_of(points, "count(*)", "max(last_contact)") == [(8, 39_999 * 60)]
+
+
+def test_the_last_minutes_read_only_their_own_days(spark, airspace, tmp_path, plan_of):
+    busy = [report("a", day * 86400 + 1000, 15.0 if day % 2 else 1.0, 1.0) for day in range(9)]
+    quiet = [report("b", 0, time_position=None), report("b", 2 * 86400 + 1000, 41.0, 1.0)]
+    run_transform(report_log(spark, busy + quiet), airspace, str(tmp_path))
+    for file in tmp_path.glob("*/fix_day=*/*.parquet"):
+        if file.parent.name not in ("fix_day=2025-03-11", "fix_day=2025-03-17"):
+            file.write_text("made unreadable on purpose")
+
+    outputs = TransformOutputs(spark, str(tmp_path))
+    activity = RecentActivity(outputs.positions(), outputs.transitions(), scopes=outputs.region_scopes())
+    assert re.search(r"PartitionFilters: \[[^]]*fix_day", plan_of(activity.positions()))
+    summary = activity.summary(activity.aircraft())
+    counts = rows_of(summary, "selected_ident", "entrances", "entered + exited + neither")
+    assert counts == [("ZAB", 1, 1), ("ZBW", 0, 1), ("ZFW", 0, 1)]
