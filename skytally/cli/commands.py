@@ -13,6 +13,7 @@ from skytally.ingest.reports import within_box
 from skytally.ingest.state_table import open_state_table, read_current_reports
 from skytally.plans.boundaries import load_boundaries, relabel_history
 from skytally.plans.dashboard import write_dashboard
+from skytally.plans.editions import measure_editions
 from skytally.plans.feed import run_feed
 from skytally.plans.maps import write_map_layers
 from skytally.plans.state import compact_log, merge_messages
@@ -23,6 +24,7 @@ from skytally.sources.landing import boundary_documents, landed_stream, response
 from skytally.sources.tables import read_checked, write_measured
 from skytally.sources.topics import open_topic
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
+from skytally.streaming.boards import RegionBoards
 from skytally.streaming.consumer import Consumer, LabellingConsumer, StateConsumer, TransitionConsumer
 from skytally.streaming.producer import publish_responses
 from skytally.streaming.topic_health import TopicHealth
@@ -58,6 +60,11 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     return _run_consumer(_restored(TransitionConsumer(spark, args.folder, _airspace(spark, args)), args), args)
 
 
+def boards(spark: SparkSession, args: Namespace) -> dict:
+    """Stream a topic into FOLDER/states, and keep every region's entrance and exit boards in FOLDER/boards."""
+    return _run_consumer(_restored(RegionBoards(spark, args.folder, _airspace(spark, args), args.window), args), args)
+
+
 def watch(spark: SparkSession, args: Namespace) -> dict | None:
     """Keep the volume, rejects and staleness of a topic per quarter of an hour in FOLDER/windows."""
     health = TopicHealth(spark, args.folder)
@@ -124,6 +131,12 @@ def relabel(spark: SparkSession, args: Namespace) -> dict:
     return _deliver(changes, args.out, "label_changes")
 
 
+def editions(spark: SparkSession, args: Namespace) -> dict:
+    """Write OUT/region_metrics for each boundary edition, over the time in which it was in force."""
+    metrics = measure_editions(read_current_reports(spark, args.reports), _downloads(spark, args), args.out)
+    return {"region_metrics": metrics.count()}
+
+
 def live(spark: SparkSession, args: Namespace) -> dict | None:
     """Keep a table up to date while files of the report log land in REPORTS."""
     if args.table in LIVE_TABLES:
@@ -139,14 +152,16 @@ def live(spark: SparkSession, args: Namespace) -> dict | None:
 def query(spark: SparkSession, args: Namespace) -> dict | None:
     """Run one query over a folder of input tables. Its result is shown, or written to OUT/NAME."""
     run = queries_of()[args.name]
-    options = {"model_dir": args.model_dir} if args.model_dir else {}
-    if options and "model_dir" not in inspect.signature(run).parameters:
-        raise JobError(f"The query {args.name} has no model to keep.")
+    options = {name: vars(args)[name] for name in ("model_dir", "flows") if vars(args)[name]}
+    if unknown := sorted(options.keys() - inspect.signature(run).parameters.keys()):
+        raise JobError(f"The query {args.name} takes no {' or '.join(unknown)}.")
     return _deliver(run(spark, args.data, **options), args.out, args.name)
 
 
 def _airspace(spark: SparkSession, args: Namespace) -> Airspace:
-    return Airspace.of_centres(read_checked(spark, args.features, schemas.FEATURES))
+    """The declared columns must be there, and all further ones come along as properties."""
+    read_checked(spark, args.features, schemas.FEATURES)
+    return Airspace.of_centres(spark.read.parquet(args.features))
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -12,19 +12,25 @@ from skytally.dashboard.recent import WINDOW_SECONDS
 from skytally.errors import JobError, failing_as
 from skytally.registry import queries_of
 from skytally.session import build_session
+from skytally.sources.topics import DEFAULT_BATCH_LIMIT
 
 log = logging.getLogger("skytally")
 
 ARGUMENTS = {
     "name": {"choices": sorted(queries_of()), "metavar": "NAME", "help": "one of %(choices)s"},
     "table": {"choices": [*commands.LIVE_TABLES_BY_REGION, *commands.LIVE_TABLES]},
-    "--batch-limit": {"type": int, "help": "most files per batch, or most messages for Kafka"},
+    "--batch-limit": {
+        "type": int,
+        "default": DEFAULT_BATCH_LIMIT,
+        "help": "most messages per batch for Kafka, or else most files (default %(default)s; 0 for no limit)",
+    },
     "--data": {"help": "folder with state_reports.parquet and the other input tables"},
     "--documents": {"action": "store_true", "help": "responses and downloads are plain JSON files, one each"},
     "--downloads": {"help": "boundary downloads"},
     "--drop-exit-only": {"action": "store_true", "help": "leave out regions that were left but never entered"},
     "--every": {"help": "keep running at this interval, such as '5 seconds', instead of stopping when drained"},
     "--features": {"help": "Parquet table of one edition's boundary features"},
+    "--flows": {"type": int, "help": "number of traffic flows that route_clusters looks for"},
     "--folder": {"help": "where the job keeps its tables and its progress"},
     "--model-dir": {"help": "new folder in which to keep the model and its quality report"},
     "--newest-only": {"action": "store_true", "help": "keep only the usable edition that was fetched last"},
@@ -53,6 +59,7 @@ JOBS = {
     commands.dashboard: (["--transformed", "--out"], ["--region", "--window"]),
     commands.label: (["--topic", "--features", "--folder"], _PACE),
     commands.follow: (["--topic", "--features", "--folder"], ["--restore", *_PACE]),
+    commands.boards: (["--topic", "--features", "--folder"], ["--restore", "--window", *_PACE]),
     commands.watch: (["--topic", "--folder"], [*_PACE, "--out"]),
     commands.live: (["table", "--reports", "--folder"], ["--features", *_PACE, "--out"]),
     commands.republish: (["--reports", "--topic"], []),
@@ -60,7 +67,8 @@ JOBS = {
     commands.compact: (["--reports", "--states"], []),
     commands.tidy: (["--states"], []),
     commands.relabel: (["--reports", "--features", "--downloads", "--out"], ["--documents"]),
-    commands.query: (["name", "--data"], ["--out", "--model-dir"]),
+    commands.editions: (["--reports", "--downloads", "--out"], ["--documents"]),
+    commands.query: (["name", "--data"], ["--out", "--model-dir", "--flows"]),
 }
 
 

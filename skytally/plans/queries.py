@@ -7,6 +7,7 @@ from skytally.dataset import Dataset
 from skytally.plans import state
 from skytally.plans.boundaries import load_boundaries, relabel_history
 from skytally.plans.dashboard import write_dashboard
+from skytally.plans.editions import measure_editions
 from skytally.plans.feed import run_feed
 from skytally.plans.maps import write_map_layers
 from skytally.plans.transform import TransformOutputs, run_transform
@@ -21,7 +22,7 @@ from skytally.traffic.rates import Flows
 
 def traffic_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's region metrics: entrances and exits per hour and per square kilometre."""
-    return _transformed(spark, data_dir).region_metrics().drop("geometry_type", "polygons")
+    return _transformed(spark, data_dir).region_metrics().drop("properties", "geometry_type", "polygons")
 
 
 def static_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,13 @@ def feed_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "feed")
     for responses in growing_streams(data.table("poll_responses"), "response_id", count=1):
         run_feed(responses, data.table("boundary_files"), folder)
-    return TransformOutputs(spark, folder).region_metrics().drop("geometry_type", "polygons")
+    return TransformOutputs(spark, folder).region_metrics().drop("properties", "geometry_type", "polygons")
 
 
 def boundary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every usable boundary download, with the size and bounds of their shapes."""
     features = load_boundaries(read_table(spark, data_dir, "boundary_files"), scratch_folder(spark, "boundaries"))
-    return describe_shapes(features).drop("fetched_at", "geometry_json", "properties")
+    return describe_shapes(features).drop("fetched_at", "geometry_json", "properties", "text_properties")
 
 
 def boundary_change_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,14 @@ def boundary_change_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     return relabel_history(data.reports, data.airspace, data.table("boundary_files"), scratch_folder(spark, "relabel"))
 
 
+def edition_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region metrics of each boundary edition, over the time in which it was in force."""
+    data = Dataset(spark, data_dir)
+    stored = measure_editions(data.reports, data.table("boundary_files"), scratch_folder(spark, "editions"))
+    leading = ["file_id", "ident", "objectid", "region_name", "further_properties"]
+    return stored.select(*leading, *stored.drop(*leading, "properties", "geometry_type", "polygons").columns)
+
+
 def message_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored state table after the topic's messages were upserted, with each row's outcome."""
     consumer = StateConsumer(spark, scratch_folder(spark, "consumer"))

@@ -15,6 +15,7 @@ from skytally.sources.filesystem import scratch_folder
 from skytally.sources.tables import read_table
 from skytally.sources.topics import FolderTopic
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
+from skytally.streaming.boards import RegionBoards
 from skytally.streaming.consumer import LabellingConsumer, StateConsumer
 from skytally.streaming.live_job import LiveJob
 from skytally.streaming.producer import publish_responses
@@ -85,8 +86,18 @@ def stream_cruising_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(Dataset(spark, data_dir), "state_reports", CruisingGrid)
 
 
-def _replayed(data: Dataset, table: str, open_job: Callable[[SparkSession, str], LiveJob]) -> DataFrame:
-    folder = scratch_folder(data.spark, "live")
+def stream_region_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region's live entrance and exit boards, after the topic was streamed into the stored state table."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "boards")
+    open_job = partial(RegionBoards, airspace=data.airspace)
+    open_job(spark, folder).restore(data.table("stored_states"))
+    return _replayed(data, "topic_messages", open_job, folder)
+
+
+def _replayed(
+    data: Dataset, table: str, open_job: Callable[[SparkSession, str], LiveJob], folder: str | None = None
+) -> DataFrame:
+    folder = folder or scratch_folder(data.spark, "live")
     arrival = epoch_second("msg_time") if table == "topic_messages" else "ingest_seq"
     job = open_job(data.spark, folder)
     for stream in growing_streams(data.table(table), arrival, columns=job.reads):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.dataset import Dataset
 from skytally.ingest.reports import current_reports
-from skytally.tracks import conflicts, events, flights, points
+from skytally.tracks import conflicts, coverage, events, flights, points
 
 
 def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,8 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different aircraft that flew under one callsign at the same time, which the maps would mix up."""
     return conflicts.find_callsign_conflicts(flight_segments(spark, data_dir))
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where airborne aircraft drop out of reception, per one-degree cell."""
+    return coverage.dropouts_per_cell(Dataset(spark, data_dir).fixes)

@@ -6,7 +6,7 @@ from skytally.dataset import Dataset
 from skytally.regions.catalog import names_regions
 from skytally.sources.filesystem import scratch_folder
 from skytally.sources.tables import write_output
-from skytally.traffic import crossings, density, mileage, rates, summaries, visits
+from skytally.traffic import crossings, delivery, density, mileage, rates, summaries, transits, visits
 from skytally.traffic.transitions import find_transitions
 
 
@@ -25,6 +25,12 @@ def traffic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.Flows.of_positions(Dataset(spark, data_dir).positions).rates()
 
 
+def outage_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entrances and exits per region and per hour in which the feed delivered."""
+    data = Dataset(spark, data_dir)
+    return delivery.rates_while_delivering(data.table("poll_responses"), data.airspace)
+
+
 def flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handovers between each ordered pair of regions."""
     return rates.Flows.of_positions(Dataset(spark, data_dir).positions).matrix()
@@ -42,6 +48,12 @@ def all_features_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.traffic_per_feature(data.reports, data.table("airspace_features"))
 
 
+def feature_transits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each flight's path lay inside each boundary feature, even one that it crossed between two polls."""
+    data = Dataset(spark, data_dir)
+    return transits.time_inside_features(data.fixes, data.table("airspace_features"))
+
+
 def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each aircraft was in each region, for how long, from where and to where."""
     return visits.find_visits(Dataset(spark, data_dir).labelled_fixes)

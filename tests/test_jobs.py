@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from skytally.cli.main import main
+from skytally.cli.main import build_parser, main
 from tests.building import (
     SHAPES,
     arrow_table,
@@ -53,6 +53,10 @@ def test_transform_then_maps_and_dashboard(run, spark, tmp_path):
     assert {name: spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in ONE_HOUR_COUNTS} == ONE_HOUR_COUNTS
 
     assert run("maps --transformed @out --out @maps") == {"aircraft": 3, "legend": 2, "density": 1, "region": 3}
+    assert "properties" in pq.read_table(tmp_path / "out/region_metrics").column_names
+    run("dashboard --transformed @out --out @view")
+    stored = [row for file in sorted(tmp_path.glob("view/exits/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    assert [(row["selected_ident"], row["board_rank"]) for row in stored] == [("ZAB", 1), ("ZAB", 2), ("ZBW", 1)]
     shown = run("dashboard --transformed @out --out @view --region ZAB --window 299")
     assert "ZAB" in shown and "ZBW" not in shown
     run("dashboard --transformed @out --out @view --region zab", status=1)
@@ -97,12 +101,19 @@ def test_merging_twice_changes_nothing_the_second_time(run):
     assert run(merge) == {"replayed": 9, "untouched": 1}
 
 
-@pytest.mark.parametrize("job", ["label", "follow"])
+@pytest.mark.parametrize("job", ["label", "follow", "boards"])
 def test_consumers_that_need_regions(run, job):
     run("republish --reports @state_reports.parquet --topic @topic")
     assert run(f"{job} --topic @topic --features @airspace_features.parquet --folder @job")["written"] == 10
 
 
+def test_a_batch_limit_only_paces_the_consumer(run, tmp_path):
+    assert build_parser().parse_args(["consume", "--topic", "t", "--folder", "f"]).batch_limit == 2000
+    run("republish --reports @state_reports.parquet --topic @topic")
+    assert run("consume --topic @topic --folder @job --batch-limit 4")["written"] == 10
+    assert len(list(tmp_path.glob("job/progress/commits/[0-9]*"))) > 1
+
+
 def test_watching_a_topic(run, spark, tmp_path):
     run("republish --reports @state_reports.parquet --topic @topic")
     run("watch --topic @topic --folder @job --out @out")

@@ -9,6 +9,11 @@ from tests.comparing import assert_matches_plain_sql
 
 QUERIES = queries_of()
 STATED = [name for name in QUERIES if name in plain_sql.definitions()]
+MAIN_JOBS = ("message_ingest", "feed_to_metrics", "region_dashboard", "edition_traffic", "aircraft_status")
+
+
+def main_jobs_by_default(names):
+    return [name if name in MAIN_JOBS else pytest.param(name, marks=pytest.mark.thorough) for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +31,7 @@ def test_the_main_jobs_on_sample_tables(spark, sample_dir, name):
     assert assert_matches_plain_sql(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", main_jobs_by_default(STATED))
 def test_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, name):
     assert assert_matches_plain_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
 
@@ -38,8 +42,7 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert assert_matches_plain_sql(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", main_jobs_by_default(QUERIES))
 def test_without_any_traffic(spark, quiet_dir, name):
     result = QUERIES[name](spark, quiet_dir)
     if name in STATED:

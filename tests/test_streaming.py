@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from skytally import schemas
 from skytally.dataset import Dataset
 from skytally.sources.keyed_table import KeyedTable
-from skytally.sources.landing import landed_stream
+from skytally.sources.landing import landed_stream, response_documents
 from skytally.sources.tables import TABLE_SCHEMAS, table_path
 from skytally.sources.topics import FolderTopic
 from skytally.streaming.aircraft import ContactSessions, LatestPositions
+from skytally.streaming.boards import RegionBoards
 from skytally.streaming.consumer import LabellingConsumer, StateConsumer
 from skytally.streaming.producer import publish_responses
 from skytally.streaming.runner import STOP_SIGNALS
@@ -32,10 +33,10 @@ LIVE_JOBS = {
     "message_ingest": ("topic_messages", StateConsumer, False, 2),
     "stream_enrich": ("topic_messages", LabellingConsumer, True, 2),
     "stream_topic_health": ("topic_messages", TopicHealth, False, 1),
-    "stream_transitions": ("state_reports", TransitionLog, True, 3),
+    "stream_transitions": ("state_reports", TransitionLog, True, 4),
     "stream_latest_positions": ("state_reports", LatestPositions, True, 1),
     "stream_recent_activity": ("state_reports", SlidingActivity, True, 2),
-    "stream_contact_sessions": ("state_reports", ContactSessions, False, 1),
+    "stream_contact_sessions": ("state_reports", ContactSessions, False, 2),
     "stream_cruising_density": ("state_reports", CruisingGrid, False, 2),
 }
 
@@ -104,6 +105,51 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     assert rows_of(sessions.result(), "icao24", "reports", "ending") == [("a", 3, "landed"), ("b", 1, "open")]
 
 
+def test_a_message_stamped_far_ahead_hides_no_later_one(spark, tmp_path):
+    stream = landed_stream(spark, f"{tmp_path}/landing", schemas.MESSAGES)
+    for offsets in ([0, 30 * DAY], range(1, 51), range(51, 101)):
+        land(tmp_path / "landing", "topic_messages", [message(offset, report("a", offset)) for offset in offsets])
+        TopicHealth(spark, f"{tmp_path}/job").run(stream)
+    assert rows_of(TopicHealth(spark, f"{tmp_path}/job").result(), "sum(deliveries)") == [(102,)]
+
+
+@pytest.mark.parametrize(("job", "column"), [(TransitionLog, "track_day"), (ContactSessions, "final_day")])
+def test_a_batch_opens_no_unrelated_day(spark, airspace, tmp_path, monkeypatch, job, column):
+    live = job(spark, str(tmp_path), airspace) if job is TransitionLog else job(spark, str(tmp_path))
+    live.apply(report_log(spark, [report("a", day * DAY, *IN_ZAB) for day in range(12)]))
+    scan, opened = KeyedTable._scan, set()
+
+    def recorded(table, chosen):
+        opened.update(chosen if table.layout.day_column == column else ())
+        return scan(table, chosen)
+
+    monkeypatch.setattr(KeyedTable, "_scan", recorded)
+    live.apply(report_log(spark, [report("a", 2 * DAY + 9, *IN_ZBW)], first=20))
+    assert len(opened) == 3
+
+
+def test_a_correction_moves_an_anchor_back_and_brings_older_rows_onto_the_boards(spark, airspace, tmp_path):
+    newest = report("b", 2 * DAY, *IN_ZAB)
+    boards = RegionBoards(spark, str(tmp_path), airspace)
+    boards.restore(frame(spark, "stored_states", [report("a", 0, *IN_ZAB), report("a", 61, *IN_ZBW), newest]))
+    assert rows_of(boards.result()) == []
+    boards.apply(frame(spark, "topic_messages", [message(0, newest | {"on_ground": True})]))
+    shown = rows_of(boards.result(), "selected_ident", "board", "board_time")
+    assert shown == [("ZAB", "exit", "00:01:01"), ("ZBW", "entrance", "00:01:01")]
+
+
+def test_landed_documents_of_one_moment_stay_apart(spark, airspace, tmp_path):
+    (tmp_path / "responses").mkdir()
+    for number in (928, 3880):
+        file = tmp_path / "responses" / f"poll-{number:06d}.json"
+        file.write_text(response(number, 0, [report("a", number, *IN_ZAB)])["body"])
+        os.utime(file, (1000, 1000))
+    topic, labelling = FolderTopic(f"{tmp_path}/topic"), LabellingConsumer(spark, f"{tmp_path}/job", airspace)
+    publish_responses(response_documents(spark, f"{tmp_path}/responses"), topic, f"{tmp_path}/progress")
+    labelling.consume(topic.read(spark))
+    assert rows_of(labelling.result(), "msg_offset") == [(928,), (3880,)]
+
+
 def test_a_correction_empties_a_hexagon(spark, tmp_path):
     grid, cruising = CruisingGrid(spark, str(tmp_path)), report("a", 0, -100.0, 40.0, geo_altitude=11000.0)
     grid.apply(report_log(spark, [cruising]))
