@@ -43,7 +43,8 @@ def find_encounters(
     guest, host = F.col("guest"), F.col("host")
     rise = host["height"] - guest["height"]
     distance = great_circle_km(("guest.longitude", "guest.latitude"), ("host.longitude", "host.latitude"))
-    is_close = F.try_subtract(host["time"], guest["time"]).between(-seconds, seconds) & (rise < metres) & (distance < km)
+    delay = F.try_subtract(host["time"], guest["time"])
+    is_close = delay.between(-seconds, seconds) & (rise < metres) & (distance < km)
     pairs = join_splitting_hot_keys(hosts, guests, "cell").where(_comes_first(guest, host, "height") & is_close)
     a, b = F.least(guest, host), F.greatest(guest, host)
     return pairs.select(
