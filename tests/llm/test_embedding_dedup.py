@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from skytally.llm import queries, statements
 from skytally.llm.embedding_dedup import FIRST_BEAM, cluster_embeddings
