@@ -74,10 +74,12 @@ def drop_near_copies(
         documents.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
     )
     key = unused_name(documents, "_identity")
-    keepers = _smallest_linked(prints, "identity", max_distance).select(F.col("smallest").alias(key)).distinct()
+    smallest = _smallest_linked(prints, "identity", max_distance)
+    keepers = smallest.select(F.col("smallest").cast("string").alias(key)).distinct()
     whole_row = F.xxhash64(F.struct("*").cast("string"))
-    once_each = first_per_key(documents.withColumn(key, identity), [key], [whole_row])
-    return once_each.join(keepers, key, "left_semi").drop(key)
+    once_each = first_per_key(documents.withColumn(key, identity.cast("string")), [key], [whole_row])
+    # An inner join on a plain key reuses the shuffle of the window, so the texts move only once.
+    return once_each.join(keepers, key).drop(key)
 
 
 def fingerprint_links(

@@ -9,7 +9,7 @@ import xxhash
 from skytally.llm import queries
 from skytally.llm.simhash import drop_near_copies, fingerprint, fingerprint_links, simhash_components
 from tests.comparing import rows_of
-from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, prose, smallest_reachable
+from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, plan_of, prose, smallest_reachable
 
 
 def plain_fingerprint(text):
@@ -46,7 +46,7 @@ def test_the_forest_connects_what_all_pairs_do_even_in_crowded_buckets(spark, as
     assert smallest_reachable(len(prints), numbered) == plain_components(prints, max_distance)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, as_if_large):
     long, other = (prose(invented_words(500, 0), 4000, seed) for seed in (1, 2))
     rows = [(5, long), (3, long.upper()), (None, long + " more"), (7, other), (7, other)]
     rows += [(7, "another text"), (9, None), (8, " "), (None, "only without an id"), (None, "only without an id")]
@@ -54,6 +54,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns
+    assert plan_of(kept).partition("Scan ExistingRDD")[0].count("- Exchange") == 1
     assert {row[:2] for row in kept.collect()} == {rows[place] for place in (1, 3, 5, 7, 8)} and kept.count() == 5
     grouped = [(None, None), (None, None), (None, 3), (3, 3), (5, 3), (7, 7), (7, 7), (7, 7), (8, 8), (9, 8)]
     assert rows_of(simhash_components(documents), "doc_id", "component_id") == grouped
