@@ -92,7 +92,7 @@ def tidy(spark: SparkSession, args: Namespace) -> dict:
 
 
 def boundaries(spark: SparkSession, args: Namespace) -> dict:
-    """Load boundary downloads into OUT/features and list the unusable ones in OUT/unusable."""
+    """Load boundary downloads into OUT/features, and list what is of no use in OUT/unusable and OUT/unusable_shapes."""
     return {"features": load_boundaries(_downloads(spark, args), args.out, args.newest_only).count()}
 
 

@@ -9,7 +9,7 @@ from skytally.functions.columns import evaluated_once, record
 from skytally.operators.reuse import materialize, materialize_measured
 from skytally.plans.transform import POSITIONS
 from skytally.regions.airspace import Airspace
-from skytally.regions.boundaries import check_downloads, features_of, newest_edition
+from skytally.regions.boundaries import check_downloads, features_of, newest_edition, unusable_shapes
 from skytally.schemas import PLACE, REPORT_KEY, STATE_COLUMNS
 from skytally.sources.tables import write_measured, write_output
 
@@ -19,12 +19,21 @@ LABEL_CHANGES = "icao24 string, last_contact bigint, old_idents string, new_iden
 
 
 def load_boundaries(downloads: DataFrame, folder: str, newest_only: bool = False) -> DataFrame:
-    """Replace the `features` table, list the other downloads in `unusable`, and return the features."""
+    """Replace the `features` table, list the other downloads in `unusable`, and return the features.
+
+    Features without a usable polygon keep their rows, and are also listed in `unusable_shapes`.
+    """
+
+    def set_aside(rows: DataFrame, name: str, what: str) -> None:
+        _, measured = write_measured(rows, folder, name)
+        if measured["row_count"]:
+            log.warning("%d boundary %s are unusable; see %s/%s", measured["row_count"], what, folder, name)
+
     checked = materialize(check_downloads(downloads))
-    _, unusable = write_measured(checked.where("problem IS NOT NULL").drop("features"), folder, "unusable")
-    if unusable["row_count"]:
-        log.warning("%d boundary downloads are unusable; see %s/unusable", unusable["row_count"], folder)
-    return write_output(newest_edition(checked) if newest_only else features_of(checked), folder, "features")
+    set_aside(checked.where("problem IS NOT NULL").drop("features"), "unusable", "downloads")
+    features = write_output(newest_edition(checked) if newest_only else features_of(checked), folder, "features")
+    set_aside(unusable_shapes(features), "unusable_shapes", "shapes")
+    return features
 
 
 def relabel_history(reports: DataFrame, old: Airspace, downloads: DataFrame, folder: str) -> DataFrame:

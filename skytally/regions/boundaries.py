@@ -59,6 +59,17 @@ def with_shapes(features: DataFrame) -> DataFrame:
     return shaped.select("*", "_shape.*").drop("_shape")
 
 
+def unusable_shapes(features: DataFrame) -> DataFrame:
+    """The features that can contain no report, each with its `problem`. One vertex out of range spoils a shape."""
+    problem = (
+        F.when(F.isnull("geometry_json"), "no_geometry")
+        .when(F.get_json_object("geometry_json", "$.type").isin("Polygon", "MultiPolygon"), "bad_coordinates")
+        .otherwise("not_a_polygon")
+    )
+    shapeless = with_shapes(features).where("polygons IS NULL")
+    return shapeless.select("file_id", "feature_pos", "objectid", "ident", problem.alias("problem"))
+
+
 def describe_shapes(features: DataFrame) -> DataFrame:
     """Add the numbers of `polygons`, `rings` and `vertices` of each geometry, and its bounds."""
     vertices = vertices_of("polygons")

@@ -2,6 +2,7 @@
 
 import json
 
+from skytally.plans.boundaries import load_boundaries
 from skytally.regions.boundaries import check_downloads, features_of, newest_edition
 from skytally.regions.catalog import OUTSIDE, choose_regions
 from tests.building import SHAPES, airspace_of, box, download, feature, features, frame, geometry, report, report_log
@@ -32,6 +33,23 @@ def test_features_keep_their_geometry_and_further_properties(spark):
     assert [(one.feature_pos, one.ident, one.geometry_json) for one in bare] == [(1, None, None), (2, None, None)]
 
 
+def test_features_without_a_usable_polygon_are_kept_and_listed(spark, tmp_path, caplog):
+    shapes = {
+        "fine": SQUARE,
+        "in metres": geometry([box(0, 0, 2, 500_000)]),
+        "point": {"type": "Point", "coordinates": [1, 1]},
+        "bare": None,
+    }
+    loaded = load_boundaries(frame(spark, "boundary_files", [download(1, features(shapes))]), str(tmp_path))
+
+    assert loaded.count() == 4 and "3 boundary shapes are unusable" in caplog.text
+    assert rows_of(spark.read.parquet(f"{tmp_path}/unusable_shapes"), "ident", "problem") == [
+        ("bare", "no_geometry"),
+        ("in metres", "bad_coordinates"),
+        ("point", "not_a_polygon"),
+    ]
+
+
 def test_the_first_record_of_a_centre_is_chosen_unless_one_is_pinned(spark):
     idents = {1: "ZNY", 3: "ZAB", 4: "zau", 5: "ZAU ", 6: None, 114: "ZNY"}
     listed = [feature(2, "ZAB", None), *(feature(number, ident, SQUARE) for number, ident in idents.items())]
