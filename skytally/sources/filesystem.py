@@ -43,12 +43,13 @@ def ensure_folder(spark: SparkSession, folder: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted by name."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
+    system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
-def last_matching_path(spark: SparkSession, pattern: str) -> str | None:
-    found = _glob(spark, pattern)
-    return found[-1].getPath().toString() if found else None
+def path_exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
 
 
 def read_json(spark: SparkSession, location: str):
@@ -73,11 +74,6 @@ def create_json(spark: SparkSession, location: str, content) -> None:
         raise JobError(f"Cannot create {location}: it exists already.")
 
 
-def _glob(spark: SparkSession, pattern: str):
-    system, path = _resolve(spark, pattern)
-    return system.globStatus(path) or ()
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,11 +3,12 @@
 An upsert is an ordinary Spark append into `day=<date>/commit=<id>` folders, followed by a small JSON listing
 of the folders now in force. Reading keeps the newest row of each key among the listed folders. So an upsert
 costs as much as its own rows, an interrupted one stays invisible, and a DataFrame that was read earlier keeps
-its content. A table has one writer at a time and never deletes a file.
+its content. A table has one writer at a time and never deletes a file. Its `_commits` folder must be kept whole.
 """
 
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from skytally.errors import JobError
 from skytally.operators.latest import latest_per_key
 from skytally.operators.reuse import observed
-from skytally.sources.filesystem import create_json, last_matching_path, matching_paths, read_json
+from skytally.sources.filesystem import create_json, matching_paths, path_exists, read_json
 
 MAX_COMMITS_PER_DAY = 32
 
@@ -59,6 +60,14 @@ def day_of_timestamp(timestamp: str) -> str:
     return f"least(greatest(date({timestamp}), date'1970-01-01'), date'9999-12-31')"
 
 
+def settled_count(sizes: Sequence[float]) -> int:
+    """How many of a day's oldest commits a fold leaves alone. One is rewritten only once the newer rival its size."""
+    count = max(len(sizes) - 2, 0)
+    while count and sizes[count - 1] <= sum(sizes[count:]):
+        count -= 1
+    return count
+
+
 class KeyedTable:
     """A table with one row per key. Opening it creates it, empty, if it is absent."""
 
@@ -153,12 +162,7 @@ class KeyedTable:
         return self._commit(self._resolve(changes), kept={})
 
     def _settled(self, commits: list[str]) -> list[str]:
-        """The older commits that a fold leaves alone. One is rewritten only once the newer ones rival its size."""
-        sizes = [self._sizes.get(commit, 0) for commit in commits]
-        count = max(len(commits) - 2, 0)
-        while count and sizes[count - 1] <= sum(sizes[count:]):
-            count -= 1
-        return commits[:count]
+        return commits[: settled_count([self._sizes.get(commit, 0) for commit in commits])]
 
     def _commit(self, changes: DataFrame, kept: Commits, batch: str | None = None) -> list[str]:
         """Write the changes, put them in force after each day's `kept` commits, and return their days."""
@@ -193,7 +197,7 @@ class KeyedTable:
             "commits": commits,
             "sizes": {one: sizes.get(one, 0) for of_day in commits.values() for one in of_day},
         }
-        create_json(self.spark, f"{self.path}/_commits/{self._next_number}.json", listing)
+        create_json(self.spark, _listing_path(self.path, listing["number"]), listing)
         self._listing = listing
 
 
@@ -202,5 +206,19 @@ def _layered(chosen: Commits) -> Commits:
 
 
 def _newest_listing(spark: SparkSession, path: str) -> dict:
-    newest = last_matching_path(spark, f"{path}/_commits/*.json")
-    return read_json(spark, newest) if newest else {"number": -1, "batch": None, "columns": None, "commits": {}}
+    """Listings are numbered without gaps, so doubling and bisecting finds the last without listing the folder."""
+
+    def is_absent(number: int) -> bool:
+        return not path_exists(spark, _listing_path(path, number))
+
+    if is_absent(0):
+        return {"number": -1, "batch": None, "columns": None, "commits": {}}
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    first_absent = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent)
+    return read_json(spark, _listing_path(path, first_absent - 1))
+
+
+def _listing_path(path: str, number: int) -> str:
+    return f"{path}/_commits/{number:010d}.json"

@@ -1,8 +1,10 @@
 """Keyed tables, replaced outputs, GeoParquet and the shared folder."""
 
 import json
+import math
 import struct
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from skytally.errors import JobError
 from skytally.functions.polygons import POLYGONS_TYPE
 from skytally.sources import keyed_table
-from skytally.sources.filesystem import CHECKPOINT_SETTING, shared_folder
+from skytally.sources.filesystem import CHECKPOINT_SETTING, path_exists, shared_folder
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
-from skytally.sources.keyed_table import KeyedTable, Layout, day_of
+from skytally.sources.keyed_table import MAX_COMMITS_PER_DAY, KeyedTable, Layout, day_of, settled_count
 from skytally.sources.tables import read_checked, write_output
 from skytally.sources.wkb import decode_wkb, encode_wkb
 from tests.building import box
@@ -85,6 +87,30 @@ def test_folding_leaves_a_large_commit_alone_so_that_few_rows_are_written_again(
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 100 + 12 * 3
 
 
+@pytest.mark.parametrize("batches", [1_000, 20_000, 400_000])
+def test_the_rows_written_grow_as_n_log_n_with_the_batches_of_a_day(batches):
+    sizes, written = [], batches
+    for _ in range(batches):
+        sizes.append(1)
+        if len(sizes) > MAX_COMMITS_PER_DAY:
+            settled = settled_count(sizes)
+            sizes[settled:] = [sum(sizes[settled:])]
+            written += sizes[-1]
+    assert written <= batches * math.log2(batches)
+
+
+@pytest.mark.parametrize("last", [0, 1, 2, 3, 511, 512, 1000])
+def test_the_newest_listing_is_found_in_few_probes(spark, tmp_path, monkeypatch, last):
+    (tmp_path / "_commits").mkdir()
+    for number in range(last + 1):
+        (tmp_path / "_commits" / f"{number:010d}.json").write_text(json.dumps({"columns": f"c{number} int"}))
+    probe = Mock(wraps=path_exists)
+    monkeypatch.setattr(keyed_table, "path_exists", probe)
+
+    assert KeyedTable.declared_columns(spark, str(tmp_path)) == f"c{last} int"
+    assert probe.call_count <= 2 * last.bit_length() + 2
+
+
 def test_a_repeated_batch_is_skipped(table, notes):
     table.upsert(notes((1, 0, "once")), batch="7")
     reopened(table).upsert(notes((1, 0, "twice")), batch="7")
