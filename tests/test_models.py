@@ -169,6 +169,17 @@ def test_flights_along_one_lane_in_one_direction_share_a_flow(spark, tmp_path):
     assert all(row.flow_start_lon < 3 < 12 < row.flow_end_lon for row in members if row.flow == 0)
 
 
+def test_as_many_flows_are_found_as_are_asked_for(spark, tmp_path):
+    lanes = [(10.0 * column, 8.0 * row) for column in range(10) for row in range(8)]
+    reports = [
+        report(f"lane-{number}", 90 * step, longitude + step / 10, latitude)
+        for number, (longitude, latitude) in enumerate(lanes)
+        for step in range(3)
+    ]
+    members = cluster_routes(report_log(spark, reports), str(tmp_path), flows=len(lanes))
+    assert rows_of(members, "flow", "flow_flights") == [(flow, 1) for flow in range(len(lanes))]
+
+
 def test_a_single_point_is_a_flow_of_its_own(spark, tmp_path):
     members = cluster_routes(report_log(spark, [report("a", 0, 1.0, 1.0)]), str(tmp_path))
     assert rows_of(members, "flow", "flow_flights", "offset_km") == [(0, 1, 0)]
