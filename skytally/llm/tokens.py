@@ -127,7 +127,8 @@ class _Encoder:
         """Most of a tokenizer's time goes into tracking offsets as it normalises and splits, which these need not."""
         stems, marks = pc.ascii_rtrim(plain_words, CLOSING_MARKS), pc.utf8_ltrim(plain_words, PLAIN_LETTERS)
         apart = pc.binary_join_element_wise(stems, marks, pa.scalar(" ", stems.type))
-        spelled = "\n".join(apart.to_pylist()).translate(self._spellings)
+        # Unlike `to_pylist`, this makes no Arrow scalar of each word on the way.
+        spelled = "\n".join(apart.to_numpy(zero_copy_only=False)).translate(self._spellings)
         pieces = _Words(pa.array(spelled.split("\n") if spelled else [], pa.string()))
         tokenize = self._tokenizer.model.tokenize
         ids = _flattened([token.id for token in tokenize(piece)] for piece in pieces.distinct.to_pylist())
