@@ -7,6 +7,7 @@ from skytally.functions.hexagons import HEXAGON_KEY, HEXAGONS_ACROSS, HexGrid
 from skytally.ingest.reports import is_located
 from skytally.operators.latest import first_per_key
 from skytally.operators.reuse import materialize, materialize_measured
+from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
 
 # Compared with geo_altitude in that column's own unit. It keeps the crowds around airports off the map.
@@ -21,10 +22,19 @@ def latest_airborne(positions: DataFrame, untimed_first: bool = False) -> DataFr
 
     A report without a fix time loses to any that has one, unless `untimed_first` is set.
     """
+    return _newest_per_callsign(positions, untimed_first, "ident")
+
+
+def label_latest_airborne(reports: DataFrame, airspace: Airspace, untimed_first: bool = False) -> DataFrame:
+    """`latest_airborne(airspace.enrich(reports))`, looking up only the one report of each callsign that is shown."""
+    return airspace.label(_newest_per_callsign(reports, untimed_first))
+
+
+def _newest_per_callsign(rows: DataFrame, untimed_first: bool, *labels: str) -> DataFrame:
     newest = F.desc_nulls_first("time_position") if untimed_first else F.desc_nulls_last("time_position")
-    airborne = positions.where("NOT on_ground")
-    latest = first_per_key(airborne, ["callsign"], [newest, F.desc("last_contact"), "icao24", "ident"])
-    return latest.select("callsign", "icao24", "time_position", "last_contact", *PLACE, "ident")
+    airborne = rows.where("NOT on_ground")
+    latest = first_per_key(airborne, ["callsign"], [newest, F.desc("last_contact"), "icao24", *labels])
+    return latest.select("callsign", "icao24", "time_position", "last_contact", *PLACE, *labels)
 
 
 def is_cruising(min_altitude: float = CRUISING_ALTITUDE) -> Column:

@@ -92,7 +92,8 @@ def region_detours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_by_callsign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest airborne position of every callsign, for the overview map."""
-    return density.latest_airborne(Dataset(spark, data_dir).positions)
+    data = Dataset(spark, data_dir)
+    return density.label_latest_airborne(data.reports, data.airspace)
 
 
 def cruising_hexbin(spark: SparkSession, data_dir: str) -> DataFrame:
