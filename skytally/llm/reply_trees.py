@@ -2,20 +2,25 @@
 
 Self-joins double each message's reach towards its root, so a tree of depth `d` takes `log2(d)` of them. That gives
 every leaf the length and score of its path. The best leaves of each tree are chosen, and the same jumps, replayed,
-list the messages on their paths. Only ids and numbers pass through these joins. Texts are fetched once at the end,
-and no task gathers more than one path, which is one row of the result.
+list the messages on their paths. Only ids and numbers pass through these joins. Texts move twice at the end, to
+their message and then to their path, and no task gathers more than one path, which is one row of the result.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import record
 from skytally.llm.chat_template import ChatTemplate
 from skytally.llm.frames import join_lookup, stored, stored_measured, text_of
+from skytally.operators.timeline import Timeline
 
 TEMPLATE = ChatTemplate()
+TURNS_PER_SLICE = 4096
+TURN_ORDER = Timeline(("conv_id",), "place", slice_seconds=TURNS_PER_SLICE)
+AFTER_ALL_TURNS = 2**63 - 1
 
 
 def format_reply_trees(
@@ -45,60 +50,79 @@ def format_reply_trees(
     )
     links = cleaned.groupBy("message_id").agg(F.max("link").alias("link")).select("message_id", "link.*")
     said = cleaned.groupBy("message_id").agg(F.max(F.struct("link", "said"))["said"].alias("said"))
-
-    jumps = _jump_tables(links)
-    chosen = stored(_best_leaves(jumps, branches))
-    turns = _path_members(chosen, jumps).join(said, "message_id").select("leaf_id", "turn", "said.*")
-    conversations = _formatted(turns, template, learned_roles).join(chosen, "leaf_id")
-    return conversations.select("root_id", "leaf_id", "branch_rank", "branch_score", "formatted", "loss_spans")
+    return _format_best_paths(links, said.select("message_id", "said.*"), template, branches, learned_roles)
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Linear conversations (`conv_id`, `turn`, `role`, `text`) as messages that each reply to the one before.
+def format_conversations(
+    conversations: DataFrame, template: ChatTemplate = TEMPLATE, learned_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """Linear conversations (`conv_id`, an integer `turn`, `role`, `text`), formatted as trees with a single branch.
 
-    A message's id is its `conv_id` and `place`. Every row is a message, repeated or not. Null turns come last,
-    equal turns go by role and text, and rows without a `conv_id` form one conversation.
+    A result has `conv_id`, `formatted` and `loss_spans`. Every row is kept, repeated or not. Null turns come last,
+    equal turns go by role and text, and rows without a `conv_id` form one conversation. A null role or text is
+    empty, other columns are not read, and no rows give none.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    rows = conversations.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    place = F.col("place")
-    return rows.withColumn("place", F.row_number().over(in_order)).select(
-        record(conv_id="conv_id", place=place).alias("message_id"),
-        F.when(place > 1, record(conv_id="conv_id", place=place - 1)).alias("parent_id"),
-        "role",
-        "text",
+    texts = (text_of(name).alias(name) for name in ("role", "text"))
+    said = conversations.select(_turn_id().alias("message_id"), *texts)
+    paths = _format_best_paths(chain_links(conversations), said, template, 1, learned_roles)
+    return paths.select("root_id.conv_id", "formatted", "loss_spans")
+
+
+def chain_links(conversations: DataFrame) -> DataFrame:
+    """Each distinct turn as a reply to the one before. No text is read, and a long conversation is sorted in slices."""
+    turns = conversations.select(_turn_id().alias("id")).select("id.*").distinct()
+    return TURN_ORDER.neighbours(turns, before=["place"]).select(
+        record(conv_id="conv_id", place="place").alias("message_id"),
+        F.when(F.isnotnull("previous_place"), record(conv_id="conv_id", place="previous_place")).alias("parent_id"),
         F.lit(0.0).alias("score"),
     )
 
 
-def _jump_tables(links: DataFrame) -> list[DataFrame]:
-    """Table `k` covers up to `2^k` messages from each one upwards: their number, `total` score and `top` message.
+def _turn_id() -> Column:
+    return record(conv_id="conv_id", place=F.coalesce(F.col("turn").cast("bigint"), F.lit(AFTER_ALL_TURNS)))
+
+
+def _format_best_paths(
+    links: DataFrame, said: DataFrame, template: ChatTemplate, branches: int, learned_roles: Sequence[str]
+) -> DataFrame:
+    """`links` has one row per `message_id`, and each of its rows in `said` becomes a turn."""
+    jumps, rooted = _climb(links)
+    chosen = stored(_best_leaves(rooted, jumps[0], branches))
+    turns = _path_members(chosen, jumps).join(said, "message_id").drop("message_id")
+    conversations = _formatted(turns, template, learned_roles).join(chosen, "leaf_id")
+    return conversations.select("root_id", "leaf_id", "branch_rank", "branch_score", "formatted", "loss_spans")
+
+
+def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The jump tables, and for each message that reaches a root: that `top`, and its path's `turns` and `total` score.
 
-    `next_id` is the message above those, or null once the root is covered. Only cycles stay open in the last table.
+    Table `k` holds the messages that are still climbing, with the one `2^k` above each as `next_id`. A message
+    that has arrived is not written again, so a few deep trees cost little. Only cycles are left in the last table.
     """
-    first = links.selectExpr("message_id", "parent_id AS next_id", "message_id AS top", "1L AS turns", "score AS total")
-    reach, measured = stored_measured(first, open=F.count("next_id"))
-    tables, open_before = [reach], None
-    while measured["open"] not in (0, open_before):
-        open_before = measured["open"]
-        above = reach.select(F.col("message_id").alias("next_id"), F.struct(*reach.columns[1:]).alias("above"))
-        climbed = join_lookup(reach.where("next_id IS NOT NULL"), above, ["next_id"], "message_id", "left").selectExpr(
+    step = links.selectExpr("message_id", "parent_id AS next_id", "message_id AS top", "1L AS turns", "score AS total")
+    jumps, arrived, climbing = [], [], None
+    while True:
+        reach, measured = stored_measured(step, climbing=F.count("next_id"))
+        jumps.append(reach.where("next_id IS NOT NULL"))
+        known = reduce(DataFrame.union, arrived, reach)
+        arrived.append(reach.where("next_id IS NULL"))
+        if measured["climbing"] in (0, climbing):
+            return jumps, reduce(DataFrame.union, arrived)
+        climbing = measured["climbing"]
+        above = known.select(F.col("message_id").alias("next_id"), F.struct(*known.columns[1:]).alias("above"))
+        step = join_lookup(jumps[-1], above, ["next_id"], "message_id", "left").selectExpr(
             "message_id",
             "above.next_id",
             "coalesce(above.top, top) AS top",
             "turns + zeroifnull(above.turns) AS turns",
             "total + zeroifnull(above.total) AS total",
         )
-        both = reach.where("next_id IS NULL").unionByName(climbed)
-        reach, measured = stored_measured(both, open=F.count("next_id"))
-        tables.append(reach)
-    return tables
 
 
-def _best_leaves(jumps: list[DataFrame], branches: int) -> DataFrame:
+def _best_leaves(rooted: DataFrame, replies: DataFrame, branches: int) -> DataFrame:
     """Spark applies the limit on the rank before the shuffle too, so a tree with very many leaves is no hot spot."""
-    parents = jumps[0].selectExpr("next_id AS message_id").distinct()
-    leaves = jumps[-1].where("next_id IS NULL").join(parents, "message_id", "left_anti")
+    parents = replies.selectExpr("next_id AS message_id").distinct()
+    leaves = rooted.join(parents, "message_id", "left_anti")
     paths = leaves.selectExpr("top AS root_id", "message_id AS leaf_id", "turns", "total / turns AS branch_score")
     best_first = Window.partitionBy("root_id").orderBy(F.desc("branch_score"), F.desc("turns"), "leaf_id")
     return paths.withColumn("branch_rank", F.row_number().over(best_first)).where(F.col("branch_rank") <= branches)
@@ -115,23 +139,22 @@ def _path_members(chosen: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 
 def _formatted(turns: DataFrame, template: ChatTemplate, learned_roles: Sequence[str]) -> DataFrame:
-    parts = turns.select(
-        "leaf_id",
-        "turn",
-        F.col("role").isin(*learned_roles).alias("learned"),
-        template.opening(F.col("role")).alias("opening"),
-        template.escape("text").alias("body"),
+    """The shuffle comes first, so that it carries each text once and not also its escaped form."""
+    parts = turns.repartition("leaf_id").withColumns(
+        {"opening": template.opening(F.col("role")), "body": template.escape("text")}
     )
     whole = F.concat("opening", "body", F.lit(template.turn_end))
-    earlier = Window.partitionBy("leaf_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("leaf_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    begin, first_byte = (F.zeroifnull(F.sum(size(whole)).over(earlier)) for size in (F.length, F.octet_length))
     span = record(
-        start=(F.zeroifnull(F.sum(F.length(whole)).over(earlier)) + F.length("opening")).cast("int"),
+        start=(begin + F.length("opening")).cast("int"),
         length=F.length("body"),
-        byte_start=(F.zeroifnull(F.sum(F.octet_length(whole)).over(earlier)) + F.octet_length("opening")).cast("int"),
+        byte_start=(first_byte + F.octet_length("opening")).cast("int"),
         bytes=F.octet_length("body"),
     )
-    placed = parts.select("leaf_id", "turn", whole.alias("whole"), F.when(F.col("learned"), span).alias("span"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "whole")))
+    learned = F.when(F.col("role").isin(*learned_roles), span)
+    placed = parts.select("leaf_id", begin.alias("begin"), whole.alias("whole"), learned.alias("span"))
+    in_order = F.sort_array(F.collect_list(F.struct("begin", "whole")))
     return placed.groupBy("leaf_id").agg(
         F.array_join(in_order["whole"], "").alias("formatted"), F.sort_array(F.collect_list("span")).alias("loss_spans")
     )

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.llm.chat_template import ChatTemplate
-from skytally.llm.reply_trees import TEMPLATE, as_reply_chains, format_reply_trees
+from skytally.llm.reply_trees import TEMPLATE, chain_links, format_conversations, format_reply_trees
 from tests.llm.corpus import plan_of
 
 MESSAGES = "message_id long, parent_id long, role string, text string, score double"
+TURNS = "conv_id long, turn long, role string, text string"
 
 
 def read_back(conversations):
@@ -76,15 +77,29 @@ def test_awkward_messages_have_defined_places(spark):
 def test_linear_conversations_keep_every_row_in_order_of_turn(spark):
     rows = [(1, 7, "assistant", "b"), (1, None, "user", "c"), (1, 0, "user", "a"), (1, 7, "assistant", "b")]
     rows += [(None, 0, "user", None)]
-    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    found = format_reply_trees(as_reply_chains(conversations.withColumn("place", F.lit(0)))).collect()
+    conversations = spark.createDataFrame(rows, TURNS)
+    found = format_conversations(conversations.withColumn("place", F.lit(0))).collect()
     answer = "<|turn|>assistant<|text|>b<|end|>"
-    assert {row.root_id.conv_id: row.formatted for row in found} == {
+    assert {row.conv_id: row.formatted for row in found} == {
         1: f"<|turn|>user<|text|>a<|end|>{answer}{answer}<|turn|>user<|text|>c<|end|>",
         None: "<|turn|>user<|text|><|end|>",
     }
 
 
+def test_equal_turns_go_by_role_and_text_as_written_and_keep_their_own_spans(spark):
+    said = [("assistant", "</s>"), ("assistant", "<A"), ("assistant", "é"), ("user", "")]
+    rows = [(1, 3, *turn) for turn in reversed(said)] + [(1, -(2**40), "user", "first"), (1, 2**40, "user", "last")]
+    (row,) = read_back(format_conversations(spark.createDataFrame(rows, TURNS)))
+    assert row.turns == [("user", "first"), *said, ("user", "last")] and row.learned == ["</s>", "<A", "é"]
+
+
+def test_one_conversation_with_all_the_turns_is_linked_by_many_tasks(spark, as_if_large):
+    links = chain_links(spark.range(60_000).selectExpr("int(id < 0) AS conv_id", "3 * id AS turn"))
+    per_task = links.groupBy(F.spark_partition_id()).agg(F.expr("count_if(message_id.place - parent_id.place = 3)"))
+    linked = [count for _, count in per_task.collect()]
+    assert sum(linked) == 59_999 and max(linked) < sum(linked) / 3
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     chance = random.Random(2)
     bits = [*TEMPLATE.controls, *(control[1:] for control in TEMPLATE.controls)]
@@ -103,3 +118,4 @@ def test_a_template_that_could_not_be_read_back_is_refused():
 
 def test_no_messages_give_no_conversations(spark):
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+    assert format_conversations(spark.createDataFrame([], TURNS)).collect() == []
