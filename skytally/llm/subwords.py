@@ -1,12 +1,13 @@
 """Texts as bags of hashed subwords: each word and its character n-grams (Bojanowski et al., 2017)."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytally.llm.arrays import offsets_of, owners_of, pair_counts, ranges, split_words
+from skytally.llm.arrays import offsets_of, owners_of, pair_counts, ranges, runs_of, slices_within, split_words
 from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,6 +17,8 @@ BUCKETS = 1 << BUCKET_BITS
 SHORTEST_GRAM, LONGEST_GRAM = 3, 7
 # 2^64 divided by the golden ratio, the usual factor of multiplicative hashing.
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Few enough for their hashes to stay in the processor's cache.
+LETTERS_AT_ONCE = 1 << 13
 
 
 class SubwordBags:
@@ -30,50 +33,66 @@ class SubwordBags:
         self._texts = len(texts)
         self._words = encoded.indices.to_numpy()
         self._text_of_word = owners_of(split.value_lengths().to_numpy())
-        spellings = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
-        self._buckets, self._per_word = _word_buckets(spellings)
-        self._sizes = np.maximum(self._sum_per_text(self._per_word), 1)
+        self._spellings = pc.utf8_trim(pc.utf8_lower(encoded.dictionary), string.punctuation)
 
     def means(self, by_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over all of its subwords, or zero if it has none."""
-        by_word = np.bincount(owners_of(self._per_word), by_bucket[self._buckets], len(self._per_word))
-        return self._sum_per_text(by_word) / self._sizes
-
-    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bags as a sparse matrix, in order of text: the text, a bucket, and its share of the text's subwords."""
-        lengths = self._per_word[self._words]
-        buckets = self._buckets[ranges(offsets_of(self._per_word)[self._words], lengths)]
-        text, bucket, count = pair_counts(np.repeat(self._text_of_word, lengths), buckets)
-        return text, bucket, count / self._sizes[text]
+        totals, subwords = np.zeros((2, len(self._spellings)))
+        for words, buckets in _word_buckets(self._spellings):
+            totals[words], subwords[words] = by_bucket.take(buckets).sum(axis=0, dtype=np.float64), len(buckets)
+        return self._sum_per_text(totals) / np.maximum(self._sum_per_text(subwords), 1)
+
+    def shares(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bags as a sparse matrix, in order of text: the text, a bucket, and its share of the text's subwords.
+
+        `wanted` marks the buckets to list. The others still count among a text's subwords.
+        """
+        subwords, starts, lengths = np.zeros((3, len(self._spellings)), np.int64)
+        listed, filled = [np.zeros(0, np.int32)], 0
+        for words, buckets in _word_buckets(self._spellings):
+            kept = np.ones(buckets.shape, bool) if wanted is None else wanted.take(buckets)
+            subwords[words], lengths[words] = len(buckets), kept.sum(axis=0)
+            starts[words] = filled + offsets_of(lengths[words])[:-1]
+            listed.append(buckets.T[kept.T].astype(np.int32))
+            filled += len(listed[-1])
+
+        starts, lengths = starts[self._words], lengths[self._words]
+        uses = np.concatenate(listed)[ranges(starts, lengths)]
+        text, bucket, count = pair_counts(np.repeat(self._text_of_word, lengths), uses)
+        return text, bucket, count / self._sum_per_text(subwords)[text]
 
     def _sum_per_text(self, by_word: np.ndarray) -> np.ndarray:
         return np.bincount(self._text_of_word, by_word[self._words], self._texts)
 
 
-def _word_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word as a ragged list. Spaces mark the word's ends, so that prefixes have their own."""
-    marked = [f" {word} " if word else "" for word in words.to_pylist()]
-    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
-    letters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
-    word, offsets = owners_of(lengths), offsets_of(lengths)
-    letters_left = offsets[word + 1] - np.arange(len(letters))
+def _word_buckets(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of a few equally long words at a time, and a column of buckets for each. Empty words have none.
 
-    hashes, present, running = [], [], np.zeros(len(letters), np.uint64)
-    for size in range(1, LONGEST_GRAM + 1):
-        running = _mixed(running + np.roll(letters, 1 - size))
+    Spaces mark a word's ends, so that prefixes and suffixes have buckets of their own.
+    """
+    lengths = pc.utf8_length(words).to_numpy()
+    spaced = " ".join(["", *words.to_numpy(zero_copy_only=False), ""])
+    letters, starts = np.frombuffer(spaced.encode("utf-32-le"), "<u4"), offsets_of(lengths + 1)
+    by_length = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
+    for first, count in zip(*runs_of(lengths[by_length])):
+        alike = by_length[first : first + count]
+        places = np.arange(lengths[alike[0]] + 2)[:, None]
+        for part in slices_within(lengths[alike], LETTERS_AT_ONCE):
+            yield alike[part], _buckets(letters.take(starts[alike[part]] + places).astype(np.uint64))
+
+
+def _buckets(letters: np.ndarray) -> np.ndarray:
+    """From one column of letters per word to one of buckets. A word longer than any n-gram is added whole."""
+    single = running = _mixed(letters)
+    hashes = []
+    for size in range(2, LONGEST_GRAM + 1):
+        running = _mixed(running[:-1] + letters[size - 1 :])
         if size >= SHORTEST_GRAM:
             hashes.append(running)
-            present.append(letters_left >= size)
-
-    # A word that is too long to be one of its own n-grams is added whole.
-    whole = np.zeros(len(marked), np.uint64)
-    np.add.at(whole, word, _mixed(_mixed(letters) + letters_left.astype(np.uint64)))
-    hashes.append(whole[word])
-    present.append((letters_left == lengths[word]) & (letters_left > LONGEST_GRAM))
-
-    present = np.stack(present, axis=1)
-    buckets = np.stack([(column >> 64 - BUCKET_BITS).astype(np.int32) for column in hashes], axis=1)
-    return buckets[present], np.bincount(word, present.sum(axis=1), len(marked)).astype(np.int64)
+    if len(letters) > LONGEST_GRAM:
+        letters_left = np.arange(len(letters), 0, -1).astype(np.uint64)
+        hashes.append(_mixed(single + letters_left[:, None]).sum(axis=0, keepdims=True))
+    return (np.concatenate(hashes) >> 64 - BUCKET_BITS).view(np.int64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -133,14 +133,14 @@ def _sparse_bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
     """In place of each text, the `entries` of the vocabulary that it holds and their `shares` of all its subwords."""
     entry = np.full(BUCKETS, -1, np.int32)
     entry[buckets] = np.arange(len(buckets))
+    known = entry >= 0
     for batch in batches:
         for part in text_slices(batch["text"], TRAINING_SLICE_BYTES):
             rows = batch[part].drop_columns("text")
-            text, bucket, share = SubwordBags(batch["text"][part]).shares()
-            known = entry[bucket] >= 0
-            offsets = offsets_of(np.bincount(text[known], minlength=len(rows)))
-            rows = rows.append_column("entries", pa.ListArray.from_arrays(offsets, entry[bucket[known]]))
-            yield rows.append_column("shares", pa.ListArray.from_arrays(offsets, share[known].astype(np.float32)))
+            text, bucket, share = SubwordBags(batch["text"][part]).shares(known)
+            offsets = offsets_of(np.bincount(text, minlength=len(rows)))
+            rows = rows.append_column("entries", pa.ListArray.from_arrays(offsets, entry[bucket]))
+            yield rows.append_column("shares", pa.ListArray.from_arrays(offsets, share.astype(np.float32)))
 
 
 def _train(bags: pa.Table, vocabulary: int, dimensions: int, seed: int) -> list[np.ndarray]:

@@ -1,8 +1,12 @@
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.llm import queries, recipe
+from skytally.llm.subwords import BUCKETS, SubwordBags
 from skytally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, prose
@@ -27,6 +31,25 @@ def model(labelled):
     return fit_toxicity(*labelled)
 
 
+def subwords_of(text):
+    marked = [f" {word} " for word in (text or "").lower().split()]
+    grams = [word[at : at + size] for word in marked for size in range(3, 8) for at in range(len(word) - size + 1)]
+    return Counter(grams + [word for word in marked if len(word) > 7])
+
+
+def test_a_bag_holds_the_n_grams_of_its_words_and_long_words_whole():
+    texts = ["a Banana banana", None, "né 😀 bandanas", "", "x" * 20_000]
+    bags = SubwordBags(pa.array(texts))
+    text, bucket, share = bags.shares()
+    for number, expected in enumerate(map(subwords_of, texts)):
+        assert sorted(share[text == number] * expected.total()) == pytest.approx(sorted(expected.values()))
+    assert len(set(bucket)) == len(sum(map(subwords_of, texts), Counter()))
+
+    wanted = np.arange(BUCKETS) % 2 == 0
+    assert np.array_equal(bags.shares(wanted), np.array([text, bucket, share])[:, wanted[bucket]])
+    assert bags.means(wanted) == pytest.approx(np.bincount(text, share * wanted[bucket]))
+
+
 def test_misspellings_that_were_never_seen_are_caught(spark, model):
     disguises = ["", "hammock", "GRUZZLEWICK!", "gruzzzlewick", "gruzzlewicks", "vyxhammmer", "vyxhammerz"]
     rows = [(number, f"{prose(WORDS, 20, 1000 + number)} {word}") for number, word in enumerate(disguises)]
