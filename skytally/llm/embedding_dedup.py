@@ -19,6 +19,7 @@ from skytally.llm.arrays import lowest_linked, offsets_of, packed_lists, unpacke
 from skytally.llm.frames import in_blocks, join_lookup, stored
 from skytally.llm.small_world import BATCH, DEGREE, NEW_LINKS, NO_NODE, SmallWorld, layer_sizes
 from skytally.operators.components import connected_components
+from skytally.operators.latest import without_copies
 from skytally.operators.tasks import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -62,23 +63,29 @@ def cluster_embeddings(
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     node = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), "label", vector)) for seed in range(2)))
-    rows = stored(embeddings.select("vec_id", "label", vector.alias("vector"), F.when(usable, node).alias("node")))
+    length = F.array_size("embedding").alias("length")
+    rows = stored(embeddings.select("vec_id", "label", length, F.when(usable, node).alias("node")))
     linkable = rows.where(F.col("node").isNotNull())
     nodes = stored(
-        linkable.groupBy("node", "label", "vector", F.array_size("vector").alias("length"))
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        linkable.groupBy("node", "label", "length").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
 
-    findings = stored(_search_every_shard(_graphs(nodes, vectors_per_shard), threshold, target_recall))
+    # Single precision travels as it is, and is widened in the tasks.
+    carried = F.col("embedding") if embeddings.select("embedding").dtypes[0][1] == "array<float>" else vector
+    vectors = without_copies(embeddings.where(usable).select(node.alias("node"), carried.alias("vector")), ["node"])
+    findings = stored(_search_every_shard(_graphs(nodes, vectors, vectors_per_shard), threshold, target_recall))
     linked = join_lookup(linkable.select("vec_id", "node"), _summaries(nodes, findings), ["node"], "vec_id")
     alone = rows.where(F.col("node").isNull()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     members = linked.drop("node").unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
     return VectorClusters(members, findings.where(F.col("node").isNull()).select("beam", "recall"))
 
 
-def _graphs(nodes: DataFrame, vectors_per_shard: int) -> DataFrame:
-    """The nodes with their shard as `block`, and `links`: their links in every layer that they belong to."""
-    sharded = in_blocks(nodes.drop("first_id"), ["label", "length"], "node", vectors_per_shard)
+def _graphs(nodes: DataFrame, vectors: DataFrame, vectors_per_shard: int) -> DataFrame:
+    """The nodes with their `vector`, their shard as `block`, and their `links` in every layer that they belong to.
+
+    The shards are dealt before the vectors are joined, so counting and salting move names alone.
+    """
+    sharded = vectors.join(in_blocks(nodes.drop("first_id"), ["label", "length"], "node", vectors_per_shard), "node")
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -132,7 +139,7 @@ def _summaries(nodes: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     # Scaling by a power of two is exact, and keeps the squares of very large or small components finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -65,7 +65,7 @@ def test_the_beam_is_widened_where_a_crowd_traps_the_walk(spark):
 
 
 def test_awkward_vectors_link_with_nothing_and_labels_keep_the_others_apart(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, None, 1.0]]
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e200, 1e200], 1), (None, [1e-200, 1.1e-200], 1)]
     rows += [(3, [1.0, 1.0], 2), (4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (6, [1.0, 1.0, 0.0], 1)]
@@ -73,7 +73,7 @@ def test_awkward_vectors_link_with_nothing_and_labels_keep_the_others_apart(spar
     table = spark.createDataFrame(rows, EMBEDDINGS).selectExpr("*", "1 AS node", "2 AS vector", "3 AS kept")
     linked = [(None, 3, 1, False), (1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False)]
     linked += [(8, 1, 8, True), (9, 1, 8, False)]
-    alone = [(number, 0, number, True) for number in (3, 4, 5, 6, 7, *range(100, 112))]
+    alone = [(number, 0, number, True) for number in (3, 4, 5, 6, 7, *range(100, 114))]
     assert rows_of(cluster_embeddings(table).members) == linked[:1] + sorted(linked[1:] + alone)
 
 
