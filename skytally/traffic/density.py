@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.hexagons import HEXAGON_KEY, HEXAGONS_ACROSS, HexGrid
 from skytally.ingest.reports import is_located
 from skytally.operators.latest import first_per_key
-from skytally.operators.reuse import materialize, materialize_measured
+from skytally.operators.reuse import materialize_measured
 from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
 
@@ -65,8 +65,9 @@ def sample_per_region(positions: DataFrame, size: int = SAMPLE_SIZE, seed: int =
     """A uniform sample of each label's airborne positions: those of least hash, whatever the row order.
 
     The least hashes are first found in many shares of a region, so no task sees a whole region.
+    The positions are read twice, to draw and to count, and are never stored.
     """
-    population = materialize(positions.where(~F.col("on_ground") & is_located()).select("ident", *REPORT_KEY, *PLACE))
+    population = positions.where(~F.col("on_ground") & is_located()).select("ident", *REPORT_KEY, *PLACE)
     drawn = population.withColumns(
         {"lot": F.xxhash64(F.lit(seed), "ident", *REPORT_KEY), "share": F.spark_partition_id() % _SAMPLE_SHARES}
     )

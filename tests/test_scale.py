@@ -70,6 +70,12 @@ def test_copies_of_a_report_key_drop_out_before_the_shuffle(spark, sample_dir, p
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
 
 
+def test_the_map_sample_draws_and_counts_from_one_shuffle_of_the_log(spark, sample_dir, plan_of):
+    sample = QUERIES["map_sample"](spark, sample_dir)
+    assert sample.collect()
+    assert re.search(r"ReusedExchange.*hashpartitioning\(icao24", plan_of(sample))
+
+
 def test_a_compacted_state_table_is_labelled_without_any_shuffle(spark, sample_dir, tmp_path, plan_of):
     data = Dataset(spark, sample_dir)
     states = compact_log(data.table("state_reports"), str(tmp_path)).read()
