@@ -79,7 +79,7 @@ def drop_near_copies(
     whole_row = F.xxhash64(F.struct("*").cast("string"))
     once_each = first_per_key(documents.withColumn(key, identity.cast("string")), [key], [whole_row])
     # An inner join on a plain key reuses the shuffle of the window, so the texts move only once.
-    return once_each.join(keepers, key).drop(key)
+    return once_each.join(_never_broadcast(keepers), key).drop(key)
 
 
 def fingerprint_links(
@@ -91,7 +91,7 @@ def fingerprint_links(
     keys = F.array(*(F.col("fingerprint").bitwiseAND(_mask(segment)) for segment in bits))
     entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("segment", "key"))
     tables = stored(
-        in_blocks(entries, ["segment", "key"], "fingerprint", per_block)
+        in_blocks(_never_broadcast(entries), ["segment", "key"], "fingerprint", per_block)
         .groupBy("segment", "key", "block")
         .agg(F.collect_list("fingerprint").alias("members"), F.count("*").alias("size"))
     )
@@ -99,7 +99,7 @@ def fingerprint_links(
     matches = _matching_blocks(tables, [_ball(segment, max_distance // segments) for segment in bits])
     members = tables.drop("size")
     for side in (members, members.toDF("segment", "other_key", "other_block", "others")):
-        matches = matches.join(side, side.columns[:3])
+        matches = matches.join(_never_broadcast(side), side.columns[:3])
     return matches.select("members", "others").mapInArrow(partial(_verified_forest, max_distance), "a bigint, b bigint")
 
 
@@ -107,10 +107,20 @@ def _smallest_linked(prints: DataFrame, value: str, max_distance: int) -> DataFr
     """For each distinct `fingerprint`, the `smallest` value in its component."""
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(value).alias("own")))
     linked = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "component")
-    joined = distinct.join(linked, "fingerprint", "left")
+    joined = _never_broadcast(distinct).join(linked, "fingerprint", "left")
     grouped = stored(joined.withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = grouped.groupBy("component").agg(F.min("own").alias("smallest"))
-    return join_lookup(grouped, smallest, ["component"], "fingerprint").select("fingerprint", "smallest")
+    labelled = join_lookup(_never_broadcast(grouped), smallest, ["component"], "fingerprint")
+    return labelled.select("fingerprint", "smallest")
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows, or of anything derived from them, shuffle both of its sides.
+
+    Both grow with the corpus. Spark would size them by their compressed files and overlook what is exploded from
+    those, so that a few megabytes on disk can fill the heap of the process that builds the broadcast.
+    """
+    return rows.hint("merge")
 
 
 def _matching_blocks(tables: DataFrame, balls: list[Column]) -> DataFrame:
@@ -121,7 +131,8 @@ def _matching_blocks(tables: DataFrame, balls: list[Column]) -> DataFrame:
         .withColumn("other_key", F.col("key").bitwiseXOR(F.col("flips")))
         .where("other_key < key OR (other_key = key AND size > 1)")
     )
-    found = probes.join(buckets.drop("size").toDF("segment", "other_key", "other_blocks"), ["segment", "other_key"])
+    probed = buckets.drop("size").toDF("segment", "other_key", "other_blocks")
+    found = _never_broadcast(probes).join(probed, ["segment", "other_key"])
     by_block = found.withColumn("block", F.explode("blocks")).drop("blocks")
     return (
         by_block.repartition(shuffle_partitions(tables), "segment", "key", "block")

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from skytally.llm import queries
+from skytally.llm import queries, simhash
+from skytally.llm.frames import stored
 from skytally.llm.simhash import drop_near_copies, fingerprint, fingerprint_links, simhash_components
+from skytally.operators.components import connected_components
+from skytally.operators.reuse import BROADCAST_LIMIT_SETTING
 from tests.comparing import rows_of
 from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, plan_of, prose, smallest_reachable
 
@@ -60,6 +63,31 @@ def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark,
     assert rows_of(simhash_components(documents), "doc_id", "component_id") == grouped
 
 
+@pytest.fixture
+def plans_run_by(spark, configure, monkeypatch):
+    """The plans of an operator's steps on a few texts, when Spark broadcasts whatever it takes to be small."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m", BROADCAST_LIMIT_SETTING: "0"})
+    words = invented_words(500, 0)
+    rows = [(number, f"{prose(words, 400, number % 5)} {words[number]}") for number in range(30)]
+
+    def run(operator):
+        plans = []
+        monkeypatch.setattr(simhash, "stored", lambda step: plans.append(plan_of(step)) or stored(step))
+        monkeypatch.setattr(
+            simhash, "connected_components", lambda links: plans.append(plan_of(links)) or connected_components(links)
+        )
+        result = operator(spark.createDataFrame(rows, DOCUMENTS))
+        assert result.collect()
+        return "\n".join([*plans, plan_of(result)])
+
+    return run
+
+
+def test_dropping_near_copies_broadcasts_no_table_that_grows_with_the_corpus(plans_run_by):
+    plans = plans_run_by(drop_near_copies)
+    assert "SortMergeJoin" in plans and plans.count("BroadcastExchange") == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash_components(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
