@@ -58,7 +58,8 @@ def simhash_components(
     """
     prints = stored(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     smallest = _smallest_linked(prints, "doc_id", max_distance).toDF("fingerprint", "component_id")
-    return join_lookup(prints, smallest, ["fingerprint"], "doc_id").select("doc_id", "fingerprint", "component_id")
+    labelled = join_lookup(_never_broadcast(prints), smallest, ["fingerprint"], "doc_id")
+    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(

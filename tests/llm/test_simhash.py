@@ -88,6 +88,11 @@ def test_dropping_near_copies_broadcasts_no_table_that_grows_with_the_corpus(pla
     assert "SortMergeJoin" in plans and plans.count("BroadcastExchange") == 0
 
 
+def test_naming_components_broadcasts_no_table_that_grows_with_the_corpus(plans_run_by):
+    plans = plans_run_by(simhash_components)
+    assert "SortMergeJoin" in plans and plans.count("BroadcastExchange") == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash_components(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
