@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import offsets_of, owners_of, pair_counts, ranges, text_slices, unpacked_lists
+from skytally.llm.arrays import offsets_of, owners_of, pair_counts, runs_of, text_slices, unpacked_lists
 from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,10 +37,13 @@ class TermStatistics:
         idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
         return cls(idf, totals["uses"].to_numpy().sum() / max(documents, 1))
 
-    def impact(self, term: np.ndarray, count: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """What a term adds to the score of a document of the given length that holds it `count` times."""
-        damping = SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * length / self.mean_length)
-        return self.idf[term] * count * (SATURATION + 1) / (count + damping)
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        """How often documents of these lengths must hold a term to get half of its greatest impact."""
+        return SATURATION * (1 - LENGTH_DISCOUNT + LENGTH_DISCOUNT * lengths / self.mean_length)
+
+    def impact(self, term: np.ndarray, count: np.ndarray, damping: np.ndarray | float) -> np.ndarray:
+        """What a term adds to the score of a document with the given damping that holds it `count` times."""
+        return self.idf.take(term) * count * (SATURATION + 1) / (count + damping)
 
 
 class InvertedIndex:
@@ -48,17 +52,26 @@ class InvertedIndex:
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, statistics: TermStatistics):
         self._ids, self._offsets, self._statistics = ids, offsets_of(lengths), statistics
         term, self._holders, count = pair_counts(ids, owners_of(lengths))
-        self._impacts = statistics.impact(term, count, lengths[self._holders])
-        self._sizes = np.bincount(term)
-        self._starts = offsets_of(self._sizes)
+        self._damping = statistics.damping(lengths)
+        self._impacts = statistics.impact(term, count, self._damping.take(self._holders))
+        self._starts = offsets_of(np.bincount(term))
 
     def likeness(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query of the terms that have the most impact on the whole seed document."""
-        ids = self._ids[self._offsets[seed] : self._offsets[seed + 1]]
-        terms, counts = np.unique(ids.astype(np.int32), return_counts=True)
-        query = terms[np.argsort(-self._statistics.impact(terms, counts, len(ids)), kind="stable")[:query_terms]]
-        postings = ranges(self._starts[query], self._sizes[query])
-        return np.bincount(self._holders[postings], self._impacts[postings], len(self._offsets) - 1)
+        ids = np.sort(self._ids[self._offsets[seed] : self._offsets[seed + 1]].astype(np.int32))
+        firsts, counts = runs_of(ids)
+        terms = ids[firsts]
+        query = terms[highest(self._statistics.impact(terms, counts, self._damping[seed]), query_terms)]
+        postings = [slice(0), *map(slice, self._starts[query].tolist(), self._starts[query + 1].tolist())]
+        holders, impacts = (np.concatenate([own[part] for part in postings]) for own in (self._holders, self._impacts))
+        return np.bincount(holders, impacts, len(self._offsets) - 1)
+
+
+def highest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` highest scores, from the top down and the earlier first. The rest is never sorted."""
+    least = np.partition(scores, -count)[-count] if count < len(scores) else -np.inf
+    places = np.flatnonzero(scores >= least)
+    return places[np.argsort(-scores[places], kind="stable")[:count]]
 
 
 def _tally(terms: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +79,10 @@ def _tally(terms: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         for part in text_slices(batch["ids"], BYTES_AT_ONCE):
             ids, lengths = unpacked_lists(batch["ids"][part], id_type)
-            holders += np.bincount(pair_counts(ids, owners_of(lengths))[0], minlength=terms)
+            ids = ids.astype(np.intp)
+            for start, stop in pairwise(offsets_of(lengths).tolist()):
+                # An index that repeats is still raised only once.
+                holders[ids[start:stop]] += 1
             uses += np.bincount(ids, minlength=terms)
     seen = np.flatnonzero(holders)
     yield pa.record_batch({"term": seen, "holders": holders[seen], "uses": uses[seen]})

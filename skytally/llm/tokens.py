@@ -7,18 +7,20 @@ from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skytally.functions.columns import ColumnOrName
-from skytally.llm.arrays import offsets_of, packed_lists, ranges, slices_within, split_words, text_slices
+from skytally.llm.arrays import offsets_of, packed_lists, text_slices, unpacked_lists
 from skytally.llm.frames import text_of
+from skytally.llm.lexicon import Encoded, Lexicon
 from skytally.operators.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -32,9 +34,6 @@ PLAIN_LETTERS = "".join(
 # A run of these after a word is one piece. An apostrophe may begin a suffix instead.
 CLOSING_MARKS = string.punctuation.replace("'", "")
 
-# Flat ids, and how many of them belong to each text.
-Encoded = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -62,77 +61,76 @@ class Vocabulary:
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Each text's ids and then `end_id`, as the bytes of an array of `id_type`."""
-        encoder = _Encoder(self.definition)
-        encode = encoder.by_word if self.word_by_word else encoder.by_text
-        for texts in batches:
-            for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
-                for ids, lengths in encode(texts[part]):
-                    ended = np.insert(ids.astype(self.id_type), offsets_of(lengths)[1:], self.end_id)
-                    yield packed_lists(ended, lengths + 1)
+        return _Encoder(self).encode(batches)
 
 
 def token_ids(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """A whole text as `Vocabulary.encode` gives it. Null is an empty text."""
+    # A Python worker keeps its own copy of a broadcast from task to task, and so the words that it has already met.
+    per_worker = SparkSession.active().sparkContext.broadcast({})
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return vocabulary.encode(batches)
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = _Encoder(vocabulary)
+        return per_worker.value["encoder"].encode(batches)
 
     return F.arrow_udf(encoded, "binary")(text_of(text))
 
 
-class _Words:
-    """Texts as lists of numbers into their `distinct` words."""
-
-    def __init__(self, texts: pa.Array):
-        split = split_words(texts)
-        numbered = split.flatten().dictionary_encode()
-        self.distinct, self._numbers = numbered.dictionary, numbered.indices.to_numpy()
-        self._per_text = split.value_lengths().to_numpy()
-
-    def spelled_out(self, by_word: Iterable[Encoded], order: np.ndarray | slice = slice(None)) -> Iterator[Encoded]:
-        """The texts' ids, a few texts at a time. `order` says where in `by_word` each distinct word is."""
-        ids, lengths = map(np.concatenate, zip(*by_word))
-        starts, lengths = offsets_of(lengths)[:-1][order], lengths[order]
-        first_word = offsets_of(self._per_text)
-        for part in slices_within(self._per_text, WORDS_AT_ONCE):
-            own = self._numbers[first_word[part.start] : first_word[part.stop]]
-            sizes = lengths.take(own)
-            per_text = np.diff(offsets_of(sizes)[offsets_of(self._per_text[part])])
-            yield ids.take(ranges(starts.take(own), sizes)), per_text
-
-
 class _Encoder:
-    def __init__(self, definition: str):
+    def __init__(self, vocabulary: Vocabulary):
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Words as they are written, and the normalised pieces that many of them share.
+        self._words, self._pieces = Lexicon(vocabulary.id_type), Lexicon(vocabulary.id_type)
+
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = self.by_word if self._vocabulary.word_by_word else self.by_text
+        for texts in batches:
+            for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
+                for ids, lengths in encode(texts[part]):
+                    yield self._packed(np.insert(ids, offsets_of(lengths)[1:], self._vocabulary.end_id), lengths + 1)
 
     def by_text(self, texts: pa.Array) -> Iterator[Encoded]:
         encode = self._tokenizer.encode_batch_fast
         yield _flattened(encode([text.as_py()], add_special_tokens=False)[0].ids for text in texts)
 
     def by_word(self, texts: pa.Array) -> Iterator[Encoded]:
-        words = _Words(texts)
-        stems = pc.ascii_rtrim(words.distinct, CLOSING_MARKS)
-        is_plain = np.asarray(pc.match_substring_regex(stems, f"^[{PLAIN_LETTERS}]+$"))
+        return self._words.encode(texts, self._of_words)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, CLOSING_MARKS)
         # Plain ASCII words go apart from accented ones, because Python translates pure ASCII many times faster.
-        kind = is_plain * (1 + np.asarray(pc.string_is_ascii(stems)))
+        kind = 2 * np.asarray(pc.ascii_is_alpha(stems)).astype(np.int8)
+        kind[kind == 0] = np.asarray(pc.match_substring_regex(stems.filter(kind == 0), f"^[{PLAIN_LETTERS}]+$"))
         ways = (self.by_text, self._by_model, self._by_model)
-        by_word = [ids for own, way in enumerate(ways) for ids in way(words.distinct.filter(kind == own))]
-        return words.spelled_out(by_word, pc.rank(pa.array(kind), tiebreaker="first").to_numpy() - 1)
+        by_kind = [self._packed(*ids) for own, way in enumerate(ways) for ids in way(words.filter(kind == own))]
+        return pa.concat_arrays(by_kind).take(pc.rank(pa.array(kind), tiebreaker="first").to_numpy() - 1)
 
     def _by_model(self, plain_words: pa.Array) -> Iterator[Encoded]:
         """Most of a tokenizer's time goes into tracking offsets as it normalises and splits, which these need not."""
         stems, marks = pc.ascii_rtrim(plain_words, CLOSING_MARKS), pc.utf8_ltrim(plain_words, PLAIN_LETTERS)
-        apart = pc.binary_join_element_wise(stems, marks, pa.scalar(" ", stems.type))
-        # Unlike `to_pylist`, this makes no Arrow scalar of each word on the way.
-        spelled = "\n".join(apart.to_numpy(zero_copy_only=False)).translate(self._spellings)
-        pieces = _Words(pa.array(spelled.split("\n") if spelled else [], pa.string()))
-        tokenize = self._tokenizer.model.tokenize
-        ids = _flattened([token.id for token in tokenize(piece)] for piece in pieces.distinct.to_pylist())
-        return pieces.spelled_out([ids])
+        space, newline, nothing = (pa.scalar(gap, stems.type) for gap in (" ", "\n", ""))
+        lines, _ = unpacked_lists(pc.binary_join_element_wise(stems, space, marks, newline, nothing), np.uint8)
+        spelled = pa.array([lines.tobytes().decode().translate(self._spellings)])
+        apart = pc.ascii_rtrim(pc.split_pattern(spelled, "\n").flatten()[:-1], " ")
+        return self._pieces.encode(apart, self._of_pieces)
+
+    def _of_pieces(self, pieces: pa.Array) -> pa.Array:
+        ids, lengths, id_of = array("I"), array("q"), attrgetter("id")
+        for start in range(0, len(pieces), WORDS_AT_ONCE):
+            # Unlike `to_pylist`, this makes no Arrow scalar of each piece on the way.
+            some = pieces[start : start + WORDS_AT_ONCE].to_numpy(zero_copy_only=False)
+            for tokens in map(self._tokenizer.model.tokenize, some):
+                ids.extend(map(id_of, tokens))
+                lengths.append(len(tokens))
+        return self._packed(np.asarray(ids), np.asarray(lengths))
+
+    def _packed(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        return packed_lists(ids.astype(self._vocabulary.id_type, copy=False), lengths)
 
     @cached_property
     def _spellings(self) -> dict[int, str]:

@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from skytally.llm import queries, recipe
+from skytally.llm import queries, recipe, tokens
 from skytally.llm.bm25 import InvertedIndex, TermStatistics
-from skytally.llm.packing import SHARD_SHIFT, as_sequences, pack_by_retrieval
+from skytally.llm.lexicon import Lexicon
+from skytally.llm.packing import SHARD_SHIFT, _ranked, as_sequences, pack_by_retrieval
 from skytally.llm.tokens import CLOSING_MARKS, PLAIN_LETTERS, Vocabulary
 from tests.llm.corpus import DOCUMENTS, corpus_views, invented_words, prose
 
@@ -66,6 +67,39 @@ def test_words_of_plain_letters_get_the_ids_of_the_whole_tokenizer(vocabulary, p
     assert encoded(vocabulary, texts) == [plain_ids(text) for text in texts]
 
 
+def test_words_of_an_earlier_batch_are_not_tokenized_again(vocabulary, plain_ids, monkeypatch):
+    asked, by_model = [], tokens._Encoder._by_model
+    monkeypatch.setattr(
+        tokens._Encoder, "_by_model", lambda self, words: asked.extend(words.to_pylist()) or by_model(self, words)
+    )
+    texts = [prose(invented_words(200, 0), 300, seed) for seed in range(4)]
+    batches = vocabulary.encode(pa.array([text]) for text in texts)
+    found = [np.frombuffer(ids, vocabulary.id_type).tolist() for batch in batches for ids in batch.to_pylist()]
+    assert found == [plain_ids(text) for text in texts]
+    assert sorted(asked) == sorted(set(" ".join(texts).split()))
+
+
+@pytest.mark.parametrize("capacity", [1, 64, 4096])
+def test_a_lexicon_tells_like_words_apart_however_full_it_is(capacity):
+    chance, lexicon = random.Random(capacity), Lexicon(np.dtype("u1"), capacity)
+    words = ["a" * size + end for size in range(20) for end in ("", "\0", "\0\0", "b", "é", "\x10", "\x11")]
+    for _ in range(100):
+        texts = [" ".join(chance.choices(words, k=chance.randrange(12))) for _ in range(chance.randrange(5))]
+        parts = lexicon.encode(pa.array(texts, pa.string()), lambda new: new.cast(pa.binary()))
+        found = [own.tobytes() for ids, lengths in parts for own in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert found == [text.replace(" ", "").encode() for text in texts]
+
+
+@pytest.mark.parametrize("distinct", [1, 5, 200])
+def test_neighbours_come_best_first_and_copies_last(distinct):
+    chance = np.random.default_rng(distinct)
+    texts, scores, candidates = chance.integers(distinct, size=100), chance.integers(9, size=100) / 2, np.arange(1, 100)
+    by_score = sorted(candidates, key=lambda document: -scores[document])
+    copies = [own for place, own in enumerate(by_score) if texts[own] in texts[[0, *by_score[:place]]]]
+    expected = [own for own in by_score if own not in copies] + copies
+    assert list(_ranked(candidates, scores[candidates], texts, seed=0)) == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     wide = Vocabulary.from_file(path, end_id=70_000)
