Compact the report log with one shuffle per instalment

Symptom: daily_state_compaction shuffled 334 MB, written and read, for a 0.06 GB report log.
Evidence: Each instalment moved its full rows twice, by report key to pick the last arrival (68 and 99 MB) and by day for the write (68 and 99 MB).
Fix: A rewrite shuffles once, into ranges of day and key, and resolves and writes from one sort; large days are still split, and very often repeated keys are thinned beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 608 -> 610 s, shuffle 3.75 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.99 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 2190 -> 2138 s, shuffle 24.07 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 11.85 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 627 -> 605 s, shuffle 3.78 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 2.00 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName
 
+# So few rows of one key burden no task.
+FEW_COPIES = 10_000
+_TRACKED_KEYS = 1000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], keep: int = 1) -> DataFrame:
     """The first `keep` whole rows of each key in the given order. Null is a key like any other.
@@ -26,3 +30,21 @@ def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the highest version of each key. A null version is the lowest."""
     return first_per_key(rows, key, [F.desc(column) for column in version])
+
+
+def crowded_keys(key: Sequence[str]) -> Column:
+    """The aggregate that lists the hashes of the keys with a notable share of all rows, from a sketch of fixed size."""
+    frequent = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(_TRACKED_KEYS), F.lit(_TRACKED_KEYS))
+    return F.filter(frequent, lambda one: one["count"] > FEW_COPIES)["item"]
+
+
+def thin_out(rows: DataFrame, key: Sequence[str], version: Sequence[str], crowded: Sequence[int]) -> DataFrame:
+    """Keep only the latest row of each of the `crowded_keys`, and all rows of the other keys.
+
+    Spark applies no limit before a shuffle that is asked for explicitly. This keeps a hot key out of such a shuffle,
+    and never changes what `latest_per_key` gives afterwards.
+    """
+    if not crowded:
+        return rows
+    is_crowded = F.xxhash64(*key).isin(*crowded)
+    return rows.where(~is_crowded).unionByName(latest_per_key(rows.where(is_crowded), key, version))

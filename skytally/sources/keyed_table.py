@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.errors import JobError
-from skytally.operators.latest import latest_per_key
+from skytally.operators.latest import crowded_keys, latest_per_key, thin_out
 from skytally.operators.reuse import observed
 from skytally.sources.filesystem import create_json, matching_paths, path_exists, read_json
 
 MAX_COMMITS_PER_DAY = 32
+_GATHERED_DAY = "_gathered_day"
 
 Commits = dict[str, list[str]]
 
@@ -48,7 +49,18 @@ class Layout:
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """The row with the highest version of each key."""
-        return latest_per_key(rows, self.key, self.version)
+        return latest_per_key(rows, _led_by_day(rows, self.key), self.version)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into even ranges of day and key, which serve both to resolve and to write them.
+
+        Small days share a task and a large one is split. All rows of a key meet, so `thin_out` crowded keys first.
+        """
+        return self.as_gathered(rows).repartitionByRange(_GATHERED_DAY, *self.key)
+
+    def as_gathered(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as lying together by day, so that a table writes them without a shuffle of its own."""
+        return rows.withColumn(_GATHERED_DAY, self.day())
 
 
 def day_of(epoch: str) -> str:
@@ -125,7 +137,8 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> list[str]:
         """Upsert rows, whose keys may repeat, by writing their days anew and compacted. Returns those days."""
-        days = rows.agg(self.layout.days()).first()[0]
+        days, crowded = rows.agg(self.layout.days(), crowded_keys(self.layout.key)).first()
+        rows = thin_out(rows, self.layout.key, self.layout.version, crowded)
         return self._replace(self._scan(self._choose(days)).unionByName(self._as_changes(rows)))
 
     def compact(self, days: Iterable[str] | None = None) -> list[str]:
@@ -153,13 +166,14 @@ class KeyedTable:
 
     def _as_changes(self, rows: DataFrame) -> DataFrame:
         defaults = {} if "withdrawn" in rows.columns else {"withdrawn": F.lit(False)}
-        return rows.withColumns(defaults | {"commit": F.lit(self._next_number)}).selectExpr(*self._stored.names)
+        changes = rows.withColumns(defaults | {"commit": F.lit(self._next_number)})
+        return changes.selectExpr(*_led_by_day(rows, self._stored.names))
 
     def _resolve(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.layout.key, [*self.layout.version, "commit"])
+        return latest_per_key(changes, _led_by_day(changes, self.layout.key), [*self.layout.version, "commit"])
 
     def _replace(self, changes: DataFrame) -> list[str]:
-        return self._commit(self._resolve(changes), kept={})
+        return self._commit(self._resolve(self.layout.gather(changes)), kept={})
 
     def _settled(self, commits: list[str]) -> list[str]:
         return commits[: settled_count([self._sizes.get(commit, 0) for commit in commits])]
@@ -171,14 +185,20 @@ class KeyedTable:
         return days
 
     def _write(self, changes: DataFrame) -> tuple[str, list[str], int]:
-        """Rebalancing gives files of a good size: it merges small days and splits a day with most of the rows."""
         day, commit = self.layout.day_column, f"{self._next_number}-{uuid.uuid4().hex[:8]}"
-        spread_by = [day] if self.layout.day_rule else []
-        placed = changes.drop("commit").withColumn(day, self.layout.day()).hint("rebalance", *spread_by)
+        placed = self._place(changes.drop("commit"))
         placed, observation = observed(placed, days=F.collect_set(day), written=F.count("*"))
         placed.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy(day, "commit").parquet(self.path)
         return commit, sorted(observation.get["days"]), observation.get["written"]
 
+    def _place(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives files of a good size: it merges small days and splits a day with most of the rows."""
+        day = self.layout.day_column
+        if _GATHERED_DAY in rows.columns:
+            return rows.withColumnRenamed(_GATHERED_DAY, day)
+        spread_by = [day] if self.layout.day_rule else []
+        return rows.withColumn(day, self.layout.day()).hint("rebalance", *spread_by)
+
     @property
     def _next_number(self) -> str:
         return f"{self._listing['number'] + 1:010d}"
@@ -201,6 +221,11 @@ class KeyedTable:
         self._listing = listing
 
 
+def _led_by_day(rows: DataFrame, columns: Sequence[str]) -> Sequence[str]:
+    """The columns, after the day if the rows are gathered. A window then sorts them as the write needs them."""
+    return [_GATHERED_DAY, *columns] if _GATHERED_DAY in rows.columns else columns
+
+
 def _layered(chosen: Commits) -> Commits:
     return {day: commits for day, commits in chosen.items() if len(commits) > 1}
 

@@ -2,7 +2,9 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skytally.dashboard.recent import RecentActivity
@@ -15,7 +17,7 @@ from skytally.registry import queries_of
 from skytally.tracks.points import build_tracks, flown_legs
 from skytally.traffic.transitions import find_transitions
 from skytally.traffic.visits import find_visits
-from tests.building import report, report_log
+from tests.building import MIDNIGHT, report, report_log
 from tests.comparing import rows_of
 
 QUERIES = queries_of()
@@ -33,6 +35,30 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows that were last written to each path."""
+    rows_at, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        rows_at[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return rows_at
+
+
+def log_of_one_aircraft(spark, rows, second):
+    """A made-up log whose times are the SQL expression `second` of each `ingest_seq`."""
+    times = dict.fromkeys(["last_contact", "time_position"], F.expr(second) + MIDNIGHT)
+    one = report_log(spark, [report("a", 0, 1.0, 1.0)]).drop("ingest_seq")
+    return spark.range(rows).toDF("ingest_seq").crossJoin(F.broadcast(one)).withColumns(times)
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
+
+
 def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
@@ -82,6 +108,23 @@ def test_a_compacted_state_table_is_labelled_without_any_shuffle(spark, sample_d
     assert shuffles(plan_of(data.airspace.enrich(states))) == 0
 
 
+def test_compaction_resolves_and_divides_the_rows_in_one_shuffle(spark, tmp_path, as_if_large, written, plan_of):
+    ten_days = log_of_one_aircraft(spark, 1440, "ingest_seq * 600")
+    for instalment in (1, 2):
+        compact_log(ten_days, str(tmp_path))
+        assert shuffles(plan_of(written[str(tmp_path)])) == 1
+        assert len(rows_per_file(tmp_path)) <= instalment * 2 * 10
+
+
+def test_compaction_spreads_a_crowded_day_and_keeps_a_hot_key_out_of_its_shuffle(
+    spark, tmp_path, as_if_large, written, plan_of
+):
+    table = compact_log(log_of_one_aircraft(spark, 60_000, "least(ingest_seq, 19999)"), str(tmp_path))
+    assert rows_of(table.read(), "count(*)", "max(ingest_seq)") == [(20_000, 59_999)]
+    assert max(rows_per_file(tmp_path)) < 20_000 / 4
+    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(written[str(tmp_path)]), re.DOTALL)
+
+
 def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     configure({BROADCAST_LIMIT_SETTING: "6400"})
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(lookup_side(spark.range(100)), "id"))

@@ -3,6 +3,7 @@
 import json
 import math
 import struct
+from dataclasses import replace
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -125,6 +126,16 @@ def test_a_rewrite_touches_only_the_days_of_its_rows(table, notes):
     assert rows_of(table.read(), "note") == [("A",), ("c",), ("late",)]
 
 
+@pytest.mark.parametrize("layout", [NOTES, replace(NOTES, day_rule=None)])
+def test_a_rewrite_takes_null_keys_copies_garbled_times_and_no_rows(spark, tmp_path, notes, layout):
+    table = KeyedTable(spark, str(tmp_path), layout)
+    assert table.rewrite(notes()) == []
+    table.rewrite(notes((None, 0, "old"), (1, 5, "first"), (2, 1, "copy"), (2, 1, "copy"), (2**63 - 1, 0, "far")))
+    table.rewrite(notes((None, 1, "no key"), (1, 5, "second"), (2, None, "no version"), (-9, 0, None)))
+    assert table.rewrite(notes()) == []
+    assert rows_of(table.read(), "note") == [(None,), ("copy",), ("far",), ("no key",), ("second",)]
+
+
 @pytest.mark.parametrize("write", [KeyedTable.upsert, KeyedTable.rewrite])
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(table, notes, monkeypatch, write):
     def lose_power(*_):
