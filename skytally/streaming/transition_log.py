Keep a batch's tracks together in the transition log

Symptom: incremental_transitions shuffled 84 MB, written and read, for 0.026 GB of states and messages.
Evidence: Shuffles by report key scattered days and tracks, so reports moved again to be compared (13.2 MB), summed up by stretch (7.8 MB) and stored by day (12.3 MB).
Fix: A batch is gathered once by day and aircraft and stays that way: it is stored from where it lies, and only reports that may replace one are shuffled with the stored tracks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 966 s, shuffle 1.21 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 570 -> 236 MB; at 6 GB of input CPU 2888 -> 2778 s, shuffle 7.21 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.97 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 958 -> 828 s, shuffle 1.21 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 570 -> 236 MB.

@@ -11,13 +11,15 @@ holds the first and last report of every stretch. A batch is applied to a skelet
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally import schemas
-from skytally.functions.epochs import DAY
+from skytally.functions.epochs import DAY, period_of
 from skytally.ingest.reports import REPORT_ORDER
+from skytally.operators.latest import crowded_keys, thin_out
 from skytally.operators.reuse import broadcast_if_small, materialize, materialize_measured, total_bytes
 from skytally.regions.airspace import Airspace
 from skytally.schemas import PLACE, REPORT_KEY
@@ -62,6 +64,18 @@ TRANSITION_LOG = Layout(
 )
 
 
+class _Touched(NamedTuple):
+    """The `stretches` that a batch touches, their `days`, and the latest contact of a report that it may replace.
+
+    `near_days` adds the nearest occupied days of their aircraft on both sides.
+    """
+
+    stretches: DataFrame
+    days: list[str]
+    near_days: list[str]
+    last_replaceable: int | None
+
+
 class TransitionLog(LiveJob):
     """After every batch, equal to `find_transitions` over all current reports so far."""
 
@@ -84,33 +98,51 @@ class TransitionLog(LiveJob):
 
     def update(self, reports: DataFrame, arrival_order: Sequence[str], batch: str | None = None) -> None:
         """Take in reports. Of those with one key, the highest in the `arrival_order` columns holds."""
-        newest = LABELLED_REPORTS.newest(reports.withColumn("arrival", F.array(*arrival_order).cast("array<bigint>")))
-        arrivals = Arrivals(self._airspace.label_all(newest).select("icao24", *_REPORT_FIELDS), LABELLED_REPORTS)
-        touched, days, near_days = self._touched(arrivals)
-        skeleton = self._skeleton(arrivals, touched, near_days)
+        arrivals = self._arrivals(reports.withColumn("arrival", F.array(*arrival_order).cast("array<bigint>")))
+        touched = self._touched(arrivals)
+        skeleton = self._skeleton(arrivals, touched)
         # The log goes first: until the other tables follow, a repeat finds the same difference again.
         self.transitions.upsert(_log_changes(skeleton), batch)
         self._stretches.upsert(_touched_stretches(skeleton), batch)
-        self._occupied.upsert(self._occupied_days(arrivals, days), batch)
-        self._reports.upsert(arrivals.rows, batch)
+        self._occupied.upsert(self._occupied_days(arrivals, touched.days), batch)
+        self._reports.upsert(LABELLED_REPORTS.as_gathered(arrivals.rows), batch)
+
+    def _arrivals(self, reports: DataFrame) -> Arrivals:
+        """The newest report of each key with its labels, gathered by day and aircraft.
+
+        So they are stored without another shuffle, and a task can sum up a stretch before it sends anything on.
+        """
+        crowded = reports.agg(crowded_keys(REPORT_KEY)).first()[0]
+        gathered = LABELLED_REPORTS.gather(thin_out(reports, REPORT_KEY, LABELLED_REPORTS.version, crowded))
+        labelled = self._airspace.label_all(LABELLED_REPORTS.newest(gathered))
+        return Arrivals(labelled.select("icao24", *_REPORT_FIELDS), LABELLED_REPORTS)
 
-    def _touched(self, arrivals: Arrivals) -> tuple[DataFrame, list[str], list[str]]:
-        """The touched stretches, their days, and those with their aircraft's nearest occupied days on both sides."""
+    def _touched(self, arrivals: Arrivals) -> _Touched:
         replaceable = self._reports.read(arrivals.days, matching=arrivals.keys())
-        reports = arrivals.rows.unionByName(replaceable)
-        stretches = reports.select("icao24", REPORT_ORDER.slice_number().alias("stretch")).distinct()
+        stretches = (
+            replaceable.withColumn("replaceable", F.col("last_contact"))
+            .unionByName(arrivals.rows, allowMissingColumns=True)
+            .groupBy("icao24", REPORT_ORDER.slice_number().alias("stretch"))
+            .agg(F.max("replaceable").alias("replaceable"))
+        )
         day = F.expr(STRETCHES.day_rule)
-        touched, days = materialize_measured(
+        touched, measured = materialize_measured(
             stretches.join(self._occupied.read(matching=arrivals.keys("icao24")), "icao24", "left").select(
                 *STRETCHES.key,
+                "replaceable",
                 day.alias("own"),
                 F.array_max(F.filter("days", lambda other: other < day)).alias("before"),
                 F.array_min(F.filter("days", lambda other: other > day)).alias("after"),
             ),
+            last_replaceable=F.max("replaceable"),
             **{side: F.collect_set(F.col(side).cast("string")) for side in ("own", "before", "after")},
         )
-        near_days = days["own"] + days["before"] + days["after"]
-        return touched.select(*STRETCHES.key, F.lit(True).alias("touched")), days["own"], near_days
+        return _Touched(
+            stretches=touched.select(*STRETCHES.key, F.lit(True).alias("touched")),
+            days=measured["own"],
+            near_days=measured["own"] + measured["before"] + measured["after"],
+            last_replaceable=measured["last_replaceable"],
+        )
 
     def _occupied_days(self, arrivals: Arrivals, touched_days: list[str]) -> DataFrame:
         """The days of the batch's aircraft, taking the touched ones from the stretches as they are stored now."""
@@ -120,14 +152,16 @@ class TransitionLog(LiveJob):
         both = listed.where(~F.col("own").cast("string").isin(touched_days)).union(present)
         return both.groupBy("icao24").agg(F.collect_set("own").alias("days"))
 
-    def _skeleton(self, arrivals: Arrivals, touched: DataFrame, near_days: list[str]) -> DataFrame:
+    def _skeleton(self, arrivals: Arrivals, touched: _Touched) -> DataFrame:
         """The reports with their `origin`, and whether each `is_current` once the batch is applied."""
         arrived = arrivals.rows.withColumn("origin", F.lit(_ARRIVED))
         if not self._reports.commits:
             return arrived.withColumn("is_current", F.lit(True))
-        newest_first = Window.partitionBy(*REPORT_KEY).orderBy(F.desc("arrival"), "origin")
-        reports = self._surroundings(arrivals, self._stretches_near(arrivals, touched, near_days)).unionByName(arrived)
-        return materialize(reports.withColumn("is_current", F.row_number().over(newest_first) == 1))
+        stored = self._surroundings(arrivals, self._stretches_near(arrivals, touched.stretches, touched.near_days))
+        # A report that is later than all replaceable ones has no stored rival, and is current without a shuffle.
+        may_have_rival = F.coalesce(F.col("last_contact") <= F.lit(touched.last_replaceable), F.isnull("last_contact"))
+        unrivalled = arrived.where(~may_have_rival).withColumn("is_current", F.lit(True))
+        return materialize(_mark_current(stored.unionByName(arrived.where(may_have_rival))).unionByName(unrivalled))
 
     def _surroundings(self, arrivals: Arrivals, near: DataFrame) -> DataFrame:
         """The stored reports of the touched stretches, and the ends of their neighbours."""
@@ -137,8 +171,11 @@ class TransitionLog(LiveJob):
             key_bytes=total_bytes(F.octet_length("icao24")),
         )
         touched = broadcast_if_small(stretches.where("touched").select(*STRETCHES.key), measured["key_bytes"])
+        days = {*measured["days"], *arrivals.days}
+        # The join on stretches drops other aircraft too. Dropping them earlier pays only if commits must be resolved.
+        is_layered = any(len(self._reports.commits.get(day, ())) > 1 for day in days)
         in_full = (
-            self._reports.read({*measured["days"], *arrivals.days}, matching=arrivals.keys("icao24"))
+            self._reports.read(days, matching=arrivals.keys("icao24") if is_layered else None)
             .withColumn("stretch", REPORT_ORDER.slice_number())
             .join(touched, list(STRETCHES.key), "left_semi")
             .select("icao24", *_REPORT_FIELDS, F.lit(_STORED).alias("origin"))
@@ -156,6 +193,17 @@ class TransitionLog(LiveJob):
         )
 
 
+def _mark_current(reports: DataFrame) -> DataFrame:
+    """Add `is_current`. Reports travel in slices of contact time, since a shuffle by key would scatter the tracks."""
+    newest_first = Window.partitionBy("icao24", "_slice", "last_contact").orderBy(F.desc("arrival"), "origin")
+    return (
+        reports.withColumn("_slice", period_of("last_contact", REPORT_ORDER.slice_seconds))
+        .repartition("icao24", "_slice")
+        .withColumn("is_current", F.row_number().over(newest_first) == 1)
+        .drop("_slice")
+    )
+
+
 def _log_changes(skeleton: DataFrame) -> DataFrame:
     """The transitions that the batch adds or changes, and withdrawals of those that it undoes."""
     is_after = F.col("is_after")

@@ -1,6 +1,7 @@
 """What makes the plans hold at scale: pruned scans, few shuffles, no Python, and no task for a whole hot key."""
 
 import re
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,10 +15,11 @@ from skytally.operators.reuse import BROADCAST_LIMIT_SETTING, lookup_side
 from skytally.plans.state import compact_log
 from skytally.plans.transform import TransformOutputs, run_transform
 from skytally.registry import queries_of
+from skytally.streaming import transition_log
 from skytally.tracks.points import build_tracks, flown_legs
 from skytally.traffic.transitions import find_transitions
 from skytally.traffic.visits import find_visits
-from tests.building import MIDNIGHT, report, report_log
+from tests.building import MIDNIGHT, airspace_of, report, report_log
 from tests.comparing import rows_of
 
 QUERIES = queries_of()
@@ -125,6 +127,25 @@ def test_compaction_spreads_a_crowded_day_and_keeps_a_hot_key_out_of_its_shuffle
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(written[str(tmp_path)]), re.DOTALL)
 
 
+def test_the_transition_log_stores_a_batch_evenly_without_another_shuffle(spark, tmp_path, configure, written, plan_of):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    log = transition_log.TransitionLog(spark, str(tmp_path), airspace_of(spark))
+    log.apply(log_of_one_aircraft(spark, 60_000, "least(ingest_seq, 19999) * 20"))
+    assert shuffles(plan_of(written[f"{tmp_path}/reports"])) == 0
+    files = rows_per_file(tmp_path / "reports")
+    assert sum(files) == 20_000 and max(files) < 20_000 / 4 and len(files) < 15
+
+
+def test_only_reports_that_may_replace_one_are_shuffled_with_the_stored(spark, airspace, tmp_path, monkeypatch):
+    compare = Mock(wraps=transition_log._mark_current)
+    monkeypatch.setattr(transition_log, "_mark_current", compare)
+    log = transition_log.TransitionLog(spark, str(tmp_path), airspace)
+    log.apply(report_log(spark, [report("a", second, 1.0, 1.0) for second in range(3)]))
+    log.apply(report_log(spark, [report("a", second, 15.0, 1.0) for second in range(2, 100)], first=3))
+    assert rows_of(compare.call_args.args[0].groupBy("origin").count()) == [("arrived", 1), ("stored", 3)]
+    assert rows_of(log.result(), "last_contact", "ident_prev", "ident_new") == [(MIDNIGHT + 2, "ZAB", "ZBW")]
+
+
 def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     configure({BROADCAST_LIMIT_SETTING: "6400"})
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(lookup_side(spark.range(100)), "id"))

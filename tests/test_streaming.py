@@ -97,6 +97,21 @@ def test_late_and_corrected_reports_revise_transitions_days_away(spark, airspace
     assert after(20, late) == [(0, "ZBW", "ZDC"), (1, "ZDC", "ZAB"), (9, "ZAB", "ZBW")]
 
 
+def test_the_transition_log_takes_null_keys_copies_and_an_empty_batch(spark, airspace, tmp_path):
+    log = TransitionLog(spark, str(tmp_path), airspace)
+
+    def after(first_seq, *reports):
+        batch = report_log(spark, reports, first_seq)
+        log.apply(batch.union(batch))
+        return rows_of(log.result(), "icao24", f"time_position - {MIDNIGHT}", "ident_prev", "ident_new")
+
+    nameless = [report(None, 0, *IN_ZAB), report(None, 9, *IN_ZBW)]
+    first = after(0, *nameless, report("a", 0, *IN_ZAB), report("a", 5, *IN_ZBW, last_contact=None))
+    assert first == [(None, 9, "ZAB", "ZBW"), ("a", 5, "ZAB", "ZBW")] == after(10)
+    second = after(20, report("a", 5, *IN_ZDC, last_contact=None), report("a", 7, *IN_ZAB))
+    assert second == [(None, 9, "ZAB", "ZBW"), ("a", 5, "ZAB", "ZDC"), ("a", 7, "ZDC", "ZAB")]
+
+
 def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
     sessions = ContactSessions(spark, str(tmp_path))
     sessions.apply(report_log(spark, [report("a", -300), report("a", 300, on_ground=True), report("b", 601)]))
