@@ -9,7 +9,14 @@ from skytally import schemas
 from skytally.dashboard.history import region_scopes
 from skytally.regions.airspace import Airspace
 from skytally.sources.geoparquet import read_geoparquet, write_geoparquet
-from skytally.sources.tables import FIX_DAY, read_declared, with_fix_day, write_measured, write_output
+from skytally.sources.tables import (
+    FIX_DAY,
+    gather_by_fix_day,
+    read_declared,
+    with_fix_day,
+    write_measured,
+    write_output,
+)
 from skytally.traffic.rates import Flows, observed_hours
 from skytally.traffic.transitions import find_transitions
 
@@ -26,8 +33,11 @@ def run_transform(reports: DataFrame, airspace: Airspace, folder: str, keep_exit
     period is measured while the positions are written. Positions and transitions are divided by the day of the
     fix, and a small fourth table tells the dashboard which of those days it needs.
     """
-    enriched = airspace.enrich(reports.select(*schemas.STATE_COLUMNS))
-    positions, labelled = write_measured(with_fix_day(enriched), folder, POSITIONS, hours=observed_hours())
+    # Labels are added after the shuffle, which a broadcast index leaves intact, so they need not travel with it.
+    by_day = gather_by_fix_day(with_fix_day(reports.select(*schemas.STATE_COLUMNS)))
+    # The write must sort by day anyway. In track order, both the files and the next shuffle compress better.
+    enriched = airspace.enrich(by_day).sortWithinPartitions(FIX_DAY, "icao24", "time_position")
+    positions, labelled = write_measured(enriched, folder, POSITIONS, gathered=True, hours=observed_hours())
     transitions, found = write_measured(with_fix_day(find_transitions(positions)), folder, TRANSITIONS)
     write_output(region_scopes(positions.where("NOT on_ground"), transitions), folder, REGION_SCOPES)
     metrics = Flows(transitions, labelled["hours"]).region_metrics(airspace.regions, keep_exit_only)

@@ -7,12 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from skytally.cli.main import build_parser, main
+from skytally.operators.reuse import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from skytally.plans.transform import TransformOutputs, run_transform
+from skytally.traffic.transitions import find_transitions
 from tests.building import (
     SHAPES,
+    airspace_of,
     arrow_table,
     box,
     download,
     features,
+    frame,
     geometry,
     in_arrival_order,
     report,
@@ -46,6 +51,20 @@ def run(spark, tmp_path, capsys):
     return run_job
 
 
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_transform_keeps_null_keys_copies_and_overlaps(spark, tmp_path, configure, broadcast_limit):
+    configure({BROADCAST_LIMIT_SETTING: str(broadcast_limit)})
+    airspace = airspace_of(spark, SHAPES | {"ZHU": geometry([box(0, 0, 2, 2)])})
+    lacking = [report(None, 0, 1.0, 1.0), report("a", 1), report("a", 2, 15.0, 1.0, time_position=None)]
+    reports = frame(spark, "stored_states", lacking + [report("a", 90_000, 3.0, 3.0)] * 2)
+    assert run_transform(reports, airspace, str(tmp_path)) == {"positions": 6, "transitions": 3, "region_metrics": 3}
+
+    outputs, positions = TransformOutputs(spark, str(tmp_path)), airspace.enrich(reports)
+    assert rows_of(outputs.positions().drop("fix_day")) == rows_of(positions)
+    assert rows_of(outputs.transitions().drop("fix_day")) == rows_of(find_transitions(positions))
+    assert not any(run_transform(frame(spark, "stored_states", []), airspace, str(tmp_path)).values())
+
+
 def test_transform_then_maps_and_dashboard(run, spark, tmp_path):
     transform = "transform --reports @state_reports.parquet --features @airspace_features.parquet --out @out"
     assert run(f"{transform} --drop-exit-only") == ONE_HOUR_COUNTS | {"region_metrics": 2}

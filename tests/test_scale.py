@@ -146,6 +146,14 @@ def test_only_reports_that_may_replace_one_are_shuffled_with_the_stored(spark, a
     assert rows_of(log.result(), "last_contact", "ident_prev", "ident_new") == [(MIDNIGHT + 2, "ZAB", "ZBW")]
 
 
+def test_positions_are_labelled_after_their_shuffle_and_stored_in_track_order(spark, tmp_path, written, plan_of):
+    run_transform(log_of_one_aircraft(spark, 288, "(287 - ingest_seq) * 600"), airspace_of(spark), str(tmp_path))
+    plan = plan_of(written[f"{tmp_path}/positions"])
+    assert shuffles(plan) == 1 and re.search(r"BroadcastHashJoin \[_row.*- Exchange ", plan, re.DOTALL)
+    days = [pq.read_table(file)["time_position"].to_pylist() for file in tmp_path.glob("positions/*/*.parquet")]
+    assert len(days) == 2 and all(times == sorted(times) for times in days)
+
+
 def test_a_lookup_side_is_broadcast_only_within_the_limit(spark, configure, plan_of):
     configure({BROADCAST_LIMIT_SETTING: "6400"})
     assert "BroadcastHashJoin" in plan_of(spark.range(10**9).join(lookup_side(spark.range(100)), "id"))
